@@ -5,6 +5,10 @@ class PlaylensError(Exception):
     """Base class of the errors below."""
 
 
+class ParameterError(PlaylensError):
+    """A job was given a value that it cannot work with."""
+
+
 class SchemaError(PlaylensError):
     """An input lacks a column, or holds one of the wrong type."""
 

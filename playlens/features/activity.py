@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.features.audit import review_summary
 from playlens.functions.numeric import named, nan_to_null
 from playlens.functions.text import parse_day
-from playlens.operators.lookup import Lookup
-from playlens.sources.schemas import LABEL
-from playlens.sources.scratch import materialize
+from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.sources.schemas import ID_COLUMNS, LABEL
 
 MIN_USER_REVIEWS = 5
 MIN_GAME_REVIEWS = 10
@@ -26,14 +24,9 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def active_keys(reviews: DataFrame, key: str, min_reviews: int) -> Lookup:
-    """The non-null values of ``key`` that have at least ``min_reviews`` rows, each with its count ``n_rows``."""
-    counts = reviews.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
-    return Lookup(materialize(counts.where(F.col("n_rows") >= min_reviews)), key, weight="n_rows")
-
-
-def keep_active(reviews: DataFrame, key: str, min_reviews: int) -> DataFrame:
-    """The reviews whose ``key`` has at least ``min_reviews`` rows."""
-    return active_keys(reviews, key, min_reviews).restrict(reviews)
+    """The non-null values of ``key`` that have at least ``min_reviews`` rows, each with its count as weight."""
+    counts = reviews.where(f"{key} IS NOT NULL").groupBy(key).agg(F.count("*").alias(WEIGHT))
+    return Lookup.store(counts.where(f"{WEIGHT} >= {min_reviews}"), key)
 
 
 def clean(
@@ -41,22 +34,43 @@ def clean(
 ) -> DataFrame:
     """Typed reviews of active users and, among those, of well-reviewed games.
 
-    Each filter runs once, so the second may leave a user with fewer reviews than the first asked for.
+    Each filter runs once, so the second may leave a user with fewer reviews than the first asked for. The rows come
+    clustered by user. Once they are stored, per-user aggregates shrink on the map side and user features compress well.
     """
-    of_active_users = keep_active(reviews, "user_id", min_user_reviews)
-    return typed_reviews(keep_active(of_active_users, "app_id", min_game_reviews))
+    users = active_keys(reviews, "user_id", min_user_reviews)
+    games = active_keys(users.restrict(reviews), "app_id", min_game_reviews)
+    return users.cluster(typed_reviews(games.restrict(reviews)))
 
 
 def funnel(reviews: DataFrame) -> DataFrame:
-    """``review_summary`` before the filters and after each of them, one row per ``stage``."""
-    of_active_users = keep_active(reviews, "user_id", MIN_USER_REVIEWS)
-    stages = {
-        "raw": reviews,
-        "active_users": of_active_users,
-        "active_games": keep_active(of_active_users, "app_id", MIN_GAME_REVIEWS),
-    }
-    summaries = (review_summary(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
-    return reduce(DataFrame.union, summaries)
+    """The reviews, users, games and verdicts before the filters and after each of them, one row per ``stage``.
+
+    All counts but the last stage's users are read from one table per user and one per game.
+    """
+    users = active_keys(reviews, "user_id", 1)
+    active_users = users.derive(users.rows.where(f"{WEIGHT} >= {MIN_USER_REVIEWS}").withColumn("active", F.lit(True)))
+    verdicts = {"n_reviews": "true", "n_positive": LABEL, "n_negative": f"NOT {LABEL}"}
+    counts = {f"raw_{name}": f"count_if({condition})" for name, condition in verdicts.items()}
+    counts |= {f"active_{name}": f"count_if(active AND {condition})" for name, condition in verdicts.items()}
+    per_game = active_users.attach(reviews).groupBy("app_id").agg(*named({WEIGHT: "count(*)", **counts}))
+    games = Lookup.store(per_game, "app_id")
+    active_games = games.derive(games.rows.where(f"app_id IS NOT NULL AND active_n_reviews >= {MIN_GAME_REVIEWS}"))
+
+    def stage(name: str, its_users: DataFrame, its_games: DataFrame, prefix: str) -> list[DataFrame]:
+        sums = {count: f"sum({prefix}_{count})" for count in verdicts}
+        return [
+            its_users.agg(*named({"stage": f"'{name}'", "n_users": "count(*)"})),
+            its_games.agg(*named({"stage": f"'{name}'", "n_games": "count(app_id)", **sums})),
+        ]
+
+    kept_users = active_games.restrict(active_users.restrict(reviews)).select("user_id").distinct()
+    parts = [
+        *stage("raw", users.rows, games.rows, "raw"),
+        *stage("active_users", active_users.rows, games.rows.where("active_n_reviews > 0"), "active"),
+        *stage("active_games", kept_users, active_games.rows, "active"),
+    ]
+    totals = _add_up(parts, ["stage"], ["n_reviews", "n_users", "n_games", "n_positive", "n_negative"])
+    return totals.selectExpr("*", "try_divide(n_positive, n_positive + n_negative) AS positive_share")
 
 
 def threshold_grid(reviews: DataFrame, user_thresholds: Sequence[int], game_thresholds: Sequence[int]) -> DataFrame:
@@ -65,31 +79,30 @@ def threshold_grid(reviews: DataFrame, user_thresholds: Sequence[int], game_thre
     All pairs share two aggregations. One counts each game's reviews under each user threshold. The other finds each
     user's most reviewed game, as a user stays exactly when that game does.
     """
-    users = active_keys(reviews, "user_id", min(user_thresholds))
-    counted = users.attach(reviews.where("app_id IS NOT NULL"), ["n_rows"], "inner")
-    sizes = {f"size_{least}": f"count_if(n_rows >= {least})" for least in user_thresholds}
-    by_game = materialize(counted.groupBy("app_id").agg(*named(sizes)))
-    by_user = (
-        Lookup(by_game, "app_id", weight=f"size_{min(user_thresholds)}")
-        .attach(reviews, list(sizes), "inner")
-        .groupBy("user_id")
-        .agg(*named({name: f"max({name})" for name in sizes}))
-        .join(users.rows, "user_id")
-    )
-
-    def cells(rows: DataFrame, counts: str) -> DataFrame:
+    user_thresholds, game_thresholds = sorted(set(user_thresholds)), sorted(set(game_thresholds))
+    users = active_keys(reviews, "user_id", user_thresholds[0])
+    counted = users.attach(reviews.select(*ID_COLUMNS).dropna(), [WEIGHT], "inner", reread=True)
+    counted = counted.withColumnRenamed(WEIGHT, "user_rows")
+    sizes = {f"size_{least}": f"count_if(user_rows >= {least})" for least in user_thresholds}
+    games = Lookup.store(counted.groupBy("app_id").agg(*named({WEIGHT: "count(*)", **sizes})), "app_id")
+    largest = {name: f"max({name})" for name in ("user_rows", *sizes)}
+    per_user = games.attach(counted, how="inner").groupBy("user_id").agg(*named(largest))
+
+    def cells(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+        template = ", ".join(f"{formula} AS {name}" for name, formula in counts.items())
         entries = [
-            f"({user}, {game}, {counts.format(user=user, size=f'size_{user}', game=max(game, 1))})"
+            f"struct({user} AS min_user_reviews, {game} AS min_game_reviews, "
+            f"{template.format(user=user, size=f'size_{user}', game=max(game, 1))})"
             for user in user_thresholds
             for game in game_thresholds
         ]
-        columns = "min_user_reviews, min_game_reviews, n_reviews, n_users, n_games"
-        return rows.agg(F.expr(f"array({', '.join(entries)}) AS cells")).selectExpr(f"inline(cells) AS ({columns})")
+        return rows.agg(F.expr(f"array({', '.join(entries)}) AS cells")).selectExpr("inline(cells)")
 
-    game_cells = cells(by_game, "sum(IF({size} >= {game}, {size}, 0)), 0L, count_if({size} >= {game})")
-    user_cells = cells(by_user, "0L, count_if(n_rows >= {user} AND {size} >= {game}), 0L")
-    totals = named({name: f"sum({name})" for name in ("n_reviews", "n_users", "n_games")})
-    return game_cells.union(user_cells).groupBy("min_user_reviews", "min_game_reviews").agg(*totals)
+    parts = [
+        cells(games.rows, {"n_reviews": "sum(IF({size} >= {game}, {size}, 0))", "n_games": "count_if({size} >= {game})"}),
+        cells(per_user, {"n_users": "count_if(user_rows >= {user} AND {size} >= {game})"}),
+    ]
+    return _add_up(parts, ["min_user_reviews", "min_game_reviews"], ["n_reviews", "n_users", "n_games"])
 
 
 def core(
@@ -101,17 +114,21 @@ def core(
     the surviving users and games are stored between passes. Both sets can only shrink, so the search ends when a pass
     keeps every game that it started with.
     """
-    ids = reviews.select("review_id", "user_id", "app_id").dropna()
-    games = active_keys(ids, "app_id", min_game_reviews)
-    n_games, passes = games.n_rows, 0
+    ids = reviews.select(*ID_COLUMNS).dropna()
+    games, passes = active_keys(ids, "app_id", min_game_reviews), 0
     while True:
         passes += 1
-        of_kept_games = games.restrict(ids)
+        of_kept_games, n_before = games.restrict(ids), games.size
         users = active_keys(of_kept_games, "user_id", min_user_reviews)
         games = active_keys(users.restrict(of_kept_games), "app_id", min_game_reviews)
-        n_before, n_games = n_games, games.n_rows
-        if n_games == n_before:
+        if games.size == n_before:
             break
-    with_games = games.attach(ids, ["n_rows"], "inner").withColumnRenamed("n_rows", "game_rows")
-    with_users = users.attach(with_games, ["n_rows"], "inner").withColumnRenamed("n_rows", "user_rows")
-    return with_users.select(*ids.columns, "user_rows", "game_rows"), passes
+    with_games = games.attach(ids, [WEIGHT], "inner").withColumnRenamed(WEIGHT, "game_rows")
+    with_users = users.attach(with_games, [WEIGHT], "inner").withColumnRenamed(WEIGHT, "user_rows")
+    return with_users.select(*ID_COLUMNS, "user_rows", "game_rows"), passes
+
+
+def _add_up(parts: Sequence[DataFrame], keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Merge small tables that each have some of the ``counts`` for the same keys."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return stacked.groupBy(*keys).agg(*named({name: f"coalesce(sum({name}), 0)" for name in counts}))

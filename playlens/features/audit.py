@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named, nan_to_null, ratio_or_zero
-from playlens.functions.playtime import playtime_category
+from playlens.functions.playtime import with_playtime_category
 from playlens.functions.text import parse_day
 from playlens.sources.schemas import LABEL
 
@@ -65,12 +65,11 @@ def sketched_year_summary(reviews: DataFrame) -> DataFrame:
 def playtime_balance(reviews: DataFrame) -> DataFrame:
     """The verdicts in each playtime bucket, and the bucket's place by number of reviews."""
     counts = {"n_reviews": "count(*)", **_VERDICT_COUNTS, "n_unlabeled": f"count_if({LABEL} IS NULL)"}
-    buckets = reviews.groupBy(playtime_category(F.col("hours")).alias("playtime_category")).agg(*named(counts))
+    buckets = with_playtime_category(reviews).groupBy("playtime_category").agg(*named(counts))
     # There are six buckets at most, so they are ranked inside one row.
     ordered = buckets.agg(F.expr("array_sort(collect_list(struct(-n_reviews AS rarity, *))) AS buckets"))
-    return ordered.selectExpr("posexplode(buckets) AS (place, bucket)").select("bucket.*", "place").selectExpr(
-        "playtime_category", *counts, _POSITIVE_SHARE, "place + 1 AS frequency_rank"
-    )
+    placed = ordered.selectExpr("posexplode(buckets) AS (place, bucket)").select("bucket.*", "place")
+    return placed.selectExpr("playtime_category", *counts, _POSITIVE_SHARE, "place + 1 AS frequency_rank")
 
 
 def input_findings(reviews: DataFrame, games: DataFrame, accounts: DataFrame) -> DataFrame:

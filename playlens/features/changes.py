@@ -1,4 +1,8 @@
-"""What review updates and catalog exports change, so that stored tables are patched instead of rebuilt."""
+"""What review updates and catalog exports change, so that stored tables are patched instead of rebuilt.
+
+A feed holds everything that has changed since its table was exported. So each refresh works out all that differs from
+the export, and its result takes the place of an earlier refresh's.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.features.activity import MIN_GAME_REVIEWS, MIN_USER_REVIEWS, typed_reviews
-from playlens.features.games import REVIEW_STATISTICS, finish_game_features, game_statistics
+from playlens.features.games import GAME_FEATURES, REVIEW_STATISTICS, game_table, with_catalog
 from playlens.features.users import user_statistics
 from playlens.functions.numeric import named, nan_to_null, with_formulas
 from playlens.operators.latest import latest_versions
-from playlens.operators.lookup import Lookup
-from playlens.sources.keyed_table import KeyedTable
+from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.scratch import materialize
 
 # Of two versions, the greater by these columns is the newer.
 REVIEW_VERSION = ("changed_at", "update_id")
 CATALOG_VERSION = ("exported_at", "line_id")
+# Marks a user or game that is left without reviews.
+IS_GONE = f"{WEIGHT} IS NULL"
 
 
 class Changes:
     """A table with unique keys, and a feed of whole new versions of its rows, in any order and with repeats."""
 
     def __init__(self, before: DataFrame, feed: DataFrame, key: str, newest_by: tuple[str, ...]):
+        winners = Lookup.store(latest_versions(nan_to_null(feed), [key], newest_by), key)
         self.key = key
         self.newest_by = newest_by
-        self.winners = materialize(latest_versions(nan_to_null(feed), [key], newest_by))
         self.before = nan_to_null(before)
+        self.winners = winners.rows
+        self._changed_keys = winners.keys()
 
     @classmethod
     def of_reviews(cls, reviews: DataFrame, updates: DataFrame) -> Changes:
@@ -38,24 +45,24 @@ class Changes:
     def of_catalog(cls, games: DataFrame, records: DataFrame) -> Changes:
         return cls(games, records, "app_id", CATALOG_VERSION)
 
-    @cached_property
+    @property
     def replaced(self) -> DataFrame:
         """The old rows that the feed has a version of."""
-        return materialize(self.before.join(self.winners, self.key, "semi"))
+        return self.before.join(self._changed_keys, self.key, "semi")
 
     @property
     def kept(self) -> DataFrame:
         """The old rows that the feed leaves alone."""
-        return self.before.join(self.winners, self.key, "anti")
+        return self.before.join(self._changed_keys, self.key, "anti")
 
-    @property
+    @cached_property
     def after(self) -> DataFrame:
         """The table with the feed applied."""
         return self.kept.unionByName(self.winners.drop(*self.newest_by), allowMissingColumns=True)
 
-    def touched(self, column: str) -> DataFrame:
+    def touched(self, column: str) -> Lookup:
         """The distinct values of a column on the winning versions and on the rows that they replace."""
-        return materialize(self.winners.select(column).union(self.replaced.select(column)).dropna().distinct())
+        return Lookup.store(self.winners.select(column).union(self.replaced.select(column)).dropna().distinct(), column)
 
     def initial_rows(self) -> DataFrame:
         """The old rows as a versioned table stores them: without a version, and with ``origin`` 'kept'."""
@@ -64,11 +71,11 @@ class Changes:
 
     def upserts(self) -> DataFrame:
         """The winning versions, with ``origin`` 'updated' if the old table has their key and else 'inserted'."""
-        known = self.before.join(self.winners, self.key, "semi").select(self.key, F.lit("updated").alias("origin"))
+        known = self.replaced.select(self.key, F.lit("updated").alias("origin"))
         return self.winners.join(known, self.key, "left").fillna({"origin": "inserted"})
 
 
-def clean_changes(changes: Changes) -> DataFrame:
+def clean_review_changes(changes: Changes) -> DataFrame:
     """The cleaned reviews that are ``added``, ``removed`` or ``changed``, with their new values or else their last.
 
     Old and new versions go through the activity filters together, each marked with the sides that it belongs to.
@@ -78,15 +85,13 @@ def clean_changes(changes: Changes) -> DataFrame:
     def on_sides(rows: DataFrame, before: bool, after: bool) -> DataFrame:
         return rows.withColumns({"in_before": F.lit(before), "in_after": F.lit(after)})
 
-    versions = (
-        on_sides(changes.kept, True, True)
-        .union(on_sides(changes.replaced, True, False))
-        .unionByName(on_sides(changes.winners.drop(*changes.newest_by), False, True), allowMissingColumns=True)
-    )
+    new = on_sides(changes.winners.drop(*changes.newest_by), False, True)
+    edits = materialize(on_sides(changes.replaced, True, False).unionByName(new, allowMissingColumns=True))
+    versions = on_sides(changes.kept, True, True).unionByName(edits)
     for key, least in (("user_id", MIN_USER_REVIEWS), ("app_id", MIN_GAME_REVIEWS)):
         verdicts = {"was_active": f"count_if(in_before) >= {least}", "is_active": f"count_if(in_after) >= {least}"}
-        activity = versions.groupBy(key).agg(*named({"n_rows": "count(*)", **verdicts}))
-        active = Lookup(materialize(activity.where("was_active OR is_active")), key, "n_rows")
+        activity = versions.groupBy(key).agg(*named({WEIGHT: "count(*)", **verdicts}))
+        active = Lookup.store(activity.where("was_active OR is_active"), key)
         sides = {"in_before": "in_before AND was_active", "in_after": "in_after AND is_active"}
         versions = with_formulas(active.attach(versions, how="inner"), sides).drop(*verdicts)
 
@@ -100,34 +105,25 @@ def clean_changes(changes: Changes) -> DataFrame:
     return differing.select("review_id", "review.*", "change_kind")
 
 
-def refresh_clean(stage: KeyedTable, changes: Changes) -> DataFrame:
-    """Bring a table of cleaned reviews up to date, and return the ``clean_changes`` that it took."""
-    applied = materialize(clean_changes(changes))
-    is_removed = F.col("change_kind") == "removed"
-    stage.merge(applied.where(~is_removed).drop("change_kind"), applied.where(is_removed).select("review_id"))
-    return applied
-
-
-def refresh_user_statistics(table: KeyedTable, changes: Changes, games: DataFrame) -> DataFrame:
-    """Recompute the touched users in a table of ``user_statistics``, and return their ids.
+def user_changes(reviews: Changes, games: Lookup) -> DataFrame:
+    """The new ``user_statistics`` of each touched user. One without reviews meets ``IS_GONE``.
 
     Minimums and distinct counts cannot be corrected by subtraction, so all reviews of those users are read again.
     """
-    touched = changes.touched("user_id")
-    fresh = materialize(user_statistics(Lookup(touched, "user_id").restrict(changes.after), games))
-    table.merge(fresh, deletes=touched.join(fresh, "user_id", "anti"))
-    return touched
+    touched = reviews.touched("user_id")
+    fresh = user_statistics(touched.restrict(reviews.after, reread=True), games)
+    return touched.rows.join(fresh.hint("merge"), "user_id", "left")
 
 
-def refresh_game_table(table: KeyedTable, reviews: Changes, catalog: Changes) -> tuple[DataFrame, DataFrame]:
-    """Patch a table of ``finish_game_features`` rows. Returns the ids touched by reviews and by the catalog.
+def game_changes(stored: DataFrame, reviews: Changes, catalog: Changes) -> DataFrame:
+    """The new features of each game that is ``reviews_touched`` or ``catalog_touched``. Some may meet ``IS_GONE``.
 
-    A game that only the catalog touches keeps its stored statistics, and its reviews are not read.
+    A game that only the catalog touches keeps its ``stored`` statistics, and its reviews are not read.
     """
-    by_reviews, by_catalog = reviews.touched("app_id"), catalog.winners.select("app_id")
-    recounted = materialize(game_statistics(Lookup(by_reviews, "app_id").restrict(reviews.after)))
-    stored = table.read().select("app_id", *REVIEW_STATISTICS, "game_median_hours")
-    relisted = stored.join(by_catalog, "app_id", "semi").join(by_reviews, "app_id", "anti")
-    fresh = finish_game_features(recounted.unionByName(relisted), catalog.after)
-    table.merge(fresh, deletes=by_reviews.join(recounted, "app_id", "anti"))
-    return by_reviews, by_catalog
+    by_reviews, by_catalog = reviews.touched("app_id"), catalog.winners.selectExpr("app_id", "true AS catalog_touched")
+    fresh = game_table(by_reviews.restrict(reviews.after, reread=True), catalog.after, GAME_FEATURES)
+    recounted = by_reviews.rows.join(fresh.rows, "app_id", "left").withColumn("reviews_touched", F.lit(True))
+    statistics = stored.select("app_id", *REVIEW_STATISTICS, "game_median_hours").join(by_reviews.keys(), "app_id", "anti")
+    relisted = with_catalog(statistics.join(by_catalog, "app_id", "semi"), catalog.winners)
+    changed = recounted.union(relisted.withColumn("reviews_touched", F.lit(False)).select(*recounted.columns))
+    return changed.join(by_catalog, "app_id", "left").fillna({"catalog_touched": False})

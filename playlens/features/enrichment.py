@@ -5,24 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from playlens.features.games import (
-    GAME_FEATURES,
-    POPULARITY_FEATURES,
-    finish_game_features,
-    game_statistics,
-    game_table,
-)
-from playlens.features.gaps import fill_gaps, medians
-from playlens.features.users import USER_FEATURES, user_statistics, user_table
+
+from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES, game_table, with_popularity
+from playlens.features.gaps import fill_gaps, measures, medians
+from playlens.features.users import USER_FEATURES, user_table
 from playlens.functions.numeric import EPSILON, nan_to_null, quoted, with_formulas
-from playlens.functions.playtime import playtime_category
+from playlens.functions.playtime import with_playtime_category
 from playlens.operators.lookup import Lookup
-from playlens.operators.quantiles import ColumnQuantiles
+from playlens.operators.quantiles import ColumnQuantiles, weighted_quantiles
 from playlens.session import in_parallel
-from playlens.sources.schemas import GAMES, REVIEWS
-from playlens.sources.scratch import materialize
+from playlens.sources.schemas import GAMES, ID_COLUMNS, LABEL, REVIEWS
 
 INTERACTION_FEATURES = {
     "hours_vs_user_avg": f"try_divide(hours, user_avg_hours + {EPSILON})",
@@ -32,91 +24,104 @@ INTERACTION_FEATURES = {
     "user_game_price_match": f"try_divide(abs(price_final - user_avg_price_paid), user_avg_price_paid + {EPSILON})",
     "user_game_quality_match": "abs(positive_ratio - 100 * user_rec_rate)",
 }
-# What the interaction features compare a review with.
-USER_NORMS = ("user_avg_hours", "user_avg_price_paid", "user_rec_rate")
-GAME_NORMS = ("game_avg_hours", "game_median_hours", "price_final", "positive_ratio")
-# Counts and flags have no gaps, and stay integers.
-_COMPLETE_FEATURES = ("user_total_games", "game_review_count", "game_total_reviews", "is_popular_game", "is_niche_game")
+# The user and game columns that each derived column is computed from.
+_OPERANDS = {
+    "hours_vs_user_avg": ("user_avg_hours",),
+    "hours_vs_game_avg": ("game_avg_hours",),
+    "hours_vs_game_median": ("game_median_hours",),
+    "price_vs_user_avg": ("price_final", "user_avg_price_paid"),
+    "user_game_price_match": ("price_final", "user_avg_price_paid"),
+    "user_game_quality_match": ("positive_ratio", "user_rec_rate"),
+    "is_popular_game": ("user_reviews",),
+    "is_niche_game": ("user_reviews",),
+}
+# These have a value in all clean reviews or in none, so they need no median. Counts and flags stay integers.
+_COMPLETE_FEATURES = (
+    "user_total_games",
+    "user_prefers_free",
+    "user_platform_diversity",
+    "user_game_diversity",
+    "game_review_count",
+    "game_total_reviews",
+    "is_popular_game",
+    "is_niche_game",
+)
+_ALWAYS_KEPT = (*ID_COLUMNS, LABEL, "playtime_category")
+
 
+def with_operands(names: Collection[str]) -> set[str]:
+    """These columns, and the user and game columns that they are computed from."""
+    return {*names, *(operand for name in names for operand in _OPERANDS.get(name, ()))}
 
-def with_interactions(rows: DataFrame) -> DataFrame:
-    """Add the features of a single review to rows that already have those of their user and game."""
-    return with_formulas(rows, INTERACTION_FEATURES).withColumn("playtime_category", playtime_category(F.col("hours")))
+
+def with_interactions(rows: DataFrame, names: Collection[str] = INTERACTION_FEATURES) -> DataFrame:
+    """Add the named interaction features and the playtime category to reviews that have their operands."""
+    formulas = {name: formula for name, formula in INTERACTION_FEATURES.items() if name in names}
+    return with_playtime_category(with_formulas(rows, formulas))
 
 
 class ReviewFeatures:
     """The features of a set of reviews, before their gaps are filled.
 
+    The tables per user and per game are stored on the way, where Spark cannot prune them. So a job that reads just
+    some columns names them in ``only``, and no others are computed; ids, label and playtime category always stay.
     With ``exact=False``, every median and quantile takes one pass and is right within 0.8%.
     """
 
-    def __init__(self, reviews: DataFrame, games: DataFrame, exact: bool = True):
-        reviews = nan_to_null(reviews)
+    def __init__(self, reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, exact: bool = True):
+        derived = [*USER_FEATURES, *GAME_FEATURES, *INTERACTION_FEATURES, *POPULARITY_FEATURES, "playtime_category"]
+        columns = list(dict.fromkeys([*reviews.columns, *games.columns, *derived]))
+        if only is not None:
+            columns = [name for name in columns if name in (*_ALWAYS_KEPT, *only)]
+        needed = with_operands(columns)
+
+        def of_users() -> Lookup:
+            return user_table(reviews, games, [name for name in USER_FEATURES if name in needed])
+
+        def of_games() -> Lookup:
+            table = game_table(reviews, games, needed, exact=exact)
+            return with_popularity(table, exact) if needed & {"is_popular_game", "is_niche_game"} else table
+
         self._exact = exact
-        self._users, self._games = in_parallel(
-            reviews.sparkSession, lambda: user_table(reviews, games), lambda: game_table(reviews, games, exact)
-        )
-        users = Lookup(self._users, "user_id", "n_rows")
-        with_users = users.attach(reviews)
-        if not users.fits_broadcast(USER_FEATURES):
-            # The search for medians reads these rows again, and should not repeat their shuffle.
-            with_users = materialize(with_users)
-        self.rows = with_interactions(Lookup(self._games, "app_id", "n_rows").attach(with_users)).selectExpr(
-            *map(quoted, dict.fromkeys([*reviews.columns, *games.columns])),
-            *USER_FEATURES,
-            *GAME_FEATURES,
-            *INTERACTION_FEATURES,
-            *POPULARITY_FEATURES,
-            "playtime_category",
-        )
-
-    def medians(self, skip: Collection[str] = ()) -> dict[str, ColumnQuantiles]:
-        """The median of each numeric column over all reviews.
-
-        A column that is constant per user or per game is read from that small table, weighted by review counts.
-        """
-        per_review = self.rows.drop(*self._users.columns, *self._games.columns)
-        of_reviews, of_users, of_games = in_parallel(
-            self.rows.sparkSession,
-            lambda: medians(per_review, None, skip, self._exact),
-            lambda: medians(self._users, "n_rows", skip, self._exact),
-            lambda: medians(self._games, "n_rows", skip, self._exact),
-        )
-        return of_reviews | of_users | of_games
-
-
-def enrich(reviews: DataFrame, games: DataFrame, exact: bool = True) -> DataFrame:
-    """The enriched table of cleaned ``reviews``.
+        self._tables = in_parallel(reviews.sparkSession, of_users, of_games)
+        self._reviews, self._columns = nan_to_null(reviews), columns
+
+    def rows(self, reread: bool = False) -> DataFrame:
+        """One row per review. If they are going to be ``reread``, joins that take a shuffle are stored."""
+        rows, needed = self._reviews, with_operands(self._columns)
+        for table in self._tables:
+            columns = [name for name in table.rows.columns if name in needed and name != table.key]
+            rows = table.attach(rows, columns, reread=reread)
+        return with_interactions(rows, self._columns).selectExpr(*map(quoted, self._columns))
+
+    def rows_and_medians(self, skip: Collection[str] = ()) -> tuple[DataFrame, dict[str, ColumnQuantiles]]:
+        """``rows``, and the median of each numeric column over them."""
+        rows = self.rows(reread=True)
+        return rows, medians(rows, self._tables, skip, self._exact)
+
+
+def enrich(reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, exact: bool = True) -> DataFrame:
+    """The enriched table of cleaned ``reviews``, or ``only`` some of its columns.
 
     Extra input columns pass through. They are filled like the others if they have gaps, and else keep their type.
     """
-    extra = [name for name in (*reviews.columns, *games.columns) if name not in REVIEWS | GAMES]
-    features = ReviewFeatures(reviews, games, exact)
-    fills = features.medians(skip=_COMPLETE_FEATURES)
+    rows, fills = ReviewFeatures(reviews, games, only, exact).rows_and_medians(skip=_COMPLETE_FEATURES)
+    extra = [name for name in (*reviews.columns, *games.columns) if name in fills and name not in REVIEWS | GAMES]
     if extra:
         n_reviews = reviews.count()
         fills = {name: found for name, found in fills.items() if name not in extra or found.n_values < n_reviews}
-    return fill_gaps(features.rows, fills)
+    return fill_gaps(rows, fills)
 
 
-def enriched_games(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """The columns of ``enrich`` that are constant per game, one row per game.
+def enriched_games(reviews: DataFrame, games: DataFrame, only: Collection[str], min_reviews: int = 1) -> Lookup:
+    """Columns of ``enrich`` that are constant per game, for the games that have ``min_reviews``.
 
     This is all that ranking without a model needs, and it takes no user features and no table as long as the reviews.
     """
-    described = game_table(reviews, games)
-    return fill_gaps(described, medians(described, "n_rows", _COMPLETE_FEATURES)).drop("n_rows")
-
-
-def interactions(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """Every review with its ``INTERACTION_FEATURES``, joined to just the statistics that they need."""
-
-    def norms(table: DataFrame, key: str, columns: Collection[str]) -> Lookup:
-        return Lookup(materialize(table.select(key, "n_rows", *columns)), key, "n_rows")
-
-    of_users, of_games = in_parallel(
+    table = game_table(reviews, games, {"user_reviews", *only}, min_reviews)
+    flagged, fills = in_parallel(
         reviews.sparkSession,
-        lambda: norms(user_statistics(reviews, games), "user_id", USER_NORMS),
-        lambda: norms(finish_game_features(game_statistics(reviews), games), "app_id", GAME_NORMS),
+        lambda: with_popularity(table),
+        lambda: weighted_quantiles(table, measures(table.rows, _COMPLETE_FEATURES), [0.5]),
     )
-    return with_interactions(of_games.attach(of_users.attach(nan_to_null(reviews))))
+    return table.derive(fill_gaps(flagged.rows, fills))

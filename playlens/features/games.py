@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playlens.functions.numeric import EPSILON, named, nan_to_null, with_formulas
-from playlens.operators.quantiles import column_quantiles, grouped_median
+from playlens.functions.numeric import EPSILON, double_literal, named, nan_to_null, quoted, with_formulas
+from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.operators.medians import with_median
+from playlens.operators.quantiles import weighted_quantiles
 from playlens.sources.schemas import LABEL
-from playlens.sources.scratch import materialize
 
 GAME_FEATURES = (
     "game_avg_hours",
@@ -27,15 +29,16 @@ GAME_FEATURES = (
     "game_engagement_score",
     "game_hours_consistency",
 )
+POPULARITY_FEATURES = ("game_quality_score", "is_popular_game", "is_niche_game")
 NICHE_QUANTILE = 0.2
 POPULAR_QUANTILE = 0.8
 
 REVIEW_STATISTICS = {
-    "n_rows": "count(*)",
+    WEIGHT: "count(*)",
     "game_avg_hours": "avg(hours)",
     "game_hours_std": "stddev_samp(hours)",
     "game_review_count": "count(hours)",
-    "game_rec_rate": f"avg(CAST({LABEL} AS INT))",
+    "game_rec_rate": f"avg(int({LABEL}))",
     "game_total_reviews": f"count({LABEL})",
     "game_helpful_avg": "avg(helpful)",
     "game_helpful_std": "stddev_samp(helpful)",
@@ -48,44 +51,48 @@ DERIVED_FEATURES = {
     "game_user_reviews": "user_reviews",
     "game_engagement_score": "game_avg_hours * game_rec_rate * log1p(game_total_reviews) / 100",
     "game_hours_consistency": f"try_divide(1D, 1 + try_divide(game_hours_std, game_avg_hours + {EPSILON}))",
-}
-POPULARITY_FEATURES = {
     "game_quality_score": "positive_ratio * log1p(user_reviews) / 100",
-    "is_popular_game": "IF(user_reviews > popular_above, 1L, 0L)",
-    "is_niche_game": "IF(user_reviews < niche_below, 1L, 0L)",
 }
 
 
-def review_statistics(reviews: DataFrame, *names: str) -> DataFrame:
+def review_statistics(reviews: DataFrame, names: Iterable[str] = REVIEW_STATISTICS) -> DataFrame:
     """The named ``REVIEW_STATISTICS`` per game. They merge from partial results, so ``reviews`` may be a stream."""
     statistics = named({name: REVIEW_STATISTICS[name] for name in names})
     return nan_to_null(reviews).where("app_id IS NOT NULL").groupBy("app_id").agg(*statistics)
 
 
-def game_statistics(reviews: DataFrame, exact: bool = True) -> DataFrame:
-    """Per game, everything that depends on that game's reviews alone."""
-    medians = grouped_median(reviews, "app_id", "hours", exact).withColumnRenamed("median", "game_median_hours")
-    return review_statistics(reviews, *REVIEW_STATISTICS).join(medians, "app_id", "left")
-
-
-def finish_game_features(statistics: DataFrame, games: DataFrame) -> DataFrame:
-    """Add the catalog's columns and the derived features to ``game_statistics``."""
+def with_catalog(statistics: DataFrame, games: DataFrame) -> DataFrame:
+    """Add the catalog's columns and the ``DERIVED_FEATURES`` to ``review_statistics``."""
     return with_formulas(statistics.join(nan_to_null(games), "app_id", "left"), DERIVED_FEATURES)
 
 
-def with_popularity(games: DataFrame, exact: bool = True) -> DataFrame:
-    """Add ``POPULARITY_FEATURES`` and their two thresholds to stored games that have catalog columns and ``n_rows``.
+def game_table(
+    reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, min_reviews: int = 1, exact: bool = True
+) -> Lookup:
+    """One stored row per game that has ``min_reviews``, weighted by its reviews: catalog columns and features.
 
-    The thresholds are quantiles over reviews, not over games: a game weighs as much as it has reviews.
+    Given ``only``, no other columns are computed. The popularity flags are added by ``with_popularity``.
     """
-    found = column_quantiles(games, ["user_reviews"], [NICHE_QUANTILE, POPULAR_QUANTILE], "n_rows", exact)
-    niche_below, popular_above = (F.lit(value).cast("double") for value in found["user_reviews"].values)
-    thresholds = {"niche_below": niche_below, "popular_above": popular_above}
-    return with_formulas(games.withColumns(thresholds), POPULARITY_FEATURES)
+    described = with_catalog(review_statistics(reviews).where(f"{WEIGHT} >= {min_reviews}"), games)
+    if only is not None:
+        kept = [name for name in described.columns if name in ("app_id", WEIGHT, *only)]
+        described = described.selectExpr(*map(quoted, kept))
+        if "game_median_hours" not in only:
+            return Lookup.store(described, "app_id")
+    return with_median(described, reviews, "app_id", "hours", "game_median_hours", exact)
+
 
+def with_popularity(table: Lookup, exact: bool = True) -> Lookup:
+    """Add the popular and niche flags, and their thresholds on ``user_reviews``, to a ``game_table``.
 
-def game_table(reviews: DataFrame, games: DataFrame, exact: bool = True) -> DataFrame:
-    """One row per reviewed game: ``app_id``, ``n_rows``, its catalog columns, and all features of games."""
-    described = with_popularity(materialize(finish_game_features(game_statistics(reviews, exact), games)), exact)
-    catalog_columns = [name for name in games.columns if name != "app_id"]
-    return described.select("app_id", "n_rows", *catalog_columns, *GAME_FEATURES, *POPULARITY_FEATURES)
+    The thresholds are quantiles over reviews, not over games: a game weighs as much as it has reviews.
+    """
+    found = weighted_quantiles(table, ["user_reviews"], [NICHE_QUANTILE, POPULAR_QUANTILE], exact)
+    niche_below, popular_above = map(double_literal, found["user_reviews"].values)
+    flags = {
+        "niche_below": niche_below,
+        "popular_above": popular_above,
+        "is_popular_game": f"IF(user_reviews > {popular_above}, 1L, 0L)",
+        "is_niche_game": f"IF(user_reviews < {niche_below}, 1L, 0L)",
+    }
+    return table.derive(with_formulas(table.rows, flags))

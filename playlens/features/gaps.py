@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from playlens.functions.numeric import nan_to_null, quoted, with_formulas
-from playlens.operators.lookup import Lookup
-from playlens.operators.quantiles import ColumnQuantiles, column_quantiles
+from playlens.features.games import game_table
+from playlens.functions.numeric import double_literal, nan_to_null, quoted, with_formulas
+from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.operators.quantiles import ColumnQuantiles, column_quantiles, weighted_quantiles
 from playlens.session import in_parallel
-from playlens.sources.schemas import ID_COLUMNS
-from playlens.sources.scratch import materialize
+from playlens.sources.schemas import ID_COLUMNS, present
 
 UNKNOWN_TEXT = "unknown"
 
 
+def measures(rows: DataFrame, skip: Collection[str] = ()) -> list[str]:
+    """The numeric columns but the ids. Flags are not numeric."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in (*ID_COLUMNS, WEIGHT, *skip)]
+
+
 def medians(
-    rows: DataFrame, weight: str | None = None, skip: Collection[str] = (), exact: bool = True
+    rows: DataFrame, attached: Sequence[Lookup] = (), skip: Collection[str] = (), exact: bool = True
 ) -> dict[str, ColumnQuantiles]:
-    """The median of every numeric column but the ids. A row counts ``weight`` times."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    measures = [name for name in numeric if name not in (*ID_COLUMNS, weight, *skip)]
-    return column_quantiles(rows, measures, [0.5], weight, exact)
+    """The median of each of the ``measures`` over all rows.
+
+    A column that came from one of the ``attached`` tables is read there, with the table's weights, at far less cost.
+    """
+    names = measures(rows, skip)
+    own = [name for name in names if not any(name in table.rows.columns for table in attached)]
+    searches = [partial(column_quantiles, rows, own, [0.5], exact=exact)]
+    searches += [partial(weighted_quantiles, table, present(table.rows, names), [0.5], exact) for table in attached]
+    return {name: median for found in in_parallel(rows.sparkSession, *searches) for name, median in found.items()}
 
 
 def fill_gaps(rows: DataFrame, column_medians: Mapping[str, ColumnQuantiles]) -> DataFrame:
@@ -31,25 +43,18 @@ def fill_gaps(rows: DataFrame, column_medians: Mapping[str, ColumnQuantiles]) ->
     fills = {}
     for name, kind in rows.dtypes:
         if name in column_medians:
-            (median,) = column_medians[name].values
-            literal = "NULL" if median is None else f"'{median!r}'"
-            fills[name] = f"coalesce(CAST({quoted(name)} AS DOUBLE), CAST({literal} AS DOUBLE))"
+            fills[name] = f"coalesce(double({quoted(name)}), {double_literal(*column_medians[name].values)})"
         elif kind == "string":
             fills[name] = f"coalesce({quoted(name)}, '{UNKNOWN_TEXT}')"
     return with_formulas(rows, fills)
 
 
-def reviewed_catalog(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """One stored row per reviewed game, with its number of reviews ``n_rows`` and its catalog columns."""
-    counts = reviews.where("app_id IS NOT NULL").groupBy("app_id").count().withColumnRenamed("count", "n_rows")
-    return materialize(counts.join(nan_to_null(games), "app_id", "left"))
-
-
 def filled_with_catalog(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """Every review with its game's catalog columns, and all gaps filled."""
-    reviews = nan_to_null(reviews)
-    catalog = reviewed_catalog(reviews, games)
-    of_reviews, of_games = in_parallel(
-        reviews.sparkSession, lambda: medians(reviews), lambda: medians(catalog, "n_rows")
-    )
-    return fill_gaps(Lookup(catalog, "app_id", "n_rows").attach(reviews), of_reviews | of_games)
+
+    def catalog_and_medians() -> tuple[Lookup, dict[str, ColumnQuantiles]]:
+        table = game_table(reviews, games, only=games.columns)
+        return table, weighted_quantiles(table, measures(table.rows), [0.5])
+
+    (catalog, of_games), of_reviews = in_parallel(reviews.sparkSession, catalog_and_medians, lambda: medians(reviews))
+    return fill_gaps(catalog.attach(nan_to_null(reviews)), of_reviews | of_games)

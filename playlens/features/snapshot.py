@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named, quoted
 
 
-def first_values(enriched: DataFrame, key: str = "app_id") -> DataFrame:
-    """Per key, the first non-null value of each column in order of ``review_id``.
+def first_values(enriched: DataFrame) -> DataFrame:
+    """Per game, the first non-null value of each column in order of ``review_id``.
 
     Columns are taken one by one, so a row can mix the values of several reviews.
     """
-
-    def first_of(names: list[str]) -> DataFrame:
-        firsts = {name: f"min_by({quoted(name)}, IF({quoted(name)} IS NULL, NULL, review_id))" for name in names}
-        return enriched.groupBy(key).agg(*named(firsts))
-
-    # Text forces a sort-based aggregate. Kept apart, it sorts only itself, and the many numbers are hashed.
-    text = [name for name, kind in enriched.dtypes if kind == "string" and name != key]
-    others = [name for name in enriched.columns if name != key]
-    firsts = first_of([name for name in others if name not in text])
-    return (firsts.join(first_of(text), key, "left") if text else firsts).selectExpr(key, *map(quoted, others))
+    columns = [name for name in enriched.columns if name != "app_id"]
+    text = [name for name, kind in enriched.dtypes if kind == "string"]
+    firsts = _first_of(enriched, [name for name in columns if name not in text])
+    if text:
+        # Text in an aggregate's buffer would have all reviews sorted. As a grouping key it is hashed instead.
+        spellings = enriched.groupBy("app_id", *map(quoted, text)).agg(F.min("review_id").alias("review_id"))
+        firsts = firsts.join(_first_of(spellings, text), "app_id", "left")
+    return firsts.selectExpr("app_id", *map(quoted, columns))
+
+
+def _first_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    firsts = {name: f"min_by({quoted(name)}, IF({quoted(name)} IS NULL, NULL, review_id))" for name in names}
+    return rows.groupBy("app_id").agg(*named(firsts))

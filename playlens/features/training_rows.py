@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import ticket
-from playlens.functions.playtime import PLAYTIME_CATEGORIES, indicator_columns, indicator_name
-from playlens.operators.sampling import balanced_sample, labeled, uniform_sample
+from playlens.functions.numeric import named
+from playlens.functions.playtime import PLAYTIME_CATEGORIES, indicator_formulas, indicator_name
+from playlens.operators.sampling import Lottery, Sample, labeled
+from playlens.session import in_parallel
 from playlens.sources.schemas import LABEL, present, require_columns
 
 logger = logging.getLogger(__name__)
@@ -51,30 +56,60 @@ MAX_TRAINING_ROWS = 50_000
 POOL_FACTOR = 3
 TRAINING_SEED = 42
 
+_ROWS_PER_FILE = 1_000_000
+
+
+@dataclass(frozen=True)
+class TrainingDraw:
+    """Which reviews go into the training table, and which playtime indicators.
+
+    Both follow from ids, labels and playtime categories alone, so they can be drawn before the features are ready.
+    """
+
+    sample: Sample
+    vocabulary: Sequence[str]
+    seed: int
+
+    @classmethod
+    def of(cls, reviews: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = TRAINING_SEED) -> TrainingDraw:
+        """Draw at most ``max_rows`` reviews, half from each class."""
+        require_columns(reviews.columns, ["review_id", LABEL], "the enriched table")
+
+        def draw() -> Sample:
+            lottery = Lottery(reviews, seed, "training")
+            pool = lottery.uniform(POOL_FACTOR * max_rows).after
+            # The lowest tickets of a class are inside the pool as long as no more are drawn than the pool has.
+            sample = lottery.balanced(min(pool.smaller, max_rows // 2))
+            logger.info("Classes of all labeled rows: %s; of the pool: %s; balanced: %s", sample.before, pool, sample.after)
+            return sample
+
+        return cls(*in_parallel(reviews.sparkSession, draw, lambda: playtime_vocabulary(reviews)), seed)
+
+    def rows(self, enriched: DataFrame) -> DataFrame:
+        """The ``model_columns`` of the drawn reviews, in random order."""
+        place = ticket("review_id", self.seed, "order")
+        n_files = max(1, math.ceil(self.sample.after.total / _ROWS_PER_FILE))
+        drawn = model_columns(enriched.where(self.sample.is_drawn), self.vocabulary)
+        return drawn.repartition(n_files, place).sortWithinPartitions(place)
+
+
+def training_rows(enriched: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = TRAINING_SEED) -> DataFrame:
+    """At most ``max_rows`` rows of ``model_columns``, half from each class, in random order."""
+    return TrainingDraw.of(enriched, max_rows, seed).rows(enriched)
+
 
 def playtime_vocabulary(rows: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
     """The ``size`` most frequent values of ``playtime_category``. Ties go to the alphabetically first."""
     if "playtime_category" not in rows.columns:
         return []
-    counts = rows.dropna(subset=["playtime_category"]).groupBy("playtime_category").count()
-    return [row.playtime_category for row in counts.orderBy(F.desc("count"), "playtime_category").take(size)]
+    counts = rows.groupBy("playtime_category").count().orderBy(F.desc("count"), "playtime_category")
+    return [row.playtime_category for row in counts.where("playtime_category IS NOT NULL").take(size)]
 
 
-def model_columns(enriched: DataFrame) -> DataFrame:
+def model_columns(enriched: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """The labeled rows, cut down to the id, the model features that are there, the label and the indicators."""
-    require_columns(enriched.columns, ["review_id", LABEL], "the enriched table")
-    indicators = indicator_columns(playtime_vocabulary(enriched))
-    encoded = labeled(enriched).withColumns(indicators)
-    return encoded.selectExpr("review_id", *present(enriched, MODEL_FEATURES), LABEL, *indicators)
-
-
-def training_rows(enriched: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = TRAINING_SEED) -> DataFrame:
-    """At most ``max_rows`` rows of ``model_columns``, half from each class, in random order."""
-    rows = model_columns(enriched)
-    pool = rows.where(uniform_sample(rows, POOL_FACTOR * max_rows, seed))
-    sample = balanced_sample(pool, seed, max_rows)
-    logger.info("Training classes before balancing: %s; after: %s", sample.before, sample.after)
-    return pool.where(sample.is_drawn).orderBy(ticket("review_id", seed, "order"))
+    features = present(enriched, MODEL_FEATURES)
+    return labeled(enriched).select("review_id", *features, LABEL, *named(indicator_formulas(vocabulary)))
 
 
 def with_every_indicator(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import EPSILON, named, nan_to_null, with_formulas
-from playlens.operators.lookup import Lookup
+from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.schemas import LABEL, PLATFORMS, present
-from playlens.sources.scratch import materialize
 
 USER_FEATURES = (
     "user_total_games",
@@ -30,14 +31,13 @@ USER_FEATURES = (
 )
 
 _STATISTICS = {
-    "n_rows": "count(*)",
-    "n_platform_flags": "sum(n_platforms)",
+    WEIGHT: "count(*)",
     "user_total_games": "count(app_id)",
     "user_avg_hours": "avg(hours)",
     "user_hours_std": "stddev_samp(hours)",
     "user_max_hours": "max(hours)",
     "user_min_hours": "min(hours)",
-    "user_rec_rate": f"avg(CAST({LABEL} AS INT))",
+    "user_rec_rate": f"avg(int({LABEL}))",
     "user_helpful_rate": "avg(helpful)",
     "user_funny_rate": "avg(funny)",
     "user_avg_price_paid": "avg(price_final)",
@@ -45,36 +45,38 @@ _STATISTICS = {
     "user_prefers_free": "count_if(price_final = 0) / count(*)",
 }
 _RATIOS = {
-    "user_game_diversity": "n_games / n_rows",
+    "user_game_diversity": f"n_games / {WEIGHT}",
     "user_selectivity": "1 - user_rec_rate",
     "user_hours_coefficient_variation": f"try_divide(user_hours_std, user_avg_hours + {EPSILON})",
     "user_price_sensitivity": f"try_divide(user_price_std, user_avg_price_paid + {EPSILON})",
 }
 
 
-def user_statistics(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """Per user, everything that depends on that user's reviews alone.
+def user_statistics(reviews: DataFrame, games: Lookup) -> DataFrame:
+    """Per user, all features that depend on that user's reviews alone, which is all but platform diversity.
 
-    ``n_platform_flags`` is null if the catalog lacks a platform column.
+    In its place stands ``n_platform_flags``, which is null if the catalog lacks a platform column.
     """
-    reviews = nan_to_null(reviews).where("user_id IS NOT NULL")
-    flags = " + ".join(f"IF({name}, 1, 0)" for name in PLATFORMS)
-    n_platforms = flags if len(present(games, PLATFORMS)) == len(PLATFORMS) else "CAST(NULL AS INT)"
-    catalog = nan_to_null(games).selectExpr("app_id", "price_final", f"{n_platforms} AS n_platforms")
-    statistics = Lookup(catalog, "app_id").attach(reviews).groupBy("user_id").agg(*named(_STATISTICS))
-    # Counted apart: inside the other aggregate, DISTINCT would shuffle all its buffers once per (user, game).
+    reviews = reviews.where("user_id IS NOT NULL")
+    platforms = present(games.rows, PLATFORMS)
+    n_flags = " + ".join(f"IF({name}, 1, 0)" for name in platforms) if len(platforms) == len(PLATFORMS) else "int(NULL)"
+    with_catalog = nan_to_null(games.attach(reviews, ["price_final", *platforms]))
+    statistics = with_catalog.groupBy("user_id").agg(*named({**_STATISTICS, "n_platform_flags": f"sum({n_flags})"}))
+    # Counted apart: inside the other aggregate, DISTINCT would shuffle all its buffers once per user and game.
     distinct_games = reviews.groupBy("user_id").agg(F.count_distinct("app_id").alias("n_games"))
-    return statistics.join(distinct_games, "user_id", "left")
+    return with_formulas(statistics.join(distinct_games.hint("merge"), "user_id", "left"), _RATIOS).drop("n_games")
 
 
-def finish_user_features(statistics: DataFrame) -> DataFrame:
-    """``user_id``, ``n_rows`` and the features, from the stored ``user_statistics`` of all users."""
-    most_flags = statistics.agg(F.max("n_platform_flags")).first()[0]
-    platform_diversity = "1D" if most_flags is None else f"try_divide(n_platform_flags, {most_flags})"
-    features = with_formulas(statistics, {**_RATIOS, "user_platform_diversity": platform_diversity})
-    return features.select("user_id", "n_rows", *USER_FEATURES)
+def with_platform_diversity(statistics: DataFrame, most_flags: int | None) -> DataFrame:
+    """Turn ``n_platform_flags`` into a share of the largest count of any user, or into 1 if there are no counts."""
+    share = "1D" if most_flags is None else f"try_divide(n_platform_flags, {most_flags})"
+    return with_formulas(statistics, {"user_platform_diversity": share}).drop("n_platform_flags")
 
 
-def user_table(reviews: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per user: ``user_id``, the number of reviews ``n_rows``, and ``USER_FEATURES``."""
-    return finish_user_features(materialize(user_statistics(reviews, games)))
+def user_table(reviews: DataFrame, games: DataFrame, features: Sequence[str] = USER_FEATURES) -> Lookup:
+    """One stored row per user with the given features, weighted by the user's reviews. No others are computed."""
+    statistics = user_statistics(reviews, Lookup.measure(games.drop("title"), "app_id"))
+    needed = statistics.select("user_id", WEIGHT, "n_platform_flags", *present(statistics, features))
+    table = Lookup.store(needed, "user_id", most_flags="max(n_platform_flags)")
+    finished = with_platform_diversity(table.rows, table.totals["most_flags"])
+    return table.derive(finished.select("user_id", WEIGHT, *features))

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlens.functions.numeric import quoted
+
 
 def ticket(key: str, seed: int, purpose: str) -> Column:
     """A uniform 64-bit number for each key. Another seed or purpose gives independent numbers.
 
     XXH64 permutes the 64-bit integers, so rows with different ``bigint`` keys never share a ticket.
     """
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(key).cast("bigint"))
+    return F.expr(f"xxhash64('{purpose}:{seed}', bigint({quoted(key)}))")

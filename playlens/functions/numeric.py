@@ -1,8 +1,12 @@
-"""Arithmetic on columns in which values may be missing."""
+"""Arithmetic on columns in which values may be missing.
+
+Features are written as tables of ``name: SQL formula``, which read like their definitions and can be shared by batch
+and streaming jobs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +27,32 @@ def named(formulas: Mapping[str, str]) -> list[Column]:
 
 def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace the columns of a ``name: SQL formula`` table in one projection."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else rows
+
+
+def double_literal(value: float | None) -> str:
+    """SQL for exactly this double, which may be infinite or missing."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def double_array(values: Iterable[float]) -> str:
+    """SQL for an array of exactly these doubles.
+
+    Spark keeps array constants out of the code that it generates. So a plan that is run again with other numbers in
+    such an array reuses its compiled code.
+    """
+    return f"array({', '.join(map(double_literal, values))})"
+
+
+def leading_bits(value: str, bits: int) -> str:
+    """SQL that cuts a number to ``bits`` significant bits and keeps the order of numbers.
+
+    The result is a histogram bin that needs no range to be known. There are fewer than ``300 * 2 ** bits`` of them.
+    This is Veltkamp's splitting (Dekker 1971).
+    """
+    bounded = f"double(float(least(greatest({value}, -1e38), 1e38)))"
+    scaled = f"({bounded} * {2 ** (53 - bits) + 1}D)"
+    return f"({scaled} - ({scaled} - {bounded}))"
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -32,9 +61,9 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return with_formulas(rows, {name: f"nanvl({quoted(name)}, NULL)" for name in floating})
 
 
-def zero_filled(name: str) -> Column:
-    """A number or flag as a double: true is 1, and false, null and NaN are 0."""
-    return F.expr(f"coalesce(nanvl(CAST({quoted(name)} AS DOUBLE), 0D), 0D)")
+def zero_filled(name: str) -> str:
+    """SQL for a number or flag as a double: true is 1, and false, null and NaN are 0."""
+    return f"coalesce(nanvl(double({quoted(name)}), 0D), 0D)"
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:

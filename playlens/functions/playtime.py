@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from playlens.functions.numeric import double_literal, with_formulas
 
 # Each bucket holds the hours above its first bound, up to and including its second.
 PLAYTIME_BUCKETS = {
@@ -20,12 +21,11 @@ NO_PLAYTIME = "nan"
 PLAYTIME_CATEGORIES = (*PLAYTIME_BUCKETS, NO_PLAYTIME)
 
 
-def playtime_category(hours: Column) -> Column:
-    """The bucket of a playtime. Zero, negative and missing hours get ``NO_PLAYTIME``."""
-    category = F.when(hours.isNull() | F.isnan(hours) | (hours <= 0), NO_PLAYTIME)
-    for name, (_, upper) in PLAYTIME_BUCKETS.items():
-        category = category.when(hours <= upper, name)
-    return category
+def with_playtime_category(reviews: DataFrame) -> DataFrame:
+    """Add ``playtime_category``, the bucket of ``hours``. Zero, negative and missing hours get ``NO_PLAYTIME``."""
+    cases = [f"WHEN hours IS NULL OR isnan(hours) OR hours <= 0 THEN '{NO_PLAYTIME}'"]
+    cases += [f"WHEN hours <= {double_literal(upper)} THEN '{name}'" for name, (_, upper) in PLAYTIME_BUCKETS.items()]
+    return with_formulas(reviews, {"playtime_category": f"CASE {' '.join(cases)} END"})
 
 
 def indicator_name(category: str) -> str:
@@ -33,7 +33,6 @@ def indicator_name(category: str) -> str:
     return f"playtime_{category}"
 
 
-def indicator_columns(vocabulary: Iterable[str]) -> dict[str, Column]:
-    """For each category, a column that is 1 where ``playtime_category`` equals it and 0 elsewhere."""
-    category = F.col("playtime_category")
-    return {indicator_name(name): category.eqNullSafe(name).cast("tinyint") for name in vocabulary}
+def indicator_formulas(vocabulary: Iterable[str]) -> dict[str, str]:
+    """For each category, SQL that is 1 where ``playtime_category`` equals it and 0 elsewhere."""
+    return {indicator_name(name): f"tinyint(playtime_category <=> '{name}')" for name in vocabulary}

@@ -2,42 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named, zero_filled
-from playlens.operators.lookup import Lookup
 from playlens.operators.metrics import EXTENDED_METRICS, VERDICT_COUNTS, metric_rows, score_counts, summarize_counts
-from playlens.operators.sampling import class_counts, labeled
-from playlens.operators.scaling import z_score_formulas
-from playlens.sources.schemas import LABEL, PLATFORMS, present
-from playlens.sources.scratch import materialize
+from playlens.operators.sampling import labeled
+from playlens.sources.schemas import CATALOG_MEASURES, LABEL, PLATFORMS, REVIEW_MEASURES, present
 from playlens.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
-REVIEW_INPUTS = ("hours", "helpful", "funny")
-CATALOG_INPUTS = ("positive_ratio", "user_reviews", "price_final", "discount", *PLATFORMS)
+CATALOG_INPUTS = (*CATALOG_MEASURES, *PLATFORMS)
 # A game is predicted to be recommended if more than this percentage of the store's reviews are positive.
 RATING_THRESHOLD = 50
-RIDGE_PENALTY = 0.005
-
-_MAX_ITERATIONS = 100
-# Newton's method converges quadratically, so the error after a step this small is about its square.
-_LAST_STEP = 1e-6
-
-
-@dataclass(frozen=True)
-class LogisticFit:
-    """The weight of each standardized input and of the ``intercept``. There are none if a class is missing."""
-
-    weights: dict[str, float]
-    iterations: int
-    converged: bool
 
 
 def rating_report(reviews: DataFrame, games: DataFrame) -> DataFrame:
@@ -49,70 +27,20 @@ def rating_report(reviews: DataFrame, games: DataFrame) -> DataFrame:
 def single_input_auc(reviews: DataFrame, games: DataFrame) -> DataFrame:
     """``(feature, n_positive, n_negative, auc)`` for each raw input used as a score."""
     catalog_inputs = present(games, CATALOG_INPUTS)
-    own = reviews.select(LABEL, *(zero_filled(name).alias(name) for name in REVIEW_INPUTS))
-    counts = score_counts(own.unpivot(LABEL, None, "feature", "value"), F.col("value"), ["feature"])
+    counts = score_counts(_as_scores(reviews, [LABEL], REVIEW_MEASURES), F.col("score"), ["feature"])
     summary = summarize_counts(counts.unionByName(_catalog_score_counts(reviews, games, catalog_inputs)), ["feature"])
-    features = small_table(reviews.sparkSession, zip([*REVIEW_INPUTS, *catalog_inputs]), "feature string")
+    features = small_table(reviews.sparkSession, zip([*REVIEW_MEASURES, *catalog_inputs]), "feature string")
     listed = features.join(summary, "feature", "left").fillna(0, ["n_positive", "n_negative"])
     return listed.select("feature", "n_positive", "n_negative", "auc")
 
 
-def fit_ridge_logistic(reviews: DataFrame, games: DataFrame, penalty: float = RIDGE_PENALTY) -> LogisticFit:
-    """Minimize the mean log loss plus ``penalty`` times the squared weights of the standardized raw inputs.
-
-    With so few inputs the whole Hessian is one aggregate. Newton's method then reaches the minimum to machine
-    precision in a handful of passes, where L-BFGS would read the reviews some dozens of times.
-    """
-    catalog_inputs = present(games, CATALOG_INPUTS)
-    inputs = [*REVIEW_INPUTS, *catalog_inputs]
-    joined = Lookup(games, "app_id").attach(labeled(reviews), catalog_inputs)
-    rows = materialize(joined.select(LABEL, *(zero_filled(name).alias(name) for name in inputs)))
-    counts = class_counts(rows)
-    if counts.smaller == 0:
-        return LogisticFit({}, 0, False)
-    terms = {**z_score_formulas(rows, inputs), "intercept": "1D"}
-    design = rows.select(F.col(LABEL).cast("double").alias("y"), *named(terms))
-    penalties = np.array([penalty] * len(inputs) + [0.0])
-
-    weights = np.array([0.0] * len(inputs) + [np.log(counts.positive / counts.negative)])
-    step, best_loss, converged = np.zeros_like(weights), np.inf, False
-    for iteration in range(1, _MAX_ITERATIONS + 1):
-        trial = weights + step
-        loss, gradient, hessian = _log_loss(design, list(terms), trial)
-        loss += penalties @ trial**2
-        if loss > best_loss + 1e-12:
-            step /= 2
-            continue
-        weights, best_loss = trial, loss
-        step = -np.linalg.solve(hessian + np.diag(2 * penalties), gradient + 2 * penalties * weights)
-        if converged := bool(np.abs(step).max() < _LAST_STEP):
-            weights += step
-            break
-    logger.info("Logistic baseline: %d iterations, converged: %s", iteration, converged)
-    return LogisticFit(dict(zip(terms, weights.tolist())), iteration, converged)
-
-
-def _log_loss(design: DataFrame, terms: list[str], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss at ``weights``, its gradient and its Hessian."""
-    margin = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
-    fitted = design.selectExpr("*", f"{margin} AS margin").selectExpr("*", "1 / (1 + exp(-margin)) AS p")
-    upper = np.triu_indices(len(terms))
-    sums = [
-        "1D",
-        "greatest(margin, 0D) + log1p(exp(-abs(margin))) - y * margin",
-        *(f"(p - y) * {term}" for term in terms),
-        *(f"p * (1 - p) * {terms[i]} * {terms[j]}" for i, j in zip(*upper)),
-    ]
-    n_rows, *totals = fitted.selectExpr(*(f"sum({formula})" for formula in sums)).first()
-    loss, gradient, half = np.split(np.array(totals) / n_rows, [1, 1 + len(terms)])
-    hessian = np.zeros((len(terms), len(terms)))
-    hessian[upper] = hessian[upper[::-1]] = half
-    return loss.item(), gradient, hessian
-
-
-def _catalog_score_counts(reviews: DataFrame, games: DataFrame, inputs: list[str]) -> DataFrame:
+def _catalog_score_counts(reviews: DataFrame, games: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """``score_counts`` by ``feature`` for catalog columns. Verdicts are counted per game before the join."""
     per_game = labeled(reviews).groupBy("app_id").agg(*named(VERDICT_COUNTS)).join(games, "app_id", "left")
-    values = per_game.select(*VERDICT_COUNTS, *(zero_filled(name).alias(name) for name in inputs))
     totals = named({name: f"sum({name})" for name in VERDICT_COUNTS})
-    return values.unpivot(list(VERDICT_COUNTS), None, "feature", "score").groupBy("feature", "score").agg(*totals)
+    return _as_scores(per_game, list(VERDICT_COUNTS), inputs).groupBy("feature", "score").agg(*totals)
+
+
+def _as_scores(rows: DataFrame, kept: list[str], inputs: Sequence[str]) -> DataFrame:
+    """The inputs below each other as ``(feature, score)``, with the values that a model would see."""
+    return rows.select(*kept, *named({name: zero_filled(name) for name in inputs})).unpivot(kept, None, "feature", "score")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.errors import SchemaError, StorageError
 from playlens.features.training_rows import MODEL_FEATURES
 from playlens.functions.numeric import quoted
-from playlens.functions.playtime import PLAYTIME_CATEGORIES, indicator_name
+from playlens.functions.playtime import PLAYTIME_CATEGORIES, indicator_formulas, indicator_name
 from playlens.learning.models import Model, model_from_dict
 from playlens.sources.schemas import present, require_columns
 from playlens.sources.stages import read_manifest, write_manifest
@@ -52,9 +52,9 @@ class ModelInputs:
         """
         sources = {name: name for name in self.names}
         if "playtime_category" in rows.columns:
-            sources |= {indicator_name(name): f"playtime_category = '{name}'" for name in self.vocabulary}
+            sources |= indicator_formulas(self.vocabulary)
         require_columns(rows.columns, [name for name in self.names if sources[name] == name], "the model's inputs")
-        numbers = (f"CAST(coalesce(nanvl(CAST({source} AS FLOAT), 0F), 0F) AS DOUBLE)" for source in sources.values())
+        numbers = (f"double(nanvl(coalesce(float({source}), 0F), 0F))" for source in sources.values())
         return rows.selectExpr("*", *(f"{number} AS {name}" for number, name in zip(numbers, self.encoded_names)))
 
 
@@ -67,9 +67,9 @@ class Classifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a true label, and the verdict ``predicted`` from it."""
-        probability = f"{self.model.formula(self.inputs.encoded_names)} AS probability"
-        scored = self.inputs.encode(rows).selectExpr(*map(quoted, rows.columns), probability)
-        return scored.selectExpr("*", f"probability > {DECISION_THRESHOLD} AS predicted")
+        scored = self.inputs.encode(rows).withColumn("probability", self.model.column(self.inputs.encoded_names))
+        predicted = f"probability > {DECISION_THRESHOLD} AS predicted"
+        return scored.selectExpr(*map(quoted, rows.columns), "probability", predicted)
 
     def save(self, spark: SparkSession, path: str, notes: Mapping[str, Any] | None = None) -> None:
         """Store the model, its ordered inputs and its vocabulary as one document in the folder ``path``."""

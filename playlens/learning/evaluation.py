@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.functions.chance import ticket
 from playlens.learning.classifier import DECISION_THRESHOLD, Classifier
 from playlens.operators.metrics import CONFUSION_METRICS, STANDARD_METRICS, metric_rows, score_summary
-from playlens.operators.sampling import labeled, number_randomly, uniform_sample
-from playlens.session import in_parallel
+from playlens.operators.sampling import Lottery, Sample, labeled
 from playlens.sources.schemas import LABEL, require_columns
-from playlens.sources.scratch import materialize
+from playlens.sources.tables import small_table
 
 MAX_EVALUATION_ROWS = 2_000
 EVALUATE_ONE_IN = 3
 EVALUATION_SEED = 123
+TOP_FEATURES = 10
 
+_ROWS_PER_PERMUTATION = 10_000
+_INTACT = -1
 
-def evaluation_sample(rows: DataFrame, max_rows: int | None = MAX_EVALUATION_ROWS) -> Column:
-    """The condition that a third of the labeled rows meet, or ``max_rows`` of them if that is fewer."""
+
+def evaluation_sample(rows: DataFrame, max_rows: int | None = MAX_EVALUATION_ROWS) -> Sample:
+    """A third of the labeled rows, or ``max_rows`` of them if that is fewer."""
     require_columns(rows.columns, ["review_id", LABEL], "the rows to evaluate on")
-    drawn = uniform_sample(labeled(rows), max_rows, EVALUATION_SEED, "evaluation", EVALUATE_ONE_IN)
-    return F.col(LABEL).isNotNull() & drawn
+    lottery = Lottery(rows, EVALUATION_SEED, "evaluation")
+    third = lottery.counts.total // EVALUATE_ONE_IN
+    return lottery.uniform(third if max_rows is None else min(third, max_rows))
 
 
 def evaluate(scored: DataFrame, metrics: Sequence[str] = STANDARD_METRICS) -> DataFrame:
@@ -34,7 +39,7 @@ def evaluate(scored: DataFrame, metrics: Sequence[str] = STANDARD_METRICS) -> Da
 
 def metrics_by_segment(scored: DataFrame, segment: str) -> DataFrame:
     """Counts, accuracy and AUC for each value of a text column, and for ``all`` rows."""
-    twice = scored.withColumn(segment, F.explode(F.array(segment, F.lit("all"))))
+    twice = scored.selectExpr(LABEL, "probability", f"explode(array({segment}, 'all')) AS {segment}")
     return score_summary(twice, F.col("probability"), [segment], DECISION_THRESHOLD).selectExpr(
         segment,
         "n_positive + n_negative AS n_reviews",
@@ -46,35 +51,45 @@ def metrics_by_segment(scored: DataFrame, segment: str) -> DataFrame:
     )
 
 
-def permutation_importance(classifier: Classifier, rows: DataFrame, top: int = 10, repeats: int = 3) -> DataFrame:
+def permutation_importance(
+    classifier: Classifier, rows: DataFrame, top: int = TOP_FEATURES, repeats: int = 3
+) -> DataFrame:
     """The ``top`` inputs by the AUC lost when their values are permuted among ``rows`` (Breiman 2001).
 
-    Joining two random orders gives each row a donor. The row is then scored once as it is, and once per input with
-    that input taken from the donor, so one pass covers all inputs and ``repeats``.
+    Each row is scored once as it is, and once per input with that input taken from a donor row. So one pass covers all
+    inputs and ``repeats``. Without both classes there is no AUC to lose, and every importance is 0.
     """
     inputs = classifier.inputs
-    values = f"array({', '.join(inputs.encoded_names)}) AS own"
-    encoded = materialize(inputs.encode(labeled(rows)).selectExpr("review_id", LABEL, values))
-    orders = (partial(number_randomly, encoded, EVALUATION_SEED, f"donors {n}") for n in range(repeats + 1))
-    takers, *donors = in_parallel(rows.sparkSession, *orders)
-    donated = (order.selectExpr("row_no", f"{n} AS repeat_no", "own AS donated") for n, order in enumerate(donors))
+    encoded = inputs.encode(labeled(rows)).selectExpr("review_id", LABEL, f"array({', '.join(inputs.encoded_names)}) AS own")
     mixed = (f"IF(input_no = {n}, donated[{n}], own[{n}]) AS {name}" for n, name in enumerate(inputs.encoded_names))
     trials = (
-        reduce(DataFrame.union, donated)
-        .join(takers, "row_no")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_no", "repeat_no")
-        .selectExpr("*", f"explode(sequence(-1, {len(inputs.names) - 1})) AS input_no")
+        _with_donors(encoded, repeats)
+        .selectExpr("*", f"explode(sequence({_INTACT}, {len(inputs.names) - 1})) AS input_no")
         .selectExpr("repeat_no", "input_no", LABEL, *mixed)
+        .withColumn("probability", classifier.model.column(inputs.encoded_names))
     )
-    auc = score_summary(trials, F.expr(classifier.model.formula(inputs.encoded_names)), ["repeat_no", "input_no"])
-    intact_auc = F.max(F.expr("IF(input_no < 0, auc, NULL)")).over(Window.partitionBy("repeat_no"))
-    importance = (
-        auc.withColumn("loss", intact_auc - F.col("auc"))
-        .where("input_no >= 0")
-        .groupBy(F.get(F.lit(inputs.names), "input_no").alias("feature"))
-        .agg(F.round(F.avg("loss"), 12).alias("importance"))
+    by_trial = score_summary(trials, F.col("probability"), ["repeat_no", "input_no"])
+    auc = {(trial.repeat_no, trial.input_no): trial.auc for trial in by_trial.dropna().collect()}
+
+    def importance(input_no: int) -> float:
+        return sum(auc[n, _INTACT] - auc[n, input_no] for n in range(repeats)) / repeats if auc else 0.0
+
+    losses = sorted((-importance(input_no), name) for input_no, name in enumerate(inputs.names))
+    ranked = [(rank, name, -loss) for rank, (loss, name) in enumerate(losses[:top], 1)]
+    return small_table(rows.sparkSession, ranked, "rank int, feature string, importance double")
+
+
+def _with_donors(rows: DataFrame, repeats: int) -> DataFrame:
+    """Each row once per ``repeat_no``, with the inputs that another row ``donated``.
+
+    The rows are dealt into random rings of bounded size, and each passes its inputs to the next in its ring.
+    """
+    n_rings = max(1, math.ceil(rows.count() / _ROWS_PER_PERMUTATION))
+    place = F.xxhash64(ticket("review_id", EVALUATION_SEED, "donors"), "repeat_no")
+    ring = Window.partitionBy("repeat_no", "ring_no").orderBy("place")
+    last = F.last("own").over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat_no")
+        .withColumns({"place": place, "ring_no": F.pmod(place, F.lit(n_rings))})
+        .withColumn("donated", F.coalesce(F.lag("own").over(ring), last))
     )
-    # There is one entry per model input, so they are ranked inside one row.
-    ordered = importance.agg(F.expr("array_sort(collect_list(struct(-importance AS loss, *))) AS entries"))
-    best = ordered.selectExpr(f"posexplode(slice(entries, 1, {top})) AS (place, entry)")
-    return best.selectExpr("place + 1 AS rank", "entry.feature", "entry.importance")

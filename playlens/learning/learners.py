@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.errors import ParameterError, TrainingError
 from playlens.learning.models import Logistic, Model, Tree, TreeSum, log_scale_formula
 from playlens.sources.schemas import LABEL
 
@@ -25,13 +27,21 @@ _TREE_NODE = re.compile(r"If \(feature (?P<number>\d+) <= (?P<threshold>\S+)\)|P
 def fit_logistic(rows: DataFrame, inputs: Sequence[str], log_scale: bool = True) -> Logistic:
     """Ridge logistic regression. Playtimes, votes and counts have long tails, so they are log-scaled by default."""
     terms = list(map(log_scale_formula, inputs)) if log_scale else inputs
-    fitted = LogisticRegression(regParam=1e-3, maxIter=30).fit(_vectors(rows, terms))
+    fitted = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30).fit(_vectors(rows, terms))
+    if not math.isfinite(fitted.intercept):
+        raise TrainingError("Both classes are needed, but the rows of a fit all have the same label.")
     weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     return Logistic(weights, round(fitted.intercept, _WEIGHT_DECIMALS), log_scale)
 
 
+def fit_tree(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
+    """One decision tree. On a 0/1 label, a regression tree splits as a Gini tree does and has probabilities as leaves."""
+    fitted = DecisionTreeRegressor(maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, inputs))
+    return TreeSum([_read_tree(fitted.toDebugString, 1.0)])
+
+
 def fit_forest(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
-    """A random forest. On a 0/1 label, regression trees split as Gini trees do and have probabilities as leaves."""
+    """A random forest of such trees."""
     n_trees = 16
     fitted = RandomForestRegressor(numTrees=n_trees, maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, inputs))
     return TreeSum([_read_tree(tree.toDebugString, 1 / n_trees) for tree in fitted.trees])
@@ -46,11 +56,19 @@ def fit_boosted_trees(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
 
 LEARNERS: dict[str, Learner] = {
     "logistic": fit_logistic,
+    "decision_tree": fit_tree,
     "random_forest": fit_forest,
     "boosted_trees": fit_boosted_trees,
 }
 
 
+def learners_named(names: Sequence[str]) -> dict[str, Learner]:
+    """The ``LEARNERS`` of these names, of which there must be at least one."""
+    if not names or not set(names) <= set(LEARNERS):
+        raise ParameterError(f"Choose models among {', '.join(LEARNERS)}, not {list(names)}.")
+    return {name: LEARNERS[name] for name in names}
+
+
 def _vectors(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
     return rows.select(F.col(LABEL).cast("double").alias("label"), features.alias("features"))

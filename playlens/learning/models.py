@@ -1,7 +1,8 @@
-"""The parameters of fitted models, apart from the library that fitted them.
+"""The parameters of models that MLlib has fitted.
 
-A model gives its probability of a true label in two forms: as a SQL ``formula`` for the rows of a table, and through
-``evaluate`` for the arrays inside a ranking task, where MLlib cannot be called.
+MLlib cannot be called inside a task, which is where candidates are ranked without a row being made for each. So a
+fitted model is kept as plain numbers. It gives its probability of a true label as a ``column`` for the rows of a table,
+and through ``evaluate`` for arrays. An input that is the same for all entries may be a single number there.
 """
 
 from __future__ import annotations
@@ -11,6 +12,11 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playlens.functions.numeric import double_literal
 
 Values = float | np.ndarray
 # A leaf's value, or ``[input number, threshold, subtree at or below it, subtree above it]``.
@@ -26,13 +32,13 @@ class Logistic:
     log_scale: bool = False
     kind: str = field(default="logistic", init=False)
 
-    def formula(self, inputs: Sequence[str]) -> str:
+    def column(self, inputs: Sequence[str]) -> Column:
         terms = map(log_scale_formula, inputs) if self.log_scale else inputs
-        margin = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(self.weights, terms, strict=True))
-        return _sigmoid_formula(f"{self.intercept!r}D + {margin}")
+        products = (f"{double_literal(weight)} * {term}" for weight, term in zip(self.weights, terms, strict=True))
+        return F.expr(f"1 / (1 + exp(-({double_literal(self.intercept)} + {' + '.join(products)})))")
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
-        terms = (np.sign(x) * np.log1p(np.abs(x)) for x in inputs) if self.log_scale else inputs
+        terms = (np.copysign(np.log1p(abs(x)), x) for x in inputs) if self.log_scale else inputs
         return _sigmoid(_total(self.intercept, (weight * term for weight, term in zip(self.weights, terms))))
 
 
@@ -44,15 +50,8 @@ class TreeSum:
     log_odds: bool = False
     kind: str = field(default="trees", init=False)
 
-    def formula(self, inputs: Sequence[str]) -> str:
-        def branch(node: Tree) -> str:
-            if isinstance(node, float):
-                return f"{node!r}D"
-            number, threshold, low, high = node
-            return f"IF({inputs[number]} <= {threshold!r}D, {branch(low)}, {branch(high)})"
-
-        total = " + ".join(map(branch, self.trees))
-        return _sigmoid_formula(total) if self.log_odds else f"least(1D, greatest(0D, {total}))"
+    def column(self, inputs: Sequence[str]) -> Column:
+        return _in_batches(self, inputs)
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
         def branch(node: Tree) -> Values:
@@ -76,9 +75,8 @@ class Stack:
     second_level: Logistic
     kind: str = field(default="stack", init=False)
 
-    def formula(self, inputs: Sequence[str]) -> str:
-        means = [f"({' + '.join(model.formula(inputs) for model in bag)}) / {len(bag)}" for bag in self.bags]
-        return self.second_level.formula(means)
+    def column(self, inputs: Sequence[str]) -> Column:
+        return _in_batches(self, inputs)
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
         means = [sum(model.evaluate(inputs) for model in bag) / len(bag) for bag in self.bags]
@@ -90,10 +88,10 @@ Model = Logistic | TreeSum | Stack
 
 def model_from_dict(stored: dict[str, Any]) -> Model:
     """Rebuild a model from what ``dataclasses.asdict`` made of it."""
-    parameters = {name: value for name, value in stored.items() if name != "kind"}
     if stored["kind"] == "stack":
         bags = [[model_from_dict(model) for model in bag] for bag in stored["bags"]]
         return Stack(bags, model_from_dict(stored["second_level"]))
+    parameters = {name: value for name, value in stored.items() if name != "kind"}
     return {"logistic": Logistic, "trees": TreeSum}[stored["kind"]](**parameters)
 
 
@@ -102,8 +100,14 @@ def log_scale_formula(value: str) -> str:
     return f"(signum({value}) * log1p(abs({value})))"
 
 
-def _sigmoid_formula(margin: str) -> str:
-    return f"(1 / (1 + exp(-({margin}))))"
+def _in_batches(model: Model, inputs: Sequence[str]) -> Column:
+    """Evaluate a model on Arrow batches. As SQL, an ensemble would outgrow the largest method that the JVM compiles."""
+
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(model.evaluate([column.to_numpy() for column in columns]), index=columns[0].index)
+
+    return probability(*inputs)
 
 
 def _sigmoid(margin: Values) -> Values:

@@ -7,15 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.features.enrichment import GAME_NORMS, USER_NORMS, with_interactions
+from playlens.features.enrichment import with_interactions, with_operands
 from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES
 from playlens.features.users import USER_FEATURES
-from playlens.functions.numeric import nan_to_null
+from playlens.functions.numeric import nan_to_null, quoted
 from playlens.learning.classifier import Classifier
 from playlens.operators.lookup import Lookup
 from playlens.session import in_parallel
 from playlens.sources.schemas import GAMES, require_columns
-from playlens.sources.scratch import materialize
 from playlens.sources.stages import read_stage
 
 
@@ -23,12 +22,12 @@ class ReviewScorer:
     """A classifier with one row of features per known user and game. The enriched table is read once, here."""
 
     def __init__(self, enriched: DataFrame, classifier: Classifier):
-        needed = [*classifier.inputs.features, *USER_NORMS, *GAME_NORMS]
-        require_columns(enriched.columns, ["user_id", "app_id", *needed], "the feature table")
+        needed = with_operands(classifier.inputs.features)
+        require_columns(enriched.columns, ["user_id", "app_id", *sorted(needed)], "the feature table")
 
         def features_of(key: str, candidates: Iterable[str], flag: str) -> Lookup:
             rows = enriched.select(key, *(name for name in candidates if name in needed)).dropDuplicates([key])
-            return Lookup(materialize(rows.withColumn(flag, F.lit(True))), key)
+            return Lookup.store(rows.withColumn(flag, F.lit(True)), key)
 
         self._classifier = classifier
         self._users, self._games = in_parallel(
@@ -44,7 +43,7 @@ class ReviewScorer:
 
     def score(self, reviews: DataFrame, salt_by: str = "review_id") -> DataFrame:
         """Add ``known_user``, ``known_game``, ``probability`` and ``predicted``. Unknown features count as 0."""
-        with_users = self._users.attach(nan_to_null(reviews), salt_by=salt_by)
-        scored = self._classifier.score(with_interactions(self._games.attach(with_users, salt_by=salt_by)))
+        known = self._games.attach(self._users.attach(nan_to_null(reviews), salt_by=salt_by), salt_by=salt_by)
+        scored = self._classifier.score(with_interactions(known, self._classifier.inputs.features))
         flags = (f"{name} IS NOT NULL AS {name}" for name in ("known_user", "known_game"))
-        return scored.selectExpr(*reviews.columns, *flags, "probability", "predicted")
+        return scored.selectExpr(*map(quoted, reviews.columns), *flags, "probability", "predicted")

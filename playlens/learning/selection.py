@@ -6,7 +6,7 @@ import logging
 import math
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,23 +14,24 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlens.errors import TrainingError
-from playlens.functions.numeric import named
 from playlens.learning.classifier import Classifier, ModelInputs
-from playlens.learning.learners import FIT_SEED, LEARNERS, Learner
+from playlens.learning.learners import FIT_SEED, learners_named
 from playlens.learning.models import Model
-from playlens.operators.metrics import score_summary
-from playlens.operators.sampling import ClassCounts, ClassSample, stratified_part, stratified_sample
+from playlens.operators.metrics import auc_by_score
+from playlens.operators.sampling import ClassCounts, Lottery, Sample
 from playlens.session import cached
-from playlens.sources.schemas import LABEL, require_columns
+from playlens.sources.schemas import LABEL, present, require_columns
 
 logger = logging.getLogger(__name__)
 
+# Boosting takes a pass over the rows for every level of every tree, so it runs only when it is asked for.
+CANDIDATES = ("logistic", "decision_tree", "random_forest")
 MAX_FITTED_ROWS = 15_000
 TIME_LIMIT_SECONDS = 300.0
 VALIDATE_ONE_IN = 5
+
 _ROWS_PER_PARTITION = 100_000
 
 
@@ -39,7 +40,7 @@ class Selection:
     """The classifier that was kept, the rows that were given to the fit, and each candidate's validation AUC."""
 
     classifier: Classifier
-    fitted: ClassSample
+    fitted: Sample
     validation_auc: dict[str, float | None]
     chosen: str
 
@@ -48,59 +49,56 @@ def select_classifier(
     training: DataFrame,
     max_rows: int = MAX_FITTED_ROWS,
     time_limit: float = TIME_LIMIT_SECONDS,
-    learners: Mapping[str, Learner] = LEARNERS,
+    candidates: Sequence[str] = CANDIDATES,
 ) -> Selection:
-    """Fit all ``learners`` side by side on a stratified sample, and keep the best on a fifth of it that none saw.
+    """Fit all ``candidates`` side by side on a stratified sample, and keep the best on a fifth of it that none saw.
 
     Fits that are still running after ``time_limit`` seconds are cancelled and left out.
     """
     deadline = time.monotonic() + time_limit
-    fitted = fitted_sample(training, max_rows)
-    inputs = ModelInputs.of(training)
-    with fixed_layout(inputs.encode(training.where(fitted.is_drawn)), fitted.after.total) as rows:
-        is_validation = stratified_part(rows, VALIDATE_ONE_IN, FIT_SEED).is_drawn
+    learners, lottery, inputs = learners_named(candidates), fitting_lottery(training), ModelInputs.of(training)
+    fitted = lottery.stratified(max_rows)
+    # A class of two or more rows is found on both sides of the split.
+    sizes = (max(n // VALIDATE_ONE_IN, min(n // 2, 1)) for n in (fitted.after.positive, fitted.after.negative))
+    is_validation = lottery.by_class(ClassCounts(*sizes)).is_drawn
+
+    with fitting_rows(training.where(fitted.is_drawn), inputs, fitted.after.total) as rows:
         seen = rows.where(~is_validation)
         fits = {name: partial(learner, seen, inputs.encoded_names) for name, learner in learners.items()}
         models = _fit_until(rows.sparkSession, fits, deadline)
         if not models:
             raise TrainingError(f"No candidate model was ready within {time_limit:g} seconds.")
-        formulas = {name: model.formula(inputs.encoded_names) for name, model in models.items()}
-        auc = auc_by_formula(rows.where(is_validation), formulas)
+        scores = {name: model.column(inputs.encoded_names) for name, model in models.items()}
+        auc = auc_by_score(rows.where(is_validation), scores)
     chosen = max(auc, key=lambda name: auc[name] or 0)
     logger.info("Validation AUC by candidate: %s. Keeping %s.", auc, chosen)
     return Selection(Classifier(inputs, models[chosen]), fitted, auc, chosen)
 
 
-def fitted_sample(training: DataFrame, max_rows: int) -> ClassSample:
-    """The rows of a training table that a fit gets."""
+def fitting_lottery(training: DataFrame) -> Lottery:
+    """The lottery that picks the rows of a fit, after a check that the training table can be learned from."""
     require_columns(training.columns, ["review_id", LABEL], "the training table")
-    sample = stratified_sample(training, max_rows, FIT_SEED)
-    require_both_classes(sample.after)
-    return sample
+    lottery = Lottery(training, FIT_SEED, "fit")
+    require_both_classes(lottery.counts)
+    return lottery
 
 
 def require_both_classes(counts: ClassCounts) -> None:
     """Raise ``TrainingError`` if there is nothing to tell apart."""
     if counts.smaller == 0:
-        raise TrainingError(f"Both classes are needed, but {counts.positive} rows are true and {counts.negative} false.")
+        raise TrainingError(f"Both classes are needed: {counts.positive} rows are true and {counts.negative} false.")
 
 
 @contextmanager
-def fixed_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Cache rows in a layout that depends on their ids alone, as MLlib's trees draw by partition and position."""
+def fitting_rows(rows: DataFrame, inputs: ModelInputs, n_rows: int) -> Iterator[DataFrame]:
+    """Cache the encoded rows in a layout that depends on their ids alone, as MLlib draws by partition and position."""
+    encoded = inputs.encode(rows).selectExpr(*present(rows, ["review_id", LABEL, "fold"]), *inputs.encoded_names)
     partitions = max(1, math.ceil(n_rows / _ROWS_PER_PARTITION))
-    with cached(rows.repartition(partitions, "review_id").sortWithinPartitions("review_id")) as laid_out:
+    with cached(encoded.repartition(partitions, "review_id").sortWithinPartitions("review_id")) as laid_out:
         laid_out.count()
         yield laid_out
 
 
-def auc_by_formula(rows: DataFrame, formulas: Mapping[str, str]) -> dict[str, float | None]:
-    """The ROC AUC of each named score formula, all in one pass."""
-    scores = rows.select(LABEL, *named(formulas)).unpivot(LABEL, None, "name", "value")
-    found = dict(score_summary(scores, F.col("value"), ["name"]).select("name", "auc").collect())
-    return {name: found.get(name) for name in formulas}
-
-
 def _fit_until(spark: SparkSession, fits: Mapping[str, Callable[[], Model]], deadline: float) -> dict[str, Model]:
     """Run the fits side by side, and return the models that were ready in time."""
     tag = f"playlens-fit-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
 from playlens.learning.classifier import Classifier, ModelInputs
-from playlens.learning.learners import FIT_SEED, Learner, fit_forest, fit_logistic
-from playlens.learning.models import Stack
-from playlens.learning.selection import MAX_FITTED_ROWS, auc_by_formula, fitted_sample, fixed_layout, require_both_classes
-from playlens.operators.sampling import class_counts, number_randomly
+from playlens.learning.learners import FIT_SEED, Learner, fit_logistic, learners_named
+from playlens.learning.models import Model, Stack
+from playlens.learning.selection import MAX_FITTED_ROWS, fitting_lottery, fitting_rows
+from playlens.operators.metrics import auc_by_score
+from playlens.operators.sampling import number_randomly
 from playlens.session import in_parallel
 from playlens.sources.schemas import LABEL
 from playlens.sources.scratch import materialize
@@ -23,7 +24,9 @@ from playlens.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 FOLDS = 3
-BASE_LEARNERS: dict[str, Learner] = {"logistic": fit_logistic, "random_forest": fit_forest}
+BASE_MODELS = ("logistic", "random_forest")
+
+_ROW_COLUMNS = ("review_id", LABEL, "fold")
 
 
 @dataclass(frozen=True)
@@ -40,47 +43,43 @@ class Stacking:
 
 
 def fit_stack(
-    training: DataFrame,
-    max_rows: int = MAX_FITTED_ROWS,
-    folds: int = FOLDS,
-    learners: Mapping[str, Learner] = BASE_LEARNERS,
+    training: DataFrame, max_rows: int = MAX_FITTED_ROWS, folds: int = FOLDS, base_models: Sequence[str] = BASE_MODELS
 ) -> Stacking:
-    """Fit each learner once per left-out fold, and a logistic second level on their out-of-fold probabilities."""
-    fitted = fitted_sample(training, max_rows)
-    inputs = ModelInputs.of(training)
+    """Fit each base model once per left-out fold, and a logistic second level on their out-of-fold probabilities."""
+    spark, learners = training.sparkSession, learners_named(base_models)
+    fitted, inputs = fitting_lottery(training).stratified(max_rows), ModelInputs.of(training)
     numbered = number_randomly(training.where(fitted.is_drawn), FIT_SEED, "folds")
-    folded = numbered.withColumn("fold", F.expr(f"CAST(row_no % {folds} AS INT)"))
 
-    with fixed_layout(inputs.encode(folded), fitted.after.total) as rows:
+    with fitting_rows(numbered.withColumn("fold", F.expr(f"int(row_no % {folds})")), inputs, fitted.after.total) as rows:
 
-        def fit_without(fold: int) -> list:
-            seen = rows.where(F.col("fold") != fold)
-            require_both_classes(class_counts(seen))
-            fits = (partial(learner, seen, inputs.encoded_names) for learner in learners.values())
-            return in_parallel(rows.sparkSession, *fits)
+        def fit_bag(learner: Learner) -> list[Model]:
+            without_fold = (rows.where(f"fold <> {fold}") for fold in range(folds))
+            return in_parallel(spark, *(partial(learner, seen, inputs.encoded_names) for seen in without_fold))
 
-        by_fold = in_parallel(rows.sparkSession, *(partial(fit_without, fold) for fold in range(folds)))
-        bags = dict(zip(learners, map(list, zip(*by_fold))))
+        bags = dict(zip(learners, in_parallel(spark, *(partial(fit_bag, learner) for learner in learners.values()))))
         others = inputs.encode(training.where(~fitted.is_drawn))
         unseen = materialize(_unseen_scores(rows.unionByName(others, allowMissingColumns=True), inputs, bags))
 
     out_of_fold = unseen.where("fold IS NOT NULL")
     second_level, auc = in_parallel(
-        training.sparkSession,
+        spark,
         lambda: fit_logistic(out_of_fold, list(bags), log_scale=False),
-        lambda: auc_by_formula(out_of_fold, {name: name for name in bags}),
+        lambda: auc_by_score(out_of_fold, {name: F.col(name) for name in bags}),
     )
     logger.info("Out-of-fold AUC by base model: %s", auc)
-    scores = {"base_probability": f"({' + '.join(bags)}) / {len(bags)}", "probability": second_level.formula(list(bags))}
-    classifier = Classifier(inputs, Stack(list(bags.values()), second_level))
-    return Stacking(classifier, auc, unseen.select("review_id", LABEL, "fold", *named(scores)))
+    scores = unseen.select(
+        *_ROW_COLUMNS,
+        F.expr(f"({' + '.join(bags)}) / {len(bags)} AS base_probability"),
+        second_level.column(list(bags)).alias("probability"),
+    )
+    return Stacking(Classifier(inputs, Stack(list(bags.values()), second_level)), auc, scores)
 
 
-def _unseen_scores(rows: DataFrame, inputs: ModelInputs, bags: Mapping[str, list]) -> DataFrame:
+def _unseen_scores(rows: DataFrame, inputs: ModelInputs, bags: Mapping[str, Sequence[Model]]) -> DataFrame:
     """One column per bag: the mean probability of those of its models that were not fitted on the row."""
     members, means = {}, {}
     for name, bag in bags.items():
         columns = [f"{name}_without_{fold}" for fold in range(len(bag))]
-        members |= {column: model.formula(inputs.encoded_names) for column, model in zip(columns, bag)}
+        members |= {column: model.column(inputs.encoded_names) for column, model in zip(columns, bag)}
         means[name] = f"coalesce(array({', '.join(columns)})[fold], ({' + '.join(columns)}) / {len(bag)})"
-    return rows.select("review_id", LABEL, "fold", *named(members)).select("review_id", LABEL, "fold", *named(means))
+    return rows.withColumns(members).select(*_ROW_COLUMNS, *named(means))

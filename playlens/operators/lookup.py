@@ -2,92 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from playlens.functions.numeric import named, quoted
 from playlens.session import BROADCAST_BYTES, size_limit, task_count
+from playlens.sources.scratch import materialize
+
+# The optional column of a lookup table that tells how many rows of the large table have each key.
+WEIGHT = "n_rows"
 
 _FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+_ROW_BYTES = 32
 _FIELD_BYTES = 8
 _SLICES_PER_TASK = 8
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """A table that is looked up by ``key``, with at most a few rows for each.
+    """A table with one row per ``key``, and the ``totals`` that were measured on it.
 
     The columns that a join needs are broadcast if their measured size is within ``spark.playlens.broadcastBytes``.
-    Otherwise both sides are shuffled, and each hot key is salted over as many tasks as its share of the rows calls
-    for. ``rows`` is scanned more than once, so it should be a stored table.
-
-    ``weight`` names a column that tells how many rows of the large table have each key. Without it, a shuffled join
-    counts them first.
+    Otherwise both sides are shuffled, and each hot key is salted over as many tasks as its share of the rows calls for.
     """
 
-    def __init__(self, rows: DataFrame, key: str, weight: str | None = None):
-        self.rows = rows
-        self.key = key
-        self.weight = weight
+    rows: DataFrame
+    key: str
+    totals: Mapping[str, Any]
+
+    @classmethod
+    def store(
+        cls, rows: DataFrame, key: str, write: Callable[[DataFrame], DataFrame] = materialize, **totals: str
+    ) -> Lookup:
+        """Compute ``rows`` once. Their size, and any further aggregates ``totals``, are observed during the write."""
+        observation = Observation()
+        stored = write(rows.observe(observation, *named(_size_formulas(rows) | totals)))
+        return cls(stored, key, observation.get)
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str) -> Lookup:
+        """Take the size of a table that is already stored."""
+        return cls(rows, key, rows.agg(*named(_size_formulas(rows))).first().asDict())
+
+    def derive(self, rows: DataFrame) -> Lookup:
+        """The same table after a filter or with more numeric columns. The measured size still bounds it."""
+        return replace(self, rows=rows)
+
+    @property
+    def size(self) -> int:
+        """The number of rows when the table was measured."""
+        return self.totals["size"]
+
+    def fits_broadcast(self, columns: Sequence[str] = ()) -> bool:
+        """Whether the key and these columns are small enough to be joined without a shuffle."""
+        n_bytes = self.size * (_ROW_BYTES + _FIELD_BYTES * len(columns))
+        if {self.key, *columns} & set(_variable_width(self.rows)):
+            n_bytes += self.totals["variable_bytes"]
+        return n_bytes <= size_limit(self.rows.sparkSession, BROADCAST_BYTES)
 
     def attach(
-        self, facts: DataFrame, columns: Sequence[str] | None = None, how: str = "left", salt_by: str = "review_id"
+        self,
+        facts: DataFrame,
+        columns: Sequence[str] | None = None,
+        how: str = "left",
+        salt_by: str = "review_id",
+        reread: bool = False,
     ) -> DataFrame:
         """Add ``columns`` to ``facts``; by default all but the weight.
 
-        ``salt_by`` is a column of ``facts`` that varies among the rows of one key.
+        ``salt_by`` is a column of ``facts`` that varies among the rows of one key. If the result is going to be
+        ``reread``, a shuffled join is stored, so that its shuffle is not repeated.
         """
         if columns is None:
-            columns = [name for name in self.rows.columns if name not in (self.key, self.weight)]
-        side = self.rows.select(*map(quoted, [self.key, *columns]))
+            columns = [name for name in self.rows.columns if name not in (self.key, WEIGHT)]
+        side = self.rows.selectExpr(*map(quoted, [self.key, *columns]))
+        in_order = list(map(quoted, [*facts.columns, *columns]))
         if self.fits_broadcast(columns):
-            joined = facts.join(F.broadcast(side), self.key, how)
-        else:
-            joined = self._salted_join(facts, side, how, salt_by)
-        return joined.selectExpr(*map(quoted, [*facts.columns, *columns]))
+            return facts.join(F.broadcast(side), self.key, how).selectExpr(*in_order)
+        joined = self._salted_join(facts, side, how, salt_by).selectExpr(*in_order)
+        return materialize(joined) if reread else joined
 
-    def restrict(self, facts: DataFrame, salt_by: str = "review_id") -> DataFrame:
-        """Keep the rows of ``facts`` whose key is in this table."""
-        return self.attach(facts, (), "left_semi", salt_by)
+    def keys(self) -> DataFrame:
+        """The keys, for a join with a table whose keys are unique too and so need no salt."""
+        keys = self.rows.select(self.key)
+        return F.broadcast(keys) if self.fits_broadcast() else keys
 
-    def fits_broadcast(self, columns: Sequence[str]) -> bool:
-        """Whether the key and these columns are small enough to be joined without a shuffle."""
-        size = sum(_FIELD_BYTES * self.n_rows + self._measured.get(name, 0) for name in {self.key, *columns})
-        return size <= size_limit(self.rows.sparkSession, BROADCAST_BYTES)
+    def restrict(self, facts: DataFrame, reread: bool = False) -> DataFrame:
+        """Keep the reviews whose key is in this table."""
+        return self.attach(facts, (), "left_semi", reread=reread)
 
-    @property
-    def n_rows(self) -> int:
-        """The number of rows in this table."""
-        return self._measured["_n_rows"]
-
-    @cached_property
-    def _measured(self) -> dict[str, int]:
-        """The number of rows, and the uncompressed bytes of each column whose values vary in size."""
-        variable = {
-            field.name: f"coalesce(sum(octet_length(CAST({quoted(field.name)} AS STRING))), 0)"
-            for field in self.rows.schema
-            if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
-        }
-        return self.rows.agg(*named({"_n_rows": "count(*)", **variable})).first().asDict()
+    def cluster(self, facts: DataFrame) -> DataFrame:
+        """``restrict``, with the rows of each key next to each other. A hot key has a run in each of several tasks."""
+        joined = self._salted_join(facts, self.rows.select(self.key), "left_semi", "review_id")
+        return joined.selectExpr(*map(quoted, facts.columns))
 
     def _salted_join(self, facts: DataFrame, side: DataFrame, how: str, salt_by: str) -> DataFrame:
         slices = _SLICES_PER_TASK * task_count(facts.sparkSession)
+        is_even = WEIGHT in self.rows.columns and self.totals["max_weight"] * slices <= self.totals["weight"]
+        if is_even and how != "left":
+            return facts.join(side.hint("merge"), self.key, how)
         hot = F.broadcast(self._hot_keys(facts, slices))
         # Null keys match nothing, yet an outer join would send them all to one task.
-        salts = F.when(F.col(self.key).isNull(), slices).otherwise(F.coalesce("_salts", F.lit(1)))
+        salts = F.expr(f"IF({self.key} IS NULL, {slices}, coalesce(_salts, 1))")
         salted = facts.join(hot, self.key, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
         copies = side.join(hot, self.key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [self.key, "_salt"], how)
 
     def _hot_keys(self, facts: DataFrame, slices: int) -> DataFrame:
         """The keys with more than ``1 / slices`` of the rows, so fewer than ``slices``, and how far to split each."""
-        if self.weight:
-            counts = self.rows.select(self.key, F.col(self.weight).alias("count"))
+        if WEIGHT in self.rows.columns:
+            counts, total = self.rows, F.lit(self.totals["weight"])
         else:
-            counts = facts.groupBy(self.key).count()
-        total = counts.agg(F.sum("count")).scalar()
-        salts = F.ceil(F.col("count") / total * slices).cast("int")
-        return counts.select(self.key, salts.alias("_salts")).where(F.col("_salts") > 1)
+            counts = facts.groupBy(self.key).agg(F.count("*").alias(WEIGHT))
+            total = counts.agg(F.sum(WEIGHT)).scalar()
+        salts = F.ceil(F.try_divide(WEIGHT, total) * slices).cast("int")
+        return counts.select(self.key, salts.alias("_salts")).where("_salts > 1")
+
+
+def _variable_width(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
+
+
+def _size_formulas(rows: DataFrame) -> dict[str, str]:
+    lengths = [f"coalesce(sum(octet_length(string({quoted(name)}))), 0)" for name in _variable_width(rows)]
+    formulas = {"size": "count(*)", "variable_bytes": " + ".join(lengths) or "0"}
+    if WEIGHT in rows.columns:
+        formulas |= {"weight": f"coalesce(sum({WEIGHT}), 0)", "max_weight": f"coalesce(max({WEIGHT}), 0)"}
+    return formulas

@@ -6,7 +6,7 @@ scores, so no task sorts a whole table or a whole group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +77,14 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = (), threshold: float
     return totals.selectExpr(*by, *sums, "n_positive - tp AS fn", "n_negative - fp AS tn", auc)
 
 
+def auc_by_score(rows: DataFrame, scores: Mapping[str, Column]) -> dict[str, float | None]:
+    """The ROC AUC of each named score, all in one pass."""
+    scored = rows.select(LABEL, *(score.alias(name) for name, score in scores.items()))
+    summary = score_summary(scored.unpivot(LABEL, None, "name", "value"), F.col("value"), ["name"])
+    found = dict(summary.select("name", "auc").collect())
+    return {name: found.get(name) for name in scores}
+
+
 def metric_rows(summary: DataFrame, metrics: Sequence[str] = STANDARD_METRICS) -> DataFrame:
     """An ungrouped ``score_summary`` as ``(metric, value)`` rows."""
     entries = ", ".join(f"'{name}', {CONFUSION_METRICS.get(name, name)}" for name in metrics)

@@ -1,36 +1,32 @@
-"""Exact quantiles without gathering a group's values in one place.
+"""Exact quantiles of whole columns, without gathering or sorting their values.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here a pass over the data only builds a
-histogram of bounded size, with map-side aggregation, and finds the bin that holds each wanted rank. If that bin does
-not settle the value, the next pass looks inside it alone. Values with few digits, such as playtimes, settle in one
-pass, and each further pass narrows the range 65,536-fold.
+Spark's ``percentile`` holds all distinct values in one task, so it serves only tables that are known to be small.
+On others, a pass builds a histogram of bounded size per column, with map-side aggregation, and finds the bin that
+holds the quantile. If that bin does not settle the value, the next pass looks inside it alone. Counts and playtimes
+settle in one or two passes, and each further pass narrows the range 65,536-fold.
 
 The quantile ``q`` of ``n`` values lies at position ``q * (n - 1)``, counted from 0 and linearly interpolated.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.numeric import named, quoted
-from playlens.operators.lookup import Lookup
-from playlens.sources.scratch import materialize
+from playlens.functions.numeric import double_array, leading_bits, named, quoted
+from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.session import PERCENTILE_VALUES, size_limit
 
-# Significant bits of a first-pass bin. A coarse bin is at most 0.8% wide, and a fine one 0.025%.
-_COARSE_BITS = 8
-_FINE_BITS = 13
-_NARROWING_BINS = 65_536
-
-# A search is the state of one wanted rank: it is the value at `offset` among the `n` values in [lo, hi].
-_SEARCH_ID = ("quantile_no", "upper", "fraction", "n_values")
-_SETTLED = "lo = hi OR offset = 0 OR offset = n - 1"
-_VALUE = """CASE WHEN lo = hi OR offset = 0 THEN lo WHEN offset = n - 1 THEN hi
-            ELSE lo + (hi - lo) * (offset / (n - 1)) END"""
+# A bin of the first pass is at most 0.8% wide.
+_FIRST_PASS_BITS = 8
+NARROWING_BINS = 65_536
 
 
 @dataclass(frozen=True)
@@ -41,109 +37,105 @@ class ColumnQuantiles:
     values: tuple[float | None, ...]
 
 
-def grouped_median(rows: DataFrame, key: str, column: str, exact: bool = True) -> DataFrame:
-    """``(key, median)`` for each non-null key that has a value.
-
-    With ``exact=False`` there is one pass with smaller histograms, and the middle values are right within 0.8%.
-    """
-    values = _usable(rows.selectExpr(key, f"CAST({quoted(column)} AS DOUBLE) AS value", "1L AS weight"), key)
-    searches = materialize(_first_pass(values, key, [0.5], _FINE_BITS if exact else _COARSE_BITS))
-    while exact and not (unsettled := searches.where(f"NOT ({_SETTLED})")).isEmpty():
-        matched = Lookup(unsettled, key, weight="n_values").attach(
-            values.groupBy(key, "value").agg(F.sum("weight").alias("weight")),
-            [*_SEARCH_ID, "offset", "lo", "hi"],
-            how="inner",
-            salt_by="value",
-        )
-        searches = materialize(searches.where(_SETTLED).unionByName(_narrow(matched, key)))
-    middles = searches.groupBy(key).agg(*named({"low": f"min({_VALUE})", "high": f"max({_VALUE})"}))
-    return middles.selectExpr(key, "IF(low = high, low, low / 2 + high / 2) AS median")
+@dataclass(frozen=True)
+class _Bracket:
+    """What is known of a quantile: it lies at ``position`` among the ``n`` values from ``lo`` to ``hi``."""
+
+    lo: float = -math.inf
+    hi: float = math.inf
+    n: float = math.inf
+    position: Fraction = Fraction(0)
+
+    @property
+    def is_settled(self) -> bool:
+        return self.lo == self.hi or self.n <= 2 or self.position in (0, self.n - 1)
+
+    @property
+    def value(self) -> float | None:
+        """The quantile if it is settled, and else an estimate."""
+        if self.n == 0:
+            return None
+        if self.lo == self.hi or self.position == 0:
+            return self.lo
+        share = float(self.position / (self.n - 1))
+        return self.hi if share == 1 else (1 - share) * self.lo + share * self.hi
+
+    @property
+    def bin_width(self) -> float:
+        """Infinite before the range is known, and 0 once there are few enough values to give each its own bin."""
+        return 0.0 if self.n <= NARROWING_BINS else self.hi / NARROWING_BINS - self.lo / NARROWING_BINS
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float], weight: str | None = None, exact: bool = True
+    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float], weight: str = "1", exact: bool = True
 ) -> dict[str, ColumnQuantiles]:
-    """Quantiles of whole columns, all found in the same passes. A row counts ``weight`` times.
+    """Quantiles of whole columns, all found in the same passes. A row counts ``weight`` times; null and NaN never.
 
-    With ``exact=False`` there is one pass, and the values on both sides of each position are right within 0.8%.
+    With ``exact=False`` there is one pass, and each quantile is right within 0.8% of its value.
     """
-    if not columns:
+    searches = list(product(columns, quantiles))
+    if not searches:
         return {}
-    numbered = dict(enumerate(columns))
-    searches = _first_pass(_stacked(rows, numbered, weight), "column_no", quantiles, _COARSE_BITS)
-    settled = []
-    while True:
-        # There are two searches per column and quantile, however many rows there are.
-        searches = rows.sparkSession.createDataFrame(searches.toArrow(), searches.schema)
-        is_settled = F.expr(_SETTLED) if exact else F.lit(True)
-        settled += searches.where(is_settled).selectExpr("column_no", *_SEARCH_ID, f"{_VALUE} AS value").collect()
-        unsettled = searches.where(~is_settled)
-        remaining = {search.column_no: numbered[search.column_no] for search in unsettled.collect()}
-        if not remaining:
-            break
-        matched = _stacked(rows, remaining, weight).join(F.broadcast(unsettled), "column_no")
-        searches = _narrow(matched, "column_no")
-    found = {(search.column_no, search.quantile_no, search.upper): search for search in settled}
-    return {name: _interpolate(found, number, len(quantiles)) for number, name in numbered.items()}
-
-
-def _interpolate(found: dict, column_no: int, n_quantiles: int) -> ColumnQuantiles:
-    if (column_no, 0, False) not in found:
-        return ColumnQuantiles(0, (None,) * n_quantiles)
-    sides = [(found[column_no, number, False], found[column_no, number, True]) for number in range(n_quantiles)]
-    values = (
-        low.value if low.value == high.value else (1 - low.fraction) * low.value + low.fraction * high.value
-        for low, high in sides
-    )
-    return ColumnQuantiles(found[column_no, 0, False].n_values, tuple(values))
+    stacked = f"posexplode(array({', '.join(_as_number(name) for name, _ in searches)})) AS (search_no, value)"
+    values = rows.selectExpr(f"bigint({weight}) AS weight", stacked)
 
+    histograms = _histograms(values, [_Bracket()] * len(searches))
+    sizes = [int(bins.n.sum()) for bins in histograms]
+    brackets = [_locate(bins, Fraction(str(q)) * (n - 1)) for bins, n, (_, q) in zip(histograms, sizes, searches)]
+    while exact and not all(bracket.is_settled for bracket in brackets):
+        histograms = _histograms(values, [None if bracket.is_settled else bracket for bracket in brackets])
+        brackets = [old if old.is_settled else _locate(bins, old.position) for old, bins in zip(brackets, histograms)]
 
-def _usable(values: DataFrame, key: str) -> DataFrame:
-    return values.where(f"{key} IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND weight > 0")
+    found = {search: bracket.value for search, bracket in zip(searches, brackets)}
+    n_values = {name: n for (name, _), n in zip(searches, sizes)}
+    return {name: ColumnQuantiles(n_values[name], tuple(found[name, q] for q in quantiles)) for name in columns}
 
 
-def _stacked(rows: DataFrame, columns: dict[int, str], weight: str | None) -> DataFrame:
-    """The given columns below each other, as ``(column_no, value, weight)``."""
-    doubles = [f"CAST({quoted(name)} AS DOUBLE) AS `{number}`" for number, name in columns.items()]
-    wide = rows.selectExpr(f"CAST({weight or 1} AS BIGINT) AS weight", *doubles)
-    long = wide.unpivot("weight", None, "column_no", "value")
-    return _usable(long.withColumn("column_no", F.col("column_no").cast("int")), "column_no")
-
-
-def _histogram(values: DataFrame, keys: Sequence[str], bin_formula: str) -> DataFrame:
-    """Per bin: its weight ``n``, its range ``[lo, hi]`` and the weight ``below`` it within the group."""
-    bins = values.groupBy(*keys, F.expr(f"{bin_formula} AS bin")).agg(
-        *named({"n": "sum(weight)", "lo": "min(value)", "hi": "max(value)"})
+def weighted_quantiles(
+    table: Lookup, columns: Sequence[str], quantiles: Sequence[float], exact: bool = True
+) -> dict[str, ColumnQuantiles]:
+    """What ``column_quantiles`` would find if ``table`` were attached to the rows that its weights count."""
+    if not columns or table.size * len(columns) > size_limit(table.rows.sparkSession, PERCENTILE_VALUES):
+        return column_quantiles(table.rows, columns, quantiles, WEIGHT, exact)
+    stacked = f"posexplode(array({', '.join(map(_as_number, columns))})) AS (column_no, value)"
+    summary = {"n_values": f"sum({WEIGHT})", "quantiles": f"percentile(value, {double_array(quantiles)}, {WEIGHT})"}
+    per_column = table.rows.selectExpr(WEIGHT, stacked).dropna().groupBy("column_no").agg(*named(summary))
+    found = {columns[row.column_no]: ColumnQuantiles(row.n_values, tuple(row.quantiles)) for row in per_column.collect()}
+    return {name: found.get(name, ColumnQuantiles(0, (None,) * len(quantiles))) for name in columns}
+
+
+def _as_number(name: str) -> str:
+    """A column as a double that is finite or null. Adding 0 turns a negative zero into zero."""
+    return f"IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}) + 0D, NULL)"
+
+
+def _histograms(values: DataFrame, brackets: Sequence[_Bracket | None]) -> list[pd.DataFrame]:
+    """Per search, the bins inside its bracket in ascending order, each with its weight ``n`` and its range."""
+    nothing = _Bracket(lo=1.0, hi=0.0, n=0)
+    lo, hi, width = (
+        f"{double_array(getattr(bracket or nothing, field) for bracket in brackets)}[search_no]"
+        for field in ("lo", "hi", "bin_width")
     )
-    so_far = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    return bins.withColumn("below", F.sum("n").over(so_far) - F.col("n"))
-
-
-def _first_pass(values: DataFrame, key: str, quantiles: Sequence[float], bits: int) -> DataFrame:
-    """Start the searches, in bins that keep the leading ``bits`` of a value and so need no range to be known."""
-    # Veltkamp's splitting (Dekker 1971) shortens a number's significand and keeps the order of numbers.
-    bounded = "CAST(CAST(least(greatest(value, -1e38), 1e38) AS FLOAT) AS DOUBLE)"
-    scaled = f"({bounded} * {2 ** (53 - bits) + 1}D)"
-    bins = _histogram(values, [key], f"{scaled} - ({scaled} - {bounded})")
-    wanted = []
-    for number, quantile in enumerate(quantiles):
-        numerator, denominator = Fraction(str(quantile)).as_integer_ratio()
-        steps = f"({numerator} * (n_values - 1))"
-        fraction = f"{steps} % {denominator} / {denominator}"
-        wanted.append(f"({number}, false, {fraction}, {steps} DIV {denominator} - below)")
-        wanted.append(f"({number}, true, {fraction}, ({steps} + {denominator - 1}) DIV {denominator} - below)")
-    return (
-        bins.withColumn("n_values", F.sum("n").over(Window.partitionBy(key)))
-        .selectExpr("*", f"inline(array({', '.join(wanted)})) AS (quantile_no, upper, fraction, offset)")
-        .where("offset >= 0 AND offset < n")
-        .selectExpr(key, *_SEARCH_ID, "offset", "n", "lo", "hi")
+    bin_no = f"""CASE {width} WHEN double('inf') THEN {leading_bits("value", _FIRST_PASS_BITS)} WHEN 0D THEN value
+                 ELSE rint((value - {lo}) / {width}) END"""
+    bins = (
+        values.where(f"value >= {lo} AND value <= {hi}")
+        .groupBy("search_no", F.expr(f"{bin_no} AS bin_no"))
+        .agg(*named({"n": "sum(weight)", "lo": "min(value)", "hi": "max(value)"}))
+        .toArrow()
+        .to_pandas()
+        .sort_values("lo")
     )
-
-
-def _narrow(matched: DataFrame, key: str) -> DataFrame:
-    """Advance the searches that ``matched`` pairs with their group's values. Each end gets a bin of its own."""
-    inner_bin = f"""CASE WHEN value = lo THEN -1D WHEN value = hi THEN {_NARROWING_BINS + 1}D
-                    ELSE nanvl(rint((value - lo) / (hi - lo) * {_NARROWING_BINS}), 0D) END"""
-    bins = _histogram(matched.where("value BETWEEN lo AND hi"), [key, *_SEARCH_ID, "offset"], inner_bin)
-    holding = bins.where("offset >= below AND offset < below + n")
-    return holding.selectExpr(key, *_SEARCH_ID, "offset - below AS offset", "n", "lo", "hi")
+    return [bins[bins.search_no == search_no] for search_no in range(len(brackets))]
+
+
+def _locate(bins: pd.DataFrame, position: Fraction) -> _Bracket:
+    """The bin that holds ``position``, or the two neighboring values if it falls between bins."""
+    previous = math.nan
+    for n, lo, hi in zip(bins.n, bins.lo, bins.hi):
+        if position < 0:
+            return _Bracket(previous, lo, 2, position + 1)
+        if position <= n - 1:
+            return _Bracket(lo, hi, n, position)
+        position, previous = position - n, hi
+    return _Bracket(n=0)

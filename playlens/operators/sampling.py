@@ -1,27 +1,35 @@
 """Repeatable random samples of exact size, and a repeatable random order.
 
-Every row has a random ticket that depends only on its unique integer key. The ``k`` lowest tickets are a uniform
-sample without replacement. Histograms of the tickets find the ``k``-th lowest, so the sample itself is a plain filter:
-no row is sorted or shuffled, and the size may be as large as the table.
+Every review has a random ticket that depends only on its id. The ``k`` lowest tickets are a uniform sample without
+replacement. Histograms of the tickets find the ``k``-th lowest, so the sample itself is a plain filter: no row is
+sorted or shuffled, and the size may be as large as the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import ticket
-from playlens.session import in_parallel, task_count
+from playlens.functions.numeric import named, quoted
+from playlens.session import task_count
 from playlens.sources.schemas import LABEL
 from playlens.sources.tables import small_table
 
 _TICKET_BITS = 64
-_BITS_PER_PASS = 8
-_MAX_SORTED_TICKETS = 20_000
+_FIRST_PASS_BITS = 10
+_LATER_PASS_BITS = 14
+_BIN = {
+    "lo": "min(ticket)",
+    "hi": "max(ticket)",
+    "positive": f"count_if({LABEL})",
+    "negative": f"count_if(NOT {LABEL})",
+    "total": "count(*)",
+}
 
 
 @dataclass(frozen=True)
@@ -41,17 +49,76 @@ class ClassCounts:
 
 
 @dataclass(frozen=True)
-class ClassSample:
-    """A sample drawn class by class: the condition that its rows meet, and the class sizes before and after."""
+class Sample:
+    """The condition that the drawn rows meet, and the class sizes before and after the draw."""
 
     is_drawn: Column
     before: ClassCounts
     after: ClassCounts
 
 
+class Lottery:
+    """Draws samples of the labeled ``rows``. Lotteries with another seed or purpose are independent."""
+
+    def __init__(self, rows: DataFrame, seed: int, purpose: str):
+        self._ticket = ticket("review_id", seed, purpose)
+        self._tickets = labeled(rows).select(LABEL, self._ticket.alias("ticket"))
+        self._bins = _count_bins(self._tickets, _TICKET_BITS - _FIRST_PASS_BITS)
+        self.counts = _sum_bins(self._bins)
+
+    def uniform(self, size: int) -> Sample:
+        """``size`` rows regardless of class, or all if there are no more."""
+        (bins,) = self._lowest(total=size)
+        return Sample(F.col(LABEL).isNotNull() & self._is_within(bins), self.counts, _sum_bins(bins))
+
+    def balanced(self, max_per_class: int | None = None) -> Sample:
+        """As many rows of each class as the smaller one has, but no more than ``max_per_class``."""
+        size = self.counts.smaller if max_per_class is None else min(self.counts.smaller, max_per_class)
+        return self.by_class(ClassCounts(size, size))
+
+    def stratified(self, size: int) -> Sample:
+        """``size`` rows in the proportions of the classes, or all if there are no more."""
+        if self.counts.total <= size:
+            return self.by_class(self.counts)
+        positive = size * self.counts.positive // self.counts.total
+        return self.by_class(ClassCounts(positive, size - positive))
+
+    def by_class(self, sizes: ClassCounts) -> Sample:
+        """The given number of rows of each class. A smaller sample of the same lottery is part of a larger one."""
+        positive, negative = map(self._is_within, self._lowest(positive=sizes.positive, negative=sizes.negative))
+        return Sample(F.when(F.col(LABEL), positive).when(~F.col(LABEL), negative).otherwise(False), self.counts, sizes)
+
+    def _is_within(self, bins: list[Row]) -> Column:
+        return self._ticket <= bins[-1].hi if bins else F.lit(False)
+
+    def _lowest(self, **sizes: int) -> list[list[Row]]:
+        """For each kind of row, the lowest bins that together hold exactly the given number of them.
+
+        A bin that overshoots is split by another pass over the tickets, which all kinds share.
+        """
+        while True:
+            found, overshooting = [], set()
+            for kind, size in sizes.items():
+                reached = list(accumulate((entry[kind] for entry in self._bins), initial=0))
+                bins = self._bins[: bisect_left(reached, size)]
+                if bins and reached[len(bins)] > size and bins[-1].lo < bins[-1].hi:
+                    overshooting.add(bins[-1])
+                found.append(bins)
+            if not overshooting:
+                return found
+            self._split(overshooting)
+
+    def _split(self, bins: set[Row]) -> None:
+        inside = self._tickets.where(" OR ".join(f"ticket BETWEEN {entry.lo} AND {entry.hi}" for entry in bins))
+        crowded = [entry for entry in bins if entry.total > 2**_LATER_PASS_BITS]
+        shift = max([0, *((entry.hi - entry.lo).bit_length() - _LATER_PASS_BITS for entry in crowded)])
+        finer = _count_bins(inside, shift)
+        self._bins = sorted([entry for entry in self._bins if entry not in bins] + finer)
+
+
 def labeled(rows: DataFrame) -> DataFrame:
     """The rows that have a verdict."""
-    return rows.where(F.col(LABEL).isNotNull())
+    return rows.where(f"{LABEL} IS NOT NULL")
 
 
 def class_counts(rows: DataFrame) -> ClassCounts:
@@ -59,41 +126,7 @@ def class_counts(rows: DataFrame) -> ClassCounts:
     return ClassCounts(*rows.selectExpr(f"count_if({LABEL})", f"count_if(NOT {LABEL})").first())
 
 
-def uniform_sample(
-    rows: DataFrame, max_rows: int | None, seed: int, purpose: str = "uniform", one_in: int = 1, key: str = "review_id"
-) -> Column:
-    """The condition that exactly ``n // one_in`` of the ``n`` rows meet, or ``max_rows`` if that is fewer."""
-    number = ticket(key, seed, purpose)
-    tickets = rows.select(number.alias("ticket"))
-    histogram = _histogram(tickets, _TICKET_BITS - _BITS_PER_PASS)
-    size = sum(histogram.values()) // one_in
-    return _among_lowest(number, tickets, histogram, size if max_rows is None else min(size, max_rows))
-
-
-def balanced_sample(rows: DataFrame, seed: int, max_rows: int | None = None, key: str = "review_id") -> ClassSample:
-    """As many rows of each class as the smaller one has, but no more than ``max_rows`` in all."""
-    classes = _Classes(rows, ticket(key, seed, "balanced"))
-    size = classes.counts.smaller if max_rows is None else min(classes.counts.smaller, max_rows // 2)
-    return classes.draw(ClassCounts(size, size))
-
-
-def stratified_sample(rows: DataFrame, size: int, seed: int, key: str = "review_id") -> ClassSample:
-    """``size`` labeled rows in the proportions of the classes, or all of them if there are no more."""
-    classes = _Classes(rows, ticket(key, seed, "stratified"))
-    if classes.counts.total <= size:
-        return classes.draw(classes.counts)
-    positive = size * classes.counts.positive // classes.counts.total
-    return classes.draw(ClassCounts(positive, size - positive))
-
-
-def stratified_part(rows: DataFrame, one_in: int, seed: int, key: str = "review_id") -> ClassSample:
-    """One in ``one_in`` rows of each class. A class of two or more rows is found on both sides of the split."""
-    classes = _Classes(rows, ticket(key, seed, "part"))
-    sizes = (max(n // one_in, min(n // 2, 1)) for n in (classes.counts.positive, classes.counts.negative))
-    return classes.draw(ClassCounts(*sizes))
-
-
-def thin_larger_class(rows: DataFrame, seed: int, key: str = "review_id") -> DataFrame:
+def thin_larger_class(rows: DataFrame, seed: int) -> DataFrame:
     """Balance the classes in expectation only, which takes one count and no histogram."""
     counts = class_counts(rows)
     if counts.positive == counts.negative:
@@ -102,70 +135,30 @@ def thin_larger_class(rows: DataFrame, seed: int, key: str = "review_id") -> Dat
         return rows.where(F.lit(False))
     cutoff = 2**_TICKET_BITS * counts.smaller // (counts.total - counts.smaller) - 2 ** (_TICKET_BITS - 1)
     in_smaller_class = F.col(LABEL) == (counts.positive < counts.negative)
-    return labeled(rows).where(in_smaller_class | (ticket(key, seed, "thinned") < cutoff))
+    return labeled(rows).where(in_smaller_class | (ticket("review_id", seed, "thinned") < cutoff))
 
 
-def number_randomly(rows: DataFrame, seed: int, purpose: str = "order", key: str = "review_id") -> DataFrame:
-    """Add ``row_no``: each row's place, from 0, in a uniformly random order.
+def number_randomly(rows: DataFrame, seed: int, purpose: str = "order") -> DataFrame:
+    """Add ``row_no``: each review's place, from 0, in a uniformly random order.
 
     Rows are numbered within equal ranges of tickets, a few dozen per task, and each starts where the last one ends.
     """
     spark = rows.sparkSession
-    number = ticket(key, seed, purpose)
-    shift = _TICKET_BITS - (16 * task_count(spark)).bit_length()
-    sizes = _histogram(rows.select(number.alias("ticket")), shift)
+    number = ticket("review_id", seed, purpose)
+    ranged = rows.withColumn("_range", F.shiftright(number, _TICKET_BITS - (16 * task_count(spark)).bit_length()))
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
     starts = small_table(spark, zip(sizes, accumulate(sizes.values(), initial=0)), "_range bigint, _start bigint")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(number))
     return (
-        rows.withColumn("_range", F.shiftright(number, shift))
-        .withColumn("_place", place)
+        ranged.withColumn("_place", F.row_number().over(Window.partitionBy("_range").orderBy(number)))
         .join(F.broadcast(starts), "_range")
-        .selectExpr(*rows.columns, "_start + _place - 1 AS row_no")
+        .selectExpr(*map(quoted, rows.columns), "_start + _place - 1 AS row_no")
     )
 
 
-class _Classes:
-    """The ticket histograms of both classes, taken in one pass."""
-
-    def __init__(self, rows: DataFrame, number: Column):
-        self._number = number
-        self._tickets = labeled(rows).select(LABEL, number.alias("ticket"))
-        bins = self._tickets.groupBy(LABEL, F.shiftright("ticket", _TICKET_BITS - _BITS_PER_PASS)).count()
-        self._histograms = {True: {}, False: {}}
-        for label, prefix, n_rows in sorted(bins.collect()):
-            self._histograms[label][prefix] = n_rows
-        self.counts = ClassCounts(sum(self._histograms[True].values()), sum(self._histograms[False].values()))
-
-    def draw(self, sizes: ClassCounts) -> ClassSample:
-        def lowest(label: bool, size: int) -> Column:
-            in_class = F.col(LABEL).eqNullSafe(label)
-            return in_class & _among_lowest(self._number, self._tickets.where(in_class), self._histograms[label], size)
-
-        positive, negative = in_parallel(
-            self._tickets.sparkSession, lambda: lowest(True, sizes.positive), lambda: lowest(False, sizes.negative)
-        )
-        return ClassSample(positive | negative, self.counts, sizes)
-
-
-def _histogram(tickets: DataFrame, shift: int) -> dict[int, int]:
-    """The number of tickets for each value of their leading bits, in ascending order."""
-    return dict(sorted(tickets.groupBy(F.shiftright("ticket", shift)).count().collect()))
-
-
-def _among_lowest(number: Column, tickets: DataFrame, histogram: Mapping[int, int], size: int) -> Column:
-    """The condition that ``number`` is one of the ``size`` lowest tickets, given their first histogram."""
-    if size <= 0 or size >= sum(histogram.values()):
-        return F.lit(size > 0)
-    shift = _TICKET_BITS - _BITS_PER_PASS
-    while True:
-        for prefix, n_rows in histogram.items():
-            if size <= n_rows:
-                break
-            size -= n_rows
-        if shift == 0:
-            return number <= prefix
-        tickets = tickets.where(F.shiftright("ticket", shift) == prefix)
-        if n_rows <= _MAX_SORTED_TICKETS:
-            return number <= tickets.orderBy("ticket").limit(size).agg(F.max("ticket")).first()[0]
-        shift -= _BITS_PER_PASS
-        histogram = _histogram(tickets, shift)
+def _count_bins(tickets: DataFrame, shift: int) -> list[Row]:
+    """The range and the class counts of the tickets that share all but their last ``shift`` bits, ascending."""
+    return sorted(tickets.groupBy(F.shiftright("ticket", shift)).agg(*named(_BIN)).select(*_BIN).collect())
+
+
+def _sum_bins(bins: list[Row]) -> ClassCounts:
+    return ClassCounts(sum(entry.positive for entry in bins), sum(entry.negative for entry in bins))

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from playlens.functions.numeric import named
+from playlens.functions.numeric import double_literal, named, zero_filled
 
+# Summing equal values can leave a tiny deviation, so a column counts as constant by its range.
+_MOMENTS = {"n": "count(*)", "mean": "avg(value)", "deviation": "stddev_pop(value)", "varies": "min(value) < max(value)"}
 
-def z_score_formulas(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """For each column of doubles without gaps, SQL for its z-score over ``rows``. A constant column gives 0."""
-    formulas = dict.fromkeys(columns, "0D")
-    if not columns:
-        return formulas
-    # Summing equal values can leave a tiny deviation, so a column counts as constant by its range.
-    moments = {"mean": "avg(value)", "deviation": "stddev_pop(value)", "varies": "min(value) < max(value)"}
-    stacked = rows.unpivot([], list(columns), "name", "value")
-    for column in stacked.groupBy("name").agg(*named(moments)).where("varies AND deviation > 0").collect():
-        formulas[column.name] = f"({column.name} - {column.mean!r}D) / {column.deviation!r}D"
-    return formulas
+
+@dataclass(frozen=True)
+class Scaler:
+    """SQL for the z-score of each column, and the number of rows that it was fitted on."""
+
+    z_scores: dict[str, str]
+    n_rows: int
+
+
+def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> Scaler:
+    """Take the mean and deviation of ``zero_filled`` columns in one pass. A constant column gets the z-score 0."""
+    # The constant at the end has the rows counted even if there is no column.
+    stacked = rows.selectExpr(f"posexplode(array({', '.join([*map(zero_filled, columns), '0D'])})) AS (place, value)")
+    moments = stacked.groupBy("place").agg(*named(_MOMENTS)).collect()
+    z_scores = dict.fromkeys(columns, "0D")
+    for found in moments:
+        if found.varies and found.deviation > 0:
+            name = columns[found.place]
+            z_scores[name] = f"({zero_filled(name)} - {double_literal(found.mean)}) / {double_literal(found.deviation)}"
+    return Scaler(z_scores, moments[0].n if moments else 0)

@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.functions.numeric import zero_filled
 from playlens.learning.baselines import rating_report, single_input_auc
 from playlens.operators.metrics import score_summary, threshold_sweep
 from playlens.plans.workspace import Workspace
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, read_tables
 
 
 def baseline_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the metrics of the catalog's rating as a predictor of every verdict."""
     work = Workspace(spark, data_dir, output_dir)
-    return work.store("baseline_evaluation", rating_report(work.table("reviews"), work.table("games")))
+    return work.store("baseline_evaluation", rating_report(*work.tables("reviews", "games")))
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each raw model input separates the verdicts on its own, by exact ROC AUC."""
-    return single_input_auc(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "games"))
+    return single_input_auc(*read_tables(spark, data_dir, "reviews", "games"))
 
 
 def playtime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the full ROC and precision-recall curves of playtime as a predictor of the verdict."""
-    return threshold_sweep(read_table(spark, data_dir, "reviews"), zero_filled("hours"))
+    return threshold_sweep(read_table(spark, data_dir, "reviews"), F.expr(zero_filled("hours")))
 
 
 def playtime_auc_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each game how well playtime predicts its verdicts, by exact ROC AUC."""
     reviews = read_table(spark, data_dir, "reviews").where("app_id IS NOT NULL")
-    return score_summary(reviews, zero_filled("hours"), ["app_id"]).select("app_id", "n_positive", "n_negative", "auc")
+    return score_summary(reviews, F.expr(zero_filled("hours")), ["app_id"]).select("app_id", "n_positive", "n_negative", "auc")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.features import activity, audit
 from playlens.plans.training_run import TrainingRun
 from playlens.session import in_parallel
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -17,20 +17,24 @@ logger = logging.getLogger(__name__)
 def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the raw reviews and store those of active users and well-reviewed games as the filtered stage."""
     run = TrainingRun(spark, data_dir, output_dir)
-    filtered = run.rebuild("filtered")
-    kept, n_unreadable = in_parallel(
-        spark,
-        lambda: audit.review_summary(filtered).first(),
-        lambda: run.store("unreadable_dates", audit.unreadable_dates(run.table("reviews"))).count(),
-    )
-    logger.info("Kept %d reviews of %d users and %d games", kept.n_reviews, kept.n_users, kept.n_games)
-    logger.info("%d reviews have a date that cannot be read; see %s", n_unreadable, run.path("unreadable_dates"))
-    return filtered
+    reviews = run.table("reviews")
+
+    def filter_and_count() -> None:
+        run.rebuild("filtered")
+        kept = audit.review_summary(run.stage("filtered")).first()
+        logger.info("Kept %d reviews of %d users and %d games", kept.n_reviews, kept.n_users, kept.n_games)
+
+    def report_dates() -> None:
+        unreadable = run.store("unreadable_dates", audit.unreadable_dates(reviews))
+        logger.info("%d review dates cannot be read; see %s", unreadable.count(), run.path("unreadable_dates"))
+
+    in_parallel(spark, filter_and_count, report_dates)
+    return run.stage("filtered")
 
 
 def audit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reviews with missing or unknown keys, unusable values or repeats."""
-    return audit.input_findings(*(read_table(spark, data_dir, name) for name in ("reviews", "games", "user_accounts")))
+    return audit.input_findings(*read_tables(spark, data_dir, "reviews", "games", "user_accounts"))
 
 
 def activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

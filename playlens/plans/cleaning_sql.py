@@ -43,7 +43,7 @@ counts AS (
            {rows_where("app_id IS NOT NULL AND app_id NOT IN (SELECT app_id FROM games)")} AS unknown_game,
            {rows_where("is_recommended IS NULL")} AS null_label,
            {rows_where(day("review_date") + " IS NULL")} AS bad_date,
-           {rows_where("hours IS NULL OR isnan(hours)")} AS missing_hours,
+           {rows_where("isfinite(hours) IS NOT TRUE")} AS missing_hours,
            {rows_where("hours <= 0")} AS nonpositive_hours,
            {rows_where("user_id IS NOT NULL AND app_id IS NOT NULL AND copy_no > 1")} AS repeat_review
     FROM numbered)

@@ -3,84 +3,80 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from playlens.features import enrichment, estimates, gaps
-from playlens.features.games import (
-    GAME_FEATURES,
-    POPULARITY_FEATURES,
-    finish_game_features,
-    game_statistics,
-    with_popularity,
-)
+
+from playlens.features import estimates, gaps
+from playlens.features.enrichment import INTERACTION_FEATURES, ReviewFeatures, enrich
+from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES, game_table, with_popularity
 from playlens.features.snapshot import first_values
 from playlens.features.training_rows import playtime_vocabulary, with_every_indicator
-from playlens.features.users import user_table
-from playlens.functions.playtime import indicator_columns, playtime_category
+from playlens.features.users import USER_FEATURES, user_table
+from playlens.functions.numeric import with_formulas
+from playlens.functions.playtime import indicator_formulas, with_playtime_category
 from playlens.operators.lookup import Lookup
 from playlens.plans.training_run import TrainingRun
 from playlens.ranking.catalog import is_eligible
 from playlens.ranking.presets import PRESETS
-from playlens.sources.schemas import present
-from playlens.sources.tables import read_table, small_table
-
-_REVIEW_MEASURES = ("hours", "helpful", "funny")
-_CATALOG_MEASURES = ("positive_ratio", "user_reviews", "price_final", "discount")
+from playlens.sources.schemas import CATALOG_MEASURES, ID_COLUMNS, REVIEW_MEASURES, present
+from playlens.sources.tables import read_table, read_tables, small_table
 
 
 def enrich_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each clean review with its catalog columns and 41 features, gaps filled, as the enriched stage."""
-    return TrainingRun(spark, data_dir, output_dir).rebuild("enriched")
+    run = TrainingRun(spark, data_dir, output_dir)
+    run.rebuild("enriched")
+    return run.stage("enriched")
 
 
 def approx_enrich_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the enriched table with medians and popularity thresholds that take one pass and are right within 0.8%."""
     run = TrainingRun(spark, data_dir, output_dir)
-    return run.store("enriched_approx", enrichment.enrich(run.stage("filtered"), run.table("games"), exact=False))
+    _, games = run.tables("reviews", "games")
+    return run.store("enriched_approx", enrich(run.stage("filtered"), games, exact=False))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each user by 16 features of playtime, verdicts, votes, prices and platforms."""
-    return user_table(*_reviews_and_games(spark, data_dir)).drop("n_rows")
+    return user_table(*read_tables(spark, data_dir, "reviews", "games")).rows.select("user_id", *USER_FEATURES)
 
 
 def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each reviewed game by 15 features of playtime, verdicts, votes and catalog values."""
-    reviews, games = _reviews_and_games(spark, data_dir)
-    return finish_game_features(game_statistics(reviews), games).select("app_id", *GAME_FEATURES)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
+    return game_table(reviews, games, GAME_FEATURES).rows.select("app_id", *GAME_FEATURES)
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each review's playtime, price and rating with what is usual for its user and its game."""
-    compared = enrichment.interactions(*_reviews_and_games(spark, data_dir))
-    return compared.select("review_id", "user_id", "app_id", *enrichment.INTERACTION_FEATURES)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
+    return ReviewFeatures(reviews, games, INTERACTION_FEATURES).rows().select(*ID_COLUMNS, *INTERACTION_FEATURES)
 
 
 def game_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag popular and niche games against review-weighted quantiles of the catalog's review count."""
-    flagged = with_popularity(gaps.reviewed_catalog(*_reviews_and_games(spark, data_dir)))
-    return flagged.select("app_id", "niche_below", "popular_above", *POPULARITY_FEATURES)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
+    flagged = with_popularity(game_table(reviews, games, ["user_reviews", *POPULARITY_FEATURES]))
+    return flagged.rows.select("app_id", "niche_below", "popular_above", *POPULARITY_FEATURES)
 
 
 def playtime_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket each review's playtime, and encode the five most frequent buckets as 0/1 model inputs."""
-    category = playtime_category(F.col("hours")).alias("playtime_category")
-    bucketed = read_table(spark, data_dir, "reviews").select("review_id", category)
-    return with_every_indicator(bucketed.withColumns(indicator_columns(playtime_vocabulary(bucketed))))
+    bucketed = with_playtime_category(read_table(spark, data_dir, "reviews")).select("review_id", "playtime_category")
+    return with_every_indicator(with_formulas(bucketed, indicator_formulas(playtime_vocabulary(bucketed))))
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the catalog to every review, and fill missing numbers with medians and titles with a placeholder."""
-    reviews, games = _reviews_and_games(spark, data_dir)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
     return gaps.filled_with_catalog(reviews.drop("review_date"), games)
 
 
 def feature_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report how many gaps each numeric column of the enriched table has before filling, and what fills them."""
     run = TrainingRun(spark, data_dir, output_dir)
+    _, games = run.tables("reviews", "games")
     filtered = run.stage("filtered")
+    _, medians = ReviewFeatures(filtered, games).rows_and_medians()
     n_reviews = filtered.count()
-    medians = enrichment.ReviewFeatures(filtered, run.table("games")).medians()
     report = [(name, n_reviews - found.n_values, found.n_values, *found.values) for name, found in medians.items()]
     return small_table(spark, report, "feature string, n_missing bigint, n_present bigint, fill_value double")
 
@@ -95,16 +91,12 @@ def game_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (20, 50, 80)) -> DataFrame:
     """Estimate the fill medians and popularity thresholds in one pass over the reviews."""
-    reviews, games = _reviews_and_games(spark, data_dir)
-    from_catalog = present(games, _CATALOG_MEASURES)
-    rows = Lookup(games, "app_id").attach(reviews, from_catalog)
-    return estimates.sketched_quantiles(rows, [*_REVIEW_MEASURES, *from_catalog], percents)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
+    from_catalog = present(games, CATALOG_MEASURES)
+    rows = Lookup.measure(games.select("app_id", *from_catalog), "app_id").attach(reviews)
+    return estimates.sketched_quantiles(rows, [*REVIEW_MEASURES, *from_catalog], percents)
 
 
 def approx_game_median_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each game's median playtime in one pass, with bounded memory per game."""
     return estimates.sketched_median_hours(read_table(spark, data_dir, "reviews"))
-
-
-def _reviews_and_games(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "games")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from playlens.features.activity import typed_reviews
 from playlens.features.audit import month_summary, review_period
+from playlens.plans.loading import load_catalog_lines, load_lines, load_requests
 from playlens.plans.workspace import Workspace
 from playlens.ranking.reports import as_game_records
-from playlens.session import cached, in_parallel
 from playlens.sources import lines, requests
 from playlens.sources.stages import write_json_records
-from playlens.sources.tables import read_table, spread
+from playlens.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 def ingest_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw review CSV lines into a typed table, and set bad lines aside with a reason."""
     work = Workspace(spark, data_dir, output_dir)
-    return _load(work, "loaded_reviews", lines.parse_review_lines(spread(work.table("review_lines"))))
+    return load_lines(work, "loaded_reviews", lines.parse_review_lines(work.table("review_lines")))
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_game_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load JSON lines of descriptions and tags into a typed table, and set bad lines aside with a reason."""
     work = Workspace(spark, data_dir, output_dir)
-    return _load(work, "loaded_metadata", lines.parse_metadata_lines(work.table("metadata_lines")))
+    return load_lines(work, "loaded_metadata", lines.parse_metadata_lines(work.table("metadata_lines")))
 
 
 def ingest_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def review_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each delivered review file: loaded, skipped, rejected by reason, or repeated."""
-    return lines.file_report(lines.parse_review_lines(spread(read_table(spark, data_dir, "review_lines"))))
+    return lines.file_report(lines.parse_review_lines(read_table(spark, data_dir, "review_lines")))
 
 
 def review_stage_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,25 +69,3 @@ def publish_game_list(spark: SparkSession, data_dir: str, output_dir: str | None
     rejected = work.store("game_list_quarantine", records.where(~is_valid))
     logger.info("%d games lack an id or a name and are not listed", rejected.count())
     return write_json_records(records.where(is_valid), work.path("game_list"))
-
-
-def load_catalog_lines(work: Workspace) -> DataFrame:
-    """Store the good and the bad catalog lines, and return the good ones."""
-    return _load(work, "loaded_catalog", lines.parse_catalog_lines(work.table("catalog_lines")))
-
-
-def load_requests(work: Workspace) -> DataFrame:
-    """Store the malformed requests, and return every logged request once, classified."""
-    log = work.table("api_requests")
-    work.store("requests_quarantine", requests.malformed_requests(requests.classify_requests(log)).distinct())
-    return requests.distinct_requests(log)
-
-
-def _load(work: Workspace, name: str, parsed: DataFrame) -> DataFrame:
-    with cached(parsed):
-        good, _ = in_parallel(
-            work.spark,
-            lambda: work.store(name, lines.good_rows(parsed)),
-            lambda: work.store(f"{name}_quarantine", lines.bad_lines(parsed)),
-        )
-    return good

@@ -8,161 +8,147 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.features.enrichment import enriched_games
 from playlens.features.games import review_statistics
-from playlens.plans.training_run import TrainingRun
+from playlens.plans.workspace import Workspace
 from playlens.ranking import histories, reports
-from playlens.ranking.catalog import Catalog
 from playlens.ranking.presets import BASIC, ENHANCED, PRESETS, Preset
 from playlens.ranking.quality import quality_score
-from playlens.ranking.recommender import TOP_N, Recommender
+from playlens.ranking.recommender import TOP_N
+from playlens.ranking.reviewed import ReviewedGames
 from playlens.session import in_parallel
 from playlens.sources.requests import distinct_requests, liked_ids
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_tables
 
+_MATCH_COLUMNS = ("request_id", "rank", "app_id", "content_score")
 
-def rank_without_model_basic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N
-) -> DataFrame:
+
+def rank_without_model_basic(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """Rank unseen games for every liked list by content similarity and quality, with a neutral model score."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    return Recommender(_games(run), BASIC).recommend(run.table("liked_games"), top_n)
+    games, lists = _games_and_lists(spark, data_dir, BASIC)
+    return games.recommender(BASIC).recommend(lists, top_n)
 
 
-def rank_without_model_enhanced(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N
-) -> DataFrame:
+def rank_without_model_enhanced(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """Rank unseen games for every list of two or more ids by content similarity, quality and novelty."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    return Recommender(_games(run), ENHANCED).recommend(run.table("liked_games"), top_n)
+    games, lists = _games_and_lists(spark, data_dir, ENHANCED)
+    return games.recommender(ENHANCED).recommend(lists, top_n)
 
 
 def rank_for_all_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N
 ) -> DataFrame:
     """Store the best unreviewed games for every active user, judged by the games that they recommended."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    ranked = Recommender(_games(run), BASIC).rank(histories.user_lists(run.stage("filtered")), top_n)
-    return run.store("user_rankings", ranked.selectExpr("request_id AS user_id", "rank", "app_id", "recommendation_score"))
+    work = Workspace(spark, data_dir, output_dir)
+    games = ReviewedGames(*work.tables("reviews", "games"), BASIC)
+    ranked = games.recommender(BASIC).rank(histories.user_lists(games.reviews), top_n)
+    return work.store("user_rankings", ranked.selectExpr("request_id AS user_id", "rank", "app_id", "recommendation_score"))
 
 
-def reply_texts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reply_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the text shown for every online request when no model is available."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    requests = distinct_requests(run.table("api_requests"))
-    ranked = Recommender(_games(run), BASIC).recommend(liked_ids(requests), reports.REPLY_SIZE)
+    reviews, games, log = read_tables(spark, data_dir, "reviews", "games", "api_requests")
+    requests = distinct_requests(log)
+    ranked = ReviewedGames(reviews, games, BASIC).recommender(BASIC).recommend(liked_ids(requests), reports.REPLY_SIZE)
     return reports.text_replies(requests, reports.as_game_records(ranked))
 
 
-def content_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N) -> DataFrame:
+def content_matches(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """Find the unseen games most similar in content to each liked list, under both presets' features."""
+    games, lists = _games_and_lists(spark, data_dir, BASIC, ENHANCED)
+    ranked = _for_each_preset(spark, lambda preset: games.recommender(preset.content_only()).rank(lists, top_n))
+    return ranked.select("preset", *_MATCH_COLUMNS)
 
-    def matches(games: DataFrame, lists: DataFrame, preset: Preset) -> DataFrame:
-        ranked = Recommender(games, preset.content_only()).rank(lists, top_n)
-        return ranked.select("request_id", "rank", "app_id", "content_score")
 
-    run = TrainingRun(spark, data_dir, output_dir)
-    return _for_each_preset(spark, partial(matches, _games(run), run.table("liked_games")))
-
-
-def approx_content_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N, reach: float = 0.3
-) -> DataFrame:
+def approx_content_matches(spark: SparkSession, data_dir: str, top_n: int = TOP_N, reach: float = 0.5) -> DataFrame:
     """Find games close in content to each liked list while scoring only the most promising cells of the catalog."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    ranked = Recommender(_games(run), BASIC.content_only()).rank(run.table("liked_games"), top_n, reach)
-    return ranked.select("request_id", "rank", "app_id", "content_score")
+    games, lists = _games_and_lists(spark, data_dir, BASIC)
+    return games.recommender(BASIC.content_only()).rank(lists, top_n, reach).select(*_MATCH_COLUMNS)
 
 
 def similar_games(spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N) -> DataFrame:
     """Store the nearest games in content for every eligible game."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    recommender = Recommender(_games(run), ENHANCED.content_only())
+    work = Workspace(spark, data_dir, output_dir)
+    recommender = ReviewedGames(*work.tables("reviews", "games"), ENHANCED).recommender(ENHANCED.content_only())
     each_alone = recommender.catalog.games.selectExpr("app_id AS request_id", "app_id")
     neighbors = recommender.recommend(each_alone, top_n).selectExpr(
         "request_id AS app_id", "rank", "app_id AS similar_app_id", "title AS similar_title", "content_score"
     )
-    return run.store("similar_games", neighbors)
+    return work.store("similar_games", neighbors)
 
 
-def standardize_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standardize_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the z-score of each eligible game's content features, on which similarity is measured."""
+    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED)
 
-    def z_scores(games: DataFrame, preset: Preset) -> DataFrame:
-        catalog = Catalog(games, preset)
+    def z_scores(preset: Preset) -> DataFrame:
+        catalog = games.catalog(preset)
         return catalog.by_feature(catalog.games, ["app_id"], "z")
 
-    return _for_each_preset(spark, partial(z_scores, _games(TrainingRun(spark, data_dir, output_dir))))
+    return _for_each_preset(spark, z_scores)
 
 
-def liked_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def liked_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each liked list's taste vector: the mean z-scores of its eligible games."""
+    games, lists = _games_and_lists(spark, data_dir, BASIC, ENHANCED)
 
-    def centroids(games: DataFrame, lists: DataFrame, preset: Preset) -> DataFrame:
-        recommender = Recommender(games, preset)
-        by_feature = recommender.catalog.by_feature(recommender.centroids(lists), ["request_id", "n_liked"], "centroid")
-        return by_feature.select("request_id", "feature", "n_liked", "centroid")
+    def centroids(preset: Preset) -> DataFrame:
+        catalog = games.catalog(preset)
+        return catalog.by_feature(catalog.centroids(lists), ["request_id", "n_liked"], "centroid")
 
-    run = TrainingRun(spark, data_dir, output_dir)
-    return _for_each_preset(spark, partial(centroids, _games(run), run.table("liked_games")))
+    return _for_each_preset(spark, centroids).select("preset", "request_id", "feature", "n_liked", "centroid")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every catalog game's quality from its rating, review count and observed verdicts, under both presets."""
-    rates = review_statistics(read_table(spark, data_dir, "reviews"), "game_rec_rate")
-    games = read_table(spark, data_dir, "games").join(rates, "app_id", "left")
-    scores = {f"quality_{name}": quality_score(games.columns, preset.quality) for name, preset in PRESETS.items()}
-    return games.withColumns(scores).select("app_id", "game_rec_rate", *scores)
+    reviews, games = read_tables(spark, data_dir, "reviews", "games")
+    rated = games.join(review_statistics(reviews, ["game_rec_rate"]), "app_id", "left")
+    scores = {f"quality_{name}": quality_score(rated.columns, preset.quality) for name, preset in PRESETS.items()}
+    return rated.withColumns(scores).select("app_id", "game_rec_rate", *scores)
 
 
-def request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every liked list whether each preset can serve it, and why not."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    games, lists = _games(run), run.table("liked_games")
-    return _for_each_preset(spark, lambda preset: Recommender(games, preset).outcomes(lists))
+    reviews, games, lists = read_tables(spark, data_dir, "reviews", "games", "liked_games")
+    without_features = ReviewedGames(reviews, games)
+    return _for_each_preset(spark, lambda preset: without_features.catalog(preset).outcomes(lists))
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each eligible game is recommended under each preset, including games that never are."""
+    games, lists = _games_and_lists(spark, data_dir, BASIC, ENHANCED)
 
-    def exposure(games: DataFrame, lists: DataFrame, preset: Preset) -> DataFrame:
-        recommender = Recommender(games, preset)
+    def exposure(preset: Preset) -> DataFrame:
+        recommender = games.recommender(preset)
         return reports.exposure(recommender.rank(lists), recommender.catalog.games)
 
-    run = TrainingRun(spark, data_dir, output_dir)
-    return _for_each_preset(spark, partial(exposure, _games(run), run.table("liked_games")))
+    return _for_each_preset(spark, exposure)
 
 
-def preset_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the basic and enhanced top ten of every liked list, to see what switching would change."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    games, lists = _games(run), run.table("liked_games")
-    basic, enhanced = in_parallel(
-        spark, lambda: Recommender(games, BASIC).rank(lists), lambda: Recommender(games, ENHANCED).rank(lists)
-    )
-    return reports.overlap(lists, basic, enhanced)
+    games, lists = _games_and_lists(spark, data_dir, BASIC, ENHANCED)
+    return reports.overlap(lists, _for_each_preset(spark, lambda preset: games.recommender(preset).rank(lists)))
 
 
-def held_out_game_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def held_out_game_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the ranking offline: hide each user's latest liked game and find where it is ranked."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    return histories.held_out_ranks(Recommender(_games(run), BASIC), run.stage("filtered"))
+    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC)
+    return histories.held_out_ranks(games.recommender(BASIC), games.reviews)
 
 
-def held_out_ranking_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: tuple[int, ...] = (1, 5, 10, 50)
-) -> DataFrame:
+def held_out_ranking_quality(spark: SparkSession, data_dir: str, cutoffs: tuple[int, ...] = (1, 5, 10, 50)) -> DataFrame:
     """Compare the presets offline by hit rate, reciprocal rank and NDCG of each user's hidden latest liked game."""
+    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED)
 
-    def quality(games: DataFrame, reviews: DataFrame, preset: Preset) -> DataFrame:
-        return histories.ranking_quality(histories.held_out_ranks(Recommender(games, preset), reviews), cutoffs)
+    def quality(preset: Preset) -> DataFrame:
+        return histories.ranking_quality(histories.held_out_ranks(games.recommender(preset), games.reviews), cutoffs)
 
-    run = TrainingRun(spark, data_dir, output_dir)
-    return _for_each_preset(spark, partial(quality, _games(run), run.stage("filtered")))
+    return _for_each_preset(spark, quality)
 
 
-def _games(run: TrainingRun) -> DataFrame:
-    return enriched_games(run.stage("filtered"), run.table("games"))
+def _games_and_lists(spark: SparkSession, data_dir: str, *presets: Preset) -> tuple[ReviewedGames, DataFrame]:
+    reviews, games, lists = read_tables(spark, data_dir, "reviews", "games", "liked_games")
+    return ReviewedGames(reviews, games, *presets), lists
 
 
 def _for_each_preset(spark: SparkSession, result: Callable[[Preset], DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from playlens.features.training_rows import MAX_TRAINING_ROWS, POOL_FACTOR, TRAI
 from playlens.learning.evaluation import MAX_EVALUATION_ROWS, evaluation_sample
 from playlens.learning.selection import MAX_FITTED_ROWS
 from playlens.operators import sampling
-from playlens.plans.training_run import TrainingRun, TrainingSettings
+from playlens.plans.training_run import TrainingRun
 from playlens.sources.schemas import ID_COLUMNS, LABEL
 from playlens.sources.tables import read_table
 
@@ -21,22 +21,23 @@ def training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
     """Store a class-balanced, shuffled sample of the enriched reviews with the model's inputs as the training stage."""
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(max_training_rows=max_rows))
-    return with_every_indicator(run.rebuild("training"))
+    run = TrainingRun(spark, data_dir, output_dir, max_training_rows=max_rows)
+    run.rebuild("training")
+    return with_every_indicator(run.stage("training"))
 
 
 def sample_capped(
     spark: SparkSession, data_dir: str, max_rows: int = POOL_FACTOR * MAX_TRAINING_ROWS, seed: int = TRAINING_SEED
 ) -> DataFrame:
     """Cut the labeled reviews down to a uniform sample of exactly ``max_rows``."""
-    reviews = sampling.labeled(_verdicts(spark, data_dir))
-    return reviews.where(sampling.uniform_sample(reviews, max_rows, seed))
+    reviews = _verdicts(spark, data_dir)
+    return reviews.where(sampling.Lottery(reviews, seed, "capped").uniform(max_rows).is_drawn)
 
 
 def sample_balanced(spark: SparkSession, data_dir: str, seed: int = TRAINING_SEED) -> DataFrame:
     """Cut the larger class of all labeled reviews to exactly the size of the smaller."""
     reviews = _verdicts(spark, data_dir)
-    sample = sampling.balanced_sample(reviews, seed)
+    sample = sampling.Lottery(reviews, seed, "balanced").balanced()
     logger.info("Classes before balancing: %s; after: %s", sample.before, sample.after)
     return reviews.where(sample.is_drawn)
 
@@ -51,13 +52,13 @@ def sample_stratified(
 ) -> DataFrame:
     """Draw exactly ``max_rows`` labeled reviews in the proportions of the classes."""
     reviews = _verdicts(spark, data_dir)
-    return reviews.where(sampling.stratified_sample(reviews, max_rows, seed).is_drawn)
+    return reviews.where(sampling.Lottery(reviews, seed, "stratified").stratified(max_rows).is_drawn)
 
 
 def split_evaluation_rows(spark: SparkSession, data_dir: str, max_rows: int = MAX_EVALUATION_ROWS) -> DataFrame:
     """Mark a third of the labeled reviews, but at most ``max_rows``, for evaluation."""
     reviews = sampling.labeled(_verdicts(spark, data_dir))
-    return reviews.withColumn("for_evaluation", evaluation_sample(reviews, max_rows))
+    return reviews.withColumn("for_evaluation", evaluation_sample(reviews, max_rows).is_drawn)
 
 
 def shuffle_reviews(spark: SparkSession, data_dir: str, seed: int = TRAINING_SEED) -> DataFrame:

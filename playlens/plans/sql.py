@@ -25,8 +25,8 @@ def day(text: str) -> str:
 
 
 def number(value: str) -> str:
-    """``value`` as a double, null if it is NaN."""
-    return f"IF(isnan({value}::DOUBLE), NULL, {value}::DOUBLE)"
+    """``value`` as a double, null if it is NaN. DuckDB would answer ``isnan`` from Parquet statistics that omit NaN."""
+    return f"IF(isfinite({value}::DOUBLE), {value}::DOUBLE, NULL)"
 
 
 def rows_where(condition: str) -> str:
@@ -34,8 +34,9 @@ def rows_where(condition: str) -> str:
     return f"count(*) FILTER ({condition})"
 
 
-PLAYTIME_CATEGORY = """CASE WHEN hours IS NULL OR isnan(hours) OR hours <= 0 THEN 'nan' WHEN hours <= 1 THEN 'very_short'
-    WHEN hours <= 5 THEN 'short' WHEN hours <= 20 THEN 'medium' WHEN hours <= 100 THEN 'long' ELSE 'very_long' END"""
+PLAYTIME_CATEGORY = """
+CASE WHEN isfinite(hours) IS NOT TRUE OR hours <= 0 THEN 'nan' WHEN hours <= 1 THEN 'very_short'
+     WHEN hours <= 5 THEN 'short' WHEN hours <= 20 THEN 'medium' WHEN hours <= 100 THEN 'long' ELSE 'very_long' END"""
 
 REVIEWS_WITH_CATALOG = f"""
 SELECT * REPLACE ({number("hours")} AS hours, {number("price_final")} AS price_final, {number("discount")} AS discount)

@@ -4,23 +4,35 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.errors import ParameterError
 from playlens.features.audit import review_summary
-from playlens.features.training_rows import model_columns
-from playlens.learning.baselines import fit_ridge_logistic
+from playlens.features.training_rows import MAX_TRAINING_ROWS, MODEL_FEATURES, playtime_vocabulary
+from playlens.functions.playtime import with_playtime_category
 from playlens.learning.classifier import Classifier, ModelInputs
-from playlens.learning.evaluation import evaluate, evaluation_sample, metrics_by_segment, permutation_importance
-from playlens.learning.learners import fit_logistic
-from playlens.learning.selection import MAX_FITTED_ROWS, TIME_LIMIT_SECONDS, require_both_classes
-from playlens.learning.stacking import FOLDS, fit_stack
+from playlens.learning.evaluation import (
+    TOP_FEATURES,
+    evaluate,
+    evaluation_sample,
+    metrics_by_segment,
+    permutation_importance,
+)
+from playlens.learning.learners import LEARNERS, fit_logistic
+from playlens.learning.modeling import FitSettings, Modeling
+from playlens.learning.odds import fit_ridge_logistic
+from playlens.learning.selection import CANDIDATES, MAX_FITTED_ROWS, TIME_LIMIT_SECONDS, require_both_classes
+from playlens.learning.stacking import BASE_MODELS, FOLDS, fit_stack
 from playlens.operators.metrics import EXTENDED_METRICS
-from playlens.operators.sampling import class_counts
-from playlens.plans.training_run import DATA_STAGES, MODEL_STAGES, STAGES, TrainingRun, TrainingSettings
+from playlens.operators.sampling import class_counts, labeled
+from playlens.plans.training_run import DATA_STAGES, MODEL_STAGES, STAGES, TrainingRun
 from playlens.session import in_parallel
-from playlens.sources.schemas import ID_COLUMNS, LABEL, ddl
-from playlens.sources.tables import read_table, small_table
+from playlens.sources import files
+from playlens.sources.schemas import ID_COLUMNS, LABEL, ddl, present
+from playlens.sources.stages import read_origin, read_stage, write_stage
+from playlens.sources.tables import read_tables, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +44,10 @@ def run_training(
     data_dir: str,
     output_dir: str | None = None,
     part: str = "all",
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
     time_limit: float = TIME_LIMIT_SECONDS,
+    candidates: tuple[str, ...] = CANDIDATES,
     hold_out: bool = True,
 ) -> DataFrame:
     """Go from raw reviews to a saved, evaluated model, reusing the stages that an earlier run completed.
@@ -40,88 +55,117 @@ def run_training(
     ``part`` is ``data_processing``, ``modeling`` or ``all``. The result has one row per stage of that part.
     """
     if part not in PARTS:
-        raise ValueError(f"part must be one of {', '.join(PARTS)}, not {part!r}.")
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(time_limit=time_limit, hold_out=hold_out))
-    run.validate_inputs()
+        raise ParameterError(f"part must be one of {', '.join(PARTS)}, not {part!r}.")
+    fit = FitSettings(max_fitted_rows, time_limit, candidates, hold_out)
+    run = TrainingRun(spark, data_dir, output_dir, fit, max_training_rows)
+    run.tables("reviews", "games")
     for name in PARTS[part]:
         run.ensure(name)
     report = [(name, STAGES.index(name) + 1, name not in run.built, run.n_rows(name)) for name in PARTS[part]]
     return small_table(spark, report, "stage string, stage_no int, reused boolean, n_rows bigint")
 
 
-def run_data_processing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_data_processing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Build the filtered, enriched and training stages anew from CSV or Parquet inputs, and count what they hold."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    run.validate_inputs()
-    filtered, enriched, training = [run.rebuild(name) for name in DATA_STAGES]
-    raw_reviews, raw_games, kept, n_enriched, labeled, drawn = in_parallel(
+    run = TrainingRun(spark, data_dir, output_dir, max_training_rows=max_training_rows)
+    reviews, games = run.tables("reviews", "games")
+    for name in DATA_STAGES:
+        run.rebuild(name)
+    filtered, enriched, training = map(run.stage, DATA_STAGES)
+    n_reviews, n_games, kept, n_enriched, with_label, drawn = in_parallel(
         spark,
-        run.table("reviews").count,
-        run.table("games").count,
+        reviews.count,
+        games.count,
         review_summary(filtered).first,
         enriched.count,
         lambda: class_counts(enriched),
         lambda: class_counts(training),
     )
     counts = {
-        "raw_reviews": raw_reviews,
-        "raw_games": raw_games,
+        "raw_reviews": n_reviews,
+        "raw_games": n_games,
         "filtered_reviews": kept.n_reviews,
         "filtered_users": kept.n_users,
         "filtered_games": kept.n_games,
         "enriched_rows": n_enriched,
-        "labeled_rows": labeled.total,
+        "labeled_rows": with_label.total,
         "training_rows": drawn.total,
         "training_positives": drawn.positive,
     }
     return small_table(spark, [list(counts.values())], ddl(dict.fromkeys(counts, "bigint")))
 
 
-def run_modeling(
+def fit_and_evaluate(
     spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
+    training_path: str,
+    output_dir: str,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
     time_limit: float = TIME_LIMIT_SECONDS,
+    candidates: tuple[str, ...] = CANDIDATES,
     hold_out: bool = True,
 ) -> DataFrame:
-    """Fit and save a classifier on the stored training stage, and store the metrics of the reloaded one."""
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(time_limit=time_limit, hold_out=hold_out))
-    run.fit()
-    rows = run.evaluation_rows
+    """Fit and save a classifier on a stored training stage, and store the metrics and main inputs of the reloaded one."""
+    settings = FitSettings(max_fitted_rows, time_limit, candidates, hold_out)
+    modeling = Modeling(read_stage(spark, training_path), settings)
+    origin = {**(read_origin(spark, training_path) or {}), "fit": asdict(settings)}
+    model_path = files.child(output_dir, "model")
+    modeling.fit(model_path, origin)
+
+    classifier, rows = Classifier.load(spark, model_path), modeling.evaluation_rows
     metrics, importance = in_parallel(
-        spark, lambda: run.rebuild("evaluation"), lambda: permutation_importance(run.classifier(), rows).collect()
+        spark,
+        lambda: write_stage(evaluate(classifier.score(rows)), files.child(output_dir, "evaluation"), origin=origin),
+        lambda: permutation_importance(classifier, rows),
     )
-    logger.info("Most important inputs: %s", {entry.feature: entry.importance for entry in importance})
+    logger.info("Most important inputs: %s", dict(importance.select("feature", "importance").collect()))
+    write_stage(importance.coalesce(1), files.child(output_dir, "feature_importance"))
     return metrics
 
 
+def run_modeling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``fit_and_evaluate`` on the training stage, which is built first if it is not stored."""
+    run = TrainingRun(spark, data_dir, output_dir)
+    return fit_and_evaluate(spark, run.ensure("training"), run.output_dir)
+
+
 def train_classifier(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_rows: int = MAX_FITTED_ROWS,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
     time_limit: float = TIME_LIMIT_SECONDS,
+    candidates: tuple[str, ...] = CANDIDATES,
 ) -> DataFrame:
     """Save the best of several candidate models by validation ROC AUC, and score the training table with it."""
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(max_fitted_rows=max_rows, time_limit=time_limit))
+    run = TrainingRun(spark, data_dir, output_dir, FitSettings(max_fitted_rows, time_limit, candidates))
     selection = run.fit()
-    scored = selection.classifier.score(run.stage("training"))
+    scored = selection.classifier.score(run.modeling.training)
     return scored.select("review_id", LABEL, selection.fitted.is_drawn.alias("fitted"), "probability", "predicted")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train as ``train_classifier`` does, and list each candidate's validation ROC AUC and whether it was kept."""
-    selection = TrainingRun(spark, data_dir, output_dir, TrainingSettings()).fit()
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, time_limit: float = TIME_LIMIT_SECONDS
+) -> DataFrame:
+    """Try every kind of model, boosted trees included, save the best, and list each one's validation ROC AUC."""
+    settings = FitSettings(time_limit=time_limit, candidates=tuple(LEARNERS))
+    selection = TrainingRun(spark, data_dir, output_dir, settings).fit()
     entries = [(name, auc, name == selection.chosen) for name, auc in selection.validation_auc.items()]
     return small_table(spark, entries, "candidate string, validation_auc double, chosen boolean")
 
 
 def train_stacked_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_fitted_rows: int = MAX_FITTED_ROWS,
+    folds: int = FOLDS,
+    base_models: tuple[str, ...] = BASE_MODELS,
 ) -> DataFrame:
     """Save an ensemble of bagged base models and one stacking level, and score the training table out of fold."""
     run = TrainingRun(spark, data_dir, output_dir)
-    stacking = fit_stack(run.stage("training"), folds=folds)
+    stacking = fit_stack(run.stage("training"), max_fitted_rows, folds, base_models)
     stacking.classifier.save(spark, run.path("stacked_model"), {"out_of_fold_auc": stacking.out_of_fold_auc})
     return stacking.scores
 
@@ -129,14 +173,21 @@ def train_stacked_classifier(
 def train_uncapped_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on two thirds of all labeled enriched reviews, with no cap or balancing, and score the other third."""
     run = TrainingRun(spark, data_dir, output_dir)
-    rows = model_columns(run.stage("enriched"))
-    is_held_out = evaluation_sample(rows, max_rows=None)
-    seen, inputs = rows.where(~is_held_out), ModelInputs.of(rows)
-    require_both_classes(class_counts(seen))
-    classifier = Classifier(inputs, fit_logistic(inputs.encode(seen), inputs.encoded_names))
+    reviews = with_playtime_category(run.stage("filtered"))
+    held_out, vocabulary, features = in_parallel(
+        spark,
+        lambda: evaluation_sample(reviews, max_rows=None),
+        lambda: playtime_vocabulary(reviews),
+        lambda: labeled(run.model_features),
+    )
+    require_both_classes(held_out.before)
+    inputs = ModelInputs(tuple(present(features, MODEL_FEATURES)), tuple(vocabulary))
+    model = fit_logistic(inputs.encode(features.where(~held_out.is_drawn)), inputs.encoded_names)
+    classifier = Classifier(inputs, model)
     classifier.save(spark, run.path("uncapped_model"))
-    scored = classifier.score(rows.where(is_held_out)).select("review_id", LABEL, "probability", "predicted")
-    scores = run.store("uncapped_scores", scored)
+
+    scored = classifier.score(features.where(held_out.is_drawn))
+    scores = run.store("uncapped_scores", scored.select("review_id", LABEL, "probability", "predicted"))
     run.store("uncapped_evaluation", evaluate(scores))
     return scores
 
@@ -144,30 +195,32 @@ def train_uncapped_holdout(spark: SparkSession, data_dir: str, output_dir: str |
 def score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the saved classifier's prediction for every enriched review, unlabeled ones included."""
     run = TrainingRun(spark, data_dir, output_dir)
-    scored = run.classifier().score(run.stage("enriched"))
+    scored = run.classifier().score(run.model_features)
     return run.store("review_scores", scored.select(*ID_COLUMNS, LABEL, "probability", "predicted"))
 
 
 def model_metrics_by_playtime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the saved classifier on all labeled reviews by playtime bucket, to see where it fails."""
     run = TrainingRun(spark, data_dir, output_dir)
-    return metrics_by_segment(run.classifier().score(run.stage("enriched")), "playtime_category")
+    return metrics_by_segment(run.classifier().score(run.model_features), "playtime_category")
 
 
 def model_extended_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the metrics of ``run_modeling`` with balanced accuracy and the Matthews correlation added."""
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(hold_out=True))
-    return evaluate(run.classifier().score(run.evaluation_rows), EXTENDED_METRICS)
+    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
+    return evaluate(run.classifier().score(run.modeling.evaluation_rows), EXTENDED_METRICS)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 10) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = TOP_FEATURES
+) -> DataFrame:
     """List the inputs whose permutation costs the model of ``run_modeling`` the most AUC on its evaluation rows."""
-    run = TrainingRun(spark, data_dir, output_dir, TrainingSettings(hold_out=True))
-    return permutation_importance(run.classifier(), run.evaluation_rows, top)
+    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
+    return permutation_importance(run.classifier(), run.modeling.evaluation_rows, top)
 
 
 def fit_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an explainable logistic model on the raw inputs of all labeled reviews, and give its odds ratios."""
-    fit = fit_ridge_logistic(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "games"))
+    fit = fit_ridge_logistic(*read_tables(spark, data_dir, "reviews", "games"))
     odds_ratios = [(term, math.exp(weight)) for term, weight in fit.weights.items()]
     return small_table(spark, odds_ratios, "term string, odds_ratio double")

@@ -2,46 +2,37 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import asdict, dataclass
+import json
+from collections.abc import Collection
+from dataclasses import asdict
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playlens.features.activity import clean
 from playlens.features.enrichment import enrich
-from playlens.features.training_rows import MAX_TRAINING_ROWS, training_rows
+from playlens.features.training_rows import MAX_TRAINING_ROWS, MODEL_FEATURES, TrainingDraw, training_rows
+from playlens.functions.playtime import with_playtime_category
 from playlens.learning.classifier import Classifier
-from playlens.learning.evaluation import evaluate, evaluation_sample
-from playlens.learning.selection import MAX_FITTED_ROWS, TIME_LIMIT_SECONDS, Selection, select_classifier
-from playlens.operators.sampling import class_counts
+from playlens.learning.evaluation import evaluate
+from playlens.learning.modeling import FitSettings, Modeling
+from playlens.learning.selection import Selection
 from playlens.plans.workspace import Workspace
-from playlens.sources.stages import read_manifest, read_stage, write_stage
-from playlens.sources.tables import spread
-
-logger = logging.getLogger(__name__)
+from playlens.session import in_parallel
+from playlens.sources.stages import read_manifest, read_origin, read_stage, write_stage
 
 DATA_STAGES = ("filtered", "enriched", "training")
 MODEL_STAGES = ("model", "evaluation")
 STAGES = (*DATA_STAGES, *MODEL_STAGES)
 
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """What shapes the stages from the training table on. ``hold_out`` keeps the evaluation rows out of the fit."""
-
-    max_training_rows: int = MAX_TRAINING_ROWS
-    max_fitted_rows: int = MAX_FITTED_ROWS
-    time_limit: float = TIME_LIMIT_SECONDS
-    hold_out: bool = False
-
-
 class TrainingRun(Workspace):
-    """Five stages that hand over through storage alone.
+    """Five stages that hand over through storage.
 
     Asking for a stage builds it, and whatever it needs, unless a complete one is stored that was built from the same
-    input files. If ``settings`` are given, they must be the same too.
+    input files. If ``fit`` or ``max_training_rows`` is given, its settings must be the same too. Without them, the
+    stored model is used however it was trained.
     """
 
     def __init__(
@@ -49,65 +40,70 @@ class TrainingRun(Workspace):
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None = None,
-        settings: TrainingSettings | None = None,
+        fit: FitSettings | None = None,
+        max_training_rows: int | None = None,
     ):
         super().__init__(spark, data_dir, output_dir)
-        self.settings = settings or TrainingSettings()
+        self.fit_settings = fit or FitSettings()
+        self.max_training_rows = MAX_TRAINING_ROWS if max_training_rows is None else max_training_rows
         self.built: set[str] = set()
-        self._takes_any_settings = settings is None
-
-    def validate_inputs(self) -> None:
-        """Fail before any work is done if an input is missing or lacks a column."""
-        self.table("reviews")
-        self.table("games")
+        self._takes_any_settings = fit is None and max_training_rows is None
 
     def stage(self, name: str) -> DataFrame:
         """The rows of a stage."""
-        self.ensure(name)
-        return read_stage(self.spark, self.path(name))
+        return read_stage(self.spark, self.ensure(name))
 
     def classifier(self) -> Classifier:
         """The saved model, loaded from storage."""
-        self.ensure("model")
-        return Classifier.load(self.spark, self.path("model"))
-
-    def serving_paths(self) -> tuple[str, str]:
-        """The paths of the model and of the enriched stage, which is all that recommending needs."""
-        self.ensure("enriched")
-        self.ensure("model")
-        return self.path("model"), self.path("enriched")
-
-    def ensure(self, name: str) -> None:
-        """Build a stage unless the stored one is complete and current."""
-        stored, wanted = (read_manifest(self.spark, self.path(name)) or {}).get("origin") or {}, self._origin(name)
-        compared = ["inputs"] if self._takes_any_settings else wanted
-        if stored and all(stored.get(part) == wanted[part] for part in compared):
-            return
-        if name == "model":
-            self.fit()
-        else:
+        return Classifier.load(self.spark, self.ensure("model"))
+
+    def features(self, only: Collection[str]) -> DataFrame:
+        """Enriched rows with at least these columns. Unless the whole stage is stored, no others are computed."""
+        if self.is_current("enriched"):
+            return self.stage("enriched")
+        self.tables("reviews", "games")
+        return enrich(self.stage("filtered"), self.table("games"), only)
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        """The ``features`` that the classifier reads."""
+        return self.features(MODEL_FEATURES)
+
+    @cached_property
+    def modeling(self) -> Modeling:
+        """The stored training table, ready for fitting and evaluation."""
+        return Modeling(self.stage("training"), self.fit_settings)
+
+    def is_current(self, name: str) -> bool:
+        """Whether a stage is stored, complete, and built from what this run would build it from."""
+        stored, wanted = read_origin(self.spark, self.path(name)), self._origin(name)
+        if stored is None:
+            return False
+        return stored.get("inputs") == wanted["inputs"] if self._takes_any_settings else stored == wanted
+
+    def ensure(self, name: str) -> str:
+        """Build a stage unless it ``is_current``, and return its path."""
+        if not self.is_current(name):
             self.rebuild(name)
+        return self.path(name)
 
-    def rebuild(self, name: str) -> DataFrame:
-        """Build a table stage from the stored one before it, whatever is there."""
+    def rebuild(self, name: str) -> None:
+        """Build a stage from the one before it, whatever is there."""
+        if name == "model":
+            self.fit()
+            return
         recipes = {
-            "filtered": lambda: clean(spread(self.table("reviews"))),
-            "enriched": lambda: enrich(games=self.table("games"), reviews=self.stage("filtered")),
-            "training": lambda: training_rows(self.stage("enriched"), self.settings.max_training_rows),
-            "evaluation": lambda: evaluate(self.classifier().score(self.evaluation_rows)),
+            "filtered": lambda: clean(self.table("reviews")),
+            "enriched": lambda: enrich(games=self.tables("reviews", "games")[1], reviews=self.stage("filtered")),
+            "training": self._training_rows,
+            "evaluation": lambda: evaluate(self.classifier().score(self.modeling.evaluation_rows)),
         }
-        stored = write_stage(recipes[name](), self.path(name), origin=self._origin(name))
+        write_stage(recipes[name](), self.path(name), origin=self._origin(name))
         self.built.add(name)
-        return stored
 
     def fit(self) -> Selection:
-        """Build the model stage from the stored training table, whatever is there."""
-        training = self.stage("training")
-        if self.settings.hold_out:
-            training = training.where(~self._is_for_evaluation)
-        selection = select_classifier(training, self.settings.max_fitted_rows, self.settings.time_limit)
-        notes = {"n_rows": selection.fitted.after.total, "validation_auc": selection.validation_auc}
-        selection.classifier.save(self.spark, self.path("model"), {"origin": self._origin("model"), **notes})
+        """Build the model stage, whatever is there, and tell how the classifier was chosen."""
+        selection = self.modeling.fit(self.path("model"), self._origin("model"))
         self.built.add("model")
         return selection
 
@@ -117,24 +113,21 @@ class TrainingRun(Workspace):
             return read_manifest(self.spark, self.path(name))["n_rows"]
         return read_stage(self.spark, self.path(name)).count()
 
-    @cached_property
-    def evaluation_rows(self) -> DataFrame:
-        """The sample of the training table that the model is evaluated on."""
-        rows = self.stage("training").where(self._is_for_evaluation)
-        counts = class_counts(rows)
-        logger.info("Evaluating on %d rows: %d true and %d false", counts.total, counts.positive, counts.negative)
-        return rows
-
-    @cached_property
-    def _is_for_evaluation(self) -> Column:
-        return evaluation_sample(self.stage("training"))
-
-    @cached_property
-    def _inputs(self) -> str | None:
-        return self.fingerprint("reviews", "games")
+    def _training_rows(self) -> DataFrame:
+        if self.is_current("enriched"):
+            return training_rows(self.stage("enriched"), self.max_training_rows)
+        self.tables("reviews", "games")
+        reviews = with_playtime_category(self.stage("filtered"))
+        draw, features = in_parallel(
+            self.spark, lambda: TrainingDraw.of(reviews, self.max_training_rows), lambda: self.model_features
+        )
+        return draw.rows(features)
 
     def _origin(self, name: str) -> dict[str, Any]:
-        if name == "filtered":
-            return {"inputs": self.fingerprint("reviews")}
-        settings = {"enriched": {}, "training": {"max_training_rows": self.settings.max_training_rows}}
-        return {"inputs": self._inputs, **settings.get(name, asdict(self.settings))}
+        """The input files and settings that shape a stage, in the form that its manifest has them."""
+        origin = {"inputs": self.fingerprints("reviews") if name == "filtered" else self.fingerprints("reviews", "games")}
+        if name in ("training", *MODEL_STAGES):
+            origin["max_training_rows"] = self.max_training_rows
+        if name in MODEL_STAGES:
+            origin["fit"] = asdict(self.fit_settings)
+        return json.loads(json.dumps(origin))

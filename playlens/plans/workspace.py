@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.session import in_parallel
 from playlens.sources import files
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.scratch import scratch_folder
@@ -22,6 +24,7 @@ class Workspace:
         self.output_dir = output_dir or scratch_folder(spark)
         self._is_scratch = not output_dir
         self._tables: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table, checked against its declared columns."""
@@ -29,6 +32,10 @@ class Workspace:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several input tables. All are checked before any work is done on one."""
+        return in_parallel(self.spark, *(partial(self.table, name) for name in names))
+
     def path(self, name: str) -> str:
         """Where the result of this name lies."""
         return files.child(self.output_dir, name)
@@ -37,18 +44,21 @@ class Workspace:
         """Write a result in place of an earlier run's, and return a scan of it."""
         return write_stage(rows, self.path(name), partition_by)
 
-    def fingerprint(self, *tables: str) -> str | None:
-        """A digest that changes with the files of these inputs. A scratch folder has no later run to compare with."""
+    def fingerprints(self, *tables: str) -> dict[str, str]:
+        """Digests that change with the files of these inputs. A scratch folder has no later run to compare with."""
         if self._is_scratch:
-            return None
-        return files.fingerprint(self.spark, *(table_path(self.spark, self.data_dir, name) for name in tables))
+            return {}
+        for name in tables:
+            if name not in self._fingerprints:
+                self._fingerprints[name] = files.fingerprint(self.spark, table_path(self.spark, self.data_dir, name))
+        return {name: self._fingerprints[name] for name in tables}
 
     def keyed_table(
         self, name: str, key: str, initial: Callable[[], DataFrame], inputs: Sequence[str], newest_by: Sequence[str] = ()
     ) -> KeyedTable:
         """A table to merge into. It starts as ``initial()``, unless an earlier run started it from the same inputs."""
         table = KeyedTable(self.spark, self.path(name), key, newest_by)
-        manifest = {"inputs": self.fingerprint(*inputs)}
+        manifest = {"inputs": self.fingerprints(*inputs)}
         if read_manifest(self.spark, table.path) != manifest:
             table.replace(initial())
             write_manifest(self.spark, table.path, manifest)

@@ -1,149 +1,117 @@
-"""The games that a preset may recommend, and how requests are brought together with them."""
+"""The games that a preset may recommend, and what liked lists mean to them.
+
+Lists are ``(request_id, app_id)`` rows; order, repeats, nulls and unknown ids do not matter. An optional ``liked``
+column may be false for a game that is only seen: it is not recommended, and does not shape the taste either.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-import playlens
-from playlens.functions.numeric import named, zero_filled
+from playlens.functions.numeric import named
 from playlens.operators.lookup import Lookup
-from playlens.operators.scaling import z_score_formulas
+from playlens.operators.scaling import fit_scaler
 from playlens.ranking.presets import Preset
-from playlens.ranking.quality import quality_score
-from playlens.ranking.search import GameBlock, Match
-from playlens.ranking.unplayed import CANDIDATE_COLUMNS
-from playlens.session import CATALOG_BLOCK_GAMES, size_limit, task_count
-from playlens.sources.schemas import present
-from playlens.sources.scratch import materialize
-
-# Task code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(playlens)
+from playlens.ranking.quality import QUALITY_INPUTS, quality_score
+from playlens.sources.schemas import PLATFORMS, present
 
 SHOWN_COLUMNS = ("title", "user_reviews", "positive_ratio", "price_final")
 
-_REQUESTS_PER_TILE = 100_000
-_REQUESTS_PER_BATCH = 10_000
+
+def catalog_columns(*presets: Preset) -> list[str]:
+    """The enriched columns that the catalogs of these presets read."""
+    own = (name for preset in presets for name in (*preset.content_features, *preset.candidate_features))
+    return list(dict.fromkeys([*SHOWN_COLUMNS, *QUALITY_INPUTS, "game_avg_hours", *own]))
 
 
 def is_eligible(games: DataFrame, preset: Preset) -> Column:
     """Whether a game has enough reviews by the catalog's count. If there is no such column, every game has."""
-    if "user_reviews" not in games.columns:
-        return F.lit(True)
-    return F.coalesce(F.col("user_reviews") >= preset.min_reviews, F.lit(False))
+    return F.expr(f"(user_reviews >= {preset.min_reviews}) IS TRUE" if "user_reviews" in games.columns else "true")
+
+
+def only_liked(lists: DataFrame) -> DataFrame:
+    """The distinct ``(request_id, app_id)`` of the games that are liked, and not just seen."""
+    return (lists.where("liked") if "liked" in lists.columns else lists).select("request_id", "app_id").distinct()
 
 
 class Catalog:
-    """A preset's eligible games with their z-scores and quality, prepared once for any number of requests.
+    """A preset's eligible games with their z-scores and quality, prepared once for any number of lists.
 
-    ``games`` has one row per game, with the enriched columns. It is read several times, so it should be stored.
-    Content features that it lacks are left out.
+    ``games`` has one row per game, with the enriched columns. Features and quality terms that it lacks are left out.
     """
 
-    def __init__(self, games: DataFrame, preset: Preset):
-        self.preset = preset
-        self.features = present(games, preset.content_features)
+    def __init__(self, games: Lookup, preset: Preset):
+        has_counts = "user_reviews" in games.rows.columns
+        self.preset = preset if has_counts else replace(preset, diversity_factor=0.0)
+        self.features = present(games.rows, preset.content_features)
         self.z_columns = [f"z_{name}" for name in self.features]
-        self.shown_columns = present(games, SHOWN_COLUMNS)
-        self.own_columns = present(games, CANDIDATE_COLUMNS)
+        self.own_columns = present(games.rows, dict.fromkeys([*preset.candidate_features, "game_avg_hours"]))
 
-        eligible = games.where(is_eligible(games, preset))
-        unscaled = eligible.withColumns({z: zero_filled(name) for z, name in zip(self.z_columns, self.features)})
-        popularity = "log1p(greatest(user_reviews, 0))" if "user_reviews" in games.columns else "0D"
-        self.games = unscaled.select(
+        eligible = games.rows.where(is_eligible(games.rows, preset))
+        scaler = fit_scaler(eligible, self.features)
+        self.size = scaler.n_rows
+        self.games = eligible.select(
             "app_id",
-            *self.shown_columns,
-            *self.own_columns,
-            *named({**z_score_formulas(unscaled, self.z_columns), "popularity": popularity}),
-            quality_score(games.columns, preset.quality).alias("quality_score"),
+            *present(eligible, dict.fromkeys([*SHOWN_COLUMNS, *self.own_columns])),
+            *named(dict(zip(self.z_columns, scaler.z_scores.values()))),
+            *named({"popularity": "log1p(greatest(user_reviews, 0))" if has_counts else "0D", "is_eligible": "true"}),
+            quality_score(eligible.columns, preset.quality).alias("quality_score"),
         )
-        self.lookup = Lookup(self.games, "app_id")
-        self.size = self.lookup.n_rows
-        self.n_blocks = max(1, math.ceil(self.size / size_limit(games.sparkSession, CATALOG_BLOCK_GAMES)))
+        self.lookup = games.derive(self.games)
 
     @property
-    def vector(self) -> Column:
-        """The z columns as one array."""
-        return F.expr(f"CAST(array({', '.join(self.z_columns)}) AS ARRAY<DOUBLE>) AS vector")
-
-    def by_feature(self, rows: DataFrame, ids: list[str], value_name: str) -> DataFrame:
-        """Turn the z columns of ``rows`` into one row per ``feature``."""
-        renamed = rows.select(*ids, *self.z_columns).toDF(*ids, *self.features)
-        return renamed.unpivot(ids, self.features, "feature", value_name)
-
-    def match(
-        self, requests: DataFrame, listed: DataFrame, step: Callable[[Match], Iterator[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        """Run ``step`` so that every request meets every block of games exactly once.
-
-        ``requests`` has one row per ``request_id``, with the z columns. ``listed`` has the distinct eligible games
-        that are no candidates for a request.
-
-        A catalog of at most ``spark.playlens.catalogBlockGames`` games is one block and is broadcast. A larger one is
-        split, and each task gets one block and one tile of requests, so neither side has to fit in one place.
-        """
-        requests = requests.select("*", self.vector).drop(*self.z_columns)
-        if self.n_blocks == 1:
-            return self._match_broadcast(requests, listed, step, schema)
-        return self._match_tiles(requests, listed, step, schema)
+    def vector(self) -> str:
+        """SQL for the z columns as one array."""
+        return f"CAST(array({', '.join(self.z_columns)}) AS ARRAY<DOUBLE>) AS vector"
 
     @property
-    def _numbers(self) -> DataFrame:
-        """The fixed-width part of each game."""
-        return self.games.select("app_id", self.vector, "quality_score", "popularity", *self.own_columns).fillna(False)
+    def numbers(self) -> DataFrame:
+        """The part of each game that ranking tasks need, which has a fixed width."""
+        own = (f"{name} IS TRUE AS {name}" if name in PLATFORMS else f"double({name}) AS {name}" for name in self.own_columns)
+        return self.games.selectExpr("app_id", self.vector, "quality_score", "popularity", *own)
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.games.sparkSession.sparkContext.broadcast(self._numbers.toArrow())
-
-    def _match_broadcast(self, requests: DataFrame, listed: DataFrame, step: Callable, schema: str) -> DataFrame:
-        shared, preset = self._broadcast, self.preset
-
-        def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            games = None
-            for batch in batches:
-                games = games or GameBlock(shared.value)
-                yield from step(Match(batch, games, preset))
-
-        lists = listed.groupBy("request_id").agg(F.collect_list("app_id").alias("listed"))
-        # A request is small but costly, so the number of tasks is not left to follow the size in bytes.
-        spread = requests.join(lists, "request_id").repartition(task_count(requests.sparkSession), "request_id")
-        return spread.mapInArrow(match_partition, schema)
-
-    def _match_tiles(self, requests: DataFrame, listed: DataFrame, step: Callable, schema: str) -> DataFrame:
-        spark, preset = requests.sparkSession, self.preset
-        requests = materialize(requests)
-        n_tiles = max(math.ceil(requests.count() / _REQUESTS_PER_TILE), math.ceil(task_count(spark) / self.n_blocks))
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def match_tile(tile: pa.Table, block: pa.Table) -> pa.Table:
-            if block.num_rows == 0:
-                return arrow_schema.empty_table()
-            games = GameBlock(block)
-            matches = (Match(batch, games, preset) for batch in tile.to_batches(_REQUESTS_PER_BATCH) if len(batch))
-            return pa.Table.from_batches([found for match in matches for found in step(match)], arrow_schema)
-
-        def part_of(key: str, parts: int) -> Column:
-            return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-
-        def each_of(parts: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-        block = part_of("app_id", self.n_blocks).alias("block")
-        lists = listed.groupBy("request_id", block).agg(F.collect_list("app_id").alias("listed"))
-        tiles = (
-            requests.select("*", part_of("request_id", n_tiles).alias("tile"), each_of(self.n_blocks).alias("block"))
-            .join(lists, ["request_id", "block"], "left")
-            .repartition(n_tiles * self.n_blocks, "tile", "block")
+    def shared_numbers(self) -> Broadcast:
+        """``numbers`` as a broadcast Arrow table, for a catalog whose ``size`` has been checked to allow that."""
+        return self.games.sparkSession.sparkContext.broadcast(self.numbers.toArrow())
+
+    def marked(self, lists: DataFrame) -> DataFrame:
+        """The entries of the lists with ``listed_id`` and ``liked_id``, which are null unless the game is eligible."""
+        is_liked = "liked" if "liked" in lists.columns else "true"
+        return self.lookup.attach(lists, ["is_eligible"], salt_by="request_id").selectExpr(
+            "request_id",
+            "IF(is_eligible, app_id, NULL) AS listed_id",
+            f"IF(is_eligible AND {is_liked}, app_id, NULL) AS liked_id",
         )
-        blocks = self._numbers.select("*", block, each_of(n_tiles).alias("tile"))
-        blocks = blocks.repartition(n_tiles * self.n_blocks, "tile", "block")
-        return tiles.groupBy("tile", "block").cogroup(blocks.groupBy("tile", "block")).applyInArrow(match_tile, schema)
+
+    def served(self, lists: DataFrame, **aggregates: str) -> DataFrame:
+        """One row per list that is long enough and likes an eligible game, with aggregates of its ``marked`` entries."""
+        is_served = f"count(*) >= {self.preset.min_ids} AND count(liked_id) > 0"
+        per_list = self.marked(lists).groupBy("request_id").agg(*named({"is_served": is_served, **aggregates}))
+        return per_list.where("is_served").drop("is_served")
+
+    def outcomes(self, lists: DataFrame) -> DataFrame:
+        """Per list: its ids, liked games and candidates, and whether it is ``served`` or why not."""
+        per_game = self.marked(lists).groupBy("request_id", "listed_id").agg(*named({"n": "count(*)", "liked_id": "max(liked_id)"}))
+        counts = {"n_ids": "sum(n)", "n_liked": "count(liked_id)", "n_candidates": f"{self.size} - count(listed_id)"}
+        outcome = f"""CASE WHEN n_ids < {self.preset.min_ids} THEN 'too_few_ids'
+                           WHEN n_liked = 0 THEN 'no_liked_game'
+                           WHEN n_candidates = 0 THEN 'no_candidate'
+                           ELSE 'served' END AS outcome"""
+        return per_game.groupBy("request_id").agg(*named(counts)).selectExpr("*", outcome)
+
+    def centroids(self, lists: DataFrame) -> DataFrame:
+        """Per list that likes an eligible game: ``n_liked`` and the mean of each z column."""
+        liked = self.lookup.attach(only_liked(lists), self.z_columns, "inner", salt_by="request_id")
+        means = {name: f"avg({name})" for name in self.z_columns}
+        return liked.groupBy("request_id").agg(*named({"n_liked": "count(*)", **means}))
+
+    def by_feature(self, rows: DataFrame, ids: list[str], value_name: str) -> DataFrame:
+        """Turn the z columns of ``rows`` into one row per ``feature``."""
+        renamed = rows.select(*ids, *self.z_columns).toDF(*ids, *self.features)
+        return renamed.unpivot(ids, self.features, "feature", value_name)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
+from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.ranking.recommender import TOP_N, Recommender
 from playlens.sources.schemas import LABEL
-from playlens.sources.scratch import materialize
 
 
 def user_lists(reviews: DataFrame) -> DataFrame:
@@ -18,12 +20,11 @@ def user_lists(reviews: DataFrame) -> DataFrame:
 
 def held_out_ranks(recommender: Recommender, reviews: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Hide each user's latest liked game, and find its place in the ranking made from their other liked games."""
-    liked_reviews = recommender.catalog.lookup.restrict(reviews.where(LABEL))
-    latest = F.max("review_id").alias("review_id")
-    # From here on a user has at most one row per game, however many reviews they wrote.
-    liked = materialize(liked_reviews.groupBy(F.col("user_id").alias("request_id"), "app_id").agg(latest))
-    hidden = liked.groupBy("request_id").agg(F.max_by("app_id", "review_id").alias("app_id"))
-    places = recommender.place_of(liked.join(hidden, ["request_id", "app_id"], "anti"), hidden)
+    liked = recommender.catalog.lookup.restrict(reviews.where(LABEL), reread=True)
+    latest = {WEIGHT: "count(*)", "hidden_app_id": "max_by(app_id, review_id)"}
+    hidden = Lookup.store(liked.groupBy("user_id").agg(*named(latest)), "user_id")
+    lists = user_lists(hidden.attach(liked, how="inner").where("app_id <> hidden_app_id"))
+    places = recommender.place_of(lists, hidden.rows.selectExpr("user_id AS request_id", "hidden_app_id AS app_id"))
     return places.selectExpr(
         "request_id AS user_id",
         "app_id AS hidden_app_id",
@@ -33,7 +34,7 @@ def held_out_ranks(recommender: Recommender, reviews: DataFrame, top_n: int = TO
     )
 
 
-def ranking_quality(ranks: DataFrame, cutoffs: tuple[int, ...]) -> DataFrame:
+def ranking_quality(ranks: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Hit rate, reciprocal rank and NDCG of ``held_out_ranks`` at each cutoff, beside the hit rate of chance."""
     measures = {
         "n_users": "count(*)",

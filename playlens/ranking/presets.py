@@ -4,8 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from playlens.errors import ParameterError
+from playlens.sources.schemas import CATALOG_MEASURES, PLATFORMS
+
 # What stands in for the model's probability when there is no model.
 NEUTRAL_ML_SCORE = 0.5
+# The model inputs that describe a game, any of which a preset may read from the candidate itself.
+GAME_INPUTS = (
+    "game_avg_hours",
+    "game_rec_rate",
+    "game_price",
+    "game_positive_ratio",
+    "game_engagement_score",
+    "is_popular_game",
+    "is_niche_game",
+    *CATALOG_MEASURES,
+    *PLATFORMS,
+)
 
 
 @dataclass(frozen=True)
@@ -46,6 +61,7 @@ class Preset:
 
     A game is eligible from ``min_reviews`` reviews in the catalog's count, and a list is served from ``min_ids``
     entries. ``diversity_factor`` is the novelty of a game without reviews; the most reviewed candidate has none.
+    The model reads ``candidate_features`` from the candidate itself, and all others from the list's profile.
     """
 
     name: str
@@ -57,6 +73,7 @@ class Preset:
     quality: QualityRule
     playtime: PlaytimeRule
     profile_from_reviews: bool
+    candidate_features: tuple[str, ...] = PLATFORMS
 
     def content_only(self) -> Preset:
         """The same games and features, ranked by content similarity alone, for lists of any length."""
@@ -115,3 +132,10 @@ ENHANCED = Preset(
 )
 
 PRESETS = {preset.name: preset for preset in (BASIC, ENHANCED)}
+
+
+def preset_named(name: str, **changes: object) -> Preset:
+    """One of the ``PRESETS``, with those of the ``changes`` that are not ``None``."""
+    if name not in PRESETS:
+        raise ParameterError(f"preset must be one of {', '.join(PRESETS)}, not {name!r}.")
+    return replace(PRESETS[name], **{field: value for field, value in changes.items() if value is not None})

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from playlens.features.training_rows import MODEL_FEATURES
 from playlens.functions.numeric import named
 from playlens.operators.lookup import Lookup
+from playlens.ranking.catalog import only_liked
 from playlens.ranking.unplayed import VOTES_PER_RATE
 from playlens.sources.schemas import LABEL, PLATFORMS, present
-from playlens.sources.scratch import materialize
 
 PROFILE_COLUMNS = (*(name for name in MODEL_FEATURES if name not in PLATFORMS), "user_funny_rate")
 
@@ -34,10 +34,10 @@ class Profiler:
     means: dict[str, str]
 
     @classmethod
-    def from_snapshot(cls, games: DataFrame) -> Profiler:
-        """Each of these stored games weighs the same."""
-        means = {name: f"avg({name})" for name in present(games, PROFILE_COLUMNS)}
-        return cls(Lookup(games.selectExpr("app_id", *means), "app_id"), {"n_liked": "count(*)"}, means)
+    def from_snapshot(cls, games: Lookup) -> Profiler:
+        """Each of these games weighs the same."""
+        means = {name: f"avg({name})" for name in present(games.rows, PROFILE_COLUMNS)}
+        return cls(games.derive(games.rows.selectExpr("app_id", *means)), {"n_liked": "count(*)"}, means)
 
     @classmethod
     def from_reviews(cls, enriched: DataFrame) -> Profiler:
@@ -48,10 +48,10 @@ class Profiler:
             if source in enriched.columns:
                 totals |= {f"sum_{source}": f"sum(CAST({source} AS DOUBLE))", f"n_{source}": f"count({source})"}
                 means[name] = f"try_divide(sum(sum_{source}), sum(n_{source})) / {divisor}"
-        per_game = materialize(enriched.groupBy("app_id").agg(*named(totals)))
-        return cls(Lookup(per_game, "app_id"), {"n_reviews": "sum(n_reviews)"}, means)
+        per_game = Lookup.store(enriched.groupBy("app_id").agg(*named(totals)), "app_id")
+        return cls(per_game, {"n_reviews": "sum(n_reviews)"}, means)
 
     def profiles(self, lists: DataFrame) -> DataFrame:
         """One row per list that names one of the games. A repeated id counts once."""
-        entries = self.games.attach(lists.select("request_id", "app_id").distinct(), how="inner", salt_by="request_id")
+        entries = self.games.attach(only_liked(lists), how="inner", salt_by="request_id")
         return entries.groupBy("request_id").agg(*named(self.size | self.means))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playlens.ranking.presets import QualityRule
 
+QUALITY_INPUTS = ("positive_ratio", "user_reviews", "game_rec_rate")
+
 
 def quality_score(columns: Collection[str], rule: QualityRule) -> Column:
     """The score of a table with the given columns. A term whose column is absent is left out."""

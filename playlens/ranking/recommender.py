@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.errors import ParameterError
 from playlens.features.snapshot import first_values
 from playlens.functions.numeric import named
 from playlens.learning.classifier import Classifier
-from playlens.ranking.catalog import SHOWN_COLUMNS, Catalog, is_eligible
+from playlens.operators.lookup import Lookup
+from playlens.ranking import search
+from playlens.ranking.catalog import SHOWN_COLUMNS, Catalog, catalog_columns, is_eligible
+from playlens.ranking.matching import block_count, run_step
 from playlens.ranking.presets import Preset
 from playlens.ranking.profiles import PROFILE_COLUMNS, Profiler
-from playlens.ranking.search import SCORE_STEPS, Match
-from playlens.ranking.unplayed import CANDIDATE_COLUMNS, DRAWN_COLUMNS
+from playlens.ranking.unplayed import DRAWN_COLUMNS
 from playlens.session import in_parallel
 from playlens.sources.schemas import PLATFORMS, ddl, present, require_columns
 from playlens.sources.scratch import materialize
@@ -26,51 +30,57 @@ _RANKED = """request_id bigint, rank int, app_id bigint, recommendation_score do
              ml_score double, content_score double, quality_score double, novelty double"""
 
 
+@dataclass(frozen=True)
 class Recommender:
     """Ranks the eligible games that a list does not name, by a blend of model, content, quality and novelty scores.
 
-    Lists are ``(request_id, app_id)`` rows; order, repeats, nulls and unknown ids do not matter. An optional ``liked``
-    column may be false for a game that is only seen: it is not recommended, and does not shape the taste either.
-    Without a classifier, every game gets a neutral model score.
+    Without a classifier, every game gets a neutral model score, and no profiler is needed either.
     """
 
-    def __init__(
-        self, games: DataFrame, preset: Preset, profiler: Profiler | None = None, classifier: Classifier | None = None
-    ):
-        self.preset = preset if "user_reviews" in games.columns else replace(preset, diversity_factor=0.0)
-        self.catalog = Catalog(games, self.preset)
-        self.profiler = profiler
-        self.classifier = classifier
+    catalog: Catalog
+    profiler: Profiler | None = None
+    classifier: Classifier | None = None
 
     @classmethod
-    def from_enriched(cls, enriched: DataFrame, preset: Preset, classifier: Classifier | None = None) -> Recommender:
+    def from_enriched(cls, enriched: DataFrame, preset: Preset) -> Recommender:
         """A recommender with profiles. The enriched table is reduced to one row per game here, and not read again."""
         require_columns(enriched.columns, ["review_id", "app_id"], "the feature table")
-        if classifier:
-            require_columns(enriched.columns, classifier.inputs.features, "the model's inputs in the feature table")
 
-        def snapshot(*more: str) -> DataFrame:
-            needed = dict.fromkeys([*preset.content_features, *SHOWN_COLUMNS, *CANDIDATE_COLUMNS, *more])
-            return materialize(first_values(enriched.selectExpr("app_id", "review_id", *present(enriched, needed))))
+        def snapshot(*more: str) -> Lookup:
+            columns = present(enriched, dict.fromkeys(["app_id", "review_id", *catalog_columns(preset), *more]))
+            return Lookup.store(first_values(enriched.selectExpr(*columns)), "app_id")
 
         if preset.profile_from_reviews:
-            games, profiler = in_parallel(enriched.sparkSession, snapshot, lambda: Profiler.from_reviews(enriched))
-        else:
-            games = snapshot(*PROFILE_COLUMNS)
-            profiler = Profiler.from_snapshot(games.where(is_eligible(games, preset)))
-        return cls(games, preset, profiler, classifier)
+            steps = (lambda: Catalog(snapshot(), preset), lambda: Profiler.from_reviews(enriched))
+            return cls(*in_parallel(enriched.sparkSession, *steps))
+        games = snapshot(*PROFILE_COLUMNS)
+        eligible = games.derive(games.rows.where(is_eligible(games.rows, preset)))
+        return cls(Catalog(games, preset), Profiler.from_snapshot(eligible))
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str, features_path: str, preset: Preset) -> Recommender:
         """A recommender from a saved classifier and a stored enriched stage."""
-        return cls.from_enriched(read_stage(spark, features_path), preset, Classifier.load(spark, model_path))
+        classifier = Classifier.load(spark, model_path)
+        return cls.from_enriched(read_stage(spark, features_path), preset).with_classifier(classifier)
+
+    def with_classifier(self, classifier: Classifier) -> Recommender:
+        """The same recommender with a model. Raises ``SchemaError`` if the feature table lacked one of its inputs."""
+        available = [*self.profiler.means, *self.catalog.own_columns]
+        require_columns(available, classifier.inputs.features, "the model's inputs in the feature table")
+        return replace(self, classifier=classifier)
 
     def recommend(self, lists: DataFrame, top_n: int = TOP_N) -> DataFrame:
         """``rank``, with the catalog columns that people see and the score parts that this recommender uses."""
-        shown = self.catalog.lookup.attach(self.rank(lists, top_n), self.catalog.shown_columns, salt_by="request_id")
-        unused = [*([] if self.classifier else ["ml_score"]), *([] if self.preset.blend.novelty else ["novelty"])]
-        leading = present(shown, ["request_id", "rank", "app_id", "title"])
-        return shown.select(*leading, *(name for name in shown.columns if name not in (*leading, *unused)))
+        ranked, shown = self.rank(lists, top_n), present(self.catalog.games, SHOWN_COLUMNS)
+        if self.classifier is None:
+            ranked = ranked.drop("ml_score")
+        if not self.catalog.preset.blend.novelty:
+            ranked = ranked.drop("novelty")
+        if not self.catalog.lookup.fits_broadcast(shown):
+            # A shuffled join first counts its keys, which should not rank everything a second time.
+            ranked = materialize(ranked)
+        described = self.catalog.lookup.attach(ranked, shown, salt_by="request_id")
+        return described.select(*dict.fromkeys(present(described, ["request_id", "rank", "app_id", "title", *described.columns])))
 
     def rank(self, lists: DataFrame, top_n: int = TOP_N, reach: float = 1.0) -> DataFrame:
         """The ``top_n`` candidates of each served list, ranked from 1 by score and then by ``app_id``.
@@ -78,17 +88,16 @@ class Recommender:
         The result is exact. Without a model, a ``reach`` below 1 trades some of that for a shorter search.
         """
         if top_n < 1:
-            raise ValueError(f"top_n must be at least 1, not {top_n}.")
-        listed, classifier = self._listed(lists), self.classifier
-        if classifier:
-            requests = self._with_top_popularity(self._profiled_requests(lists, listed), listed)
-            ranked = self.catalog.match(requests, listed, lambda m: m.best_with_model(top_n, classifier), _RANKED)
+            raise ParameterError(f"top_n must be at least 1, not {top_n}.")
+        if self.classifier is None:
+            step, details = partial(search.best_without_model, top_n=top_n, reach=reach), None
         else:
-            requests = self._with_top_popularity(self._requests(lists, listed), listed)
-            ranked = self.catalog.match(requests, listed, lambda m: m.best_without_model(top_n, reach), _RANKED)
-        if self.catalog.n_blocks == 1:
+            step = partial(search.best_with_model, top_n=top_n, classifier=self.classifier)
+            details = self._packed_profiles(lists)
+        ranked = run_step(self.catalog, lists, step, _RANKED, details)
+        if block_count(self.catalog) == 1:
             return ranked
-        steps = F.floor(F.col("recommendation_score") * SCORE_STEPS + 0.5)
+        steps = F.floor(F.col("recommendation_score") * search.SCORE_STEPS + 0.5)
         place = F.row_number().over(Window.partitionBy("request_id").orderBy(steps.desc(), "app_id"))
         return ranked.withColumn("rank", place).where(F.col("rank") <= top_n)
 
@@ -97,80 +106,30 @@ class Recommender:
 
         The target must be an eligible game that the list does not name.
         """
-        listed = self._listed(lists)
-        described = self.catalog.lookup.attach(targets, how="inner", salt_by="request_id")
-        target = F.struct("app_id", self.catalog.vector, "quality_score", "popularity").alias("target")
-        requests = self._with_top_popularity(self._requests(lists, listed), listed)
-        requests = requests.join(described.select("request_id", target), "request_id")
+        described = self.catalog.lookup.attach(
+            targets, [*self.catalog.z_columns, "quality_score", "popularity"], "inner", salt_by="request_id"
+        )
+        target = f"struct(app_id, {self.catalog.vector}, quality_score, popularity) AS target"
         schema = "request_id bigint, app_id bigint, n_candidates bigint, n_ahead bigint"
-        counts = self.catalog.match(requests, listed, Match.count_ahead, schema)
+        counts = run_step(self.catalog, lists, search.count_ahead, schema, described.selectExpr("request_id", target))
         totals = {"n_candidates": "sum(n_candidates)", "place": "sum(n_ahead) + 1"}
         return counts.groupBy("request_id", "app_id").agg(*named(totals))
 
-    def centroids(self, lists: DataFrame) -> DataFrame:
-        """Per list that likes an eligible game: ``n_liked`` and the mean of each z column."""
-        return self._centroids(self._listed(lists))
-
     def profiles(self, lists: DataFrame) -> DataFrame:
         """The profile of each list that is long enough and likes an eligible game."""
-        return self.profiler.profiles(_liked(lists)).join(self._requests(lists, self._listed(lists)), "request_id", "semi")
+        return self.profiler.profiles(lists).join(self.catalog.served(lists), "request_id", "semi")
 
     def candidate_inputs(self, lists: DataFrame) -> DataFrame:
         """What the model is told about each candidate of each served list.
 
         This has a row for every pair, so it is for inspecting the model's inputs. ``rank`` never builds it.
         """
-        listed = self._listed(lists)
-        columns = {"request_id": "bigint", "app_id": "bigint"}
-        columns |= dict.fromkeys(present(self.catalog.games, PLATFORMS), "boolean")
+        flags = [name for name in PLATFORMS if name in self.catalog.own_columns]
+        columns = {"request_id": "bigint", "app_id": "bigint", **dict.fromkeys(flags, "boolean")}
         schema = ddl(columns | dict.fromkeys(DRAWN_COLUMNS, "double"))
-        pairs = self.catalog.match(self._profiled_requests(lists, listed), listed, Match.candidate_inputs, schema)
-        return pairs.selectExpr(*columns, *(f"CAST({name} AS {kind}) AS {name}" for name, kind in DRAWN_COLUMNS.items()))
-
-    def outcomes(self, lists: DataFrame) -> DataFrame:
-        """Per list: its ids, liked games and candidates, and whether it is ``served`` or why not."""
-        entries = lists.groupBy("request_id", "app_id").count()
-        marked = self.catalog.lookup.attach(entries, ["quality_score"], salt_by="request_id")
-        counts = marked.groupBy("request_id").agg(*named({"n_ids": "sum(count)", "n_liked": "count(quality_score)"}))
-        outcome = (
-            F.when(F.col("n_ids") < self.preset.min_ids, "too_few_ids")
-            .when(F.col("n_liked") == 0, "no_liked_game")
-            .when(F.col("n_candidates") == 0, "no_candidate")
-            .otherwise("served")
-        )
-        return counts.withColumn("n_candidates", self.catalog.size - F.col("n_liked")).withColumn("outcome", outcome)
-
-    def short_lists(self, lists: DataFrame) -> DataFrame:
-        """The lists with too few ids to be served. Repeated, null and unknown ids count."""
-        return lists.groupBy("request_id").agg(F.count("*").alias("n_ids")).where(F.col("n_ids") < self.preset.min_ids)
+        pairs = run_step(self.catalog, lists, search.candidate_inputs, schema, self._packed_profiles(lists))
+        return pairs.select(*columns, *named({name: f"{kind}({name})" for name, kind in DRAWN_COLUMNS.items()}))
 
-    def _listed(self, lists: DataFrame) -> DataFrame:
-        """The distinct eligible games of each list, with their z columns. A list now has no more rows than games."""
-        liked = "liked IS TRUE" if "liked" in lists.columns else "true"
-        distinct = lists.groupBy("request_id", "app_id").agg(F.expr(f"bool_or({liked}) AS liked"))
-        return self.catalog.lookup.attach(distinct, self.catalog.z_columns, "inner", salt_by="request_id")
-
-    def _centroids(self, listed: DataFrame) -> DataFrame:
-        means = {name: f"avg({name})" for name in self.catalog.z_columns}
-        return listed.where("liked").groupBy("request_id").agg(*named({"n_liked": "count(*)", **means}))
-
-    def _requests(self, lists: DataFrame, listed: DataFrame) -> DataFrame:
-        requests = self._centroids(listed).drop("n_liked")
-        return requests.join(self.short_lists(lists), "request_id", "anti") if self.preset.min_ids > 1 else requests
-
-    def _profiled_requests(self, lists: DataFrame, listed: DataFrame) -> DataFrame:
+    def _packed_profiles(self, lists: DataFrame) -> DataFrame:
         profile = f"struct({', '.join(self.profiler.means)}) AS profile"
-        profiles = self.profiler.profiles(_liked(lists)).selectExpr("request_id", profile)
-        return self._requests(lists, listed).join(profiles, "request_id")
-
-    def _with_top_popularity(self, requests: DataFrame, listed: DataFrame) -> DataFrame:
-        """Novelty is relative to a list's most reviewed candidate, which no single block of several can tell."""
-        if self.catalog.n_blocks == 1 or self.preset.diversity_factor <= 0:
-            return requests
-        by_block = self.catalog.match(requests, listed, Match.top_popularity, "request_id bigint, top_popularity double")
-        tops = by_block.groupBy("request_id").agg(F.max("top_popularity").alias("top_popularity"))
-        return requests.join(tops, "request_id")
-
-
-def _liked(lists: DataFrame) -> DataFrame:
-    return lists.where("liked") if "liked" in lists.columns else lists
+        return self.profiler.profiles(lists).selectExpr("request_id", profile)

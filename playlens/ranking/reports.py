@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.errors import SchemaError
-from playlens.functions.numeric import named, ratio_or_zero
+from playlens.functions.numeric import named
+from playlens.operators.lookup import Lookup
 from playlens.sources.requests import MALFORMED
-from playlens.sources.scratch import materialize
 
 # How many games an online reply names, and its text.
 REPLY_SIZE = 5
@@ -47,32 +47,30 @@ def text_replies(requests: DataFrame, answered: DataFrame) -> DataFrame:
 def exposure(ranked: DataFrame, eligible: DataFrame) -> DataFrame:
     """How often and how high each eligible game is recommended."""
     counts = {"n_requests": "count(*)", "n_first": "count_if(rank = 1)"}
-    per_game = materialize(ranked.groupBy("app_id").agg(*named({**counts, "mean_rank": "avg(rank)"})))
-    n_served = per_game.agg(F.sum("n_first")).scalar()
-    every_game = eligible.select("app_id").join(per_game, "app_id", "left").fillna(0, list(counts))
-    return every_game.withColumn("request_share", ratio_or_zero(F.col("n_requests"), n_served))
-
-
-def overlap(lists: DataFrame, basic: DataFrame, enhanced: DataFrame) -> DataFrame:
-    """Per list, how far its two rankings agree."""
-
-    def chosen(ranked: DataFrame, name: str) -> DataFrame:
-        games = {name: "collect_list(app_id)", f"first_{name}": "min_by(app_id, rank)"}
-        return ranked.groupBy("request_id").agg(*named(games))
-
-    both = (
-        lists.select("request_id")
-        .distinct()
-        .join(chosen(basic, "basic"), "request_id", "left")
-        .join(chosen(enhanced, "enhanced"), "request_id", "left")
-    )
+    per_game = ranked.groupBy("app_id").agg(*named({**counts, "mean_rank": "avg(rank)"}))
+    recommended = Lookup.store(per_game, "app_id", n_served="sum(n_first)")
+    every_game = eligible.select("app_id").join(recommended.rows, "app_id", "left").fillna(0, list(counts))
+    return every_game.withColumn("request_share", F.col("n_requests") / (recommended.totals["n_served"] or 1))
+
+
+def overlap(lists: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per list, how far its rankings agree. ``ranked`` has both, told apart by ``preset``."""
+    chosen = {}
+    for name in ("basic", "enhanced"):
+        chosen[name] = f"collect_list(IF(preset = '{name}', app_id, NULL))"
+        chosen[f"first_{name}"] = f"max(IF(preset = '{name}' AND rank = 1, app_id, NULL))"
+    every_list = ranked.unionByName(lists.select("request_id"), allowMissingColumns=True)
     sizes = {"n_basic": "basic", "n_enhanced": "enhanced", "n_shared": "array_intersect(basic, enhanced)"}
-    counted = both.selectExpr("*", *(f"coalesce(array_size({games}), 0) AS {name}" for name, games in sizes.items()))
-    return counted.selectExpr(
-        "request_id",
-        *sizes,
-        "try_divide(n_shared, n_basic + n_enhanced - n_shared) AS jaccard",
-        "(first_basic = first_enhanced) IS TRUE AS same_first",
+    return (
+        every_list.groupBy("request_id")
+        .agg(*named(chosen))
+        .select("*", *named({name: f"array_size({games})" for name, games in sizes.items()}))
+        .selectExpr(
+            "request_id",
+            *sizes,
+            "try_divide(n_shared, n_basic + n_enhanced - n_shared) AS jaccard",
+            "(first_basic = first_enhanced) IS TRUE AS same_first",
+        )
     )
 
 

@@ -1,240 +1,124 @@
-"""What one task does with a batch of requests and a block of games: find each request's best candidates.
+"""The steps that a ranking task can run on a ``Match``.
 
-No row is ever made for a (request, candidate) pair. Without a model, most pairs are not even scored: games are grouped
-into cells of similar direction, and a request skips each cell whose best possible score is below what it has found
-(the cone bound of Ram and Gray 2012, "Maximum Inner-Product Search using Cone Trees").
+Ranking makes no row for a pair of request and candidate, and most pairs are not even scored: a request skips whatever
+provably cannot beat the candidates that it has found so far.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import astuple
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from playlens.learning.classifier import Classifier
-from playlens.ranking.presets import NEUTRAL_ML_SCORE, Preset
-from playlens.ranking.unplayed import CANDIDATE_COLUMNS, model_inputs, unplayed_inputs
+from playlens.ranking.blocks import NO_CANDIDATE, Games, Match
+from playlens.ranking.presets import NEUTRAL_ML_SCORE
+from playlens.ranking.unplayed import DRAWN_COLUMNS, Player, model_inputs
+from playlens.sources.schemas import PLATFORMS
 
 # Scores are compared in steps of 1e-9, so that the order of a sum cannot break a tie. Ties go to the lower app_id.
 SCORE_STEPS = 10**9
 
-_ZERO_NORM = 1e-12
-_BOUND_SLACK = 1e-6
-_LLOYD_STEPS = 4
-_NEAREST_CELLS = 2
-_MAX_SCORES_AT_ONCE = 1 << 21
-_NO_GAME = np.iinfo(np.int64).min
-
-
-class GameBlock:
-    """Games as arrays, in order of ``app_id``."""
-
-    def __init__(self, games: pa.Table):
-        games = games.sort_by("app_id")
-        self.size = games.num_rows
-        self.app_id = games["app_id"].to_numpy()
-        self.direction = _directions(games["vector"])
-        self.quality = games["quality_score"].to_numpy()
-        self.popularity = games["popularity"].to_numpy()
-        self.own_values = {name: games[name].to_numpy() for name in CANDIDATE_COLUMNS if name in games.column_names}
-
-    @cached_property
-    def cells(self) -> list[tuple[np.ndarray, np.ndarray, float]]:
-        """The members, axis and half-angle of each cell, from a few steps of spherical k-means."""
-        axes = self.direction[:: math.isqrt(self.size)]
-        for _ in range(_LLOYD_STEPS):
-            nearest = (self.direction @ axes.T).argmax(axis=1)
-            sums = np.zeros_like(axes)
-            np.add.at(sums, nearest, self.direction)
-            axes = _unit(sums)
-        members = {cell: np.flatnonzero(nearest == cell) for cell in np.unique(nearest)}
-        return [(games, axes[cell], _angle(self.direction[games] @ axes[cell]).max()) for cell, games in members.items()]
-
-
-class Match:
-    """A batch of requests against a block of games. Each request has a ``vector`` and the ids it has ``listed``."""
-
-    def __init__(self, requests: pa.RecordBatch, games: GameBlock, preset: Preset):
-        self.requests, self.games, self.preset = requests, games, preset
-        self.size = requests.num_rows
-        self.request_id = requests["request_id"].to_numpy()
-        self.direction = _directions(requests["vector"])
-        self.listed_by = pc.list_parent_indices(requests["listed"]).to_numpy()
-        self.listed = np.searchsorted(games.app_id, pc.list_flatten(requests["listed"]).to_numpy())
-
-    def top_popularity(self) -> Iterator[pa.RecordBatch]:
-        """Per request, the greatest popularity among the games of this block that it does not list."""
-        yield pa.record_batch({"request_id": self.request_id, "top_popularity": self._top_popularity()})
-
-    def best_without_model(self, top_n: int, reach: float) -> Iterator[pa.RecordBatch]:
-        """Each request's ``top_n`` candidates. A ``reach`` below 1 narrows the cones, and may then miss some."""
-        ceilings, closeness = self._ceilings(reach)
-        n_nearest = min(_NEAREST_CELLS, closeness.shape[1])
-        is_nearest = closeness >= np.partition(closeness, -n_nearest, axis=1)[:, [-n_nearest]]
-        best = np.full((self.size, min(top_n, self.games.size)), _NO_GAME)
-        # The nearest cells go first, as they raise the bar for all the others.
-        for is_due in (is_nearest, ~is_nearest):
-            for cell, (games, _, _) in enumerate(self.games.cells):
-                bar = best[:, 0] // self.games.size / SCORE_STEPS
-                for rows, scores, listed in self._cell_scores(cell, is_due[:, cell] & (ceilings[:, cell] >= bar)):
-                    keys = self._order_keys(scores, games)
-                    keys[listed] = _NO_GAME
-                    best[rows] = np.partition(np.hstack([keys, best[rows]]), len(games), axis=1)[:, len(games) :]
-        yield self._ranked(np.sort(best, axis=1)[:, ::-1], np.full(best.shape, NEUTRAL_ML_SCORE))
-
-    def best_with_model(self, top_n: int, classifier: Classifier) -> Iterator[pa.RecordBatch]:
-        """Each request's ``top_n`` candidates, after the model has scored every one of them."""
-        best = np.empty((self.size, min(top_n, self.games.size)), np.int64)
-        ml_scores = np.empty(best.shape)
-        of_requests, of_games = self._score_factors
-        all_games = np.arange(self.games.size)
-        for row, profile, drawn, listed in self._unplayed():
-            probability = classifier.model.evaluate(model_inputs(classifier.inputs, profile | drawn))
-            scores = of_games @ of_requests[row] + self.preset.blend.model * (probability - NEUTRAL_ML_SCORE)
-            keys = self._order_keys(scores, all_games)
-            keys[listed] = _NO_GAME
-            best[row] = np.sort(np.partition(keys, -best.shape[1])[-best.shape[1] :])[::-1]
-            ml_scores[row] = np.broadcast_to(probability, scores.shape)[self._game_of(best[row])]
-        yield self._ranked(best, ml_scores)
-
-    def count_ahead(self) -> Iterator[pa.RecordBatch]:
-        """Per request, its candidates in this block and how many of them rank above its ``target`` game."""
-        target = self.requests["target"]
-        app_id, quality, popularity = (target.field(name).to_numpy() for name in ("app_id", "quality_score", "popularity"))
-        parts = self._score_parts(slice(None), NEUTRAL_ML_SCORE, _directions(target.field("vector")), quality, popularity)
-        target_score = parts["recommendation_score"]
-        ceilings, _ = self._ceilings(reach=1.0)
-        ahead = np.zeros(self.size, np.int64)
-        for cell, (games, _, _) in enumerate(self.games.cells):
-            for rows, scores, listed in self._cell_scores(cell, ceilings[:, cell] >= target_score):
-                rival, own = self.games.app_id[games], app_id[rows, None]
-                is_ahead = (_steps(scores) + (rival < own) > _steps(target_score[rows, None])) & (rival != own)
-                is_ahead[listed] = False
-                ahead[rows] += np.count_nonzero(is_ahead, axis=1)
-        counts = {"n_candidates": self.games.size - np.bincount(self.listed_by, minlength=self.size), "n_ahead": ahead}
-        yield pa.record_batch({"request_id": self.request_id, "app_id": app_id, **counts})
-
-    def candidate_inputs(self) -> Iterator[pa.RecordBatch]:
-        """For every request and candidate, the values that ``best_with_model`` gives the model."""
-        for row, _, drawn, listed in self._unplayed():
-            ids = {"request_id": self.request_id[row], "app_id": self.games.app_id}
-            columns = {name: np.delete(np.broadcast_to(values, self.games.size), listed) for name, values in (ids | drawn).items()}
-            yield pa.record_batch({name: pa.array(values, from_pandas=True) for name, values in columns.items()})
-
-    def _unplayed(self) -> Iterator[tuple[int, dict, dict, np.ndarray]]:
-        starts = np.searchsorted(self.listed_by, np.arange(self.size + 1))
-        for row, stored in enumerate(self.requests["profile"].to_pylist()):
-            profile = {name: np.nan if value is None else value for name, value in stored.items()}
-            drawn = unplayed_inputs(self.request_id[row], profile, self.games.app_id, self.games.own_values, self.preset.playtime)
-            yield row, profile, drawn, self.listed[starts[row] : starts[row + 1]]
-
-    def _top_popularity(self) -> np.ndarray:
-        by_popularity = np.argsort(-self.games.popularity)
-        places = np.sort(self.listed_by * self.games.size + np.argsort(by_popularity)[self.listed]) % self.games.size
-        # A request's sorted places match 0, 1, 2 and so on for as long as it lists the very top of the order.
-        at_top = places == np.arange(len(places)) - np.searchsorted(self.listed_by, self.listed_by)
-        first_unlisted = np.bincount(self.listed_by[at_top], minlength=self.size)
-        return np.append(self.games.popularity[by_popularity], 0.0)[first_unlisted]
-
-    @cached_property
-    def _novelty_slope(self) -> np.ndarray:
-        """Per request, how much novelty a game loses for each unit of popularity."""
-        if self.preset.diversity_factor <= 0:
-            return np.zeros(self.size)
-        is_given = "top_popularity" in self.requests.column_names
-        top = self.requests["top_popularity"].to_numpy() if is_given else self._top_popularity()
-        return np.divide(self.preset.diversity_factor, top, out=np.zeros(self.size), where=top > 0)
-
-    @cached_property
-    def _score_factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """A row per request and a row per game, whose dot product is the score with a neutral model."""
-        blend = self.preset.blend
-        constant = blend.model * NEUTRAL_ML_SCORE + blend.content * self._content(0.0) + blend.novelty * self._novelty(0, 0)
-        of_requests = [self.direction * (blend.content / 2), np.ones(self.size), -blend.novelty * self._novelty_slope]
-        of_games = [self.games.direction, constant + blend.quality * self.games.quality, self.games.popularity]
-        return np.column_stack(of_requests), np.column_stack(of_games)
-
-    def _content(self, cosine):
-        return (cosine + 1) / 2 if self.direction.shape[1] else cosine * 0
-
-    def _novelty(self, slope, popularity):
-        return np.maximum(self.preset.diversity_factor - slope * popularity, 0.0)
-
-    def _ceilings(self, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per request and cell: a score that no member exceeds, and the cosine to the cell's axis."""
-        members, axes, half_angles = zip(*self.games.cells)
-        of_requests, of_games = self._score_factors
-        closeness = self.direction @ np.array(axes).T
-        best_cosine = np.cos(np.maximum(_angle(closeness) - reach * np.array(half_angles), 0))
-        best_rest = np.array([(of_games[games, -2].max(), of_games[games, -1].min()) for games in members])
-        return best_cosine * (self.preset.blend.content / 2) + of_requests[:, -2:] @ best_rest.T + _BOUND_SLACK, closeness
-
-    @cached_property
-    def _listed_in_cell(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per cell, the requests that list one of its members, and that member's place in the cell."""
-        cell_of, place_of = np.empty((2, self.games.size), np.intp)
-        for cell, (games, _, _) in enumerate(self.games.cells):
-            cell_of[games], place_of[games] = cell, np.arange(len(games))
-        cells, places = cell_of[self.listed], place_of[self.listed]
-        return [(self.listed_by[cells == cell], places[cells == cell]) for cell in range(len(self.games.cells))]
-
-    def _cell_scores(self, cell: int, is_visitor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
-        """The visiting requests, their scores for the cell's members, and where among those the listed games are."""
-        games = self.games.cells[cell][0]
-        of_requests, of_games = self._score_factors
-        listed_by, places = self._listed_in_cell[cell]
-        visitors, step = np.flatnonzero(is_visitor), max(1, _MAX_SCORES_AT_ONCE // len(games))
-        for start in range(0, len(visitors), step):
-            rows = visitors[start : start + step]
-            at = np.searchsorted(rows, listed_by).clip(max=len(rows) - 1)
-            is_here = rows[at] == listed_by
-            yield rows, of_requests[rows] @ of_games[games].T, (at[is_here], places[is_here])
-
-    def _order_keys(self, scores: np.ndarray, games: np.ndarray) -> np.ndarray:
-        """One integer per score that sorts by score, then by falling ``app_id``, and tells which game it is."""
-        return _steps(scores).astype(np.int64) * self.games.size + (self.games.size - 1 - games)
-
-    def _game_of(self, keys: np.ndarray) -> np.ndarray:
-        return self.games.size - 1 - keys % self.games.size
-
-    def _score_parts(self, rows, ml_score, direction, quality, popularity) -> dict[str, np.ndarray]:
-        """The score and its parts for one game per entry of ``rows``."""
-        parts = {
-            "ml_score": ml_score,
-            "content_score": self._content((self.direction[rows] * direction).sum(axis=1).clip(-1, 1)),
-            "quality_score": quality,
-            "novelty": self._novelty(self._novelty_slope[rows], popularity),
-        }
-        score = sum(weight * part for weight, part in zip(astuple(self.preset.blend), parts.values()))
-        return {"recommendation_score": score, **parts}
-
-    def _ranked(self, best: np.ndarray, ml_scores: np.ndarray) -> pa.RecordBatch:
-        rows, places = np.nonzero(best != _NO_GAME)
-        block, games = self.games, self._game_of(best[rows, places])
-        described = (block.direction[games], block.quality[games], block.popularity[games])
-        ids = {"request_id": self.request_id[rows], "rank": (places + 1).astype(np.int32), "app_id": block.app_id[games]}
-        return pa.record_batch(ids | self._score_parts(rows, ml_scores[rows, places], *described))
+_FIRST_CELLS = 2
+_FIRST_GAMES_PER_RANK = 16
+
+
+def best_without_model(match: Match, top_n: int, reach: float) -> Iterator[pa.RecordBatch]:
+    """Each request's ``top_n`` candidates. A ``reach`` below 1 takes the cells for narrower than they are."""
+    cells, n_games = match.games.cells, len(match.games)
+    ceilings, promise = match.ceilings(reach), match.ceilings(0.0)
+    is_first = promise >= np.sort(promise, axis=1)[:, -min(_FIRST_CELLS, len(cells)), None]
+    best = np.full((len(match), min(top_n, n_games)), -1)
+    # The most promising cells go first, as they raise the bar for all the others.
+    for is_due in (is_first, ~is_first):
+        for number, cell in enumerate(cells):
+            bar = best[:, 0] // n_games / SCORE_STEPS
+            rows = np.flatnonzero(is_due[:, number] & (ceilings[:, number] >= bar))
+            if len(rows):
+                keys = _order_keys(match.scores(rows, cell.members), cell.members, n_games)
+                best[rows] = _greatest(np.hstack([keys, best[rows]]), best.shape[1])
+    yield _ranked(match, np.sort(best)[:, ::-1], np.full(best.shape, NEUTRAL_ML_SCORE))
+
+
+def best_with_model(match: Match, top_n: int, classifier: Classifier) -> Iterator[pa.RecordBatch]:
+    """Each request's ``top_n`` candidates under the model.
+
+    The model first scores the games that lead without it, and then all others that a perfect model score could lift
+    among the best of those.
+    """
+    n_games, weight = len(match.games), match.preset.blend.model
+    best = np.full((len(match), min(top_n, n_games)), -1)
+    ml_scores, probability = np.zeros(best.shape), np.zeros(n_games)
+    for row, player in enumerate(_players(match)):
+        (neutral,) = match.scores(np.array([row]), slice(None))
+        is_first = neutral >= _greatest(neutral, min(_FIRST_GAMES_PER_RANK * top_n, n_games))[0]
+        for is_due in (is_first, ~is_first):
+            bar = (best[row, -1] // n_games - 1) / SCORE_STEPS - weight * (1 - NEUTRAL_ML_SCORE)
+            places = np.flatnonzero(is_due & (neutral >= bar) & (neutral != NO_CANDIDATE))
+            if len(places):
+                inputs = model_inputs(classifier.inputs, player.features(match.games[places]))
+                probability[places] = classifier.model.evaluate(inputs)
+                keys = _order_keys(neutral[places] + weight * (probability[places] - NEUTRAL_ML_SCORE), places, n_games)
+                best[row] = np.sort(_greatest(np.append(keys, best[row]), best.shape[1]))[::-1]
+        ml_scores[row] = probability[_place_of(best[row], n_games)]
+    yield _ranked(match, best, ml_scores)
+
+
+def count_ahead(match: Match) -> Iterator[pa.RecordBatch]:
+    """Per request, its candidates in this block and how many of them rank above its ``target`` game."""
+    target = Games.of(pa.Table.from_struct_array(match.requests["target"]))
+    to_beat = match.score_parts(np.arange(len(match)), target, NEUTRAL_ML_SCORE)["recommendation_score"]
+    n_ahead = np.zeros(len(match), np.int64)
+    for cell, ceiling in zip(match.games.cells, match.ceilings().T):
+        rows = np.flatnonzero(ceiling >= to_beat)
+        rival, own = match.games.app_id[cell.members], target.app_id[rows, None]
+        is_ahead = _steps(match.scores(rows, cell.members)) + (rival < own) > _steps(to_beat[rows, None])
+        n_ahead[rows] += np.count_nonzero(is_ahead & (rival != own), axis=1)
+    counts = {"n_candidates": len(match.games) - match.is_listed.sum(axis=0), "n_ahead": n_ahead}
+    yield pa.record_batch({"request_id": match.request_id, "app_id": target.app_id, **counts})
+
+
+def top_popularity(match: Match) -> Iterator[pa.RecordBatch]:
+    """Per request, the greatest popularity among its candidates in this block."""
+    yield pa.record_batch({"request_id": match.request_id, "top_popularity": match.top_popularity()})
+
+
+def candidate_inputs(match: Match) -> Iterator[pa.RecordBatch]:
+    """For every request and candidate, the platform flags and drawn values that the model would be given."""
+    for row, player in enumerate(_players(match)):
+        games = match.games[np.flatnonzero(~match.is_listed[:, row])]
+        values = {"request_id": match.request_id[row], "app_id": games.app_id, **player.features(games)}
+        shown = (name for name in ("request_id", "app_id", *PLATFORMS, *DRAWN_COLUMNS) if name in values)
+        yield pa.record_batch({name: pa.array(np.full(len(games), values[name]), from_pandas=True) for name in shown})
+
+
+def _players(match: Match) -> Iterator[Player]:
+    profiles = match.requests["profile"].to_pylist()
+    return (Player(request_id, profile, match.preset) for request_id, profile in zip(match.request_id, profiles))
 
 
 def _steps(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * SCORE_STEPS + 0.5)
 
 
-def _angle(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(cosine.clip(-1, 1))
+def _order_keys(scores: np.ndarray, places: np.ndarray, n_games: int) -> np.ndarray:
+    """Integers that sort by score, then by falling ``app_id``, and tell the game. Negative ones are no candidates."""
+    return _steps(scores).astype(np.int64) * n_games + (n_games - 1 - places)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > _ZERO_NORM)
+def _place_of(keys: np.ndarray, n_games: int) -> np.ndarray:
+    return n_games - 1 - keys % n_games
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Unit vectors, one per row. A zero vector stays zero, so its cosine to anything is 0."""
-    flat = pc.list_flatten(vectors).to_numpy()
-    return _unit(flat.reshape(len(vectors), len(flat) // len(vectors)))
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` greatest values along the last axis, the least of them first."""
+    return np.partition(values, -count)[..., -count:]
+
+
+def _ranked(match: Match, best: np.ndarray, ml_scores: np.ndarray) -> pa.RecordBatch:
+    """The result rows for each request's order keys, which are given best first."""
+    rows, ranks = np.nonzero(best >= 0)
+    games = match.games[_place_of(best[rows, ranks], len(match.games))]
+    ids = {"request_id": match.request_id[rows], "rank": (ranks + 1).astype(np.int32), "app_id": games.app_id}
+    return pa.record_batch(ids | match.score_parts(rows, games, ml_scores[rows, ranks]))

@@ -7,7 +7,7 @@ values in any batch and any run. Missing values are NaN here.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
@@ -15,11 +15,9 @@ from playlens.functions.numeric import EPSILON
 from playlens.functions.playtime import NO_PLAYTIME, PLAYTIME_BUCKETS
 from playlens.learning.classifier import ModelInputs
 from playlens.learning.models import Values
-from playlens.ranking.presets import PlaytimeRule
-from playlens.sources.schemas import PLATFORMS
+from playlens.ranking.blocks import Games
+from playlens.ranking.presets import Preset
 
-# What a candidate contributes itself. The model reads every other feature from the profile.
-CANDIDATE_COLUMNS = (*PLATFORMS, "game_avg_hours")
 DRAWN_COLUMNS = {
     "typical_hours": "double",
     "z": "double",
@@ -34,50 +32,63 @@ DRAWN_COLUMNS = {
 DEFAULT_HABITS = {"user_avg_hours": 10.0, "user_helpful_rate": 0.1, "user_funny_rate": 0.05}
 VOTES_PER_RATE = 10
 
-_GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+# The increment and the two multipliers of the SplitMix64 generator.
+_GAMMA, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _MAX_TABULATED_MEAN = 1e6
 
 
-def unplayed_inputs(
-    request_id: int,
-    profile: Mapping[str, float],
-    app_ids: np.ndarray,
-    own_values: Mapping[str, np.ndarray],
-    rule: PlaytimeRule,
-) -> dict[str, Values]:
-    """The platform flags and ``DRAWN_COLUMNS`` of each game, for one request."""
-    profile = {**DEFAULT_HABITS, **profile}
-    habit = np.float64(profile["user_avg_hours"])
-    game_hours = own_values.get("game_avg_hours", habit)
-    radius, turn, helpful, funny = _uniforms(request_id, app_ids, 4)
-    z = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn)
-    if rule.habit_range is None:
-        typical = np.where(habit == 0, np.nan, game_hours)
-    else:
+class Player:
+    """The person behind a request, as the model is told about them."""
+
+    def __init__(self, request_id: int, profile: Mapping[str, float | None], preset: Preset):
+        self._preset = preset
+        self._profile = DEFAULT_HABITS | {name: math.nan if value is None else value for name, value in profile.items()}
+        self._seed = _mix(np.array([request_id], np.int64).view(np.uint64) + _GAMMA)
+        self._helpful = _poisson(VOTES_PER_RATE * self._profile["user_helpful_rate"])
+        self._funny = _poisson(VOTES_PER_RATE * self._profile["user_funny_rate"])
+
+    def features(self, games: Games) -> dict[str, Values]:
+        """The ``DRAWN_COLUMNS`` of each game, its own ``candidate_features``, and the profile for all the rest."""
+        known = self._profile | {name: games.own[name] for name in self._preset.candidate_features if name in games.own}
+        radius, turn, helpful, funny = self._uniforms(games.app_id, 4)
+        z = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn)
+        typical = self._typical_hours(games)
+        hours = np.maximum(self._preset.playtime.floor, typical * np.exp(self._preset.playtime.log_deviation * z))
+
+        def over(value: Values, mean: str) -> Values:
+            divisor = known.get(mean, math.nan) + EPSILON
+            return value / np.where(divisor == 0, math.nan, divisor)
+
+        return known | {
+            "typical_hours": typical,
+            "z": z,
+            "hours": hours,
+            "helpful": self._helpful(helpful),
+            "funny": self._funny(funny),
+            "hours_vs_user_avg": over(hours, "user_avg_hours"),
+            "hours_vs_game_avg": over(hours, "game_avg_hours"),
+            "price_vs_user_avg": over(known.get("price_final", math.nan), "user_avg_price_paid"),
+        }
+
+    def _typical_hours(self, games: Games) -> Values:
+        habit, habit_range = np.float64(self._profile["user_avg_hours"]), self._preset.playtime.habit_range
+        game_hours = games.own.get("game_avg_hours", habit)
+        if habit_range is None:
+            return math.nan if habit == 0 else game_hours
         with np.errstate(divide="ignore", invalid="ignore"):
-            typical = habit * np.clip(game_hours / habit, *rule.habit_range)
-    hours = np.maximum(rule.floor, typical * np.exp(rule.log_deviation * z))
-
-    def over(value: Values, mean: str) -> Values:
-        return value / ((profile.get(mean, np.nan) + EPSILON) or np.nan)
-
-    return {
-        **{name: own_values[name] for name in PLATFORMS if name in own_values},
-        "typical_hours": typical,
-        "z": z,
-        "hours": hours,
-        "helpful": _poisson(VOTES_PER_RATE * profile["user_helpful_rate"], helpful),
-        "funny": _poisson(VOTES_PER_RATE * profile["user_funny_rate"], funny),
-        "hours_vs_user_avg": over(hours, "user_avg_hours"),
-        "hours_vs_game_avg": over(hours, "game_avg_hours"),
-        "price_vs_user_avg": over(profile.get("price_final", np.nan), "user_avg_price_paid"),
-    }
-
-
-def model_inputs(inputs: ModelInputs, values: Mapping[str, Values]) -> list[Values]:
+            return habit * np.clip(game_hours / habit, *habit_range)
+
+    def _uniforms(self, app_ids: np.ndarray, count: int) -> np.ndarray:
+        """``count`` rows of numbers in (0, 1), one per game: a SplitMix64 sequence that each pair seeds."""
+        seeds = _mix(self._seed + app_ids.view(np.uint64))
+        bits = _mix(seeds + _GAMMA * np.arange(1, count + 1, dtype=np.uint64)[:, None])
+        return ((bits >> 12).view(np.int64) + 0.5) / 2**52
+
+
+def model_inputs(inputs: ModelInputs, features: Mapping[str, Values]) -> list[Values]:
     """What ``ModelInputs.encode`` makes of a row, for arrays: the features, then the indicators of ``hours``."""
-    hours = values["hours"]
-    encoded = [_single_precision(values[name]) for name in inputs.features]
+    hours = features["hours"]
+    encoded = [_single_precision(features[name]) for name in inputs.features]
     for category in inputs.vocabulary:
         if category == NO_PLAYTIME:
             encoded.append(1.0 - (hours > 0))
@@ -93,29 +104,21 @@ def _single_precision(value: Values) -> Values:
     return 0.0 if math.isnan(value) else float(np.float32(value))
 
 
-def _uniforms(request_id: int, app_ids: np.ndarray, count: int) -> np.ndarray:
-    """``count`` rows of numbers in (0, 1), one per game: a SplitMix64 sequence that each pair seeds."""
-    seeds = _mix(_mix(np.array([request_id], np.int64).view(np.uint64) + _GOLDEN_GAMMA) + app_ids.view(np.uint64))
-    bits = _mix(seeds + _GOLDEN_GAMMA * np.arange(1, count + 1, dtype=np.uint64)[:, None])
-    return ((bits >> 12).view(np.int64) + 0.5) / 2**52
-
-
 def _mix(state: np.ndarray) -> np.ndarray:
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+    state = (state ^ (state >> 30)) * _FIRST_MIX
+    state = (state ^ (state >> 27)) * _SECOND_MIX
     return state ^ (state >> 31)
 
 
-def _poisson(mean: float, uniforms: np.ndarray) -> Values:
-    """Poisson draws by inverting the distribution function, tabulated over ten deviations around the mean."""
+def _poisson(mean: float) -> Callable[[np.ndarray], Values]:
+    """The inverse of a Poisson distribution function, tabulated over ten deviations around the mean."""
     if not mean > 0:
-        return np.nan if math.isnan(mean) else 0.0
-    if mean > _MAX_TABULATED_MEAN:
-        # From here on the distribution has the normal shape, so a draw is moved and stretched to fit.
-        deviation = _poisson(_MAX_TABULATED_MEAN, uniforms) - _MAX_TABULATED_MEAN
-        return np.rint(mean + deviation * math.sqrt(mean / _MAX_TABULATED_MEAN))
-    reach = 10 * math.sqrt(mean) + 20
-    counts = np.arange(max(0, int(mean - reach)), int(mean + reach), dtype=np.float64)
-    log_mass = np.cumsum(np.log(mean / np.maximum(counts, 1)))
+        return lambda _: math.nan if math.isnan(mean) else 0.0
+    tabulated = min(mean, _MAX_TABULATED_MEAN)
+    reach = 10 * math.sqrt(tabulated) + 20
+    counts = np.arange(max(0, int(tabulated - reach)), int(tabulated + reach), dtype=np.float64)
+    log_mass = np.cumsum(np.log(tabulated / np.maximum(counts, 1)))
     cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-    return counts[np.searchsorted(cumulative / cumulative[-1], uniforms)]
+    # Beyond the tabulated means the distribution has the normal shape, so the table is moved and stretched to fit.
+    draws = np.rint(mean + (counts - tabulated) * math.sqrt(mean / tabulated))
+    return lambda uniforms: draws[np.searchsorted(cumulative, uniforms * cumulative[-1])]

@@ -1,4 +1,4 @@
-"""The Spark session, and the settings that the library reads from it."""
+"""The Spark session, the settings that the library reads from it, and ways to run actions on it."""
 
 from __future__ import annotations
 
@@ -7,23 +7,34 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import playlens
+
 BROADCAST_BYTES = "spark.playlens.broadcastBytes"
 CATALOG_BLOCK_GAMES = "spark.playlens.catalogBlockGames"
+PERCENTILE_VALUES = "spark.playlens.percentileValues"
 
 _DEFAULT_LIMITS = {
-    BROADCAST_BYTES: 32 * 1024 * 1024,
+    BROADCAST_BYTES: 128 * 1024 * 1024,
     CATALOG_BLOCK_GAMES: 100_000,
+    PERCENTILE_VALUES: 250_000,
+}
+_SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A training run compiles several hundred classes. With room for only 100, repeated passes compile theirs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Task code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(playlens)
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("playlens").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(options or {})}
-    )
+    builder = SparkSession.builder.appName("playlens").config(map={**_SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,7 +6,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlens.errors import StorageError
 from playlens.operators.latest import latest_versions
@@ -15,7 +14,8 @@ from playlens.sources.stages import read_manifest, read_stage, write_stage
 
 MAX_CHANGE_SETS = 32
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+_SNAPSHOT, _CHANGES, _ALL_CHANGES = "snapshot", "changes", "all-changes"
+_FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z-]+)")
 
 
 class KeyedTable:
@@ -23,8 +23,8 @@ class KeyedTable:
 
     Every write goes to a new numbered folder, which counts once it is complete. So a job may stop at any point and
     leave the table whole. A merge costs as much as its own rows; readers apply the change sets, which are folded into
-    a new snapshot when there are ``MAX_CHANGE_SETS`` of them. Folders older than the last snapshot are left for the
-    storage's retention rules. There may be one writer at a time.
+    a new snapshot when there are ``MAX_CHANGE_SETS`` of them. Folders that no longer count are left for the storage's
+    retention rules. There may be one writer at a time.
 
     Among the rows of a key, the greatest by the SQL expressions ``newest_by`` wins, and then the one merged last. So
     merging the same rows again changes nothing, and with ``newest_by`` the order of merges does not matter.
@@ -38,21 +38,26 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        write_stage(rows, self._commit_path(self._next_number(), "snapshot"))
+        write_stage(rows, self._folder(self._next_number(), _SNAPSHOT))
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``, all at once."""
-        changes = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            changes = changes.unionByName(deletes.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+    def merge(self, changes: DataFrame, is_deleted: str = "false", cumulative: bool = False) -> None:
+        """Insert or replace the rows of ``changes`` and remove those that meet ``is_deleted``, all at once.
+
+        ``cumulative`` changes are all that differs from the snapshot, and take the place of earlier change sets.
+        """
         number = self._next_number()
-        write_stage(changes.withColumn("_commit", F.lit(number)), self._commit_path(number, "changes"))
-        if len(self._live_commits()[1]) >= MAX_CHANGE_SETS:
+        marked = changes.selectExpr("*", f"{is_deleted} AS _deleted", f"{number} AS _merge_no")
+        write_stage(marked, self._folder(number, _ALL_CHANGES if cumulative else _CHANGES))
+        if len(self._live_folders()[1]) >= MAX_CHANGE_SETS:
             self.replace(self.read())
 
+    def snapshot(self) -> DataFrame:
+        """The content without the change sets."""
+        return read_stage(self.spark, self._live_folders()[0] or self.path)
+
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not change the returned rows."""
-        snapshot_path, change_paths = self._live_commits()
+        snapshot_path, change_paths = self._live_folders()
         if snapshot_path is None and not change_paths:
             raise StorageError(f"Nothing has been stored at {self.path}.")
         if not change_paths:
@@ -61,32 +66,35 @@ class KeyedTable:
         if snapshot_path is None:
             return self._resolve(changes)
         # Only the changed keys are resolved. While they are few, Spark joins them without shuffling the snapshot.
-        snapshot, changed = read_stage(self.spark, snapshot_path), changes.select(self.key).distinct()
-        contested = snapshot.join(changed, self.key, "left_semi").unionByName(changes, allowMissingColumns=True)
-        merged = snapshot.join(changed, self.key, "left_anti").unionByName(self._resolve(contested))
-        return merged.select(*snapshot.columns)
+        snapshot, changed = read_stage(self.spark, snapshot_path), changes.select(self.key)
+        if self.newest_by:
+            versioned = snapshot.where(f"{self.newest_by[0]} IS NOT NULL").join(changed, self.key, "left_semi")
+            changes = changes.unionByName(versioned, allowMissingColumns=True)
+        kept = snapshot.join(changed, self.key, "left_anti").select(*snapshot.columns)
+        return kept.union(self._resolve(changes).select(*snapshot.columns))
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
-        newest = latest_versions(versions, [self.key], [*self.newest_by, "_commit"])
-        return newest.where("_deleted IS NOT TRUE").drop("_deleted", "_commit")
+        newest = latest_versions(versions, [self.key], [*self.newest_by, "_merge_no"])
+        return newest.where("_deleted IS NOT TRUE").drop("_deleted", "_merge_no")
 
-    def _commit_names(self) -> list[re.Match]:
-        return [match for name in files.list_names(self.spark, self.path) if (match := _COMMIT_NAME.fullmatch(name))]
+    def _folders(self) -> list[re.Match]:
+        return [match for name in files.list_names(self.spark, self.path) if (match := _FOLDER_NAME.fullmatch(name))]
 
     def _next_number(self) -> int:
-        return max((int(match[1]) for match in self._commit_names()), default=0) + 1
+        return max((int(folder["number"]) for folder in self._folders()), default=0) + 1
 
-    def _commit_path(self, number: int, kind: str) -> str:
+    def _folder(self, number: int, kind: str) -> str:
         return files.child(self.path, f"{number:010d}-{kind}")
 
-    def _live_commits(self) -> tuple[str | None, list[str]]:
-        """The last complete snapshot, if any, and the complete change sets after it."""
-        change_paths = []
-        for match in reversed(self._commit_names()):
-            path = files.child(self.path, match[0])
-            if read_manifest(self.spark, path) is None:
+    def _live_folders(self) -> tuple[str | None, list[str]]:
+        """The last complete snapshot, if any, and the complete change sets that count after it."""
+        change_paths, has_all_changes = [], False
+        for folder in reversed(self._folders()):
+            path = files.child(self.path, folder[0])
+            if (has_all_changes and folder["kind"] != _SNAPSHOT) or read_manifest(self.spark, path) is None:
                 continue
-            if match[2] == "snapshot":
+            if folder["kind"] == _SNAPSHOT:
                 return path, change_paths
             change_paths.append(path)
+            has_all_changes = folder["kind"] == _ALL_CHANGES
         return None, change_paths

@@ -12,6 +12,8 @@ from playlens.functions.numeric import quoted
 LABEL = "is_recommended"
 ID_COLUMNS = ("review_id", "user_id", "app_id")
 PLATFORMS = ("win", "mac", "linux")
+REVIEW_MEASURES = ("hours", "helpful", "funny")
+CATALOG_MEASURES = ("positive_ratio", "user_reviews", "price_final", "discount")
 
 REVIEWS = {
     "review_id": "bigint",

@@ -28,8 +28,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the written result."""
+    """Compute ``rows`` once and return a scan of the written result.
+
+    Unlike a checkpoint, Parquet lets later steps read single columns and tells the optimizer the true size.
+    """
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

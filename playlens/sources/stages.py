@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playlens.errors import StorageError
+from playlens.functions.numeric import nan_to_null
 from playlens.sources import files
 
 MANIFEST = "_manifest.json"
@@ -31,8 +32,10 @@ def write_stage(
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a complete stage with the types it was written with."""
+    """Scan a complete stage with the types it was written with, or a ``.parquet`` table that another tool wrote."""
     manifest = read_manifest(spark, path)
+    if manifest is None and str(path).endswith(".parquet") and files.exists(spark, path):
+        return nan_to_null(spark.read.parquet(path))
     if manifest is None or "schema" not in manifest:
         raise StorageError(f"There is no complete stage at {path}. Run the job that writes it first.")
     return spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
@@ -48,6 +51,11 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
     return files.read_json(spark, files.child(path, MANIFEST))
 
 
+def read_origin(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What a complete folder was built from, or ``None``."""
+    return (read_manifest(spark, path) or {}).get("origin")
+
+
 def write_json_records(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as one JSON object per line in place of any earlier ones, and return a scan of them."""
     rows.write.mode("overwrite").json(path)

@@ -1,17 +1,18 @@
-"""Input tables, read from Parquet, CSV or plain text and checked against their declared columns."""
+"""Input tables, read from Parquet or CSV and checked against their declared columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playlens.errors import SchemaError, StorageError
-from playlens.functions.numeric import nan_to_null
+from playlens.functions.numeric import nan_to_null, with_formulas
+from playlens.session import in_parallel
 from playlens.sources import files
 from playlens.sources.schemas import TABLES, ddl, require_columns, required_columns
 
@@ -40,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table_at(spark, table_path(spark, data_dir, table), table)
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several of them. All are checked before any work is done on one."""
+    return in_parallel(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
+
+
 def read_table_at(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a table with its declared types. NaN becomes null, and extra columns pass through."""
     if not files.exists(spark, path):
@@ -56,7 +62,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     for name, kind in differing.items():
         if kind not in _WIDENS_TO.get(declared[name], ()):
             raise SchemaError(f"Column {name} of {table} must be {declared[name]}, not {kind}.")
-    return rows.withColumns({name: F.col(name).cast(declared[name]) for name in differing})
+    return with_formulas(rows, {name: f"CAST({name} AS {declared[name]})" for name in differing})
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -75,12 +81,6 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **dialect).toDF(*names)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core some rows when a scan has only a few splits. A large scan is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few computed rows. Handed over through Arrow, it needs no Python worker and its size is known."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

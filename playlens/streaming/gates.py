@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playlens.functions.numeric import named
-from playlens.operators.lookup import Lookup
-from playlens.session import cached
+from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.streaming.batches import BatchLog
 
 
+@dataclass(frozen=True)
+class Admission:
+    """The rows that pass a gate with one batch, earlier ones included, and those of the batch that have to wait."""
+
+    passed: DataFrame
+    waiting: DataFrame
+
+
 class ActivityGate:
     """Holds the rows of a key back until it has ``min_rows``, then lets them and all later ones pass.
 
-    The ledger has the rows that had to wait, and one mark for each key that has opened. That is at most ``min_rows``
-    entries per key. It is a table rather than keyed streaming state, so the rows of a hot key never meet in one task.
+    Its state is two tables: the ``counts`` of each batch per key, and the ``held`` rows, of which a key has fewer than
+    ``min_rows``. Unlike keyed streaming state, they never bring the rows of a hot key together in one task.
     """
 
-    def __init__(self, ledger: BatchLog, key: str, min_rows: int):
-        self.ledger = ledger
+    def __init__(self, spark: SparkSession, output_dir: str, key: str, min_rows: int):
         self.key = key
         self.min_rows = min_rows
+        self.counts = BatchLog(spark, output_dir, f"counts_by_{key}")
+        self.held = BatchLog(spark, output_dir, f"held_by_{key}")
 
-    @contextmanager
-    def admit(self, rows: DataFrame, batch_no: int) -> Iterator[DataFrame]:
-        """Record one batch, and give the rows that pass with it, earlier ones included.
+    def admit(self, rows: DataFrame, batch_no: int) -> Admission:
+        """Count one batch and sort its rows. Those that wait are to be written to ``held`` before the batch ends.
 
-        Only the entries of earlier batches are read, so a repeated batch comes to the same result.
+        Only the state of earlier batches is read, so a repeated batch comes to the same result.
         """
+        keys = Lookup.store(self._count(rows, batch_no), self.key, partial(self.counts.write, batch_no=batch_no))
+        is_open = f"n_before + {WEIGHT} >= {self.min_rows}"
+
+        def where_key(condition: str, candidates: DataFrame) -> DataFrame:
+            return keys.derive(keys.rows.where(condition)).restrict(candidates)
+
+        passed = where_key(is_open, rows)
+        if batch_no:
+            opens_now = f"{is_open} AND n_before < {self.min_rows}"
+            passed = passed.unionByName(where_key(opens_now, self.held.read(before=batch_no)))
+        return Admission(passed, where_key(f"NOT {is_open}", rows))
+
+    def _count(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Per key of the batch: its rows in this batch as weight, and ``n_before`` as far as that matters."""
         key = self.key
-        rows = rows.where(F.col(key).isNotNull())
-        entries = rows.withColumn("is_mark", F.lit(False))
-        earlier = self.ledger.read(before=batch_no) if batch_no else entries.limit(0)
-        known = entries.unionByName(earlier.join(rows.select(key).distinct(), key, "semi"))
-        status = {"was_open": "bool_or(is_mark)", "is_open": f"bool_or(is_mark) OR count(*) >= {self.min_rows}"}
-        with cached(known.groupBy(key).agg(*named({"n_rows": "count(*)", **status}))) as keys:
-            judged = Lookup(keys, key, "n_rows").attach(entries, ["is_open"], "inner")
-            opening = keys.where("is_open AND NOT was_open").select(key, F.lit(True).alias("is_mark"))
-            waiting = judged.where("NOT is_open").drop("is_open")
-            self.ledger.write(waiting.unionByName(opening, allowMissingColumns=True), batch_no)
-            released = earlier.join(opening, key, "semi")
-            yield judged.where("is_open").drop("is_open").unionByName(released).drop("is_mark")
+        entries = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"1L AS {WEIGHT}", "0L AS n_before")
+        if batch_no:
+            until_open = self.counts.read(before=batch_no).where(f"n_before < {self.min_rows}")
+            earlier = until_open.join(entries.select(key).distinct(), key, "semi")
+            entries = entries.union(earlier.selectExpr(key, "0L", WEIGHT))
+        return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "sum(n_before)"}))

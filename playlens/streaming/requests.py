@@ -28,10 +28,10 @@ _HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS DA
 
 
 def answer_requests(
-    log: DataFrame, model_path: str, features_path: str, output_dir: str, interval: str | None = None
+    api_requests: DataFrame, model_path: str, features_path: str, output_dir: str, interval: str | None = None
 ) -> RunningJob:
     """Answer each request once, with a saved model and a stored enriched stage. Malformed ones are set aside."""
-    spark = log.sparkSession
+    spark = api_requests.sparkSession
     recommender = Recommender.load(spark, model_path, features_path, BASIC)
     answered, quarantine = BatchLog(spark, output_dir, "answers"), BatchLog(spark, output_dir, "quarantine")
 
@@ -40,14 +40,14 @@ def answer_requests(
             quarantine.write(malformed_requests(requests), batch_no)
             answered.write(answers(recommender.recommend(liked_ids(requests), REPLY_SIZE)), batch_no)
 
-    return RunningJob(start(_new_requests(log), output_dir, answer, interval), answered)
+    return RunningJob(start(_new_requests(api_requests), output_dir, answer, interval), answered)
 
 
-def request_traffic(log: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
+def request_traffic(api_requests: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Count the requests of each clock hour by kind, and the ids that they list. Late ones count in their own hour."""
-    table = KeyedTable(log.sparkSession, files.child(output_dir, "traffic"), "hour_start")
+    table = KeyedTable(api_requests.sparkSession, files.child(output_dir, "traffic"), "hour_start")
     n_ids = "CAST(coalesce(array_size(app_ids), 0) AS BIGINT) AS n_ids"
-    requests = _new_requests(log).selectExpr(f"{_HOUR_START} AS hour_start", "kind", n_ids)
+    requests = _new_requests(api_requests).selectExpr(f"{_HOUR_START} AS hour_start", "kind", n_ids)
     hours = requests.groupBy("hour_start").agg(*named(_TRAFFIC))
     return RunningJob(start(hours, output_dir, lambda changed, _: table.merge(changed), interval), table)
 

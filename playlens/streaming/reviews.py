@@ -42,19 +42,20 @@ def ingest_reviews(review_lines: DataFrame, output_dir: str, interval: str | Non
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(lines.parse_review_lines(batch)) as parsed:
+            good = lines.good_rows(parsed).select(*REVIEWS, "line_id", "file_name")
             in_parallel(
                 spark,
-                lambda: table.merge(lines.good_rows(parsed).select(*REVIEWS, "line_id", "file_name")),
+                lambda: table.merge(latest_versions(good, [table.key], table.newest_by)),
                 lambda: quarantine.write(lines.bad_lines(parsed), batch_no),
             )
 
     return RunningJob(start(review_lines, output_dir, load, interval), table)
 
 
-def upsert_reviews(updates: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
+def upsert_reviews(review_updates: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Keep the latest version of every review, in whatever order the versions arrive."""
-    table = KeyedTable(updates.sparkSession, files.child(output_dir, "reviews"), "review_id", REVIEW_VERSION)
-    versions = nan_to_null(updates).select(*REVIEWS, "update_id", "changed_at")
+    table = KeyedTable(review_updates.sparkSession, files.child(output_dir, "reviews"), "review_id", REVIEW_VERSION)
+    versions = nan_to_null(review_updates).select(*REVIEWS, "update_id", "changed_at")
 
     def merge(batch: DataFrame, _: int) -> None:
         table.merge(latest_versions(batch, ["review_id"], REVIEW_VERSION))
@@ -65,13 +66,20 @@ def upsert_reviews(updates: DataFrame, output_dir: str, interval: str | None = N
 def clean_reviews(reviews: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Apply the activity filters continuously. A review is held back until its user, and then its game, qualifies."""
     spark = reviews.sparkSession
-    users = ActivityGate(BatchLog(spark, output_dir, "user_ledger"), "user_id", MIN_USER_REVIEWS)
-    games = ActivityGate(BatchLog(spark, output_dir, "game_ledger"), "app_id", MIN_GAME_REVIEWS)
+    users = ActivityGate(spark, output_dir, "user_id", MIN_USER_REVIEWS)
+    games = ActivityGate(spark, output_dir, "app_id", MIN_GAME_REVIEWS)
     filtered = BatchLog(spark, output_dir, "filtered")
 
     def release(batch: DataFrame, batch_no: int) -> None:
-        with users.admit(batch, batch_no) as passed, cached(passed), games.admit(passed, batch_no) as released:
-            filtered.write(typed_reviews(released), batch_no)
+        by_user = users.admit(batch, batch_no)
+        with cached(by_user.passed):
+            by_game = games.admit(by_user.passed, batch_no)
+            in_parallel(
+                spark,
+                lambda: users.held.write(by_user.waiting, batch_no),
+                lambda: games.held.write(by_game.waiting, batch_no),
+                lambda: filtered.write(typed_reviews(by_game.passed), batch_no),
+            )
 
     return RunningJob(start(reviews, output_dir, release, interval), filtered)
 
@@ -80,7 +88,7 @@ def game_stats(reviews: DataFrame, output_dir: str, interval: str | None = None)
     """Keep each game's playtime, verdict rate and engagement current. A batch writes only the games that it touches."""
     table = KeyedTable(reviews.sparkSession, files.child(output_dir, "game_stats"), "app_id")
     statistics = (
-        review_statistics(reviews, *_RUNNING_STATISTICS)
+        review_statistics(reviews, _RUNNING_STATISTICS)
         .withColumnRenamed("n_rows", "n_reviews")
         .withColumn("game_engagement_score", F.expr(DERIVED_FEATURES["game_engagement_score"]))
     )
@@ -88,10 +96,10 @@ def game_stats(reviews: DataFrame, output_dir: str, interval: str | None = None)
 
 
 def score_reviews(
-    updates: DataFrame, model_path: str, features_path: str, output_dir: str, interval: str | None = None
+    review_updates: DataFrame, model_path: str, features_path: str, output_dir: str, interval: str | None = None
 ) -> RunningJob:
     """Predict the verdict of each new or edited review once, with a saved model and a stored enriched stage."""
-    spark = updates.sparkSession
+    spark = review_updates.sparkSession
     scorer = ReviewScorer.load(spark, model_path, features_path)
     scores = BatchLog(spark, output_dir, "scores")
     columns = ["update_id", "review_id", LABEL, "known_user", "known_game", "probability", "predicted"]
@@ -100,4 +108,4 @@ def score_reviews(
         with cached(batch):
             scores.write(scorer.score(batch, salt_by="update_id").select(*columns), batch_no)
 
-    return RunningJob(start(updates.dropDuplicates(["update_id"]), output_dir, score, interval), scores)
+    return RunningJob(start(review_updates.dropDuplicates(["update_id"]), output_dir, score, interval), scores)

@@ -1,4 +1,4 @@
-"""Comparing tables without regard to the order of their rows."""
+"""Building small tables, and comparing tables without regard to the order of their rows."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -6,10 +6,41 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from playlens.sources.schemas import TABLES
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(table: str, rows: list[tuple]) -> pa.Table:
+    """Rows with the declared columns of an input table."""
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write input tables into a folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def table_of(spark: SparkSession, table: str, **columns: list) -> DataFrame:
+    """An input table with the given columns. Its first column counts from 1 unless given, and all others are null."""
+    n_rows = len(next(iter(columns.values())))
+    columns.setdefault(next(iter(TABLES[table])), range(1, n_rows + 1))
+    rows = zip(*(columns.get(name, [None] * n_rows) for name in TABLES[table]), strict=True)
+    return spark.createDataFrame(arrow_table(table, list(rows)))
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
@@ -45,8 +76,21 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in picked]
 
 
+def pairwise_auc(labels, scores) -> float:
+    """The ROC AUC by its definition: every true row against every false one."""
+    labels, scores = np.asarray(labels, bool), np.asarray(scores, float)
+    return float(np.mean([(np.sign(score - scores[~labels]).mean() + 1) / 2 for score in scores[labels]]))
+
+
+def plan_of(rows: DataFrame, capsys) -> str:
+    """The text of the physical plan."""
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out
+
+
 @contextmanager
-def settings(spark, changed: dict):
+def settings(spark: SparkSession, changed: dict):
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
@@ -63,5 +107,5 @@ def settings(spark, changed: dict):
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
-    return table.sort_by([(name, "ascending") for name in exact])
+    exact = (field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type)))
+    return table.sort_by([(field.name, "ascending") for field in exact])

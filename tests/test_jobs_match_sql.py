@@ -76,7 +76,23 @@ JOBS_WITH_LARGE_TABLE_FORMS = [
     ranking.rank_without_model_enhanced,
     ranking.rank_for_all_users,
     ranking.held_out_game_ranks,
+    recommending.profile_enhanced,
     refresh.refresh_clean_reviews,
+    refresh.refresh_user_features,
+]
+# Between them, these use every operator that takes a measure of its input first.
+JOBS_THAT_MEASURE = [
+    ingest.review_stage_by_month,
+    cleaning.audit_inputs,
+    cleaning.activity_funnel,
+    cleaning.activity_threshold_grid,
+    features.game_snapshot,
+    features.playtime_indicators,
+    baselines.baseline_evaluation_report,
+    baselines.playtime_threshold_sweep,
+    ranking.recommendation_exposure,
+    ranking.held_out_game_ranks,
+    refresh.refresh_game_features,
 ]
 
 
@@ -94,6 +110,11 @@ def test_without_broadcasts(spark, odd_tables, nothing_fits_in_memory, job):
     assert_matches_sql(job(spark, odd_tables), SQL_BY_JOB[job], odd_tables)
 
 
+@pytest.mark.parametrize("job", JOBS_THAT_MEASURE, ids=job_name)
+def test_on_empty_tables(spark, empty_tables, job):
+    assert_matches_sql(job(spark, empty_tables), SQL_BY_JOB[job], empty_tables)
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_catalog_csv, features.enrich_reviews, ranking.reply_texts], ids=job_name)
 def test_on_sample_tables(spark, sample_tables, job):
     assert_matches_sql(job(spark, sample_tables), SQL_BY_JOB[job], sample_tables)
