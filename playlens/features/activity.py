@@ -39,7 +39,7 @@ def clean(
     """
     users = active_keys(reviews, "user_id", min_user_reviews)
     games = active_keys(users.restrict(reviews), "app_id", min_game_reviews)
-    return users.cluster(typed_reviews(games.restrict(reviews)))
+    return typed_reviews(users.cluster(games.restrict(reviews)))
 
 
 def funnel(reviews: DataFrame) -> DataFrame:

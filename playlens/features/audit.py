@@ -53,10 +53,12 @@ def sketched_year_summary(reviews: DataFrame) -> DataFrame:
     ids = {"approx_users": "user_id", "approx_games": "app_id"}
     sketches = {name: f"hll_sketch_agg({column}, {_SKETCH_BITS})" for name, column in ids.items()}
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in ids}
+    even_if_empty = reviews.sparkSession.sql("SELECT 'all' AS review_period, 0L AS n_reviews")
     return (
         reviews.groupBy(year.alias("year"))
         .agg(*named({"n_reviews": "count(*)", **sketches}))
         .selectExpr("*", "explode(array(year, 'all')) AS review_period")
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("review_period")
         .agg(*named({"n_reviews": "sum(n_reviews)", **estimates}))
     )

@@ -41,7 +41,17 @@ def double_array(values: Iterable[float]) -> str:
     Spark keeps array constants out of the code that it generates. So a plan that is run again with other numbers in
     such an array reuses its compiled code.
     """
-    return f"array({', '.join(map(double_literal, values))})"
+    return _array_of([repr(float(value)) for value in values], "DOUBLE")
+
+
+def int_array(values: Iterable[int]) -> str:
+    """SQL for an array of these integers."""
+    return _array_of(map(str, values), "INT")
+
+
+def _array_of(texts: Iterable[str], kind: str) -> str:
+    """One text that is split and cast stays a small expression, however many items it has."""
+    return f"CAST(split('{','.join(texts)}', ',') AS ARRAY<{kind}>)"
 
 
 def leading_bits(value: str, bits: int) -> str:

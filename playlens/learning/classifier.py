@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -13,10 +13,12 @@ from playlens.features.training_rows import MODEL_FEATURES
 from playlens.functions.numeric import quoted
 from playlens.functions.playtime import PLAYTIME_CATEGORIES, indicator_formulas, indicator_name
 from playlens.learning.models import Model, model_from_dict
-from playlens.sources.schemas import present, require_columns
+from playlens.sources.schemas import LABEL, present, require_columns
 from playlens.sources.stages import read_manifest, write_manifest
 
 DECISION_THRESHOLD = 0.5
+ENCODED = "_encoded_inputs"
+ROW_COLUMNS = ("review_id", LABEL)
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,8 @@ class ModelInputs:
     def names(self) -> list[str]:
         return [*self.features, *map(indicator_name, self.vocabulary)]
 
-    @property
-    def encoded_names(self) -> list[str]:
-        return [f"_input_{name}" for name in self.names]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the inputs as numbers under ``encoded_names``: true is 1, and false, null and NaN are 0.
+    def encode(self, rows: DataFrame, keep: Sequence[str] = ROW_COLUMNS) -> DataFrame:
+        """The columns to ``keep``, and the inputs as the array ``ENCODED``: true is 1, and false, null and NaN are 0.
 
         Indicators are built from ``playtime_category`` if the rows have it. Values are cut to single precision: the
         last bits of a mean depend on the order of its terms, and must not decide on which side of a split it falls.
@@ -54,8 +52,11 @@ class ModelInputs:
         if "playtime_category" in rows.columns:
             sources |= indicator_formulas(self.vocabulary)
         require_columns(rows.columns, [name for name in self.names if sources[name] == name], "the model's inputs")
-        numbers = (f"double(nanvl(coalesce(float({source}), 0F), 0F))" for source in sources.values())
-        return rows.selectExpr("*", *(f"{number} AS {name}" for number, name in zip(numbers, self.encoded_names)))
+        numbers = ", ".join(f"nanvl(coalesce(float({source}), 0F), 0F)" for source in sources.values())
+        encoded = rows.selectExpr(*map(quoted, keep), f"CAST(array({numbers}) AS ARRAY<DOUBLE>) AS {ENCODED}")
+        # A generator starts a new method in Spark's generated code. In a single one, reading the inputs and scoring
+        # them would pass the size that the JVM compiles, and run ten times slower.
+        return encoded.selectExpr("inline(array(struct(*)))")
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,11 @@ class Classifier:
     inputs: ModelInputs
     model: Model
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, the chance of a true label, and the verdict ``predicted`` from it."""
-        scored = self.inputs.encode(rows).withColumn("probability", self.model.column(self.inputs.encoded_names))
-        predicted = f"probability > {DECISION_THRESHOLD} AS predicted"
-        return scored.selectExpr(*map(quoted, rows.columns), "probability", predicted)
+    def score(self, rows: DataFrame, keep: Sequence[str] = ROW_COLUMNS) -> DataFrame:
+        """The columns to ``keep``, the ``probability`` of a true label, and the verdict ``predicted`` from it."""
+        probability = f"{self.model.formula(ENCODED)} AS probability"
+        scored = self.inputs.encode(rows, keep).selectExpr(*map(quoted, keep), probability)
+        return scored.selectExpr("*", f"probability > {DECISION_THRESHOLD} AS predicted")
 
     def save(self, spark: SparkSession, path: str, notes: Mapping[str, Any] | None = None) -> None:
         """Store the model, its ordered inputs and its vocabulary as one document in the folder ``path``."""

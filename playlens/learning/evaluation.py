@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import ticket
-from playlens.learning.classifier import DECISION_THRESHOLD, Classifier
+from playlens.learning.classifier import DECISION_THRESHOLD, ENCODED, Classifier
 from playlens.operators.metrics import CONFUSION_METRICS, STANDARD_METRICS, metric_rows, score_summary
 from playlens.operators.sampling import Lottery, Sample, labeled
+from playlens.session import task_count
 from playlens.sources.schemas import LABEL, require_columns
 from playlens.sources.tables import small_table
 
@@ -60,15 +61,14 @@ def permutation_importance(
     inputs and ``repeats``. Without both classes there is no AUC to lose, and every importance is 0.
     """
     inputs = classifier.inputs
-    encoded = inputs.encode(labeled(rows)).selectExpr("review_id", LABEL, f"array({', '.join(inputs.encoded_names)}) AS own")
-    mixed = (f"IF(input_no = {n}, donated[{n}], own[{n}]) AS {name}" for n, name in enumerate(inputs.encoded_names))
+    mixed = f"transform({ENCODED}, (own, place) -> IF(place = input_no, donated[place], own)) AS mixed"
     trials = (
-        _with_donors(encoded, repeats)
+        _with_donors(inputs.encode(labeled(rows)), repeats)
+        .repartition(task_count(rows.sparkSession), "review_id")
         .selectExpr("*", f"explode(sequence({_INTACT}, {len(inputs.names) - 1})) AS input_no")
-        .selectExpr("repeat_no", "input_no", LABEL, *mixed)
-        .withColumn("probability", classifier.model.column(inputs.encoded_names))
+        .selectExpr("repeat_no", "input_no", LABEL, mixed)
     )
-    by_trial = score_summary(trials, F.col("probability"), ["repeat_no", "input_no"])
+    by_trial = score_summary(trials, F.expr(classifier.model.formula("mixed")), ["repeat_no", "input_no"])
     auc = {(trial.repeat_no, trial.input_no): trial.auc for trial in by_trial.dropna().collect()}
 
     def importance(input_no: int) -> float:
@@ -87,9 +87,9 @@ def _with_donors(rows: DataFrame, repeats: int) -> DataFrame:
     n_rings = max(1, math.ceil(rows.count() / _ROWS_PER_PERMUTATION))
     place = F.xxhash64(ticket("review_id", EVALUATION_SEED, "donors"), "repeat_no")
     ring = Window.partitionBy("repeat_no", "ring_no").orderBy("place")
-    last = F.last("own").over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    last = F.last(ENCODED).over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         rows.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat_no")
         .withColumns({"place": place, "ring_no": F.pmod(place, F.lit(n_rings))})
-        .withColumn("donated", F.coalesce(F.lag("own").over(ring), last))
+        .withColumn("donated", F.coalesce(F.lag(ENCODED).over(ring), last))
     )

@@ -1,4 +1,4 @@
-"""The kinds of model on offer. Each is fitted by MLlib on rows that hold a label and numeric input columns."""
+"""The kinds of model on offer. Each is fitted by MLlib on rows that hold a label and the array of encoded inputs."""
 
 from __future__ import annotations
 
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.errors import ParameterError, TrainingError
-from playlens.learning.models import Logistic, Model, Tree, TreeSum, log_scale_formula
+from playlens.learning.classifier import ENCODED
+from playlens.learning.models import Logistic, Model, Tree, TreeSum, logistic_terms
 from playlens.sources.schemas import LABEL
 
-Learner = Callable[[DataFrame, Sequence[str]], Model]
+# Takes the rows and the number of inputs.
+Learner = Callable[[DataFrame, int], Model]
 
 FIT_SEED = 42
 # Partial gradients are added in the order that tasks finish, which moves the last digits of the weights.
@@ -24,32 +26,32 @@ _WEIGHT_DECIMALS = 6
 _TREE_NODE = re.compile(r"If \(feature (?P<number>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
 
 
-def fit_logistic(rows: DataFrame, inputs: Sequence[str], log_scale: bool = True) -> Logistic:
-    """Ridge logistic regression. Playtimes, votes and counts have long tails, so they are log-scaled by default."""
-    terms = list(map(log_scale_formula, inputs)) if log_scale else inputs
-    fitted = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30).fit(_vectors(rows, terms))
+def fit_logistic(rows: DataFrame, n_inputs: int, cube_roots: bool = True) -> Logistic:
+    """Ridge logistic regression. Playtimes, votes and counts have long tails, which cube roots rein in."""
+    terms = f"array({', '.join(logistic_terms(ENCODED, n_inputs, cube_roots))})"
+    fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(_vectors(rows, n_inputs, terms))
     if not math.isfinite(fitted.intercept):
         raise TrainingError("Both classes are needed, but the rows of a fit all have the same label.")
     weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return Logistic(weights, round(fitted.intercept, _WEIGHT_DECIMALS), log_scale)
+    return Logistic(weights, round(fitted.intercept, _WEIGHT_DECIMALS), cube_roots)
 
 
-def fit_tree(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
+def fit_tree(rows: DataFrame, n_inputs: int) -> TreeSum:
     """One decision tree. On a 0/1 label, a regression tree splits as a Gini tree does and has probabilities as leaves."""
-    fitted = DecisionTreeRegressor(maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, inputs))
+    fitted = DecisionTreeRegressor(maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
     return TreeSum([_read_tree(fitted.toDebugString, 1.0)])
 
 
-def fit_forest(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
+def fit_forest(rows: DataFrame, n_inputs: int) -> TreeSum:
     """A random forest of such trees."""
     n_trees = 16
-    fitted = RandomForestRegressor(numTrees=n_trees, maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, inputs))
+    fitted = RandomForestRegressor(numTrees=n_trees, maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
     return TreeSum([_read_tree(tree.toDebugString, 1 / n_trees) for tree in fitted.trees])
 
 
-def fit_boosted_trees(rows: DataFrame, inputs: Sequence[str]) -> TreeSum:
+def fit_boosted_trees(rows: DataFrame, n_inputs: int) -> TreeSum:
     """Gradient-boosted trees. MLlib's margin is half the log odds."""
-    fitted = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=FIT_SEED).fit(_vectors(rows, inputs))
+    fitted = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
     trees = [_read_tree(tree.toDebugString, 2 * weight) for tree, weight in zip(fitted.trees, fitted.treeWeights)]
     return TreeSum(trees, log_odds=True)
 
@@ -69,9 +71,9 @@ def learners_named(names: Sequence[str]) -> dict[str, Learner]:
     return {name: LEARNERS[name] for name in names}
 
 
-def _vectors(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
-    features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-    return rows.select(F.col(LABEL).cast("double").alias("label"), features.alias("features"))
+def _vectors(rows: DataFrame, n_inputs: int, array: str = ENCODED) -> DataFrame:
+    features = array_to_vector(F.expr(array)).alias("features", metadata={"ml_attr": {"num_attrs": n_inputs}})
+    return rows.select(F.col(LABEL).cast("double").alias("label"), features)
 
 
 def _read_tree(description: str, scale: float) -> Tree:

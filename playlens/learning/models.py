@@ -1,8 +1,8 @@
 """The parameters of models that MLlib has fitted.
 
 MLlib cannot be called inside a task, which is where candidates are ranked without a row being made for each. So a
-fitted model is kept as plain numbers. It gives its probability of a true label as a ``column`` for the rows of a table,
-and through ``evaluate`` for arrays. An input that is the same for all entries may be a single number there.
+fitted model is kept as plain numbers. It gives its probability of a true label in two ways. ``formula`` is SQL over
+an array of a row's inputs. ``evaluate`` takes one NumPy array per input, or a single number if it is the same for all.
 """
 
 from __future__ import annotations
@@ -12,11 +12,8 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from playlens.functions.numeric import double_literal
+from playlens.functions.numeric import double_array, double_literal, int_array
 
 Values = float | np.ndarray
 # A leaf's value, or ``[input number, threshold, subtree at or below it, subtree above it]``.
@@ -25,20 +22,20 @@ Tree = float | list
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression. With ``log_scale``, each input ``x`` enters as ``sign(x) * ln(1 + |x|)``."""
+    """Logistic regression. With ``cube_roots``, each input enters as its cube root."""
 
     weights: Sequence[float]
     intercept: float
-    log_scale: bool = False
+    cube_roots: bool = False
     kind: str = field(default="logistic", init=False)
 
-    def column(self, inputs: Sequence[str]) -> Column:
-        terms = map(log_scale_formula, inputs) if self.log_scale else inputs
-        products = (f"{double_literal(weight)} * {term}" for weight, term in zip(self.weights, terms, strict=True))
-        return F.expr(f"1 / (1 + exp(-({double_literal(self.intercept)} + {' + '.join(products)})))")
+    def formula(self, inputs: str) -> str:
+        terms = logistic_terms(inputs, len(self.weights), self.cube_roots)
+        products = (f"{double_literal(weight)} * {term}" for weight, term in zip(self.weights, terms))
+        return _sigmoid_formula(" + ".join([double_literal(self.intercept), *products]))
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
-        terms = (np.copysign(np.log1p(abs(x)), x) for x in inputs) if self.log_scale else inputs
+        terms = map(np.cbrt, inputs) if self.cube_roots else inputs
         return _sigmoid(_total(self.intercept, (weight * term for weight, term in zip(self.weights, terms))))
 
 
@@ -50,8 +47,9 @@ class TreeSum:
     log_odds: bool = False
     kind: str = field(default="trees", init=False)
 
-    def column(self, inputs: Sequence[str]) -> Column:
-        return _in_batches(self, inputs)
+    def formula(self, inputs: str) -> str:
+        total = _tree_sum_formula(self.trees, inputs)
+        return _sigmoid_formula(total) if self.log_odds else f"least(1D, greatest(0D, {total}))"
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
         def branch(node: Tree) -> Values:
@@ -75,8 +73,8 @@ class Stack:
     second_level: Logistic
     kind: str = field(default="stack", init=False)
 
-    def column(self, inputs: Sequence[str]) -> Column:
-        return _in_batches(self, inputs)
+    def formula(self, inputs: str) -> str:
+        return self.second_level.formula([mean_formula([model.formula(inputs) for model in bag]) for bag in self.bags])
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
         means = [sum(model.evaluate(inputs) for model in bag) / len(bag) for bag in self.bags]
@@ -95,19 +93,44 @@ def model_from_dict(stored: dict[str, Any]) -> Model:
     return {"logistic": Logistic, "trees": TreeSum}[stored["kind"]](**parameters)
 
 
-def log_scale_formula(value: str) -> str:
-    """SQL that compresses a long-tailed input and keeps its sign."""
-    return f"(signum({value}) * log1p(abs({value})))"
+def logistic_terms(inputs: str, n_inputs: int, cube_roots: bool) -> list[str]:
+    """SQL for what each weight of a ``Logistic`` multiplies."""
+    return [f"cbrt({inputs}[{place}])" if cube_roots else f"{inputs}[{place}]" for place in range(n_inputs)]
 
 
-def _in_batches(model: Model, inputs: Sequence[str]) -> Column:
-    """Evaluate a model on Arrow batches. As SQL, an ensemble would outgrow the largest method that the JVM compiles."""
+def mean_formula(values: Sequence[str]) -> str:
+    """SQL for the mean of a few values."""
+    return f"(({' + '.join(values)}) / {len(values)})"
 
-    @F.pandas_udf("double")
-    def probability(*columns: pd.Series) -> pd.Series:
-        return pd.Series(model.evaluate([column.to_numpy() for column in columns]), index=columns[0].index)
 
-    return probability(*inputs)
+def _tree_sum_formula(trees: Sequence[Tree], inputs: str) -> str:
+    """SQL that walks each tree through arrays of its nodes, in which a leaf leads to itself.
+
+    Written out as nested conditions, an ensemble would outgrow the largest method that the JVM compiles.
+    """
+    nodes = []
+
+    def add(node: Tree) -> tuple[int, int]:
+        """Append a subtree, and return the place of its root and its depth."""
+        if isinstance(node, float):
+            nodes.append((0, node, len(nodes), len(nodes)))
+            return len(nodes) - 1, 0
+        number, threshold, *subtrees = node
+        places, depths = zip(*map(add, subtrees))
+        nodes.append((number, threshold, *places))
+        return len(nodes) - 1, max(depths) + 1
+
+    roots, depths = zip(*map(add, trees))
+    numbers, values, lows, highs = zip(*nodes)
+    value = f"{double_array(values)}[_node]"
+    step = f"IF(_inputs[{int_array(numbers)}[_node]] <= {value}, {int_array(lows)}[_node], {int_array(highs)}[_node])"
+    leaf = f"aggregate(array_repeat(0, {max(depths)}), _root, (_node, _level) -> {step}, _node -> {value})"
+    total = f"aggregate({int_array(roots)}, 0D, (_sum, _root) -> _sum + {leaf})"
+    return f"transform(array({inputs}), _inputs -> {total})[0]"
+
+
+def _sigmoid_formula(margin: str) -> str:
+    return f"(1 / (1 + exp(-({margin}))))"
 
 
 def _sigmoid(margin: Values) -> Values:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from playlens.features.enrichment import with_interactions, with_operands
 from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES
 from playlens.features.users import USER_FEATURES
 from playlens.functions.numeric import nan_to_null, quoted
-from playlens.learning.classifier import Classifier
+from playlens.learning.classifier import ROW_COLUMNS, Classifier
 from playlens.operators.lookup import Lookup
 from playlens.session import in_parallel
 from playlens.sources.schemas import GAMES, require_columns
 from playlens.sources.stages import read_stage
 
+_KNOWN_FLAGS = ["known_user", "known_game"]
+
 
 class ReviewScorer:
     """A classifier with one row of features per known user and game. The enriched table is read once, here."""
@@ -41,9 +43,11 @@ class ReviewScorer:
         """A scorer from a saved classifier and a stored enriched stage."""
         return cls(read_stage(spark, features_path), Classifier.load(spark, model_path))
 
-    def score(self, reviews: DataFrame, salt_by: str = "review_id") -> DataFrame:
-        """Add ``known_user``, ``known_game``, ``probability`` and ``predicted``. Unknown features count as 0."""
-        known = self._games.attach(self._users.attach(nan_to_null(reviews), salt_by=salt_by), salt_by=salt_by)
-        scored = self._classifier.score(with_interactions(known, self._classifier.inputs.features))
-        flags = (f"{name} IS NOT NULL AS {name}" for name in ("known_user", "known_game"))
-        return scored.selectExpr(*map(quoted, reviews.columns), *flags, "probability", "predicted")
+    def score(self, reviews: DataFrame, keep: Sequence[str] = ROW_COLUMNS) -> DataFrame:
+        """``Classifier.score`` with ``known_user`` and ``known_game``. Unknown features count as 0.
+
+        The first column to ``keep`` has to tell the rows apart.
+        """
+        joined = self._games.attach(self._users.attach(nan_to_null(reviews), salt_by=keep[0]), salt_by=keep[0])
+        features = with_interactions(joined.fillna(False, _KNOWN_FLAGS), self._classifier.inputs.features)
+        return self._classifier.score(features, [*keep, *_KNOWN_FLAGS])

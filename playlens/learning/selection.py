@@ -16,13 +16,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.errors import TrainingError
-from playlens.learning.classifier import Classifier, ModelInputs
+from playlens.learning.classifier import ENCODED, Classifier, ModelInputs
 from playlens.learning.learners import FIT_SEED, learners_named
 from playlens.learning.models import Model
 from playlens.operators.metrics import auc_by_score
 from playlens.operators.sampling import ClassCounts, Lottery, Sample
 from playlens.session import cached
-from playlens.sources.schemas import LABEL, present, require_columns
+from playlens.sources.schemas import LABEL, require_columns
 
 logger = logging.getLogger(__name__)
 
@@ -62,13 +62,13 @@ def select_classifier(
     sizes = (max(n // VALIDATE_ONE_IN, min(n // 2, 1)) for n in (fitted.after.positive, fitted.after.negative))
     is_validation = lottery.by_class(ClassCounts(*sizes)).is_drawn
 
-    with fitting_rows(training.where(fitted.is_drawn), inputs, fitted.after.total) as rows:
+    with fixed_layout(inputs.encode(training.where(fitted.is_drawn)), fitted.after.total) as rows:
         seen = rows.where(~is_validation)
-        fits = {name: partial(learner, seen, inputs.encoded_names) for name, learner in learners.items()}
+        fits = {name: partial(learner, seen, len(inputs.names)) for name, learner in learners.items()}
         models = _fit_until(rows.sparkSession, fits, deadline)
         if not models:
             raise TrainingError(f"No candidate model was ready within {time_limit:g} seconds.")
-        scores = {name: model.column(inputs.encoded_names) for name, model in models.items()}
+        scores = {name: model.formula(ENCODED) for name, model in models.items()}
         auc = auc_by_score(rows.where(is_validation), scores)
     chosen = max(auc, key=lambda name: auc[name] or 0)
     logger.info("Validation AUC by candidate: %s. Keeping %s.", auc, chosen)
@@ -90,11 +90,10 @@ def require_both_classes(counts: ClassCounts) -> None:
 
 
 @contextmanager
-def fitting_rows(rows: DataFrame, inputs: ModelInputs, n_rows: int) -> Iterator[DataFrame]:
-    """Cache the encoded rows in a layout that depends on their ids alone, as MLlib draws by partition and position."""
-    encoded = inputs.encode(rows).selectExpr(*present(rows, ["review_id", LABEL, "fold"]), *inputs.encoded_names)
+def fixed_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """Cache rows in a layout that depends on their ids alone, as MLlib's trees draw by partition and position."""
     partitions = max(1, math.ceil(n_rows / _ROWS_PER_PARTITION))
-    with cached(encoded.repartition(partitions, "review_id").sortWithinPartitions("review_id")) as laid_out:
+    with cached(rows.repartition(partitions, "review_id").sortWithinPartitions("review_id")) as laid_out:
         laid_out.count()
         yield laid_out
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
-from playlens.learning.classifier import Classifier, ModelInputs
+from playlens.learning.classifier import ENCODED, Classifier, ModelInputs
 from playlens.learning.learners import FIT_SEED, Learner, fit_logistic, learners_named
-from playlens.learning.models import Model, Stack
-from playlens.learning.selection import MAX_FITTED_ROWS, fitting_lottery, fitting_rows
+from playlens.learning.models import Model, Stack, mean_formula
+from playlens.learning.selection import MAX_FITTED_ROWS, fitting_lottery, fixed_layout
 from playlens.operators.metrics import auc_by_score
 from playlens.operators.sampling import number_randomly
 from playlens.session import in_parallel
@@ -49,37 +49,36 @@ def fit_stack(
     spark, learners = training.sparkSession, learners_named(base_models)
     fitted, inputs = fitting_lottery(training).stratified(max_rows), ModelInputs.of(training)
     numbered = number_randomly(training.where(fitted.is_drawn), FIT_SEED, "folds")
+    folded = numbered.withColumn("fold", F.expr(f"int(row_no % {folds})"))
 
-    with fitting_rows(numbered.withColumn("fold", F.expr(f"int(row_no % {folds})")), inputs, fitted.after.total) as rows:
+    with fixed_layout(inputs.encode(folded, _ROW_COLUMNS), fitted.after.total) as rows:
 
         def fit_bag(learner: Learner) -> list[Model]:
             without_fold = (rows.where(f"fold <> {fold}") for fold in range(folds))
-            return in_parallel(spark, *(partial(learner, seen, inputs.encoded_names) for seen in without_fold))
+            return in_parallel(spark, *(partial(learner, seen, len(inputs.names)) for seen in without_fold))
 
         bags = dict(zip(learners, in_parallel(spark, *(partial(fit_bag, learner) for learner in learners.values()))))
         others = inputs.encode(training.where(~fitted.is_drawn))
-        unseen = materialize(_unseen_scores(rows.unionByName(others, allowMissingColumns=True), inputs, bags))
+        unseen = materialize(_unseen_scores(rows.unionByName(others, allowMissingColumns=True), bags))
 
+    unseen = unseen.withColumn(ENCODED, F.array(*bags))
     out_of_fold = unseen.where("fold IS NOT NULL")
     second_level, auc = in_parallel(
         spark,
-        lambda: fit_logistic(out_of_fold, list(bags), log_scale=False),
-        lambda: auc_by_score(out_of_fold, {name: F.col(name) for name in bags}),
+        lambda: fit_logistic(out_of_fold, len(bags), cube_roots=False),
+        lambda: auc_by_score(out_of_fold, {name: name for name in bags}),
     )
     logger.info("Out-of-fold AUC by base model: %s", auc)
-    scores = unseen.select(
-        *_ROW_COLUMNS,
-        F.expr(f"({' + '.join(bags)}) / {len(bags)} AS base_probability"),
-        second_level.column(list(bags)).alias("probability"),
-    )
+    levels = {"base_probability": mean_formula(list(bags)), "probability": second_level.formula(ENCODED)}
+    scores = unseen.select(*_ROW_COLUMNS, *named(levels))
     return Stacking(Classifier(inputs, Stack(list(bags.values()), second_level)), auc, scores)
 
 
-def _unseen_scores(rows: DataFrame, inputs: ModelInputs, bags: Mapping[str, Sequence[Model]]) -> DataFrame:
+def _unseen_scores(rows: DataFrame, bags: Mapping[str, Sequence[Model]]) -> DataFrame:
     """One column per bag: the mean probability of those of its models that were not fitted on the row."""
     members, means = {}, {}
     for name, bag in bags.items():
         columns = [f"{name}_without_{fold}" for fold in range(len(bag))]
-        members |= {column: model.column(inputs.encoded_names) for column, model in zip(columns, bag)}
-        means[name] = f"coalesce(array({', '.join(columns)})[fold], ({' + '.join(columns)}) / {len(bag)})"
-    return rows.withColumns(members).select(*_ROW_COLUMNS, *named(means))
+        members |= {column: model.formula(ENCODED) for column, model in zip(columns, bag)}
+        means[name] = f"coalesce(array({', '.join(columns)})[fold], {mean_formula(columns)})"
+    return rows.select(*_ROW_COLUMNS, *named(members)).select(*_ROW_COLUMNS, *named(means))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -36,18 +36,14 @@ class Lookup:
     totals: Mapping[str, Any]
 
     @classmethod
-    def store(
-        cls, rows: DataFrame, key: str, write: Callable[[DataFrame], DataFrame] = materialize, **totals: str
-    ) -> Lookup:
-        """Compute ``rows`` once. Their size, and any further aggregates ``totals``, are observed during the write."""
-        observation = Observation()
-        stored = write(rows.observe(observation, *named(_size_formulas(rows) | totals)))
-        return cls(stored, key, observation.get)
+    def measure(cls, rows: DataFrame, key: str, **totals: str) -> Lookup:
+        """Take the size of a table that is already stored, and any further aggregates ``totals`` in the same pass."""
+        return cls(rows, key, rows.agg(*named(_size_formulas(rows) | totals)).first().asDict())
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Lookup:
-        """Take the size of a table that is already stored."""
-        return cls(rows, key, rows.agg(*named(_size_formulas(rows))).first().asDict())
+    def store(cls, rows: DataFrame, key: str, **totals: str) -> Lookup:
+        """Compute ``rows`` once, and ``measure`` the result."""
+        return cls.measure(materialize(rows), key, **totals)
 
     def derive(self, rows: DataFrame) -> Lookup:
         """The same table after a filter or with more numeric columns. The measured size still bounds it."""

@@ -77,9 +77,9 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = (), threshold: float
     return totals.selectExpr(*by, *sums, "n_positive - tp AS fn", "n_negative - fp AS tn", auc)
 
 
-def auc_by_score(rows: DataFrame, scores: Mapping[str, Column]) -> dict[str, float | None]:
-    """The ROC AUC of each named score, all in one pass."""
-    scored = rows.select(LABEL, *(score.alias(name) for name, score in scores.items()))
+def auc_by_score(rows: DataFrame, scores: Mapping[str, str]) -> dict[str, float | None]:
+    """The ROC AUC of each named score formula, all in one pass."""
+    scored = rows.select(LABEL, *named(scores))
     summary = score_summary(scored.unpivot(LABEL, None, "name", "value"), F.col("value"), ["name"])
     found = dict(summary.select("name", "auc").collect())
     return {name: found.get(name) for name in scores}

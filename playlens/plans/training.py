@@ -182,12 +182,11 @@ def train_uncapped_holdout(spark: SparkSession, data_dir: str, output_dir: str |
     )
     require_both_classes(held_out.before)
     inputs = ModelInputs(tuple(present(features, MODEL_FEATURES)), tuple(vocabulary))
-    model = fit_logistic(inputs.encode(features.where(~held_out.is_drawn)), inputs.encoded_names)
+    model = fit_logistic(inputs.encode(features.where(~held_out.is_drawn)), len(inputs.names))
     classifier = Classifier(inputs, model)
     classifier.save(spark, run.path("uncapped_model"))
 
-    scored = classifier.score(features.where(held_out.is_drawn))
-    scores = run.store("uncapped_scores", scored.select("review_id", LABEL, "probability", "predicted"))
+    scores = run.store("uncapped_scores", classifier.score(features.where(held_out.is_drawn)))
     run.store("uncapped_evaluation", evaluate(scores))
     return scores
 
@@ -195,14 +194,14 @@ def train_uncapped_holdout(spark: SparkSession, data_dir: str, output_dir: str |
 def score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the saved classifier's prediction for every enriched review, unlabeled ones included."""
     run = TrainingRun(spark, data_dir, output_dir)
-    scored = run.classifier().score(run.model_features)
-    return run.store("review_scores", scored.select(*ID_COLUMNS, LABEL, "probability", "predicted"))
+    return run.store("review_scores", run.classifier().score(run.model_features, [*ID_COLUMNS, LABEL]))
 
 
 def model_metrics_by_playtime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the saved classifier on all labeled reviews by playtime bucket, to see where it fails."""
     run = TrainingRun(spark, data_dir, output_dir)
-    return metrics_by_segment(run.classifier().score(run.model_features), "playtime_category")
+    scored = run.classifier().score(run.model_features, [LABEL, "playtime_category"])
+    return metrics_by_segment(scored, "playtime_category")
 
 
 def model_extended_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,13 @@ from playlens.sources.stages import read_stage, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State holds ids for good and outgrows the heap. RocksDB keeps it on disk, and uploads just the changes of a batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -34,18 +39,20 @@ def start(
 ) -> StreamingQuery:
     """Run ``handle_batch`` on the new or changed rows every ``interval``, or without one until no input is left.
 
-    State is kept in RocksDB unless the session chooses a store, since it holds ids for good and outgrows the heap.
+    State is kept in RocksDB unless the session chooses otherwise. The session's own settings are left as they were.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.child(output_dir, "checkpoint"))
+    checkpoint = files.child(output_dir, "checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return timed.foreachBatch(handle_batch).start()
-    settings.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     try:
-        return timed.foreachBatch(handle_batch).start()
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
+        return timed.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)
 
 
 class BatchLog:

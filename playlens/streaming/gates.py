@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +37,7 @@ class ActivityGate:
 
         Only the state of earlier batches is read, so a repeated batch comes to the same result.
         """
-        keys = Lookup.store(self._count(rows, batch_no), self.key, partial(self.counts.write, batch_no=batch_no))
+        keys = Lookup.measure(self.counts.write(self._count(rows, batch_no), batch_no), self.key)
         is_open = f"n_before + {WEIGHT} >= {self.min_rows}"
 
         def where_key(condition: str, candidates: DataFrame) -> DataFrame:

@@ -102,10 +102,9 @@ def score_reviews(
     spark = review_updates.sparkSession
     scorer = ReviewScorer.load(spark, model_path, features_path)
     scores = BatchLog(spark, output_dir, "scores")
-    columns = ["update_id", "review_id", LABEL, "known_user", "known_game", "probability", "predicted"]
 
     def score(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            scores.write(scorer.score(batch, salt_by="update_id").select(*columns), batch_no)
+            scores.write(scorer.score(batch, ["update_id", "review_id", LABEL]), batch_no)
 
     return RunningJob(start(review_updates.dropDuplicates(["update_id"]), output_dir, score, interval), scores)
