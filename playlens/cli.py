@@ -13,7 +13,18 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.errors import PlaylensError
-from playlens.plans import baselines, cleaning, features, ingest, ranking, recommending, refresh, sampling, training
+from playlens.plans import (
+    baselines,
+    cleaning,
+    evaluating,
+    features,
+    ingest,
+    ranking,
+    recommending,
+    refresh,
+    sampling,
+    training,
+)
 from playlens.session import build_session
 from playlens.sources import files
 from playlens.sources.stages import write_stage
@@ -31,7 +42,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 # A batch job takes the session first, and a streaming job a stream that is named after its table.
-BATCH_JOBS = _jobs_in(ingest, cleaning, features, sampling, training, baselines, ranking, recommending, refresh)
+BATCH_JOBS = _jobs_in(
+    ingest, cleaning, features, sampling, training, evaluating, baselines, ranking, recommending, refresh
+)
 STREAMING_JOBS = {f"stream_{name}": job for name, job in _jobs_in(reviews, requests).items()}
 
 
@@ -58,7 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         if name in STREAMING_JOBS:
             command.add_argument("--source-dir", required=True, help="the folder in which Parquet files arrive")
             command.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="files per micro-batch")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,19 +89,15 @@ def threshold_grid(reviews: DataFrame, user_thresholds: Sequence[int], game_thre
     largest = {name: f"max({name})" for name in ("user_rows", *sizes)}
     per_user = games.attach(counted, how="inner").groupBy("user_id").agg(*named(largest))
 
-    def cells(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
-        template = ", ".join(f"{formula} AS {name}" for name, formula in counts.items())
-        entries = [
-            f"struct({user} AS min_user_reviews, {game} AS min_game_reviews, "
-            f"{template.format(user=user, size=f'size_{user}', game=max(game, 1))})"
-            for user in user_thresholds
-            for game in game_thresholds
-        ]
-        return rows.agg(F.expr(f"array({', '.join(entries)}) AS cells")).selectExpr("inline(cells)")
-
+    of_games, of_users = [], []
+    for user, game in product(user_thresholds, game_thresholds):
+        pair = f"{user} AS min_user_reviews, {game} AS min_game_reviews"
+        stays = f"size_{user} >= {max(game, 1)}"
+        of_games.append(f"struct({pair}, sum(IF({stays}, size_{user}, 0)) AS n_reviews, count_if({stays}) AS n_games)")
+        of_users.append(f"struct({pair}, count_if(user_rows >= {user} AND {stays}) AS n_users)")
     parts = [
-        cells(games.rows, {"n_reviews": "sum(IF({size} >= {game}, {size}, 0))", "n_games": "count_if({size} >= {game})"}),
-        cells(per_user, {"n_users": "count_if(user_rows >= {user} AND {size} >= {game})"}),
+        rows.agg(F.expr(f"array({', '.join(cells)}) AS cells")).selectExpr("inline(cells)")
+        for rows, cells in ((games.rows, of_games), (per_user, of_users))
     ]
     return _add_up(parts, ["min_user_reviews", "min_game_reviews"], ["n_reviews", "n_users", "n_games"])
 

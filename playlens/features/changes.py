@@ -123,7 +123,8 @@ def game_changes(stored: DataFrame, reviews: Changes, catalog: Changes) -> DataF
     by_reviews, by_catalog = reviews.touched("app_id"), catalog.winners.selectExpr("app_id", "true AS catalog_touched")
     fresh = game_table(by_reviews.restrict(reviews.after, reread=True), catalog.after, GAME_FEATURES)
     recounted = by_reviews.rows.join(fresh.rows, "app_id", "left").withColumn("reviews_touched", F.lit(True))
-    statistics = stored.select("app_id", *REVIEW_STATISTICS, "game_median_hours").join(by_reviews.keys(), "app_id", "anti")
-    relisted = with_catalog(statistics.join(by_catalog, "app_id", "semi"), catalog.winners)
+
+    only_relisted = stored.join(by_catalog, "app_id", "semi").join(by_reviews.keys(), "app_id", "anti")
+    relisted = with_catalog(only_relisted.select("app_id", *REVIEW_STATISTICS, "game_median_hours"), catalog.winners)
     changed = recounted.union(relisted.withColumn("reviews_touched", F.lit(False)).select(*recounted.columns))
     return changed.join(by_catalog, "app_id", "left").fillna({"catalog_touched": False})

@@ -80,7 +80,7 @@ class TrainingDraw:
             pool = lottery.uniform(POOL_FACTOR * max_rows).after
             # The lowest tickets of a class are inside the pool as long as no more are drawn than the pool has.
             sample = lottery.balanced(min(pool.smaller, max_rows // 2))
-            logger.info("Classes of all labeled rows: %s; of the pool: %s; balanced: %s", sample.before, pool, sample.after)
+            logger.info("Labeled rows: %s; in the pool: %s; balanced: %s", sample.before, pool, sample.after)
             return sample
 
         return cls(*in_parallel(reviews.sparkSession, draw, lambda: playtime_vocabulary(reviews)), seed)

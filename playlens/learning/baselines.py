@@ -43,4 +43,5 @@ def _catalog_score_counts(reviews: DataFrame, games: DataFrame, inputs: Sequence
 
 def _as_scores(rows: DataFrame, kept: list[str], inputs: Sequence[str]) -> DataFrame:
     """The inputs below each other as ``(feature, score)``, with the values that a model would see."""
-    return rows.select(*kept, *named({name: zero_filled(name) for name in inputs})).unpivot(kept, None, "feature", "score")
+    numbers = rows.select(*kept, *named({name: zero_filled(name) for name in inputs}))
+    return numbers.unpivot(kept, None, "feature", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.chance import ticket
+from playlens.functions.numeric import named
 from playlens.learning.classifier import DECISION_THRESHOLD, ENCODED, Classifier
 from playlens.operators.metrics import CONFUSION_METRICS, STANDARD_METRICS, metric_rows, score_summary
 from playlens.operators.sampling import Lottery, Sample, labeled
@@ -52,6 +53,13 @@ def metrics_by_segment(scored: DataFrame, segment: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int) -> DataFrame:
+    """The mean probability and the true share of the labeled rows in each of ``bands`` equal bands of probability."""
+    band = F.expr(f"int(least(floor(probability * {bands}) + 1, {bands})) AS band")
+    shares = {"n_reviews": "count(*)", "mean_probability": "avg(probability)", "positive_share": f"avg(int({LABEL}))"}
+    return labeled(scored).groupBy(band).agg(*named(shares))
+
+
 def permutation_importance(
     classifier: Classifier, rows: DataFrame, top: int = TOP_FEATURES, repeats: int = 3
 ) -> DataFrame:

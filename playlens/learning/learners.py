@@ -37,7 +37,7 @@ def fit_logistic(rows: DataFrame, n_inputs: int, cube_roots: bool = True) -> Log
 
 
 def fit_tree(rows: DataFrame, n_inputs: int) -> TreeSum:
-    """One decision tree. On a 0/1 label, a regression tree splits as a Gini tree does and has probabilities as leaves."""
+    """One decision tree. On a 0/1 label, a regression tree splits like a Gini tree and has probabilities as leaves."""
     fitted = DecisionTreeRegressor(maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
     return TreeSum([_read_tree(fitted.toDebugString, 1.0)])
 

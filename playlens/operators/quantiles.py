@@ -100,8 +100,10 @@ def weighted_quantiles(
     stacked = f"posexplode(array({', '.join(map(_as_number, columns))})) AS (column_no, value)"
     summary = {"n_values": f"sum({WEIGHT})", "quantiles": f"percentile(value, {double_array(quantiles)}, {WEIGHT})"}
     per_column = table.rows.selectExpr(WEIGHT, stacked).dropna().groupBy("column_no").agg(*named(summary))
-    found = {columns[row.column_no]: ColumnQuantiles(row.n_values, tuple(row.quantiles)) for row in per_column.collect()}
-    return {name: found.get(name, ColumnQuantiles(0, (None,) * len(quantiles))) for name in columns}
+    found = dict.fromkeys(columns, ColumnQuantiles(0, (None,) * len(quantiles)))
+    for column_no, n_values, values in per_column.collect():
+        found[columns[column_no]] = ColumnQuantiles(n_values, tuple(values))
+    return found
 
 
 def _as_number(name: str) -> str:

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from playlens.functions.numeric import double_literal, named, zero_filled
 
 # Summing equal values can leave a tiny deviation, so a column counts as constant by its range.
-_MOMENTS = {"n": "count(*)", "mean": "avg(value)", "deviation": "stddev_pop(value)", "varies": "min(value) < max(value)"}
+_MOMENTS = {
+    "n": "count(*)",
+    "mean": "avg(value)",
+    "deviation": "stddev_pop(value)",
+    "varies": "min(value) < max(value)",
+}
 
 
 @dataclass(frozen=True)

@@ -31,4 +31,5 @@ def playtime_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def playtime_auc_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each game how well playtime predicts its verdicts, by exact ROC AUC."""
     reviews = read_table(spark, data_dir, "reviews").where("app_id IS NOT NULL")
-    return score_summary(reviews, F.expr(zero_filled("hours")), ["app_id"]).select("app_id", "n_positive", "n_negative", "auc")
+    per_game = score_summary(reviews, F.expr(zero_filled("hours")), ["app_id"])
+    return per_game.select("app_id", "n_positive", "n_negative", "auc")

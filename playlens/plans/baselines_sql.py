@@ -13,7 +13,8 @@ def _scored(column: str, group: str) -> str:
 def _auc(scored: str, name: str) -> str:
     """The Mann-Whitney form: the rank sum of the true rows, tied rows sharing their mean rank."""
     return f"""
-    SELECT part AS {name}, {rows_where("is_recommended")} AS n_positive, {rows_where("NOT is_recommended")} AS n_negative,
+    SELECT part AS {name}, {rows_where("is_recommended")} AS n_positive,
+           {rows_where("NOT is_recommended")} AS n_negative,
            (sum(mean_rank) FILTER (is_recommended) - n_positive * (n_positive + 1) / 2)
                / nullif(n_positive * n_negative, 0) AS auc
     FROM (SELECT *, rank() OVER (PARTITION BY part ORDER BY score)

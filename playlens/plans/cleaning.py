@@ -37,6 +37,11 @@ def audit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.input_findings(*read_tables(spark, data_dir, "reviews", "games", "user_accounts"))
 
 
+def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw reviews, their distinct users and games, and their verdicts, exactly."""
+    return audit.review_summary(read_table(spark, data_dir, "reviews"))
+
+
 def activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reviews, users, games and verdicts before and after each activity filter."""
     return activity.funnel(read_table(spark, data_dir, "reviews"))

@@ -19,11 +19,14 @@ SELECT review_id, user_id, app_id, {day("review_date")} AS review_date, {number(
        is_recommended
 FROM ({_OF_ACTIVE_GAMES})"""
 
+_SUMMARY = f"{_SIZES}, {_VERDICTS}, avg(is_recommended::INT) AS positive_share"
+
+REVIEW_SUMMARY = f"SELECT {_SUMMARY} FROM reviews"
+
 ACTIVITY_FUNNEL = union(
-    *(
-        f"SELECT '{stage}' AS stage, {_SIZES}, {_VERDICTS}, avg(is_recommended::INT) AS positive_share FROM ({rows})"
-        for stage, rows in [("raw", "FROM reviews"), ("active_users", _OF_ACTIVE_USERS), ("active_games", _OF_ACTIVE_GAMES)]
-    )
+    f"SELECT 'raw' AS stage, {_SUMMARY} FROM reviews",
+    f"SELECT 'active_users', {_SUMMARY} FROM ({_OF_ACTIVE_USERS})",
+    f"SELECT 'active_games', {_SUMMARY} FROM ({_OF_ACTIVE_GAMES})",
 )
 
 SURVIVORS_BY_THRESHOLDS = union(
@@ -36,7 +39,8 @@ SURVIVORS_BY_THRESHOLDS = union(
 )
 
 INPUT_FINDINGS = f"""
-WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY user_id, app_id ORDER BY review_id) AS copy_no FROM reviews),
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, app_id ORDER BY review_id) AS copy_no FROM reviews),
 counts AS (
     SELECT count(*) AS total, {rows_where("user_id IS NULL")} AS null_user, {rows_where("app_id IS NULL")} AS null_game,
            {rows_where("user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_accounts)")} AS unknown_user,

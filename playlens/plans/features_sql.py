@@ -30,7 +30,8 @@ FROM ({REVIEWS_WITH_CATALOG}) WHERE app_id IS NOT NULL GROUP BY app_id"""
 
 INTERACTION_FEATURES = f"""
 WITH joined AS ({REVIEWS_WITH_CATALOG}),
-per_user AS (SELECT user_id, avg(hours) AS h, avg(price_final) AS p, avg(is_recommended::INT) AS r FROM joined GROUP BY 1),
+per_user AS (SELECT user_id, avg(hours) AS h, avg(price_final) AS p, avg(is_recommended::INT) AS r
+             FROM joined GROUP BY 1),
 per_game AS (SELECT app_id, avg(hours) AS g, median(hours) AS m FROM joined GROUP BY 1)
 SELECT review_id, user_id, app_id, hours / nullif(h + 1e-6, 0) AS hours_vs_user_avg,
        hours / nullif(g + 1e-6, 0) AS hours_vs_game_avg, hours / nullif(m + 1e-6, 0) AS hours_vs_game_median,
@@ -95,5 +96,6 @@ FROM (SELECT {_NUMBERS} FROM ({_UNFILLED_FEATURES})) UNPIVOT INCLUDE NULLS (amou
 GROUP BY feature"""
 
 GAME_SNAPSHOT = f"""
-SELECT *, coalesce(user_reviews >= 100, false) AS eligible_basic, coalesce(user_reviews >= 50, false) AS eligible_enhanced
+SELECT *, coalesce(user_reviews >= 100, false) AS eligible_basic,
+       coalesce(user_reviews >= 50, false) AS eligible_enhanced
 FROM (SELECT app_id, arg_min(COLUMNS(* EXCLUDE (app_id)), review_id) FROM ({ENRICHED_REVIEWS}) GROUP BY app_id)"""

@@ -36,10 +36,10 @@ def ingest_game_metadata(spark: SparkSession, data_dir: str, output_dir: str | N
     return load_lines(work, "loaded_metadata", lines.parse_metadata_lines(work.table("metadata_lines")))
 
 
-def ingest_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the accounts export, a folder ``user_accounts.csv`` of files with headers, into a typed table."""
+def ingest_export(spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV or JSON export of a table, such as ``user_accounts``, into typed Parquet. A bad record stops it."""
     work = Workspace(spark, data_dir, output_dir)
-    return work.store("loaded_accounts", work.table("user_accounts"))
+    return work.store(f"exported_{table}", work.table(table))
 
 
 def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

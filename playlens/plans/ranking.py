@@ -41,7 +41,8 @@ def rank_for_all_users(
     work = Workspace(spark, data_dir, output_dir)
     games = ReviewedGames(*work.tables("reviews", "games"), BASIC)
     ranked = games.recommender(BASIC).rank(histories.user_lists(games.reviews), top_n)
-    return work.store("user_rankings", ranked.selectExpr("request_id AS user_id", "rank", "app_id", "recommendation_score"))
+    per_user = ranked.selectExpr("request_id AS user_id", "rank", "app_id", "recommendation_score")
+    return work.store("user_rankings", per_user)
 
 
 def reply_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,9 @@ def held_out_game_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.held_out_ranks(games.recommender(BASIC), games.reviews)
 
 
-def held_out_ranking_quality(spark: SparkSession, data_dir: str, cutoffs: tuple[int, ...] = (1, 5, 10, 50)) -> DataFrame:
+def held_out_ranking_quality(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[int, ...] = (1, 5, 10, 50)
+) -> DataFrame:
     """Compare the presets offline by hit rate, reciprocal rank and NDCG of each user's hidden latest liked game."""
     games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED)
 

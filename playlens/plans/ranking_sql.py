@@ -13,9 +13,10 @@ _MIN_REVIEWS = {"basic": 100, "enhanced": 50}
 _MIN_IDS = {"basic": 1, "enhanced": 2}
 _SHARED_FEATURES = """positive_ratio price_final game_avg_hours game_rec_rate win mac linux game_positive_ratio
                       game_quality_score is_popular_game""".split()
+_ENHANCED_FEATURES = "game_median_hours game_engagement_score is_niche_game game_hours_consistency".split()
 _FEATURES = {
     "basic": [*_SHARED_FEATURES, "user_reviews"],
-    "enhanced": _SHARED_FEATURES + "game_median_hours game_engagement_score is_niche_game game_hours_consistency".split(),
+    "enhanced": _SHARED_FEATURES + _ENHANCED_FEATURES,
 }
 _QUALITY = {
     preset: f"""least(1, greatest(0, 0.4 * coalesce(positive_ratio, {rating})::DOUBLE / 100
@@ -32,7 +33,8 @@ _SCORE = {
 def _eligible(preset: str) -> str:
     values = [f"coalesce({name}::DOUBLE, 0)" for name in _FEATURES[preset]]
     z_scores = ", ".join(
-        f"IF(min({x}) OVER () = max({x}) OVER (), 0, ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER ())" for x in values
+        f"IF(min({x}) OVER () = max({x}) OVER (), 0, ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER ())"
+        for x in values
     )
     return f"""SELECT app_id, title, user_reviews, positive_ratio, price_final, [{z_scores}] AS z,
                       {_QUALITY[preset]} AS quality_score
@@ -100,7 +102,8 @@ SIMILAR_GAMES = using(
 
 QUALITY_SCORES = f"""
 SELECT app_id, game_rec_rate, {_QUALITY["basic"]} AS quality_basic, {_QUALITY["enhanced"]} AS quality_enhanced
-FROM games LEFT JOIN (SELECT app_id, avg(is_recommended::INT) AS game_rec_rate FROM reviews GROUP BY 1) USING (app_id)"""
+FROM games
+LEFT JOIN (SELECT app_id, avg(is_recommended::INT) AS game_rec_rate FROM reviews GROUP BY 1) USING (app_id)"""
 
 REQUEST_OUTCOMES = _for_each_preset(
     lambda preset: f"""
@@ -126,7 +129,8 @@ PRESET_OVERLAP = using(
            count(basic_rank + enhanced_rank)::INTEGER AS n_shared, n_shared / nullif(count(app_id), 0) AS jaccard,
            {rows_where("basic_rank = 1 AND enhanced_rank = 1")} > 0 AS same_first
     FROM (SELECT request_id, app_id, rank AS basic_rank FROM ({_top_ten("basic")}))
-    FULL JOIN (SELECT request_id, app_id, rank AS enhanced_rank FROM ({_top_ten("enhanced")})) USING (request_id, app_id)
+    FULL JOIN (SELECT request_id, app_id, rank AS enhanced_rank FROM ({_top_ten("enhanced")}))
+        USING (request_id, app_id)
     RIGHT JOIN (SELECT DISTINCT request_id FROM liked_games) USING (request_id)
     GROUP BY request_id""",
     snapshot=GAME_SNAPSHOT,
@@ -155,7 +159,8 @@ _LIKED_HISTORY = f"""
 SELECT user_id AS request_id, app_id, arg_max(app_id, review_id) OVER (PARTITION BY user_id) AS hidden_app_id
 FROM ({CLEAN_REVIEWS}) WHERE is_recommended AND app_id IN (SELECT app_id FROM snapshot WHERE user_reviews >= 100)"""
 _HIDDEN_PLACES = using(
-    f"""SELECT request_id AS user_id, app_id AS hidden_app_id, n_candidates, rank::BIGINT AS hidden_rank, rank <= 10 AS hit
+    f"""SELECT request_id AS user_id, app_id AS hidden_app_id, n_candidates, rank::BIGINT AS hidden_rank,
+               rank <= 10 AS hit
         FROM (SELECT *, count(*) OVER (PARTITION BY request_id) AS n_candidates FROM ({_ranked("basic")}))
         SEMI JOIN hidden USING (request_id, app_id)""",
     liked_games=f"FROM ({_LIKED_HISTORY}) WHERE app_id <> hidden_app_id",

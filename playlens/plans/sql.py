@@ -21,7 +21,8 @@ def union(*queries: str) -> str:
 
 def day(text: str) -> str:
     """The day that ``text`` spells exactly as yyyy-MM-dd, or null."""
-    return f"IF(regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') AND {text} >= '0001', TRY_CAST({text} AS DATE), NULL)"
+    is_spelled_out = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    return f"IF({is_spelled_out} AND {text} >= '0001', TRY_CAST({text} AS DATE), NULL)"
 
 
 def number(value: str) -> str:

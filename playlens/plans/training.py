@@ -1,4 +1,4 @@
-"""Jobs that prepare data for the would-recommend classifier, and train, evaluate and apply it."""
+"""Jobs that prepare data for the would-recommend classifier, and train it."""
 
 from __future__ import annotations
 
@@ -13,24 +13,17 @@ from playlens.features.audit import review_summary
 from playlens.features.training_rows import MAX_TRAINING_ROWS, MODEL_FEATURES, playtime_vocabulary
 from playlens.functions.playtime import with_playtime_category
 from playlens.learning.classifier import Classifier, ModelInputs
-from playlens.learning.evaluation import (
-    TOP_FEATURES,
-    evaluate,
-    evaluation_sample,
-    metrics_by_segment,
-    permutation_importance,
-)
+from playlens.learning.evaluation import evaluate, evaluation_sample, permutation_importance
 from playlens.learning.learners import LEARNERS, fit_logistic
 from playlens.learning.modeling import FitSettings, Modeling
 from playlens.learning.odds import fit_ridge_logistic
 from playlens.learning.selection import CANDIDATES, MAX_FITTED_ROWS, TIME_LIMIT_SECONDS, require_both_classes
 from playlens.learning.stacking import BASE_MODELS, FOLDS, fit_stack
-from playlens.operators.metrics import EXTENDED_METRICS
 from playlens.operators.sampling import class_counts, labeled
 from playlens.plans.training_run import DATA_STAGES, MODEL_STAGES, STAGES, TrainingRun
 from playlens.session import in_parallel
 from playlens.sources import files
-from playlens.sources.schemas import ID_COLUMNS, LABEL, ddl, present
+from playlens.sources.schemas import LABEL, ddl, present
 from playlens.sources.stages import read_origin, read_stage, write_stage
 from playlens.sources.tables import read_tables, small_table
 
@@ -106,7 +99,7 @@ def fit_and_evaluate(
     candidates: tuple[str, ...] = CANDIDATES,
     hold_out: bool = True,
 ) -> DataFrame:
-    """Fit and save a classifier on a stored training stage, and store the metrics and main inputs of the reloaded one."""
+    """Fit and save a classifier on a stored training stage, reload it, and store its metrics and main inputs."""
     settings = FitSettings(max_fitted_rows, time_limit, candidates, hold_out)
     modeling = Modeling(read_stage(spark, training_path), settings)
     origin = {**(read_origin(spark, training_path) or {}), "fit": asdict(settings)}
@@ -191,33 +184,6 @@ def train_uncapped_holdout(spark: SparkSession, data_dir: str, output_dir: str |
     return scores
 
 
-def score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the saved classifier's prediction for every enriched review, unlabeled ones included."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    return run.store("review_scores", run.classifier().score(run.model_features, [*ID_COLUMNS, LABEL]))
-
-
-def model_metrics_by_playtime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate the saved classifier on all labeled reviews by playtime bucket, to see where it fails."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    scored = run.classifier().score(run.model_features, [LABEL, "playtime_category"])
-    return metrics_by_segment(scored, "playtime_category")
-
-
-def model_extended_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the metrics of ``run_modeling`` with balanced accuracy and the Matthews correlation added."""
-    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
-    return evaluate(run.classifier().score(run.modeling.evaluation_rows), EXTENDED_METRICS)
-
-
-def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = TOP_FEATURES
-) -> DataFrame:
-    """List the inputs whose permutation costs the model of ``run_modeling`` the most AUC on its evaluation rows."""
-    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
-    return permutation_importance(run.classifier(), run.modeling.evaluation_rows, top)
-
-
 def fit_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an explainable logistic model on the raw inputs of all labeled reviews, and give its odds ratios."""
     fit = fit_ridge_logistic(*read_tables(spark, data_dir, "reviews", "games"))

@@ -125,7 +125,8 @@ class TrainingRun(Workspace):
 
     def _origin(self, name: str) -> dict[str, Any]:
         """The input files and settings that shape a stage, in the form that its manifest has them."""
-        origin = {"inputs": self.fingerprints("reviews") if name == "filtered" else self.fingerprints("reviews", "games")}
+        inputs = ["reviews"] if name == "filtered" else ["reviews", "games"]
+        origin: dict[str, Any] = {"inputs": self.fingerprints(*inputs)}
         if name in ("training", *MODEL_STAGES):
             origin["max_training_rows"] = self.max_training_rows
         if name in MODEL_STAGES:

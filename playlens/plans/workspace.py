@@ -54,7 +54,12 @@ class Workspace:
         return {name: self._fingerprints[name] for name in tables}
 
     def keyed_table(
-        self, name: str, key: str, initial: Callable[[], DataFrame], inputs: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        name: str,
+        key: str,
+        initial: Callable[[], DataFrame],
+        inputs: Sequence[str],
+        newest_by: Sequence[str] = (),
     ) -> KeyedTable:
         """A table to merge into. It starts as ``initial()``, unless an earlier run started it from the same inputs."""
         table = KeyedTable(self.spark, self.path(name), key, newest_by)

@@ -44,8 +44,9 @@ class Games:
     @classmethod
     def of(cls, table: pa.Table) -> Games:
         """Read the columns of ``Catalog.numbers``."""
-        flat = {name: table[name].to_numpy() for name in table.column_names if name != "vector"}
-        return cls(flat.pop("app_id"), _matrix(table["vector"]), flat.pop("quality_score"), flat.pop("popularity"), flat)
+        own = {name: table[name].to_numpy() for name in table.column_names if name != "vector"}
+        app_id, quality, popularity = map(own.pop, ("app_id", "quality_score", "popularity"))
+        return cls(app_id, _matrix(table["vector"]), quality, popularity, own)
 
     def __len__(self) -> int:
         return len(self.app_id)
@@ -103,12 +104,10 @@ class Match:
 
     def score_parts(self, rows: np.ndarray, games: Games, ml_score: np.ndarray | float) -> dict[str, np.ndarray]:
         """The recommendation score and its parts, for one game per entry of ``rows``."""
-        blend = self.preset.blend
         content = self._content((self.direction[rows] * games.direction).sum(axis=1).clip(-1, 1))
         novelty = np.maximum(self._full_novelty - self._novelty_slope[rows] * games.popularity, 0.0)
-        score = blend.model * ml_score + blend.content * content + blend.quality * games.quality + blend.novelty * novelty
         return {
-            "recommendation_score": score,
+            "recommendation_score": self.preset.blend.of(ml_score, content, games.quality, novelty),
             "ml_score": np.broadcast_to(ml_score, len(rows)),
             "content_score": content,
             "quality_score": games.quality,
@@ -136,9 +135,9 @@ class Match:
     def _factors(self) -> tuple[np.ndarray, np.ndarray]:
         """A row per request and a row per game whose dot product is the score: direction, own worth and novelty."""
         blend, games = self.preset.blend, self.games
-        constant = blend.model * NEUTRAL_ML_SCORE + blend.content * self._content(0.0) + blend.novelty * self._full_novelty
+        worth = blend.of(NEUTRAL_ML_SCORE, self._content(0.0), games.quality, self._full_novelty)
         of_requests = [self.direction * (blend.content / 2), np.ones(len(self)), blend.novelty * self._novelty_slope]
-        of_games = [games.direction, constant + blend.quality * games.quality, -games.popularity]
+        of_games = [games.direction, worth, -games.popularity]
         return np.column_stack(of_requests), np.column_stack(of_games)
 
     @property

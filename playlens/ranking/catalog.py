@@ -26,7 +26,7 @@ SHOWN_COLUMNS = ("title", "user_reviews", "positive_ratio", "price_final")
 def catalog_columns(*presets: Preset) -> list[str]:
     """The enriched columns that the catalogs of these presets read."""
     own = (name for preset in presets for name in (*preset.content_features, *preset.candidate_features))
-    return list(dict.fromkeys([*SHOWN_COLUMNS, *QUALITY_INPUTS, "game_avg_hours", *own]))
+    return [*SHOWN_COLUMNS, *QUALITY_INPUTS, "game_avg_hours", *own]
 
 
 def is_eligible(games: DataFrame, preset: Preset) -> Column:
@@ -50,14 +50,14 @@ class Catalog:
         self.preset = preset if has_counts else replace(preset, diversity_factor=0.0)
         self.features = present(games.rows, preset.content_features)
         self.z_columns = [f"z_{name}" for name in self.features]
-        self.own_columns = present(games.rows, dict.fromkeys([*preset.candidate_features, "game_avg_hours"]))
+        self.own_columns = present(games.rows, [*preset.candidate_features, "game_avg_hours"])
 
         eligible = games.rows.where(is_eligible(games.rows, preset))
         scaler = fit_scaler(eligible, self.features)
         self.size = scaler.n_rows
         self.games = eligible.select(
             "app_id",
-            *present(eligible, dict.fromkeys([*SHOWN_COLUMNS, *self.own_columns])),
+            *present(eligible, [*SHOWN_COLUMNS, *self.own_columns]),
             *named(dict(zip(self.z_columns, scaler.z_scores.values()))),
             *named({"popularity": "log1p(greatest(user_reviews, 0))" if has_counts else "0D", "is_eligible": "true"}),
             quality_score(eligible.columns, preset.quality).alias("quality_score"),
@@ -72,8 +72,8 @@ class Catalog:
     @property
     def numbers(self) -> DataFrame:
         """The part of each game that ranking tasks need, which has a fixed width."""
-        own = (f"{name} IS TRUE AS {name}" if name in PLATFORMS else f"double({name}) AS {name}" for name in self.own_columns)
-        return self.games.selectExpr("app_id", self.vector, "quality_score", "popularity", *own)
+        own = {name: f"{name} IS TRUE" if name in PLATFORMS else f"double({name})" for name in self.own_columns}
+        return self.games.select("app_id", F.expr(self.vector), "quality_score", "popularity", *named(own))
 
     @cached_property
     def shared_numbers(self) -> Broadcast:
@@ -90,14 +90,15 @@ class Catalog:
         )
 
     def served(self, lists: DataFrame, **aggregates: str) -> DataFrame:
-        """One row per list that is long enough and likes an eligible game, with aggregates of its ``marked`` entries."""
+        """One row per list that is long enough and likes an eligible game, with aggregates of ``marked`` entries."""
         is_served = f"count(*) >= {self.preset.min_ids} AND count(liked_id) > 0"
         per_list = self.marked(lists).groupBy("request_id").agg(*named({"is_served": is_served, **aggregates}))
         return per_list.where("is_served").drop("is_served")
 
     def outcomes(self, lists: DataFrame) -> DataFrame:
         """Per list: its ids, liked games and candidates, and whether it is ``served`` or why not."""
-        per_game = self.marked(lists).groupBy("request_id", "listed_id").agg(*named({"n": "count(*)", "liked_id": "max(liked_id)"}))
+        repeats = {"n": "count(*)", "liked_id": "max(liked_id)"}
+        per_game = self.marked(lists).groupBy("request_id", "listed_id").agg(*named(repeats))
         counts = {"n_ids": "sum(n)", "n_liked": "count(liked_id)", "n_candidates": f"{self.size} - count(listed_id)"}
         outcome = f"""CASE WHEN n_ids < {self.preset.min_ids} THEN 'too_few_ids'
                            WHEN n_liked = 0 THEN 'no_liked_game'

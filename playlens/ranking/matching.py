@@ -31,7 +31,9 @@ def block_count(catalog: Catalog) -> int:
     return max(1, math.ceil(catalog.size / size_limit(catalog.games.sparkSession, CATALOG_BLOCK_GAMES)))
 
 
-def run_step(catalog: Catalog, lists: DataFrame, step: Step, schema: str, details: DataFrame | None = None) -> DataFrame:
+def run_step(
+    catalog: Catalog, lists: DataFrame, step: Step, schema: str, details: DataFrame | None = None
+) -> DataFrame:
     """The rows that ``step`` yields. ``details`` has what else it needs to know, in one row per ``request_id``."""
     if block_count(catalog) == 1:
         ids = {"listed": "collect_set(listed_id)", "liked": "sort_array(collect_set(liked_id))"}
@@ -41,7 +43,7 @@ def run_step(catalog: Catalog, lists: DataFrame, step: Step, schema: str, detail
     requests = materialize(_with_details(tastes.join(catalog.served(lists), "request_id"), details))
     if catalog.preset.diversity_factor > 0:
         # Novelty is relative to a list's most reviewed candidate, which no single block can tell.
-        tops = _run_on_tiles(catalog, lists, requests, search.top_popularity, "request_id bigint, top_popularity double")
+        tops = _run_on_tiles(catalog, lists, requests, search.top_popularity, search.TOP_POPULARITY)
         top = tops.groupBy("request_id").agg(F.max("top_popularity").alias("top_popularity"))
         requests = materialize(requests.join(top, "request_id"))
     return _run_on_tiles(catalog, lists, requests, step, schema)
@@ -86,7 +88,9 @@ def _run_on_tiles(catalog: Catalog, lists: DataFrame, requests: DataFrame, step:
     return by_tile.cogroup(by_block).applyInArrow(run_on_tile, schema)
 
 
-def _run_in_task(batches: Iterable[pa.RecordBatch], block: pa.Table, preset: Preset, step: Step) -> Iterator[pa.RecordBatch]:
+def _run_in_task(
+    batches: Iterable[pa.RecordBatch], block: pa.Table, preset: Preset, step: Step
+) -> Iterator[pa.RecordBatch]:
     if block.num_rows == 0:
         return
     games = Games.of(block.sort_by("app_id"))

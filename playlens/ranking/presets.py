@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from playlens.errors import ParameterError
+from playlens.learning.models import Values
 from playlens.sources.schemas import CATALOG_MEASURES, PLATFORMS
 
 # What stands in for the model's probability when there is no model.
@@ -32,6 +33,10 @@ class Blend:
     quality: float = 0.0
     novelty: float = 0.0
 
+    def of(self, model: Values, content: Values, quality: Values, novelty: Values) -> Values:
+        """The score that these parts add up to."""
+        return self.model * model + self.content * content + self.quality * quality + self.novelty * novelty
+
 
 @dataclass(frozen=True)
 class QualityRule:

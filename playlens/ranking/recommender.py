@@ -26,9 +26,6 @@ from playlens.sources.stages import read_stage
 
 TOP_N = 10
 
-_RANKED = """request_id bigint, rank int, app_id bigint, recommendation_score double,
-             ml_score double, content_score double, quality_score double, novelty double"""
-
 
 @dataclass(frozen=True)
 class Recommender:
@@ -47,7 +44,7 @@ class Recommender:
         require_columns(enriched.columns, ["review_id", "app_id"], "the feature table")
 
         def snapshot(*more: str) -> Lookup:
-            columns = present(enriched, dict.fromkeys(["app_id", "review_id", *catalog_columns(preset), *more]))
+            columns = present(enriched, ["app_id", "review_id", *catalog_columns(preset), *more])
             return Lookup.store(first_values(enriched.selectExpr(*columns)), "app_id")
 
         if preset.profile_from_reviews:
@@ -80,7 +77,7 @@ class Recommender:
             # A shuffled join first counts its keys, which should not rank everything a second time.
             ranked = materialize(ranked)
         described = self.catalog.lookup.attach(ranked, shown, salt_by="request_id")
-        return described.select(*dict.fromkeys(present(described, ["request_id", "rank", "app_id", "title", *described.columns])))
+        return described.select(*present(described, ["request_id", "rank", "app_id", "title", *described.columns]))
 
     def rank(self, lists: DataFrame, top_n: int = TOP_N, reach: float = 1.0) -> DataFrame:
         """The ``top_n`` candidates of each served list, ranked from 1 by score and then by ``app_id``.
@@ -94,7 +91,7 @@ class Recommender:
         else:
             step = partial(search.best_with_model, top_n=top_n, classifier=self.classifier)
             details = self._packed_profiles(lists)
-        ranked = run_step(self.catalog, lists, step, _RANKED, details)
+        ranked = run_step(self.catalog, lists, step, search.RANKED, details)
         if block_count(self.catalog) == 1:
             return ranked
         steps = F.floor(F.col("recommendation_score") * search.SCORE_STEPS + 0.5)
@@ -110,8 +107,8 @@ class Recommender:
             targets, [*self.catalog.z_columns, "quality_score", "popularity"], "inner", salt_by="request_id"
         )
         target = f"struct(app_id, {self.catalog.vector}, quality_score, popularity) AS target"
-        schema = "request_id bigint, app_id bigint, n_candidates bigint, n_ahead bigint"
-        counts = run_step(self.catalog, lists, search.count_ahead, schema, described.selectExpr("request_id", target))
+        details = described.selectExpr("request_id", target)
+        counts = run_step(self.catalog, lists, search.count_ahead, search.AHEAD, details)
         totals = {"n_candidates": "sum(n_candidates)", "place": "sum(n_ahead) + 1"}
         return counts.groupBy("request_id", "app_id").agg(*named(totals))
 

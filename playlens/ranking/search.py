@@ -19,6 +19,11 @@ from playlens.sources.schemas import PLATFORMS
 
 # Scores are compared in steps of 1e-9, so that the order of a sum cannot break a tie. Ties go to the lower app_id.
 SCORE_STEPS = 10**9
+# The columns that the steps yield.
+RANKED = """request_id bigint, rank int, app_id bigint, recommendation_score double,
+            ml_score double, content_score double, quality_score double, novelty double"""
+AHEAD = "request_id bigint, app_id bigint, n_candidates bigint, n_ahead bigint"
+TOP_POPULARITY = "request_id bigint, top_popularity double"
 
 _FIRST_CELLS = 2
 _FIRST_GAMES_PER_RANK = 16

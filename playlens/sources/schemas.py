@@ -40,6 +40,7 @@ TABLES = {
     "reviews": REVIEWS,
     "games": GAMES,
     "user_accounts": {"user_id": "bigint", "products": "bigint", "reviews_written": "bigint"},
+    "games_metadata": {"app_id": "bigint", "description": "string", "tags": "array<string>"},
     "liked_games": {"request_id": "bigint", "app_id": "bigint"},
     "api_requests": {"request_id": "bigint", "received_at": "timestamp_ntz", "ids": "string"},
     "review_updates": {"update_id": "bigint", "changed_at": "timestamp_ntz", **REVIEWS},
@@ -61,9 +62,9 @@ def required_columns(table: str) -> list[str]:
 
 
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
-    """Those of ``names`` that are columns of ``rows``, in the given order."""
+    """Those of ``names`` that are columns of ``rows``, each once and in the given order."""
     available = set(rows.columns)
-    return [name for name in names if name in available]
+    return [name for name in dict.fromkeys(names) if name in available]
 
 
 def require_columns(found: Collection[str], needed: Iterable[str], what: str) -> None:

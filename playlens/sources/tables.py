@@ -1,16 +1,17 @@
-"""Input tables, read from Parquet or CSV and checked against their declared columns."""
+"""Input tables, read from Parquet, CSV or JSON files and checked against their declared columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playlens.errors import SchemaError, StorageError
+from playlens.errors import ParameterError, SchemaError, StorageError
 from playlens.functions.numeric import nan_to_null, with_formulas
 from playlens.session import in_parallel
 from playlens.sources import files
@@ -23,19 +24,11 @@ _WIDENS_TO = {
     "string": ("date",),
     "timestamp_ntz": ("timestamp",),
 }
-# Header names that exports use for a declared column.
+# Names that exports use for a declared table and for a declared column.
+_TABLE_ALIASES = {"reviews": "recommendations", "user_accounts": "users"}
 _HEADER_ALIASES = {"date": "review_date"}
 
 
-def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Where a table lies: ``<table>.parquet`` or else ``<table>.csv``, each a file or a folder of files."""
-    for extension in ("parquet", "csv"):
-        path = files.child(data_dir, f"{table}.{extension}")
-        if files.exists(spark, path):
-            return path
-    raise StorageError(f"{data_dir} holds neither {table}.parquet nor {table}.csv.")
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the declared tables from a folder of tables."""
     return read_table_at(spark, table_path(spark, data_dir, table), table)
@@ -46,23 +39,27 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return in_parallel(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
 
 
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table lies: ``<table>.parquet``, ``.csv`` or ``.json``, each a file or a folder of files."""
+    if table not in TABLES:
+        raise ParameterError(f"table must be one of {', '.join(TABLES)}, not {table!r}.")
+    names = [stem + suffix for stem in (table, _TABLE_ALIASES.get(table)) if stem for suffix in _READERS]
+    for name in names:
+        if files.exists(spark, files.child(data_dir, name)):
+            return files.child(data_dir, name)
+    raise StorageError(f"{data_dir} holds none of {', '.join(names)}.")
+
+
 def read_table_at(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table with its declared types. NaN becomes null, and extra columns pass through."""
+    """Read a table with its declared types, in the format that its name ends with. NaN becomes null."""
     if not files.exists(spark, path):
         raise StorageError(f"There is no {table} table at {path}.")
-    is_csv = str(path).rstrip("/").endswith(".csv")
-    return nan_to_null(read_csv(spark, path, table) if is_csv else conform(spark.read.parquet(path), table))
+    return nan_to_null(_READERS.get(PurePosixPath(path).suffix, read_parquet)(spark, path, table))
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Check that ``rows`` has a table's required columns, and widen narrower types to the declared ones."""
-    require_columns(rows.columns, required_columns(table), table)
-    declared = TABLES[table]
-    differing = {name: kind for name, kind in rows.dtypes if declared.get(name, kind) != kind}
-    for name, kind in differing.items():
-        if kind not in _WIDENS_TO.get(declared[name], ()):
-            raise SchemaError(f"Column {name} of {table} must be {declared[name]}, not {kind}.")
-    return with_formulas(rows, {name: f"CAST({name} AS {declared[name]})" for name in differing})
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files. Extra columns pass through."""
+    return conform(spark.read.parquet(path), table)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -81,6 +78,25 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **dialect).toDF(*names)
 
 
+def read_json(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read files with one JSON object per line. An absent member is null, and a broken line fails the scan."""
+    return spark.read.json(path, schema=ddl(TABLES[table]), mode="FAILFAST")
+
+
+_READERS = {".parquet": read_parquet, ".csv": read_csv, ".json": read_json}
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Check that ``rows`` has a table's required columns, and widen narrower types to the declared ones."""
+    require_columns(rows.columns, required_columns(table), table)
+    declared = TABLES[table]
+    differing = {name: kind for name, kind in rows.dtypes if declared.get(name, kind) != kind}
+    for name, kind in differing.items():
+        if kind not in _WIDENS_TO.get(declared[name], ()):
+            raise SchemaError(f"Column {name} of {table} must be {declared[name]}, not {kind}.")
+    return with_formulas(rows, {name: f"CAST({name} AS {declared[name]})" for name in differing})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few computed rows. Handed over through Arrow, it needs no Python worker and its size is known."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

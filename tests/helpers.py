@@ -107,5 +107,5 @@ def settings(spark: SparkSession, changed: dict):
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    exact = (field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type)))
+    exact = (field for field in table.schema if field.type != pa.float64() and not pa.types.is_nested(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact])

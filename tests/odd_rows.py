@@ -15,7 +15,7 @@ USER_OF_UNLISTED_GAMES, USER_WITHOUT_HOURS = 500, 501
 _LISTED_GAMES = [SMALLEST_ID, *range(40), GREATEST_ID]
 _COMMON_GAMES = [SMALLEST_ID, *range(32), UNLISTED_GAME, GREATEST_ID]
 _TITLES = [None, "", " padded ", "Twin", "Twin", 'Say "hi", then\nleave', "back\\slash", "影の塔", "x" * 5000]
-_DATES = ["2020-02-29", "2021-02-29", "2020-1-5", " 2020-01-05", "05/01/2020", "2020-01-05 10:00", "0001-01-01", "", None]
+_DATES = ["2020-02-29", "2021-02-29", "2020-1-5", " 2020-01-05", "05/01/2020", "2020-01-05 10:00", "0001-01-01", ""]
 _START = datetime(2025, 1, 1)
 
 
@@ -46,7 +46,7 @@ def _review(chance: random.Random, user: int | None, game: int | None) -> tuple:
     return (
         user,
         game,
-        _mostly(chance, f"202{chance.randrange(3)}-0{chance.randint(1, 3)}-1{chance.randrange(10)}", *_DATES),
+        _mostly(chance, f"202{chance.randrange(3)}-0{chance.randint(1, 3)}-1{chance.randrange(10)}", None, *_DATES),
         _mostly(chance, hours, None, math.nan, 0.0, -0.0, -1.0, 1.0, 5.0, 20.0, 100.0) if has_hours else None,
         _mostly(chance, chance.choice([0, 0, 0, 1, 4]), None, 900),
         _mostly(chance, chance.choice([0, 0, 0, 0, 1]), None, -2),
@@ -83,7 +83,9 @@ def _game(chance: random.Random) -> tuple:
 def _games(chance: random.Random) -> list[tuple]:
     twin = (True, False, True, 95, 70_000, 9.99, 0.0)
     titles = [*_TITLES, *(f"Game {game}" for game in _LISTED_GAMES[len(_TITLES) :])]
-    return [(game, title, *(twin if game in TWIN_GAMES else _game(chance))) for game, title in zip(_LISTED_GAMES, titles)]
+    return [
+        (game, title, *(twin if game in TWIN_GAMES else _game(chance))) for game, title in zip(_LISTED_GAMES, titles)
+    ]
 
 
 def _liked_games(chance: random.Random) -> list[tuple]:

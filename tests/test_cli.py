@@ -26,7 +26,8 @@ def test_options_take_the_types_of_the_jobs_parameters():
 
 
 def test_a_batch_job_stores_and_shows_its_result(spark, odd_tables, tmp_path, capsys):
-    options = ["--data-dir", odd_tables, "--result-dir", str(tmp_path), "--user-thresholds", "2", "4", "--game-thresholds", "1"]
+    options = ["--data-dir", odd_tables, "--result-dir", str(tmp_path)]
+    options += ["--user-thresholds", "2", "4", "--game-thresholds", "1"]
     assert cli.main(["activity_threshold_grid", *options]) == 0
     assert values(read_stage(spark, str(tmp_path / "activity_threshold_grid_result")), "min_user_reviews") == [2, 4]
     assert "n_reviews" in capsys.readouterr().out

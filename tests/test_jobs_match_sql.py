@@ -30,6 +30,7 @@ SQL_BY_JOB = {
     ingest.parse_requests: ingest_sql.REQUESTED_IDS,
     cleaning.clean_reviews: cleaning_sql.CLEAN_REVIEWS,
     cleaning.audit_inputs: cleaning_sql.INPUT_FINDINGS,
+    cleaning.review_summary: cleaning_sql.REVIEW_SUMMARY,
     cleaning.activity_funnel: cleaning_sql.ACTIVITY_FUNNEL,
     cleaning.activity_threshold_grid: cleaning_sql.SURVIVORS_BY_THRESHOLDS,
     cleaning.label_balance_by_playtime: cleaning_sql.BALANCE_BY_PLAYTIME,

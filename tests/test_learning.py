@@ -94,8 +94,11 @@ def test_the_split_of_the_rows_does_not_matter(selection, training):
 
 
 def test_a_slow_candidate_is_cancelled_at_the_time_limit(training, monkeypatch):
+    def endless(rows, n_inputs):
+        rows.sparkSession.range(10**15).selectExpr("max(hash(id))").first()
+
     monkeypatch.setitem(LEARNERS, "quick", lambda rows, n_inputs: Logistic([0.0] * n_inputs, 0.0))
-    monkeypatch.setitem(LEARNERS, "endless", lambda rows, _: rows.sparkSession.range(10**15).selectExpr("max(hash(id))").first())
+    monkeypatch.setitem(LEARNERS, "endless", endless)
     started = time.monotonic()
     assert select_classifier(training, time_limit=5, candidates=["endless", "quick"]).validation_auc == {"quick": 0.5}
     assert time.monotonic() - started < 30
@@ -111,7 +114,7 @@ def test_unusable_training_tables_are_refused(training):
     with pytest.raises(TrainingError, match="Both classes"):
         select_classifier(training.where(LABEL))
     with pytest.raises(ParameterError, match="random_forest"):
-        select_classifier(training, candidates=["oracle"])
+        select_classifier(training, candidates=["crystal_ball"])
 
 
 def test_a_saved_classifier_loads_as_it_was(spark, selection, unseen, tmp_path):
@@ -127,12 +130,13 @@ def test_a_saved_classifier_loads_as_it_was(spark, selection, unseen, tmp_path):
 def test_stacking_scores_each_row_with_the_models_that_never_saw_it(spark, training, unseen, tmp_path):
     stacking = fit_stack(training, max_rows=700)
     stack, inputs = stacking.classifier.model, stacking.classifier.inputs
-    rows = inputs.encode(training).join(stacking.scores, "review_id").toPandas()
+    rows = inputs.encode(training, ["review_id"]).join(stacking.scores, "review_id").toPandas()
     assert sorted(rows.fold.value_counts(dropna=False)) == [200, 233, 233, 234]
 
     arrays, is_fitted = list(np.stack(rows[ENCODED]).T), rows.fold.notna()
     members = [np.array([model.evaluate(arrays) for model in bag]) for bag in stack.bags]
-    by_bag = [np.where(is_fitted, bag[rows.fold.fillna(0).astype(int), rows.index], bag.mean(axis=0)) for bag in members]
+    own_fold = rows.fold.fillna(0).astype(int)
+    by_bag = [np.where(is_fitted, bag[own_fold, rows.index], bag.mean(axis=0)) for bag in members]
     np.testing.assert_allclose(rows.base_probability, np.mean(by_bag, axis=0))
     np.testing.assert_allclose(rows.probability, stack.second_level.evaluate(by_bag))
 
@@ -157,13 +161,15 @@ def test_the_logistic_baseline_is_at_its_minimum(spark, odd_tables):
     standardized = (raw - raw.mean(axis=0)) / raw.std(axis=0)
 
     errors = 1 / (1 + np.exp(-intercept - standardized @ weights)) - rows[LABEL].to_numpy(float)
+    gradient = [errors.mean(), *(errors @ standardized / len(rows) + 2 * RIDGE_PENALTY * weights)]
 
     assert len(weights) == 10
-    np.testing.assert_allclose([errors.mean(), *(errors @ standardized / len(rows) + 2 * RIDGE_PENALTY * weights)], 0, atol=1e-11)
+    np.testing.assert_allclose(gradient, 0, atol=1e-11)
 
 
 def test_the_logistic_baseline_of_constant_inputs_and_of_one_class(spark):
-    reviews, games = table_of(spark, "reviews", is_recommended=[True, True, False]), table_of(spark, "games", title=["One"])
+    reviews = table_of(spark, "reviews", is_recommended=[True, True, False])
+    games = table_of(spark, "games", title=["One"])
     weights = fit_ridge_logistic(reviews, games).weights
     assert weights.pop("intercept") == pytest.approx(math.log(2)) and not any(weights.values())
     assert fit_ridge_logistic(reviews.where(LABEL), games).weights == {}

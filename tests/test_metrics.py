@@ -21,7 +21,8 @@ def several_ranges(spark):
 def scored():
     chance = np.random.default_rng(2)
     scores = np.where(chance.random(900) < 1 / 3, 0.0, chance.normal(size=900).round(2))
-    return pd.DataFrame({"part": chance.choice(3, 900, p=[0.8, 0.19, 0.01]), "score": scores, LABEL: scores > chance.normal(size=900)})
+    parts = chance.choice(3, 900, p=[0.8, 0.19, 0.01])
+    return pd.DataFrame({"part": parts, "score": scores, LABEL: scores > chance.normal(size=900)})
 
 
 def metrics_of(spark, rows):

@@ -27,7 +27,8 @@ QUANTILES = [0, 0.2, 0.5, 0.8, 1]
 def assert_quantiles(found, columns, tolerance=1e-15):
     for name, column in columns.items():
         assert found[name].n_values == len(column)
-        np.testing.assert_allclose(found[name].values, np.quantile(column, QUANTILES), tolerance, 1e-15 * abs(column).max())
+        expected = np.quantile(column, QUANTILES)
+        np.testing.assert_allclose(found[name].values, expected, tolerance, 1e-15 * abs(column).max())
 
 
 def test_column_quantiles_are_exact(spark):

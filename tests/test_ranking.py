@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playlens.errors import ParameterError, SchemaError, StorageError
@@ -48,7 +47,8 @@ def many_games(spark):
         **{name: chance.random(N_GAMES) for name in ("helpful", "user_helpful_rate")},
     )
     games = games.iloc[np.where(np.arange(N_GAMES) % 3, np.arange(N_GAMES), 0)]
-    return materialize(spark.createDataFrame(games.assign(app_id=chance.permutation(N_GAMES), review_id=range(N_GAMES))))
+    games = games.assign(app_id=chance.permutation(N_GAMES), review_id=range(N_GAMES))
+    return materialize(spark.createDataFrame(games))
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +64,10 @@ def by_brute_force(recommender, lists, top_n):
     pairs = recommender.candidate_inputs(lists)
     pairs = pairs.join(recommender.profiles(lists).drop(*pairs.columns[1:]), "request_id")
     if recommender.classifier:
-        pairs = recommender.classifier.score(with_playtime_category(pairs))
-    pairs = pairs.selectExpr("request_id", "app_id", f"{'probability' if recommender.classifier else '0.5D'} AS ml_score")
+        pairs = recommender.classifier.score(with_playtime_category(pairs), ["request_id", "app_id"])
+    else:
+        pairs = pairs.withColumn("probability", F.lit(0.5))
+    pairs = pairs.selectExpr("request_id", "app_id", "probability AS ml_score")
 
     def dot(left, right):
         return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
@@ -76,13 +78,19 @@ def by_brute_force(recommender, lists, top_n):
     score = f"{blend.model} * ml_score + {blend.content} * {content} + {blend.quality} * quality_score"
     scored = pairs.join(tastes, "request_id").join(catalog.numbers, "app_id")
     scored = scored.withColumn("recommendation_score", F.expr(f"{score} + {blend.novelty} * {novelty}"))
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.round("recommendation_score", 9).desc(), "app_id"))
-    return scored.select("request_id", rank.alias("rank"), "app_id", "recommendation_score", "ml_score").where(f"rank <= {top_n}")
+    rank = "row_number() OVER (PARTITION BY request_id ORDER BY round(recommendation_score, 9) DESC, app_id) AS rank"
+    return scored.selectExpr("request_id", rank, "app_id", "recommendation_score", "ml_score").where(f"rank <= {top_n}")
 
 
 @pytest.mark.parametrize(
     ("preset", "classifier", "block_games"),
-    [(BASIC, None, N_GAMES), (ENHANCED, None, 150), (BASIC, LINEAR, 250), (ENHANCED, LINEAR, N_GAMES), (BASIC, TREES, N_GAMES)],
+    [
+        (BASIC, None, N_GAMES),
+        (ENHANCED, None, 150),
+        (BASIC, LINEAR, 250),
+        (ENHANCED, LINEAR, N_GAMES),
+        (BASIC, TREES, N_GAMES),
+    ],
 )
 def test_the_search_finds_what_scoring_every_pair_finds(spark, many_games, many_lists, preset, classifier, block_games):
     recommender = replace(Recommender.from_enriched(many_games, preset), classifier=classifier)
@@ -95,13 +103,14 @@ def test_a_shorter_reach_finds_most_of_the_best(many_games, many_lists):
     recommender = Recommender.from_enriched(many_games, BASIC.content_only())
     exact, rough = (recommender.rank(many_lists, reach=reach).toPandas() for reach in (1.0, 0.5))
     assert rough.request_id.value_counts().to_dict() == exact.request_id.value_counts().to_dict()
-    assert (rough.content_score >= rough.request_id.map(exact.groupby("request_id").content_score.min()) - 1e-9).mean() > 0.9
+    tenth_best = rough.request_id.map(exact.groupby("request_id").content_score.min())
+    assert (rough.content_score >= tenth_best - 1e-9).mean() > 0.9
 
 
 @pytest.mark.parametrize("preset", [BASIC, ENHANCED])
 def test_candidate_inputs_follow_their_distributions(many_games, many_lists, preset):
     recommender = Recommender.from_enriched(many_games, preset)
-    profiles = recommender.profiles(many_lists).select("request_id", "user_avg_hours", "user_helpful_rate", "game_avg_hours")
+    profiles = recommender.profiles(many_lists).drop("hours", "helpful", "hours_vs_game_avg")
     own = many_games.selectExpr("app_id", "game_avg_hours AS own_hours", "mac AS own_mac")
     pairs = recommender.candidate_inputs(many_lists).join(profiles, "request_id").join(own, "app_id").toPandas()
 
@@ -115,8 +124,9 @@ def test_candidate_inputs_follow_their_distributions(many_games, many_lists, pre
 
     votes = 10 * pairs.user_helpful_rate
     helpful, funny = (pairs.helpful - votes) / np.sqrt(votes), (pairs.funny - 0.5) / 0.5**0.5
-    for centered in (pairs.z, pairs.z**2 - 1, helpful, helpful**2 - 1, funny, funny**2 - 1, helpful * funny, pairs.z * funny):
-        assert abs(centered.mean()) < 5 * centered.sem()
+    for draw, other in ((pairs.z, helpful), (helpful, funny), (funny, pairs.z)):
+        for centered in (draw, draw**2 - 1, draw * other):
+            assert abs(centered.mean()) < 5 * centered.sem()
 
 
 def test_the_model_can_read_a_candidates_own_features(many_games, many_lists):
@@ -133,8 +143,10 @@ def recommend_among(spark, preset, liked, **columns):
 
 
 def test_content_by_hand_with_most_columns_absent(spark):
-    assert values(recommend_among(spark, BASIC, [2], price_final=[1.0, 2.0, 3.0]), "content_score", "quality_score") == [(0, 0), (0.5, 0)]
-    assert values(recommend_among(spark, BASIC, [0, 2], price_final=[0.1, 0.2, 0.3, 0.0, 0.4]), "content_score") == [0.5] * 3
+    opposite_and_average = recommend_among(spark, BASIC, [2], price_final=[1.0, 2.0, 3.0])
+    assert values(opposite_and_average, "content_score", "quality_score") == [(0, 0), (0.5, 0)]
+    without_taste = recommend_among(spark, BASIC, [0, 2], price_final=[0.1, 0.2, 0.3, 0.0, 0.4])
+    assert values(without_taste, "content_score") == [0.5] * 3
     assert values(recommend_among(spark, BASIC, [2], title=["a", "b", "c"]), "content_score") == [0, 0]
 
 
@@ -144,7 +156,7 @@ def test_novelty_is_relative_to_the_most_reviewed_candidate(spark):
 
 
 def test_quality_of_a_game_without_any_values(spark):
-    game = spark.sql("SELECT double(NULL) AS positive_ratio, double(NULL) AS user_reviews, double(NULL) AS game_rec_rate")
+    game = table_of(spark, "games", title=["One"]).selectExpr("*", "double(NULL) AS game_rec_rate")
     scores = game.select(*(quality_score(game.columns, preset.quality) for preset in (BASIC, ENHANCED))).first()
     assert tuple(scores) == pytest.approx((0.370794, 0.477329), abs=1e-6)
 
@@ -172,7 +184,8 @@ def test_recommending_with_the_trained_model(spark, odd_tables, odd_run, saved,
 
 
 def test_own_game_inputs_change_the_model_scores_only(spark, odd_tables, odd_run):
-    usual, own = (job(spark, odd_tables, odd_run, 100) for job in (recommending.recommend_enhanced, recommending.recommend_with_game_inputs))
+    usual = recommending.recommend_enhanced(spark, odd_tables, odd_run, top_n=100)
+    own = recommending.recommend_with_game_inputs(spark, odd_tables, odd_run, top_n=100)
     by_model = ("rank", "ml_score", "recommendation_score")
     assert_same_rows(own.drop(*by_model), usual.drop(*by_model))
     assert not own.exceptAll(usual).isEmpty()
@@ -183,6 +196,7 @@ def test_recommending_from_saved_paths(spark, odd_tables, saved, tmp_path):
     rest = (f"{odd_tables}/liked_games.parquet", str(tmp_path))
     found = recommending.recommend(spark, *saved, *rest, "enhanced", top_n=2, min_reviews=20_000, diversity_factor=0.0)
     assert found.selectExpr("max(rank)", "min(user_reviews) >= 20000", "max(novelty)").first() == (2, True, 0)
+    assert [row.rank for row in recommending.recommend_for_ids(spark, *saved, (32, 33), top_n=3).collect()] == [1, 2, 3]
 
     read_stage(spark, features_path).drop("discount").write.parquet(str(tmp_path / "narrow.parquet"))
     with pytest.raises(SchemaError, match="discount"):
@@ -204,7 +218,8 @@ def test_every_request_is_answered_once(spark, odd_tables, odd_run, saved):
     games = {request_id: [] for request_id, kind in values(requests, "request_id", "kind") if kind != MALFORMED}
     for answer in answers.orderBy("rank").collect():
         games[answer.request_id].append({"id": answer.id, "name": answer.name})
-    written = [json.loads(line) for file in Path(odd_run, "replies").glob("*.json") for line in file.read_bytes().splitlines()]
+    reply_files = Path(odd_run, "replies").glob("*.json")
+    written = [json.loads(line) for file in reply_files for line in file.read_bytes().splitlines()]
     assert {reply["request_id"]: reply["games"] for reply in written} == games and len(written) == len(games)
     assert read_stage(spark, f"{odd_run}/requests_quarantine").count() == requests.count() - len(games)
 
@@ -223,5 +238,6 @@ def test_rough_content_matches_have_exact_scores(spark, odd_tables):
 def test_ranking_quality_sums_up_the_held_out_ranks(spark, odd_tables):
     ranks = ranking.held_out_game_ranks(spark, odd_tables).toPandas()
     found = ranking.held_out_ranking_quality(spark, odd_tables).where("preset = 'basic' AND cutoff = 10").first()
-    gains = [ranks.hit, (10 / ranks.n_candidates).clip(0, 1), ranks.hit / ranks.hidden_rank, ranks.hit / np.log2(ranks.hidden_rank + 1)]
+    hit, place = ranks.hit, ranks.hidden_rank
+    gains = [hit, (10 / ranks.n_candidates).clip(0, 1), hit / place, hit / np.log2(place + 1)]
     assert found[2:] == pytest.approx((len(ranks), *map(np.mean, gains)))

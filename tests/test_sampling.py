@@ -37,11 +37,13 @@ def test_crowded_bins_are_split_in_further_passes(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_LATER_PASS_BITS", 3)
     rows = verdicts(spark, 7000, 3000)
     drawn = rows.where(Lottery(rows, 1, "test").by_class(ClassCounts(1234, 2345)).is_drawn)
-    assert_same_rows(drawn, lowest_tickets(rows.where(LABEL), 1234).union(lowest_tickets(rows.where(f"NOT {LABEL}"), 2345)))
+    expected = lowest_tickets(rows.where(LABEL), 1234).union(lowest_tickets(rows.where(f"NOT {LABEL}"), 2345))
+    assert_same_rows(drawn, expected)
 
 
 @pytest.mark.parametrize(
-    ("positive", "negative", "cap", "size"), [(7, 3, None, 3), (3, 7, 2, 2), (5, 5, 9, 5), (5, 0, None, 0), (0, 0, 1, 0)]
+    ("positive", "negative", "cap", "size"),
+    [(7, 3, None, 3), (3, 7, 2, 2), (5, 5, 9, 5), (5, 0, None, 0), (0, 0, 1, 0)],
 )
 def test_balanced_sizes(spark, positive, negative, cap, size):
     rows = verdicts(spark, positive, negative)

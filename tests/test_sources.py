@@ -25,7 +25,7 @@ def test_every_value_survives_a_trip_through_csv(spark, odd_tables, tmp_path, ta
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "reviews.csv").write_text(
+    (tmp_path / "recommendations.csv").write_text(
         "app_id,helpful,funny,date,is_recommended,hours,user_id,review_id,language\n3,1,,2020-01-05,True,NaN,2,1,pl\n"
     )
     (review,) = read_table(spark, str(tmp_path), "reviews").collect()
@@ -46,12 +46,18 @@ def test_accounts_are_loaded_from_a_folder_of_files(spark, tmp_path):
     for name, records in {"a": f"{2**63 - 1},,0\n", "b": f"{-(2**63)},5,\n1,2,3\n", "c": ""}.items():
         (folder / f"{name}.csv").write_text("user_id,products,reviews_written\n" + records)
     for _ in range(2):
-        loaded = ingest.ingest_accounts(spark, str(tmp_path), str(tmp_path / "out"))
+        loaded = ingest.ingest_export(spark, str(tmp_path), "user_accounts", str(tmp_path / "out"))
     assert values(loaded, *loaded.columns) == [(-(2**63), 5, None), (1, 2, 3), (2**63 - 1, None, 0)]
 
     (folder / "d.csv").write_text("products,user_id,reviews_written\n1,2,3\n")
     with pytest.raises(Exception, match="header does not conform"):
-        ingest.ingest_accounts(spark, str(tmp_path))
+        ingest.ingest_export(spark, str(tmp_path), "user_accounts")
+
+
+def test_metadata_is_read_from_json_files(spark, tmp_path):
+    (tmp_path / "games_metadata.json").write_text('{"app_id": 1, "tags": ["RPG"], "other": 5}\n{"app_id": 2}\n')
+    metadata = read_table(spark, str(tmp_path), "games_metadata")
+    assert values(metadata, *metadata.columns) == [(1, None, ["RPG"]), (2, None, None)]
 
 
 def test_unusable_inputs_are_named(spark, tmp_path):

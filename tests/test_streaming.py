@@ -8,8 +8,9 @@ import pytest
 
 from playlens.learning.classifier import Classifier
 from playlens.plans import cleaning_sql, features_sql, ingest_sql, recommending, refresh_sql
-from playlens.sources.schemas import LABEL
+from playlens.sources.schemas import LABEL, REVIEW_MEASURES
 from playlens.sources.stages import read_stage
+from playlens.sources.tables import read_table
 from playlens.streaming import requests, reviews
 from playlens.streaming.batches import BatchLog, read_arrivals
 from tests import odd_rows
@@ -51,7 +52,8 @@ def test_ingesting_keeps_the_first_good_line_of_each_review(spark, odd_tables, r
 
 
 def test_upserting_keeps_the_latest_versions(odd_tables, run_with_a_crash):
-    assert_matches_sql(run_with_a_crash(reviews.upsert_reviews, "review_updates"), refresh_sql.LATEST_UPDATES, odd_tables)
+    table = run_with_a_crash(reviews.upsert_reviews, "review_updates")
+    assert_matches_sql(table, refresh_sql.LATEST_UPDATES, odd_tables)
 
 
 def test_cleaning_releases_each_qualifying_review_once(odd_tables, run_with_a_crash):
@@ -70,8 +72,9 @@ def test_traffic_counts_each_request_in_its_own_clock_hour(spark, odd_tables, ru
         table = run_with_a_crash(requests.request_traffic, "api_requests")
     log = run_sql(ingest_sql.CLASSIFIED_REQUESTS, odd_tables).to_pandas()
     log["n_ids"] = log.app_ids.str.len().where(log.kind == "well_formed", 0)
+    kinds = ("well_formed", "empty", "malformed")
     expected = [
-        (hour, len(rows), *(sum(rows.kind == kind) for kind in ("well_formed", "empty", "malformed")), sum(rows.n_ids), max(rows.n_ids))
+        (hour, len(rows), *(sum(rows.kind == kind) for kind in kinds), sum(rows.n_ids), max(rows.n_ids))
         for hour, rows in log.groupby(log.received_at.dt.floor("h"))
     ]
     assert values(table, *table.columns) == expected
@@ -85,7 +88,7 @@ def test_answers_equal_those_of_the_batch_job(spark, odd_tables, odd_run, run_wi
     assert_same_rows(set_aside, read_stage(spark, str(tmp_path / "batch" / "requests_quarantine")))
 
 
-def test_a_review_sent_again_scores_as_it_does_in_the_enriched_table(spark, odd_run, run_with_a_crash):
+def test_a_review_sent_again_scores_as_it_does_in_the_enriched_table(spark, odd_tables, odd_run, run_with_a_crash):
     changed_at = ROWS["review_updates"][0][1]
     updates = [(update_id, changed_at, *review) for update_id, review in enumerate(ROWS["reviews"])]
     saved = (f"{odd_run}/model", f"{odd_run}/enriched")
@@ -97,8 +100,8 @@ def test_a_review_sent_again_scores_as_it_does_in_the_enriched_table(spark, odd_
     assert values(scores, "update_id", LABEL, "known_user", "known_game") == expected
     assert scores.where("probability BETWEEN 0 AND 1").count() == len(updates)
 
-    priced = {game[0] for game in ROWS["games"] if game[5] is not None and game[7] is not None and game[7] >= 0}
-    complete = [review[0] for review in ROWS["reviews"] if review[2] in priced and None not in review[4:7] and review[4] > 0]
-    in_batch = Classifier.load(spark, saved[0]).score(enriched.where(enriched.review_id.isin(complete)))
+    given = read_table(spark, odd_tables, "reviews").join(read_table(spark, odd_tables, "games"), "app_id")
+    without_gaps = given.dropna(subset=[*REVIEW_MEASURES, "price_final", "positive_ratio"])
+    in_batch = Classifier.load(spark, saved[0]).score(enriched.join(without_gaps, "review_id", "semi"))
     assert in_batch.count() > 500
-    assert_same_rows(*(rows.join(in_batch, "review_id", "semi").select("review_id", "probability") for rows in (scores, in_batch)))
+    assert_same_rows(scores.join(in_batch, "review_id", "semi").select(*in_batch.columns), in_batch)

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from playlens.errors import ParameterError, SchemaError
@@ -10,14 +11,15 @@ from playlens.features.training_rows import MODEL_FEATURES
 from playlens.learning.classifier import Classifier
 from playlens.learning.evaluation import evaluation_sample
 from playlens.operators.sampling import ClassCounts, class_counts
-from playlens.plans import training
+from playlens.plans import evaluating, training
+from playlens.plans.refresh_sql import UPDATED_REVIEWS
 from playlens.plans.sampling import training_table
 from playlens.plans.training_run import STAGES, TrainingRun
 from playlens.sources.schemas import LABEL
 from playlens.sources.stages import MANIFEST, read_stage
 from playlens.sources.tables import read_table
 from tests import odd_rows
-from tests.helpers import assert_same_rows, pairwise_auc, values, write_tables
+from tests.helpers import assert_same_rows, pairwise_auc, run_sql, values, write_tables
 
 
 @pytest.fixture
@@ -102,15 +104,15 @@ def test_modeling_reports_the_metrics_of_held_out_rows(spark, odd_tables, output
     scored = Classifier.load(spark, f"{output_dir}/model").score(table.where(evaluation_sample(table).is_drawn))
     assert metrics["auc"] == pytest.approx(auc_of(scored)) and metrics["auc"] > 0.75
     assert metrics["accuracy"] == scored.where(f"predicted = {LABEL}").count() / scored.count()
-    assert metrics.items() < dict(training.model_extended_report(spark, odd_tables, output_dir).collect()).items()
-    importance = training.feature_importance(spark, odd_tables, output_dir)
+    assert metrics.items() < dict(evaluating.model_extended_report(spark, odd_tables, output_dir).collect()).items()
+    importance = evaluating.feature_importance(spark, odd_tables, output_dir)
     assert values(importance, "rank") == list(range(1, 11))
     assert_same_rows(importance, read_stage(spark, f"{output_dir}/feature_importance"))
 
 
 def test_scores_and_their_metrics_agree(spark, odd_tables, output_dir, enriched):
     fitted = training.train_classifier(spark, odd_tables, output_dir, max_fitted_rows=500)
-    scores = training.score_reviews(spark, odd_tables, output_dir)
+    scores = evaluating.score_reviews(spark, odd_tables, output_dir)
     assert fitted.where("fitted").count() == 500
     assert scores.count() == enriched.count()
     assert_same_rows(fitted.drop("fitted"), scores.drop("user_id", "app_id").join(fitted, "review_id", "semi"))
@@ -118,7 +120,7 @@ def test_scores_and_their_metrics_agree(spark, odd_tables, output_dir, enriched)
 
     described = scores.join(enriched.select("review_id", "playtime_category"), "review_id").dropna().toPandas()
     segments = {"all": described, **dict(list(described.groupby("playtime_category")))}
-    report = training.model_metrics_by_playtime(spark, odd_tables, output_dir).collect()
+    report = evaluating.model_metrics_by_playtime(spark, odd_tables, output_dir).collect()
     assert {row.playtime_category for row in report} == set(segments)
     for category, *found in report:
         rows = segments[category]
@@ -126,6 +128,21 @@ def test_scores_and_their_metrics_agree(spark, odd_tables, output_dir, enriched)
         assert found == pytest.approx([*counts, (rows[LABEL] == rows.predicted).mean(), pairwise_auc(rows[LABEL], rows.probability)])
 
 
+def test_calibration_bands_cover_all_labeled_reviews(spark, odd_tables, odd_run, enriched):
+    scored = Classifier.load(spark, f"{odd_run}/model").score(enriched).dropna().toPandas()
+    bands = scored.groupby((4 * scored.probability).astype(int) + 1)
+    expected = [(band, len(rows), rows.probability.mean(), rows[LABEL].mean()) for band, rows in bands]
+    found = evaluating.model_calibration(spark, odd_tables, odd_run, bands=4)
+    np.testing.assert_allclose(values(found, *found.columns), expected)
+
+
+def test_new_reviews_are_judged_in_their_latest_version(spark, odd_tables, odd_run):
+    report = evaluating.model_metrics_on_new_reviews(spark, odd_tables, odd_run).toPandas().set_index("known")
+    new = run_sql(f"FROM ({UPDATED_REVIEWS}) WHERE origin = 'inserted' AND {LABEL} IS NOT NULL", odd_tables)
+    assert report.n_reviews["all"] == report.n_reviews.drop("all").sum() == new.num_rows
+    assert report.auc["user_and_game"] > 0.7
+
+
 def test_the_leaderboard_keeps_its_winner(spark, odd_tables, output_dir):
     board = training.model_leaderboard(spark, odd_tables, output_dir).orderBy("validation_auc").collect()
     assert [entry.chosen for entry in board] == [False, False, False, True]
