@@ -65,10 +65,12 @@ class ReviewFeatures:
 
     The tables per user and per game are stored on the way, where Spark cannot prune them. So a job that reads just
     some columns names them in ``only``, and no others are computed; ids, label and playtime category always stay.
-    With ``exact=False``, every median and quantile takes one pass and is right within 0.8%.
+    The rank of every median and quantile may be off by a share ``rank_error`` of its values, which saves passes.
     """
 
-    def __init__(self, reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, exact: bool = True):
+    def __init__(
+        self, reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, rank_error: float = 0.0
+    ):
         derived = [*USER_FEATURES, *GAME_FEATURES, *INTERACTION_FEATURES, *POPULARITY_FEATURES, "playtime_category"]
         columns = list(dict.fromkeys([*reviews.columns, *games.columns, *derived]))
         if only is not None:
@@ -79,10 +81,10 @@ class ReviewFeatures:
             return user_table(reviews, games, [name for name in USER_FEATURES if name in needed])
 
         def of_games() -> Lookup:
-            table = game_table(reviews, games, needed, exact=exact)
-            return with_popularity(table, exact) if needed & {"is_popular_game", "is_niche_game"} else table
+            table = game_table(reviews, games, needed, rank_error=rank_error)
+            return with_popularity(table, rank_error) if needed & {"is_popular_game", "is_niche_game"} else table
 
-        self._exact = exact
+        self._rank_error = rank_error
         self._tables = in_parallel(reviews.sparkSession, of_users, of_games)
         self._reviews, self._columns = nan_to_null(reviews), columns
 
@@ -97,15 +99,17 @@ class ReviewFeatures:
     def rows_and_medians(self, skip: Collection[str] = ()) -> tuple[DataFrame, dict[str, ColumnQuantiles]]:
         """``rows``, and the median of each numeric column over them."""
         rows = self.rows(reread=True)
-        return rows, medians(rows, self._tables, skip, self._exact)
+        return rows, medians(rows, self._tables, skip, self._rank_error)
 
 
-def enrich(reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, exact: bool = True) -> DataFrame:
+def enrich(
+    reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, rank_error: float = 0.0
+) -> DataFrame:
     """The enriched table of cleaned ``reviews``, or ``only`` some of its columns.
 
     Extra input columns pass through. They are filled like the others if they have gaps, and else keep their type.
     """
-    rows, fills = ReviewFeatures(reviews, games, only, exact).rows_and_medians(skip=_COMPLETE_FEATURES)
+    rows, fills = ReviewFeatures(reviews, games, only, rank_error).rows_and_medians(skip=_COMPLETE_FEATURES)
     extra = [name for name in (*reviews.columns, *games.columns) if name in fills and name not in REVIEWS | GAMES]
     if extra:
         n_reviews = reviews.count()

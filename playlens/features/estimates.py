@@ -1,4 +1,4 @@
-"""Quantiles from mergeable sketches: one pass, with a bounded error in rank."""
+"""Estimated quantiles, for a cheap look at a very large review table."""
 
 from __future__ import annotations
 
@@ -6,29 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playlens.functions.numeric import named, nan_to_null
-
-
-def sketched_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 5_000
-) -> DataFrame:
-    """``(feature, pct, n_values, estimate)``. An estimate's rank is off by at most ``n_values / accuracy``."""
-    fractions = ", ".join(str(percent / 100) for percent in percents)
-    sketches = {
-        name: f"""struct(count({name}) AS n_values,
-                         percentile_approx(CAST({name} AS DOUBLE), array({fractions}), {accuracy}) AS estimates)"""
-        for name in columns
-    }
-    return (
-        nan_to_null(rows)
-        .agg(*named(sketches))
-        .unpivot([], None, "feature", "sketch")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, pct)")
-        .selectExpr("feature", "pct", "sketch.n_values", "sketch.estimates[place] AS estimate")
+from playlens.features.games import game_table
+from playlens.operators.quantiles import column_quantiles, weighted_quantiles
+from playlens.session import in_parallel
+from playlens.sources.schemas import CATALOG_MEASURES, REVIEW_MEASURES, present
+from playlens.sources.tables import small_table
+
+
+def quantile_estimates(reviews: DataFrame, games: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
+    """``(feature, pct, n_values, estimate)`` for the raw measures of reviews and, once per review, of their games."""
+    spark, quantiles = reviews.sparkSession, [percent / 100 for percent in percents]
+    from_catalog = present(games, CATALOG_MEASURES)
+    of_reviews, of_games = in_parallel(
+        spark,
+        lambda: column_quantiles(reviews, REVIEW_MEASURES, quantiles, rank_error=rank_error),
+        lambda: weighted_quantiles(game_table(reviews, games, from_catalog), from_catalog, quantiles, rank_error),
     )
-
-
-def sketched_median_hours(reviews: DataFrame, accuracy: int = 500) -> DataFrame:
-    """``(app_id, n_values, median_hours)``. A median's rank is off by at most ``n_values / accuracy``."""
-    estimates = {"n_values": "count(hours)", "median_hours": f"percentile_approx(hours, 0.5, {accuracy})"}
-    return nan_to_null(reviews).where("app_id IS NOT NULL").groupBy("app_id").agg(*named(estimates))
+    estimates = [
+        (feature, percent, found.n_values, estimate)
+        for feature, found in (of_reviews | of_games).items()
+        for percent, estimate in zip(percents, found.values)
+    ]
+    return small_table(spark, estimates, "feature string, pct int, n_values bigint, estimate double")

@@ -67,7 +67,11 @@ def with_catalog(statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_table(
-    reviews: DataFrame, games: DataFrame, only: Collection[str] | None = None, min_reviews: int = 1, exact: bool = True
+    reviews: DataFrame,
+    games: DataFrame,
+    only: Collection[str] | None = None,
+    min_reviews: int = 1,
+    rank_error: float = 0.0,
 ) -> Lookup:
     """One stored row per game that has ``min_reviews``, weighted by its reviews: catalog columns and features.
 
@@ -79,15 +83,16 @@ def game_table(
         described = described.selectExpr(*map(quoted, kept))
         if "game_median_hours" not in only:
             return Lookup.store(described, "app_id")
-    return with_median(described, reviews, "app_id", "hours", "game_median_hours", exact)
+    table = with_median(described, reviews, "app_id", "hours", rank_error)
+    return table.derive(table.rows.withColumnRenamed("median", "game_median_hours"))
 
 
-def with_popularity(table: Lookup, exact: bool = True) -> Lookup:
+def with_popularity(table: Lookup, rank_error: float = 0.0) -> Lookup:
     """Add the popular and niche flags, and their thresholds on ``user_reviews``, to a ``game_table``.
 
     The thresholds are quantiles over reviews, not over games: a game weighs as much as it has reviews.
     """
-    found = weighted_quantiles(table, ["user_reviews"], [NICHE_QUANTILE, POPULAR_QUANTILE], exact)
+    found = weighted_quantiles(table, ["user_reviews"], [NICHE_QUANTILE, POPULAR_QUANTILE], rank_error)
     niche_below, popular_above = map(double_literal, found["user_reviews"].values)
     flags = {
         "niche_below": niche_below,

@@ -25,7 +25,7 @@ def measures(rows: DataFrame, skip: Collection[str] = ()) -> list[str]:
 
 
 def medians(
-    rows: DataFrame, attached: Sequence[Lookup] = (), skip: Collection[str] = (), exact: bool = True
+    rows: DataFrame, attached: Sequence[Lookup] = (), skip: Collection[str] = (), rank_error: float = 0.0
 ) -> dict[str, ColumnQuantiles]:
     """The median of each of the ``measures`` over all rows.
 
@@ -33,8 +33,9 @@ def medians(
     """
     names = measures(rows, skip)
     own = [name for name in names if not any(name in table.rows.columns for table in attached)]
-    searches = [partial(column_quantiles, rows, own, [0.5], exact=exact)]
-    searches += [partial(weighted_quantiles, table, present(table.rows, names), [0.5], exact) for table in attached]
+    searches = [partial(column_quantiles, rows, own, [0.5], rank_error=rank_error)]
+    for table in attached:
+        searches.append(partial(weighted_quantiles, table, present(table.rows, names), [0.5], rank_error))
     return {name: median for found in in_parallel(rows.sparkSession, *searches) for name, median in found.items()}
 
 

@@ -74,7 +74,8 @@ class Stack:
     kind: str = field(default="stack", init=False)
 
     def formula(self, inputs: str) -> str:
-        return self.second_level.formula([mean_formula([model.formula(inputs) for model in bag]) for bag in self.bags])
+        means = ", ".join(mean_formula([model.formula("_row") for model in bag]) for bag in self.bags)
+        return _bound("_row", inputs, _bound("_means", f"array({means})", self.second_level.formula("_means")))
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
         means = [sum(model.evaluate(inputs) for model in bag) / len(bag) for bag in self.bags]
@@ -126,7 +127,12 @@ def _tree_sum_formula(trees: Sequence[Tree], inputs: str) -> str:
     step = f"IF(_inputs[{int_array(numbers)}[_node]] <= {value}, {int_array(lows)}[_node], {int_array(highs)}[_node])"
     leaf = f"aggregate(array_repeat(0, {max(depths)}), _root, (_node, _level) -> {step}, _node -> {value})"
     total = f"aggregate({int_array(roots)}, 0D, (_sum, _root) -> _sum + {leaf})"
-    return f"transform(array({inputs}), _inputs -> {total})[0]"
+    return _bound("_inputs", inputs, total)
+
+
+def _bound(name: str, value: str, formula: str) -> str:
+    """SQL that computes ``value`` once, for use under ``name`` in ``formula``."""
+    return f"transform(array({value}), {name} -> {formula})[0]"
 
 
 def _sigmoid_formula(margin: str) -> str:

@@ -80,5 +80,5 @@ def _unseen_scores(rows: DataFrame, bags: Mapping[str, Sequence[Model]]) -> Data
     for name, bag in bags.items():
         columns = [f"{name}_without_{fold}" for fold in range(len(bag))]
         members |= {column: model.formula(ENCODED) for column, model in zip(columns, bag)}
-        means[name] = f"coalesce(array({', '.join(columns)})[fold], {mean_formula(columns)})"
+        means[name] = f"IF(fold IS NULL, {mean_formula(columns)}, array({', '.join(columns)})[fold])"
     return rows.select(*_ROW_COLUMNS, *named(members)).select(*_ROW_COLUMNS, *named(means))

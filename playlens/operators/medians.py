@@ -1,12 +1,14 @@
-"""The exact median of each group, without gathering a group's values in one task.
+"""The median of each group, without gathering a group's values in one task.
 
-This is the search of ``quantiles``, kept in Spark because there may be any number of groups. Values are counted into
-bins with map-side aggregation, so a task sees at most a fixed number of bins per group, however hot the group is.
+The exact one comes from the search of ``quantiles``, kept in Spark because there may be any number of groups. Values
+are counted into bins on the map side, so a task sees at most a fixed number of bins per group, however hot it is.
 A group's bracket says that its median lies at ``position`` among the ``n`` values from ``lo`` to ``hi``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,28 +17,33 @@ from playlens.operators.lookup import Lookup
 from playlens.operators.quantiles import NARROWING_BINS
 
 # Bins that are 0.025% wide hold one playtime each, up to some hundred hours. So one pass is usually enough.
-_EXACT_BITS = 13
-# Bins that are 0.8% wide.
-_ESTIMATE_BITS = 8
+_FIRST_PASS_BITS = 13
 
 _IS_OPEN = "bracket.lo < bracket.hi AND bracket.n > 2 AND bracket.position NOT IN (0, bracket.n - 1)"
 _MEDIAN = "bracket.lo + coalesce((bracket.hi - bracket.lo) * try_divide(bracket.position, bracket.n - 1), 0D)"
 
 
-def with_median(groups: DataFrame, rows: DataFrame, key: str, column: str, name: str, exact: bool = True) -> Lookup:
-    """Store ``groups``, which has one row per key, with the median of ``column`` among that key's ``rows``.
+def sketched_median(rows: DataFrame, key: str, column: str, rank_error: float) -> DataFrame:
+    """Per non-null key, ``n_values`` and a ``median`` whose rank is off by at most a share ``rank_error`` of them."""
+    estimates = {"n_values": "count(value)", "median": f"percentile_approx(value, 0.5, {math.ceil(1 / rank_error)})"}
+    values = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"nanvl(double({quoted(column)}), NULL) AS value")
+    return values.groupBy(key).agg(*named(estimates))
+
 
-    With ``exact=False`` there is one pass with smaller histograms, and each median is right within 0.8% of its value.
-    """
+def with_median(groups: DataFrame, rows: DataFrame, key: str, column: str, rank_error: float = 0.0) -> Lookup:
+    """Store ``groups``, which has one row per key, with the ``median`` of ``column`` among that key's ``rows``."""
+    if rank_error:
+        estimates = sketched_median(rows, key, column, rank_error).select(key, "median")
+        return Lookup.store(groups.join(estimates, key, "left"), key)
     values = rows.selectExpr(key, f"double({quoted(column)}) AS value").where("abs(value) < double('inf')")
-    first_bin = leading_bits("value", _EXACT_BITS if exact else _ESTIMATE_BITS)
+    first_bin = leading_bits("value", _FIRST_PASS_BITS)
     brackets = _brackets(values.withColumn("position", F.lit(None).cast("double")), key, first_bin)
     table = _store(groups.join(brackets, key, "left"), key)
-    while exact and table.totals["n_open"]:
+    while table.totals["n_open"]:
         narrowed = _narrow(table, values).withColumnRenamed("bracket", "narrowed")
         updated = table.rows.join(narrowed, key, "left").withColumn("bracket", F.coalesce("narrowed", "bracket"))
         table = _store(updated.drop("narrowed"), key)
-    return table.derive(table.rows.withColumn(name, F.expr(_MEDIAN)).drop("bracket"))
+    return table.derive(table.rows.withColumn("median", F.expr(_MEDIAN)).drop("bracket"))
 
 
 def _store(groups: DataFrame, key: str) -> Lookup:

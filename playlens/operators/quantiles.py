@@ -11,7 +11,7 @@ The quantile ``q`` of ``n`` values lies at position ``q * (n - 1)``, counted fro
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import product
@@ -24,8 +24,8 @@ from playlens.functions.numeric import double_array, leading_bits, named, quoted
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.session import PERCENTILE_VALUES, size_limit
 
-# A bin of the first pass is at most 0.8% wide.
-_FIRST_PASS_BITS = 8
+# A bin of the first pass is at most 0.4% wide.
+_FIRST_PASS_BITS = 9
 NARROWING_BINS = 65_536
 
 
@@ -67,11 +67,11 @@ class _Bracket:
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float], weight: str = "1", exact: bool = True
+    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float], weight: str = "1", rank_error: float = 0.0
 ) -> dict[str, ColumnQuantiles]:
     """Quantiles of whole columns, all found in the same passes. A row counts ``weight`` times; null and NaN never.
 
-    With ``exact=False`` there is one pass, and each quantile is right within 0.8% of its value.
+    A search ends early once its bin holds no more than a share ``rank_error`` of the values.
     """
     searches = list(product(columns, quantiles))
     if not searches:
@@ -79,24 +79,30 @@ def column_quantiles(
     stacked = f"posexplode(array({', '.join(_as_number(name) for name, _ in searches)})) AS (search_no, value)"
     values = rows.selectExpr(f"bigint({weight}) AS weight", stacked)
 
-    histograms = _histograms(values, [_Bracket()] * len(searches))
-    sizes = [int(bins.n.sum()) for bins in histograms]
-    brackets = [_locate(bins, Fraction(str(q)) * (n - 1)) for bins, n, (_, q) in zip(histograms, sizes, searches)]
-    while exact and not all(bracket.is_settled for bracket in brackets):
-        histograms = _histograms(values, [None if bracket.is_settled else bracket for bracket in brackets])
-        brackets = [old if old.is_settled else _locate(bins, old.position) for old, bins in zip(brackets, histograms)]
+    # The searches of a column share its first histogram.
+    first = {name: place * len(quantiles) for place, name in enumerate(columns)}
+    histograms = _histograms(values, len(searches), dict.fromkeys(first.values(), _Bracket()))
+    n_values = {name: int(histograms[search_no].n.sum()) for name, search_no in first.items()}
+    brackets = [_locate(histograms[first[name]], Fraction(str(q)) * (n_values[name] - 1)) for name, q in searches]
+
+    def is_open(search_no: int) -> bool:
+        bracket, (name, _) = brackets[search_no], searches[search_no]
+        return not bracket.is_settled and bracket.n > rank_error * n_values[name]
+
+    while still_open := {search_no: brackets[search_no] for search_no in filter(is_open, range(len(searches)))}:
+        for search_no, bins in _histograms(values, len(searches), still_open).items():
+            brackets[search_no] = _locate(bins, brackets[search_no].position)
 
     found = {search: bracket.value for search, bracket in zip(searches, brackets)}
-    n_values = {name: n for (name, _), n in zip(searches, sizes)}
     return {name: ColumnQuantiles(n_values[name], tuple(found[name, q] for q in quantiles)) for name in columns}
 
 
 def weighted_quantiles(
-    table: Lookup, columns: Sequence[str], quantiles: Sequence[float], exact: bool = True
+    table: Lookup, columns: Sequence[str], quantiles: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, ColumnQuantiles]:
     """What ``column_quantiles`` would find if ``table`` were attached to the rows that its weights count."""
     if not columns or table.size * len(columns) > size_limit(table.rows.sparkSession, PERCENTILE_VALUES):
-        return column_quantiles(table.rows, columns, quantiles, WEIGHT, exact)
+        return column_quantiles(table.rows, columns, quantiles, WEIGHT, rank_error)
     stacked = f"posexplode(array({', '.join(map(_as_number, columns))})) AS (column_no, value)"
     summary = {"n_values": f"sum({WEIGHT})", "quantiles": f"percentile(value, {double_array(quantiles)}, {WEIGHT})"}
     per_column = table.rows.selectExpr(WEIGHT, stacked).dropna().groupBy("column_no").agg(*named(summary))
@@ -111,11 +117,12 @@ def _as_number(name: str) -> str:
     return f"IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}) + 0D, NULL)"
 
 
-def _histograms(values: DataFrame, brackets: Sequence[_Bracket | None]) -> list[pd.DataFrame]:
-    """Per search, the bins inside its bracket in ascending order, each with its weight ``n`` and its range."""
+def _histograms(values: DataFrame, n_searches: int, brackets: Mapping[int, _Bracket]) -> dict[int, pd.DataFrame]:
+    """For each of these searches, the bins inside its bracket in ascending order, with their weight ``n`` and range."""
     nothing = _Bracket(lo=1.0, hi=0.0, n=0)
+    in_order = [brackets.get(search_no, nothing) for search_no in range(n_searches)]
     lo, hi, width = (
-        f"{double_array(getattr(bracket or nothing, field) for bracket in brackets)}[search_no]"
+        f"{double_array(getattr(bracket, field) for bracket in in_order)}[search_no]"
         for field in ("lo", "hi", "bin_width")
     )
     bin_no = f"""CASE {width} WHEN double('inf') THEN {leading_bits("value", _FIRST_PASS_BITS)} WHEN 0D THEN value
@@ -128,7 +135,7 @@ def _histograms(values: DataFrame, brackets: Sequence[_Bracket | None]) -> list[
         .to_pandas()
         .sort_values("lo")
     )
-    return [bins[bins.search_no == search_no] for search_no in range(len(brackets))]
+    return {search_no: bins[bins.search_no == search_no] for search_no in brackets}
 
 
 def _locate(bins: pd.DataFrame, position: Fraction) -> _Bracket:

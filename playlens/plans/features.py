@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.features import estimates, gaps
+from playlens.features import gaps
 from playlens.features.enrichment import INTERACTION_FEATURES, ReviewFeatures, enrich
+from playlens.features.estimates import quantile_estimates
 from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES, game_table, with_popularity
 from playlens.features.snapshot import first_values
 from playlens.features.training_rows import playtime_vocabulary, with_every_indicator
 from playlens.features.users import USER_FEATURES, user_table
 from playlens.functions.numeric import with_formulas
 from playlens.functions.playtime import indicator_formulas, with_playtime_category
-from playlens.operators.lookup import Lookup
+from playlens.operators.medians import sketched_median
 from playlens.plans.training_run import TrainingRun
 from playlens.ranking.catalog import is_eligible
 from playlens.ranking.presets import PRESETS
-from playlens.sources.schemas import CATALOG_MEASURES, ID_COLUMNS, REVIEW_MEASURES, present
+from playlens.sources.schemas import ID_COLUMNS
 from playlens.sources.tables import read_table, read_tables, small_table
 
 
@@ -27,11 +28,13 @@ def enrich_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.stage("enriched")
 
 
-def approx_enrich_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the enriched table with medians and popularity thresholds that take one pass and are right within 0.8%."""
+def approx_enrich_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rank_error: float = 0.005
+) -> DataFrame:
+    """Store the enriched table with medians and popularity thresholds whose ranks are off by at most ``rank_error``."""
     run = TrainingRun(spark, data_dir, output_dir)
     _, games = run.tables("reviews", "games")
-    return run.store("enriched_approx", enrich(run.stage("filtered"), games, exact=False))
+    return run.store("enriched_approx", enrich(run.stage("filtered"), games, rank_error=rank_error))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +92,14 @@ def game_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return run.store("game_snapshot", games.withColumns(eligible))
 
 
-def approx_column_quantiles(spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (20, 50, 80)) -> DataFrame:
-    """Estimate the fill medians and popularity thresholds in one pass over the reviews."""
-    reviews, games = read_tables(spark, data_dir, "reviews", "games")
-    from_catalog = present(games, CATALOG_MEASURES)
-    rows = Lookup.measure(games.select("app_id", *from_catalog), "app_id").attach(reviews)
-    return estimates.sketched_quantiles(rows, [*REVIEW_MEASURES, *from_catalog], percents)
+def approx_column_quantiles(
+    spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (20, 50, 80), rank_error: float = 0.001
+) -> DataFrame:
+    """Estimate the fill medians and popularity thresholds. A rank is off by at most a share ``rank_error``."""
+    return quantile_estimates(*read_tables(spark, data_dir, "reviews", "games"), percents, rank_error)
 
 
-def approx_game_median_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_game_median_hours(spark: SparkSession, data_dir: str, rank_error: float = 0.002) -> DataFrame:
     """Estimate each game's median playtime in one pass, with bounded memory per game."""
-    return estimates.sketched_median_hours(read_table(spark, data_dir, "reviews"))
+    estimates = sketched_median(read_table(spark, data_dir, "reviews"), "app_id", "hours", rank_error)
+    return estimates.withColumnRenamed("median", "median_hours")

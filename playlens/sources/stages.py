@@ -5,10 +5,11 @@ A stage's manifest is written after its rows. A folder without one was cut short
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playlens.errors import StorageError
@@ -17,6 +18,8 @@ from playlens.sources import files
 
 MANIFEST = "_manifest.json"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|_|\w+=")
+
 
 def write_stage(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), origin: Mapping[str, Any] | None = None
@@ -25,8 +28,7 @@ def write_stage(
 
     ``origin`` records what the rows were built from, so that a later run can tell whether they are still current.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    _replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     write_manifest(rows.sparkSession, path, {"schema": rows.schema.jsonValue(), "origin": origin})
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -58,5 +60,15 @@ def read_origin(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def write_json_records(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as one JSON object per line in place of any earlier ones, and return a scan of them."""
-    rows.write.mode("overwrite").json(path)
+    _replacing_writer(rows, path).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, whole or half-written. A folder of other files is refused."""
+    spark = rows.sparkSession
+    if not files.exists(spark, files.child(path, MANIFEST)):
+        foreign = [name for name in files.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
+        if foreign:
+            raise StorageError(f"{path} holds {foreign[0]}, which is no part of a table. Choose another folder.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

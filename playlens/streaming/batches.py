@@ -20,7 +20,7 @@ from playlens.sources.stages import read_stage, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
 
-# State holds ids for good and outgrows the heap. RocksDB keeps it on disk, and uploads just the changes of a batch.
+# State holds its keys for good and outgrows the heap. RocksDB keeps it on disk and uploads just a batch's changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,6 +34,16 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int =
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", max_files).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. This aggregate merges them before the shuffle. A
+    batch has one ``now()``, which Spark records and uses again if it repeats the batch.
+    """
+    arrivals = stream.selectExpr("*", "now() AS _arrived_at").groupBy(*stream.columns)
+    return arrivals.agg(F.expr("min(_arrived_at) = max(_arrived_at) AS _is_new")).where("_is_new").drop("_is_new")
+
+
 def start(
     stream: DataFrame, output_dir: str, handle_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Streaming jobs over the log of online requests.
 
-A request may be logged again any time later and must still count once, so its id is remembered without a watermark.
+A request may be logged again any time later and must still count once, so it is remembered without a watermark.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ from playlens.functions.numeric import named
 from playlens.ranking.presets import BASIC
 from playlens.ranking.recommender import Recommender
 from playlens.ranking.reports import REPLY_SIZE, answers
-from playlens.session import cached
+from playlens.session import cached, in_parallel
 from playlens.sources import files
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.requests import EMPTY, MALFORMED, WELL_FORMED, classify_requests, liked_ids, malformed_requests
-from playlens.streaming.batches import BatchLog, RunningJob, start
+from playlens.streaming.batches import BatchLog, RunningJob, first_arrivals, start
 
-_TRAFFIC = {
+# date_trunc would pass through the session's time zone, and move the hour that daylight saving skips.
+_HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(date(received_at) AS TIMESTAMP_NTZ))"
+_N_IDS = "bigint(coalesce(array_size(app_ids), 0))"
+_COUNTS = {
     "n_requests": "count(*)",
     **{f"n_{kind}": f"count_if(kind = '{kind}')" for kind in (WELL_FORMED, EMPTY, MALFORMED)},
-    "n_ids": "sum(n_ids)",
-    "max_ids": "max(n_ids)",
+    "n_ids": f"sum({_N_IDS})",
 }
-# date_trunc would pass through the session's time zone, and move the hour that daylight saving skips.
-_HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS DATE) AS TIMESTAMP_NTZ))"
+_TRAFFIC_OF_REQUESTS = {**_COUNTS, "max_ids": f"max({_N_IDS})"}
+_TRAFFIC_OF_BATCHES = {**{name: f"sum({name})" for name in _COUNTS}, "max_ids": "max(max_ids)"}
 
 
 def answer_requests(
@@ -36,21 +38,26 @@ def answer_requests(
     answered, quarantine = BatchLog(spark, output_dir, "answers"), BatchLog(spark, output_dir, "quarantine")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as requests:
-            quarantine.write(malformed_requests(requests), batch_no)
-            answered.write(answers(recommender.recommend(liked_ids(requests), REPLY_SIZE)), batch_no)
+        with cached(classify_requests(batch)) as requests:
+            in_parallel(
+                spark,
+                lambda: answered.write(answers(recommender.recommend(liked_ids(requests), REPLY_SIZE)), batch_no),
+                lambda: quarantine.write(malformed_requests(requests), batch_no),
+            )
 
-    return RunningJob(start(_new_requests(api_requests), output_dir, answer, interval), answered)
+    return RunningJob(start(first_arrivals(api_requests), output_dir, answer, interval), answered)
 
 
 def request_traffic(api_requests: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Count the requests of each clock hour by kind, and the ids that they list. Late ones count in their own hour."""
-    table = KeyedTable(api_requests.sparkSession, files.child(output_dir, "traffic"), "hour_start")
-    n_ids = "CAST(coalesce(array_size(app_ids), 0) AS BIGINT) AS n_ids"
-    requests = _new_requests(api_requests).selectExpr(f"{_HOUR_START} AS hour_start", "kind", n_ids)
-    hours = requests.groupBy("hour_start").agg(*named(_TRAFFIC))
-    return RunningJob(start(hours, output_dir, lambda changed, _: table.merge(changed), interval), table)
+    spark = api_requests.sparkSession
+    by_batch = BatchLog(spark, output_dir, "traffic_by_batch")
+    table = KeyedTable(spark, files.child(output_dir, "traffic"), "hour_start")
 
+    def count(batch: DataFrame, batch_no: int) -> None:
+        hours = classify_requests(batch).groupBy(*named({"hour_start": _HOUR_START}))
+        added = by_batch.write(hours.agg(*named(_TRAFFIC_OF_REQUESTS)), batch_no)
+        of_those_hours = by_batch.read().join(added, "hour_start", "semi")
+        table.merge(of_those_hours.groupBy("hour_start").agg(*named(_TRAFFIC_OF_BATCHES)))
 
-def _new_requests(log: DataFrame) -> DataFrame:
-    return classify_requests(log.dropDuplicates(["request_id"]))
+    return RunningJob(start(first_arrivals(api_requests), output_dir, count, interval), table)

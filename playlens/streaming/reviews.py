@@ -19,7 +19,7 @@ from playlens.session import cached, in_parallel
 from playlens.sources import files, lines
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.schemas import LABEL, REVIEWS
-from playlens.streaming.batches import BatchLog, RunningJob, start
+from playlens.streaming.batches import BatchLog, RunningJob, first_arrivals, start
 from playlens.streaming.gates import ActivityGate
 
 _RUNNING_STATISTICS = (
@@ -107,4 +107,4 @@ def score_reviews(
         with cached(batch):
             scores.write(scorer.score(batch, ["update_id", "review_id", LABEL]), batch_no)
 
-    return RunningJob(start(review_updates.dropDuplicates(["update_id"]), output_dir, score, interval), scores)
+    return RunningJob(start(first_arrivals(review_updates), output_dir, score, interval), scores)

@@ -16,6 +16,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -70,6 +71,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def assert_rank_within(estimate: float, column, quantile: float, error: float) -> None:
+    """The estimate's rank among the values is that of the quantile, give or take a share ``error`` and one value."""
+    assert (column < estimate).sum() <= (quantile + error) * len(column) + 1
+    assert (column <= estimate).sum() >= (quantile - error) * len(column) - 1
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns in the order of the first column of ``rows``: as tuples, or as plain values if there is one."""
     picked = rows.orderBy(rows.columns[0]).select(*columns).collect()

@@ -9,6 +9,7 @@ import pytest
 from playlens.operators import quantiles
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.operators.medians import with_median
+from tests.helpers import assert_rank_within
 
 CHANCE = np.random.default_rng(5)
 SHAPES = {
@@ -42,10 +43,12 @@ def test_crowded_bins_are_narrowed_in_further_passes(spark, monkeypatch):
     assert_quantiles(quantiles.column_quantiles(rows, list(SHAPES), QUANTILES), SHAPES)
 
 
-def test_one_pass_is_within_its_stated_error(spark):
-    columns = {"long_tail": CHANCE.lognormal(0, 0.1, 5000)}
-    rows = spark.createDataFrame(pd.DataFrame(columns))
-    assert_quantiles(quantiles.column_quantiles(rows, list(columns), QUANTILES, exact=False), columns, 0.008)
+@pytest.mark.parametrize("rank_error", [0.2, 0.01])
+def test_estimates_are_within_their_rank_error(spark, rank_error):
+    rows = spark.createDataFrame(pd.DataFrame(SHAPES))
+    for name, found in quantiles.column_quantiles(rows, list(SHAPES), QUANTILES, rank_error=rank_error).items():
+        for quantile, estimate in zip(QUANTILES, found.values):
+            assert_rank_within(estimate, SHAPES[name], quantile, rank_error)
 
 
 def test_missing_values_do_not_count(spark):
@@ -74,7 +77,7 @@ def test_group_medians_are_exact(spark, request, is_large):
     pairs = [(key, float(value)) for key, group in enumerate(groups) for value in (*group, math.nan)]
     rows = spark.createDataFrame([*pairs, (-1, None), (None, 1.0)], "id bigint, hours double")
 
-    found = dict(with_median(rows.select("id").dropna().distinct(), rows, "id", "hours", "median").rows.collect())
+    found = dict(with_median(rows.select("id").dropna().distinct(), rows, "id", "hours").rows.collect())
 
     assert found.pop(-1) is None
     for key, group in enumerate(groups):

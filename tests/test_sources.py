@@ -120,6 +120,13 @@ def test_a_stage_keeps_its_types_and_is_not_read_while_half_written(spark, tmp_p
         read_stage(spark, str(tmp_path / "cut"))
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(StorageError, match="notes.txt"):
+        write_stage(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"

@@ -125,7 +125,8 @@ def test_scores_and_their_metrics_agree(spark, odd_tables, output_dir, enriched)
     for category, *found in report:
         rows = segments[category]
         counts = [len(rows), rows[LABEL].sum(), rows.predicted.sum(), (rows[LABEL] & rows.predicted).sum()]
-        assert found == pytest.approx([*counts, (rows[LABEL] == rows.predicted).mean(), pairwise_auc(rows[LABEL], rows.probability)])
+        accuracy = (rows[LABEL] == rows.predicted).mean()
+        assert found == pytest.approx([*counts, accuracy, pairwise_auc(rows[LABEL], rows.probability)])
 
 
 def test_calibration_bands_cover_all_labeled_reviews(spark, odd_tables, odd_run, enriched):
@@ -136,11 +137,15 @@ def test_calibration_bands_cover_all_labeled_reviews(spark, odd_tables, odd_run,
     np.testing.assert_allclose(values(found, *found.columns), expected)
 
 
-def test_new_reviews_are_judged_in_their_latest_version(spark, odd_tables, odd_run):
+def test_new_reviews_are_judged_in_their_latest_version(spark, odd_tables, odd_run, enriched):
     report = evaluating.model_metrics_on_new_reviews(spark, odd_tables, odd_run).toPandas().set_index("known")
     new = run_sql(f"FROM ({UPDATED_REVIEWS}) WHERE origin = 'inserted' AND {LABEL} IS NOT NULL", odd_tables)
     assert report.n_reviews["all"] == report.n_reviews.drop("all").sum() == new.num_rows
-    assert report.auc["user_and_game"] > 0.7
+
+    scorer = ReviewScorer(enriched, Classifier.load(spark, f"{odd_run}/model"))
+    scored = scorer.score(spark.createDataFrame(new))
+    assert report.auc["all"] == pytest.approx(auc_of(scored))
+    assert report.auc["user_and_game"] == pytest.approx(auc_of(scored.where("known_user AND known_game")))
 
 
 def test_the_leaderboard_keeps_its_winner(spark, odd_tables, output_dir):
@@ -157,6 +162,7 @@ def test_the_stacked_classifier_is_saved_as_one_model(spark, odd_tables, output_
 def test_uncapped_training_scores_a_held_out_third(spark, odd_tables, output_dir, enriched):
     scores = training.train_uncapped_holdout(spark, odd_tables, output_dir)
     assert scores.count() == class_counts(enriched).total // 3
-    assert dict(read_stage(spark, f"{output_dir}/uncapped_evaluation").collect())["auc"] == pytest.approx(auc_of(scores))
+    metrics = dict(read_stage(spark, f"{output_dir}/uncapped_evaluation").collect())
+    assert metrics["auc"] == pytest.approx(auc_of(scores))
     assert auc_of(scores) > 0.75
     assert abs(scores.selectExpr(f"avg(probability - int({LABEL}))").first()[0]) < 0.05
