@@ -7,6 +7,7 @@ an array of a row's inputs. ``evaluate`` takes one NumPy array per input, or a s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -35,7 +36,7 @@ class Logistic:
         return _sigmoid_formula(" + ".join([double_literal(self.intercept), *products]))
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
-        terms = map(np.cbrt, inputs) if self.cube_roots else inputs
+        terms = map(_cube_root, inputs) if self.cube_roots else inputs
         return _sigmoid(_total(self.intercept, (weight * term for weight, term in zip(self.weights, terms))))
 
 
@@ -139,6 +140,12 @@ def _sigmoid_formula(margin: str) -> str:
     return f"(1 / (1 + exp(-({margin}))))"
 
 
+def _cube_root(value: Values) -> Values:
+    if not isinstance(value, np.ndarray):
+        return math.cbrt(value)
+    return value if value.dtype == bool else np.cbrt(value)
+
+
 def _sigmoid(margin: Values) -> Values:
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
 

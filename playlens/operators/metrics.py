@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
 from playlens.operators.sampling import labeled
-from playlens.sources.schemas import LABEL
+from playlens.session import task_count
+from playlens.sources.schemas import LABEL, ddl
 from playlens.sources.scratch import materialize
+from playlens.sources.tables import small_table
 
 VERDICT_COUNTS = {"positives": f"count_if({LABEL})", "negatives": f"count_if(NOT {LABEL})"}
 # Measures over the confusion counts tp, fp, fn and tn. A ratio with a zero divisor is 0.
@@ -31,6 +33,17 @@ CONFUSION_METRICS = {
 STANDARD_METRICS = ("accuracy", "precision", "recall", "f1-score", "auc")
 EXTENDED_METRICS = (*STANDARD_METRICS, "balanced_accuracy", "mcc")
 
+_CURVE_POINT = {
+    "point_no": "point_no",
+    "threshold": "score",
+    "true_positives": "tp",
+    "false_positives": "fp",
+    "precision": CONFUSION_METRICS["precision"],
+    "recall": CONFUSION_METRICS["recall"],
+    "f1": CONFUSION_METRICS["f1-score"],
+    "false_positive_rate": CONFUSION_METRICS["false_positive_rate"],
+    "accuracy": CONFUSION_METRICS["accuracy"],
+}
 # Pairs ordered rightly: those within each range, plus each range's positives against the negatives of lower ranges.
 _ORDERED_PAIRS = """aggregate(
     array_sort(ranges),
@@ -58,7 +71,7 @@ def summarize_counts(counts: DataFrame, by: Sequence[str] = (), threshold: float
     """``score_summary`` for rows that are already in the form of ``score_counts``."""
     lower_negatives = _running_sum("negatives", [*by, "range_no"], F.asc("score")) - F.col("negatives") / 2
     ranges = (
-        _in_ranges(counts, *by, "score")
+        _task_per_range(_in_ranges(counts, *by, "score"))
         .withColumn("pairs", F.col("positives") * lower_negatives)
         .withColumn("predicted", F.col("score") > threshold)
         .groupBy(*by, "range_no")
@@ -97,38 +110,29 @@ def threshold_sweep(rows: DataFrame, score: Column) -> DataFrame:
     At each ``threshold``, rows that score at least that much are predicted true.
     """
     descending = F.desc("score")
-    # Range bounds come from a sample, so the ranges are stored before two branches of the plan rely on them.
+    # Range bounds come from a sample, so the ranges are stored before two passes rely on them.
     points = materialize(_in_ranges(score_counts(rows, score), descending).withColumn("points", F.lit(1)))
-    measures = ("points", "positives", "negatives")
-    ranges = sorted(points.groupBy("range_no").agg(*named({name: f"sum({name})" for name in measures})).collect())
-
-    def so_far(measure: str) -> Column:
-        starts, total = [0] * (ranges[-1].range_no + 1 if ranges else 1), 0
-        for entry in ranges:
-            starts[entry.range_no], total = total, total + entry[measure]
-        start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[range_no]")
-        return start + _running_sum(measure, ["range_no"], descending)
-
-    counted = points.withColumns({"point_no": so_far("points"), "tp": so_far("positives"), "fp": so_far("negatives")})
-    confusion = counted.withColumns(
-        {
-            "fn": sum(entry.positives for entry in ranges) - F.col("tp"),
-            "tn": sum(entry.negatives for entry in ranges) - F.col("fp"),
-        }
-    )
-    ratios = {"precision": "precision", "recall": "recall", "f1": "f1-score"}
-    ratios |= {"false_positive_rate": "false_positive_rate", "accuracy": "accuracy"}
-    return confusion.select(
-        "point_no",
-        *named({"threshold": "score", "true_positives": "tp", "false_positives": "fp"}),
-        *named({name: CONFUSION_METRICS[metric] for name, metric in ratios.items()}),
-    )
+    summed = {"point_no": "points", "tp": "positives", "fp": "negatives"}
+    ranges = points.groupBy("range_no").agg(*named({name: f"sum({name})" for name in summed.values()}))
+    sizes = ranges.toArrow().to_pandas().set_index("range_no").sort_index()
+    columns = {"range_no": "int", **{f"{name}_before": "bigint" for name in summed}}
+    starts = small_table(rows.sparkSession, (sizes.cumsum() - sizes).itertuples(), ddl(columns))
+
+    so_far = {name: _running_sum(summed[name], ["range_no"], descending) + F.col(f"{name}_before") for name in summed}
+    missed = {"fn": F.expr(f"{sizes.positives.sum()} - tp"), "tn": F.expr(f"{sizes.negatives.sum()} - fp")}
+    confusion = _task_per_range(points).join(F.broadcast(starts), "range_no").withColumns(so_far).withColumns(missed)
+    return confusion.select(*named(_CURVE_POINT))
 
 
 def _in_ranges(counts: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``range_no``, which cuts the ordered rows into ranges of about equal size."""
+    """Add ``range_no``, which cuts the ordered rows into ranges of about equal size, one per shuffle partition."""
     return counts.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare for a window over each range. Hashed as usual, several ranges would fall to the same task."""
+    return ranged.repartitionById(task_count(ranged.sparkSession), "range_no")
+
+
 def _running_sum(measure: str, within: Sequence[str], order: Column) -> Column:
     return F.sum(measure).over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))

@@ -14,7 +14,7 @@ from playlens.plans.workspace import Workspace
 from playlens.ranking.reports import as_game_records
 from playlens.sources import lines, requests
 from playlens.sources.stages import write_json_records
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 def ingest_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw review CSV lines into a typed table, and set bad lines aside with a reason."""
     work = Workspace(spark, data_dir, output_dir)
-    return load_lines(work, "loaded_reviews", lines.parse_review_lines(work.table("review_lines")))
+    return load_lines(work, "review_lines", lines.parse_review_lines, "loaded_reviews")
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def ingest_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_game_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load JSON lines of descriptions and tags into a typed table, and set bad lines aside with a reason."""
     work = Workspace(spark, data_dir, output_dir)
-    return load_lines(work, "loaded_metadata", lines.parse_metadata_lines(work.table("metadata_lines")))
+    return load_lines(work, "metadata_lines", lines.parse_metadata_lines, "loaded_metadata")
 
 
 def ingest_export(spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def review_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each delivered review file: loaded, skipped, rejected by reason, or repeated."""
-    return lines.file_report(lines.parse_review_lines(read_table(spark, data_dir, "review_lines")))
+    raw = spread(read_table(spark, data_dir, "review_lines"), "line_id")
+    return lines.file_report(lines.parse_review_lines(raw))
 
 
 def review_stage_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def rank_for_all_users(
 ) -> DataFrame:
     """Store the best unreviewed games for every active user, judged by the games that they recommended."""
     work = Workspace(spark, data_dir, output_dir)
-    games = ReviewedGames(*work.tables("reviews", "games"), BASIC)
+    games = ReviewedGames(*work.tables("reviews", "games"), BASIC, reread=True)
     ranked = games.recommender(BASIC).rank(histories.user_lists(games.reviews), top_n)
     per_user = ranked.selectExpr("request_id AS user_id", "rank", "app_id", "recommendation_score")
     return work.store("user_rankings", per_user)
@@ -133,7 +133,7 @@ def preset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_game_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the ranking offline: hide each user's latest liked game and find where it is ranked."""
-    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC)
+    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, reread=True)
     return histories.held_out_ranks(games.recommender(BASIC), games.reviews)
 
 
@@ -141,7 +141,7 @@ def held_out_ranking_quality(
     spark: SparkSession, data_dir: str, cutoffs: tuple[int, ...] = (1, 5, 10, 50)
 ) -> DataFrame:
     """Compare the presets offline by hit rate, reciprocal rank and NDCG of each user's hidden latest liked game."""
-    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED)
+    games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED, reread=True)
 
     def quality(preset: Preset) -> DataFrame:
         return histories.ranking_quality(histories.held_out_ranks(games.recommender(preset), games.reviews), cutoffs)

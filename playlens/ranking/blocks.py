@@ -102,6 +102,11 @@ class Match:
         of_requests, of_games = self._factors
         return np.where(self.is_listed[places][:, rows].T, NO_CANDIDATE, of_requests[rows] @ of_games[places].T)
 
+    def reaching(self, bar: np.ndarray, cell: Cell, is_possible: np.ndarray) -> np.ndarray:
+        """The rows of those requests for which it ``is_possible``, and true, that a member reaches their ``bar``."""
+        (of_requests, of_games), rows = self._factors, np.flatnonzero(is_possible)
+        return rows[(of_games[cell.members] @ of_requests[rows].T).max(axis=0) + _BOUND_SLACK >= bar[rows]]
+
     def score_parts(self, rows: np.ndarray, games: Games, ml_score: np.ndarray | float) -> dict[str, np.ndarray]:
         """The recommendation score and its parts, for one game per entry of ``rows``."""
         content = self._content((self.direction[rows] * games.direction).sum(axis=1).clip(-1, 1))

@@ -125,7 +125,8 @@ class Recommender:
         columns = {"request_id": "bigint", "app_id": "bigint", **dict.fromkeys(flags, "boolean")}
         schema = ddl(columns | dict.fromkeys(DRAWN_COLUMNS, "double"))
         pairs = run_step(self.catalog, lists, search.candidate_inputs, schema, self._packed_profiles(lists))
-        return pairs.select(*columns, *named({name: f"{kind}({name})" for name, kind in DRAWN_COLUMNS.items()}))
+        typed = {name: f"{kind}(nanvl({name}, NULL))" for name, kind in DRAWN_COLUMNS.items()}
+        return pairs.select(*columns, *named(typed))
 
     def _packed_profiles(self, lists: DataFrame) -> DataFrame:
         profile = f"struct({', '.join(self.profiler.means)}) AS profile"

@@ -16,13 +16,16 @@ class ReviewedGames:
     """The games that pass the activity filters, with the enriched columns that the given presets read.
 
     Those columns are constant per game, so they take one count per user and one aggregate per game, and neither the
-    filtered nor the enriched table is built. ``reviews`` are those of the active users.
+    filtered nor the enriched table is built. ``reviews`` are those of the active users; a job that is going to read
+    them too says so with ``reread``.
     """
 
-    def __init__(self, reviews: DataFrame, games: DataFrame, *presets: Preset):
+    def __init__(self, reviews: DataFrame, games: DataFrame, *presets: Preset, reread: bool = False):
+        columns = catalog_columns(*presets)
         users = active_keys(reviews, "user_id", MIN_USER_REVIEWS)
-        self.reviews = users.restrict(reviews.select(*ID_COLUMNS, *REVIEW_MEASURES, LABEL), reread=True)
-        self.games = enriched_games(self.reviews, games, catalog_columns(*presets), MIN_GAME_REVIEWS)
+        narrow = reviews.select(*ID_COLUMNS, *REVIEW_MEASURES, LABEL)
+        self.reviews = users.restrict(narrow, reread or "game_median_hours" in columns)
+        self.games = enriched_games(self.reviews, games, columns, MIN_GAME_REVIEWS)
 
     def catalog(self, preset: Preset) -> Catalog:
         """The games that are eligible under a preset."""

@@ -1,7 +1,7 @@
 """The steps that a ranking task can run on a ``Match``.
 
-Ranking makes no row for a pair of request and candidate, and most pairs are not even scored: a request skips whatever
-provably cannot beat the candidates that it has found so far.
+Ranking makes no row for a pair of request and candidate. A request also skips whatever provably cannot beat the
+candidates that it has found so far, which saves the more the larger the catalog is.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ AHEAD = "request_id bigint, app_id bigint, n_candidates bigint, n_ahead bigint"
 TOP_POPULARITY = "request_id bigint, top_popularity double"
 
 _FIRST_CELLS = 2
-_FIRST_GAMES_PER_RANK = 16
+_FIRST_GAMES = 4096
 
 
 def best_without_model(match: Match, top_n: int, reach: float) -> Iterator[pa.RecordBatch]:
@@ -39,7 +39,7 @@ def best_without_model(match: Match, top_n: int, reach: float) -> Iterator[pa.Re
     for is_due in (is_first, ~is_first):
         for number, cell in enumerate(cells):
             bar = best[:, 0] // n_games / SCORE_STEPS
-            rows = np.flatnonzero(is_due[:, number] & (ceilings[:, number] >= bar))
+            rows = match.reaching(bar, cell, is_due[:, number] & (ceilings[:, number] >= bar))
             if len(rows):
                 keys = _order_keys(match.scores(rows, cell.members), cell.members, n_games)
                 best[rows] = _greatest(np.hstack([keys, best[rows]]), best.shape[1])
@@ -57,7 +57,7 @@ def best_with_model(match: Match, top_n: int, classifier: Classifier) -> Iterato
     ml_scores, probability = np.zeros(best.shape), np.zeros(n_games)
     for row, player in enumerate(_players(match)):
         (neutral,) = match.scores(np.array([row]), slice(None))
-        is_first = neutral >= _greatest(neutral, min(_FIRST_GAMES_PER_RANK * top_n, n_games))[0]
+        is_first = neutral >= _greatest(neutral, min(_FIRST_GAMES, n_games))[0]
         for is_due in (is_first, ~is_first):
             bar = (best[row, -1] // n_games - 1) / SCORE_STEPS - weight * (1 - NEUTRAL_ML_SCORE)
             places = np.flatnonzero(is_due & (neutral >= bar) & (neutral != NO_CANDIDATE))
@@ -76,7 +76,7 @@ def count_ahead(match: Match) -> Iterator[pa.RecordBatch]:
     to_beat = match.score_parts(np.arange(len(match)), target, NEUTRAL_ML_SCORE)["recommendation_score"]
     n_ahead = np.zeros(len(match), np.int64)
     for cell, ceiling in zip(match.games.cells, match.ceilings().T):
-        rows = np.flatnonzero(ceiling >= to_beat)
+        rows = match.reaching(to_beat, cell, ceiling >= to_beat)
         rival, own = match.games.app_id[cell.members], target.app_id[rows, None]
         is_ahead = _steps(match.scores(rows, cell.members)) + (rival < own) > _steps(to_beat[rows, None])
         n_ahead[rows] += np.count_nonzero(is_ahead & (rival != own), axis=1)
@@ -90,12 +90,12 @@ def top_popularity(match: Match) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_inputs(match: Match) -> Iterator[pa.RecordBatch]:
-    """For every request and candidate, the platform flags and drawn values that the model would be given."""
+    """For every request and candidate, the platform flags and drawn values for the model. Gaps are NaN."""
     for row, player in enumerate(_players(match)):
         games = match.games[np.flatnonzero(~match.is_listed[:, row])]
         values = {"request_id": match.request_id[row], "app_id": games.app_id, **player.features(games)}
         shown = (name for name in ("request_id", "app_id", *PLATFORMS, *DRAWN_COLUMNS) if name in values)
-        yield pa.record_batch({name: pa.array(np.full(len(games), values[name]), from_pandas=True) for name in shown})
+        yield pa.record_batch({name: np.full(len(games), values[name]) for name in shown})
 
 
 def _players(match: Match) -> Iterator[Player]:

@@ -50,8 +50,8 @@ class Player:
     def features(self, games: Games) -> dict[str, Values]:
         """The ``DRAWN_COLUMNS`` of each game, its own ``candidate_features``, and the profile for all the rest."""
         known = self._profile | {name: games.own[name] for name in self._preset.candidate_features if name in games.own}
-        radius, turn, helpful, funny = self._uniforms(games.app_id, 4)
-        z = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn)
+        radius, turn, helpful, funny = self._uniforms(games.app_id)
+        z = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn, dtype=np.float32)
         typical = self._typical_hours(games)
         hours = np.maximum(self._preset.playtime.floor, typical * np.exp(self._preset.playtime.log_deviation * z))
 
@@ -78,11 +78,12 @@ class Player:
         with np.errstate(divide="ignore", invalid="ignore"):
             return habit * np.clip(game_hours / habit, *habit_range)
 
-    def _uniforms(self, app_ids: np.ndarray, count: int) -> np.ndarray:
-        """``count`` rows of numbers in (0, 1), one per game: a SplitMix64 sequence that each pair seeds."""
-        seeds = _mix(self._seed + app_ids.view(np.uint64))
-        bits = _mix(seeds + _GAMMA * np.arange(1, count + 1, dtype=np.uint64)[:, None])
-        return ((bits >> 12).view(np.int64) + 0.5) / 2**52
+    def _uniforms(self, app_ids: np.ndarray) -> np.ndarray:
+        """Four rows of numbers in (0, 1), one per game: the halves of two SplitMix64 hashes of the pair."""
+        first = _mix(self._seed + app_ids.view(np.uint64) * _GAMMA)
+        second = _mix(first + _GAMMA)
+        halves = np.vstack([bits.view(np.uint32).reshape(-1, 2).T for bits in (first, second)])
+        return np.add(halves, 0.5, order="C") / 2**32
 
 
 def model_inputs(inputs: ModelInputs, features: Mapping[str, Values]) -> list[Values]:
@@ -91,17 +92,17 @@ def model_inputs(inputs: ModelInputs, features: Mapping[str, Values]) -> list[Va
     encoded = [_single_precision(features[name]) for name in inputs.features]
     for category in inputs.vocabulary:
         if category == NO_PLAYTIME:
-            encoded.append(1.0 - (hours > 0))
+            encoded.append(~(hours > 0))
         else:
             lower, upper = PLAYTIME_BUCKETS[category]
-            encoded.append(1.0 * ((hours > lower) & (hours <= upper)))
+            encoded.append((hours > lower) & (hours <= upper))
     return encoded
 
 
 def _single_precision(value: Values) -> Values:
-    if isinstance(value, np.ndarray):
-        return np.where(np.isnan(value), 0, value).astype(np.float32).astype(np.float64)
-    return 0.0 if math.isnan(value) else float(np.float32(value))
+    if not isinstance(value, np.ndarray):
+        return 0.0 if math.isnan(value) else float(np.float32(value))
+    return value if value.dtype == bool else np.where(np.isnan(value), 0, value).astype(np.float32).astype(np.float64)
 
 
 def _mix(state: np.ndarray) -> np.ndarray:

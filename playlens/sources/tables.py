@@ -97,6 +97,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return with_formulas(rows, {name: f"CAST({name} AS {declared[name]})" for name in differing})
 
 
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core some rows before costly work on each, if a scan has only a few splits."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few computed rows. Handed over through Arrow, it needs no Python worker and its size is known."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

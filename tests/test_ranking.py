@@ -15,6 +15,7 @@ from playlens.learning.classifier import Classifier, ModelInputs
 from playlens.learning.models import Logistic, TreeSum
 from playlens.operators.lookup import Lookup
 from playlens.plans import ranking, recommending
+from playlens.ranking import search
 from playlens.ranking.catalog import Catalog
 from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
 from playlens.ranking.quality import quality_score
@@ -92,7 +93,10 @@ def by_brute_force(recommender, lists, top_n):
         (BASIC, TREES, N_GAMES),
     ],
 )
-def test_the_search_finds_what_scoring_every_pair_finds(spark, many_games, many_lists, preset, classifier, block_games):
+def test_the_search_finds_what_scoring_every_pair_finds(
+    spark, monkeypatch, many_games, many_lists, preset, classifier, block_games
+):
+    monkeypatch.setattr(search, "_FIRST_GAMES", 40)
     recommender = replace(Recommender.from_enriched(many_games, preset), classifier=classifier)
     expected = by_brute_force(recommender, many_lists, 3).toArrow()
     with settings(spark, {CATALOG_BLOCK_GAMES: block_games}):
