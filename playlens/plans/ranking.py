@@ -60,7 +60,7 @@ def content_matches(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> D
     return ranked.select("preset", *_MATCH_COLUMNS)
 
 
-def approx_content_matches(spark: SparkSession, data_dir: str, top_n: int = TOP_N, reach: float = 0.5) -> DataFrame:
+def approx_content_matches(spark: SparkSession, data_dir: str, top_n: int = TOP_N, reach: float = 0.6) -> DataFrame:
     """Find games close in content to each liked list while scoring only the most promising cells of the catalog."""
     games, lists = _games_and_lists(spark, data_dir, BASIC)
     return games.recommender(BASIC.content_only()).rank(lists, top_n, reach).select(*_MATCH_COLUMNS)

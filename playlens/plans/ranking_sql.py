@@ -30,44 +30,48 @@ _SCORE = {
 }
 
 
+def _each(preset: str, template: str, separator: str = ", ") -> str:
+    """The template once per content feature."""
+    return separator.join(template.format(name=name) for name in _FEATURES[preset])
+
+
 def _eligible(preset: str) -> str:
-    values = [f"coalesce({name}::DOUBLE, 0)" for name in _FEATURES[preset]]
-    z_scores = ", ".join(
-        f"IF(min({x}) OVER () = max({x}) OVER (), 0, ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER ())"
-        for x in values
-    )
-    return f"""SELECT app_id, title, user_reviews, positive_ratio, price_final, [{z_scores}] AS z,
-                      {_QUALITY[preset]} AS quality_score
-               FROM snapshot WHERE user_reviews >= {_MIN_REVIEWS[preset]}"""
+    z_score = """IF(min(x_{name}) OVER () = max(x_{name}) OVER (), 0,
+                    (x_{name} - avg(x_{name}) OVER ()) / stddev_pop(x_{name}) OVER ()) AS z_{name}"""
+    return f"""SELECT app_id, user_reviews, {_each(preset, z_score)}, {_QUALITY[preset]} AS quality_score
+               FROM (SELECT *, {_each(preset, "coalesce({name}::DOUBLE, 0) AS x_{name}")} FROM snapshot)
+               WHERE user_reviews >= {_MIN_REVIEWS[preset]}"""
 
 
 def _centroids(preset: str) -> str:
-    means = ", ".join(f"avg(z[{place + 1}])" for place in range(len(_FEATURES[preset])))
-    return f"""SELECT request_id, count(*) AS n_liked, [{means}] AS centroid
+    return f"""SELECT request_id, count(*) AS n_liked, {_each(preset, "avg(z_{name}) AS c_{name}")}
                FROM (SELECT DISTINCT request_id, app_id FROM liked_games) JOIN ({_eligible(preset)}) USING (app_id)
                GROUP BY request_id"""
 
 
 def _ranked(preset: str, by: str = "recommendation_score", excluded: str = "liked_games") -> str:
     """Every candidate of every list in ``liked_games``, with its scores and rank."""
+    both, taste, game = (_each(preset, f"{a}_{{name}} * {b}_{{name}}", " + ") for a, b in ("cz", "cc", "zz"))
     return f"""
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round({by}, 9) DESC, app_id)::INTEGER AS rank
-    FROM (SELECT *, {_SCORE[preset]} AS recommendation_score
-          FROM (SELECT * EXCLUDE (z, centroid),
-                       (coalesce(list_dot_product(centroid, z)
-                                 / nullif(sqrt(list_dot_product(centroid, centroid) * list_dot_product(z, z)), 0), 0)
-                        + 1) / 2 AS content_score,
-                       0.1 * (1 - ln(1 + user_reviews) / ln(1 + max(user_reviews) OVER (PARTITION BY request_id)))
-                           AS novelty
-                FROM (FROM ({_centroids(preset)}), ({_eligible(preset)}))
-                ANTI JOIN {excluded} USING (request_id, app_id)))"""
+    FROM (SELECT *, 0.1 * (1 - popularity / max(popularity) OVER (PARTITION BY request_id)) AS novelty,
+                 {_SCORE[preset]} AS recommendation_score
+          FROM (SELECT request_id, app_id, quality_score, ln(1 + user_reviews) AS popularity,
+                       (coalesce(({both}) / nullif(sqrt(({taste}) * ({game})), 0), 0) + 1) / 2 AS content_score
+                FROM ({_centroids(preset)}), ({_eligible(preset)}))
+          ANTI JOIN {excluded} USING (request_id, app_id))"""
+
+
+def _best(preset: str, count: int, by: str = "recommendation_score") -> str:
+    """The first ranks of ``_ranked``, with the columns of the snapshot."""
+    return f"FROM (FROM ({_ranked(preset, by)}) WHERE rank <= {count}) JOIN snapshot USING (app_id)"
 
 
 def _top_ten(preset: str) -> str:
     long_enough = f"SELECT request_id FROM liked_games GROUP BY 1 HAVING count(*) >= {_MIN_IDS[preset]}"
     return f"""SELECT request_id, rank, app_id, title, recommendation_score, content_score, quality_score, novelty,
                       user_reviews, positive_ratio, price_final
-               FROM ({_ranked(preset)}) WHERE rank <= 10 AND request_id IN ({long_enough})"""
+               FROM ({_best(preset, 10)}) WHERE request_id IN ({long_enough})"""
 
 
 def _for_each_preset(query: Callable[[str], str]) -> str:
@@ -80,11 +84,13 @@ BASIC_RANKING = using(f"SELECT * EXCLUDE (novelty) FROM ({_top_ten('basic')})",
 ENHANCED_RANKING = using(_top_ten("enhanced"), snapshot=GAME_SNAPSHOT)
 
 Z_SCORES = _for_each_preset(
-    lambda preset: f"SELECT app_id, unnest({_FEATURES[preset]}) AS feature, unnest(z) AS z FROM ({_eligible(preset)})"
+    lambda preset: f"""SELECT app_id, unnest({_FEATURES[preset]}) AS feature, unnest([{_each(preset, "z_{name}")}]) AS z
+                       FROM ({_eligible(preset)})"""
 )
 
 CENTROIDS = _for_each_preset(
-    lambda preset: f"""SELECT request_id, unnest({_FEATURES[preset]}) AS feature, n_liked, unnest(centroid) AS centroid
+    lambda preset: f"""SELECT request_id, unnest({_FEATURES[preset]}) AS feature, n_liked,
+                              unnest([{_each(preset, "c_{name}")}]) AS centroid
                        FROM ({_centroids(preset)})"""
 )
 
@@ -95,7 +101,7 @@ CONTENT_MATCHES = _for_each_preset(
 
 SIMILAR_GAMES = using(
     f"""SELECT request_id AS app_id, rank, app_id AS similar_app_id, title AS similar_title, content_score
-        FROM ({_ranked("enhanced", "content_score")}) WHERE rank <= 10""",
+        FROM ({_best("enhanced", 10, "content_score")})""",
     snapshot=GAME_SNAPSHOT,
     liked_games="SELECT DISTINCT app_id AS request_id, app_id FROM reviews",
 )
@@ -141,7 +147,7 @@ REPLY_TEXTS = using(
     SELECT request_id, count(rank)::INTEGER AS n_games,
            coalesce(string_agg(title, ',' || chr(10) ORDER BY rank), 'No predictions available.') AS reply
     FROM (SELECT DISTINCT request_id FROM api_requests)
-    LEFT JOIN (FROM ({_ranked("basic")}) WHERE rank <= 5) USING (request_id)
+    LEFT JOIN ({_best("basic", 5)}) USING (request_id)
     GROUP BY request_id""",
     snapshot=GAME_SNAPSHOT,
     liked_games=REQUESTED_IDS,

@@ -1,5 +1,6 @@
 """Building small tables, and comparing tables without regard to the order of their rows."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -45,7 +46,7 @@ def table_of(spark: SparkSession, table: str, **columns: list) -> DataFrame:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         for name in TABLES:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
@@ -96,6 +97,13 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def assert_plan_scales(rows: DataFrame, capsys) -> None:
+    """The plan pairs no rows without a key, calls no Python per row, and has no window over a whole table."""
+    plan = plan_of(rows, capsys)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict):
     """Change session settings for the length of a block."""

@@ -18,7 +18,7 @@ from playlens.plans import (
     refresh,
     refresh_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_plan_scales
 
 SQL_BY_JOB = {
     ingest.ingest_reviews_csv: ingest_sql.GOOD_REVIEW_LINES,
@@ -102,8 +102,10 @@ def job_name(job):
 
 
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=job_name)
-def test_on_odd_tables(spark, odd_tables, job):
-    assert_matches_sql(job(spark, odd_tables), SQL_BY_JOB[job], odd_tables)
+def test_on_odd_tables(spark, odd_tables, capsys, job):
+    result = job(spark, odd_tables)
+    assert_plan_scales(result, capsys)
+    assert_matches_sql(result, SQL_BY_JOB[job], odd_tables)
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_LARGE_TABLE_FORMS, ids=job_name)
