@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named, quoted
+from playlens.operators.lookup import Lookup
 
 
-def first_values(enriched: DataFrame) -> DataFrame:
-    """Per game, the first non-null value of each column in order of ``review_id``.
+def first_values(enriched: DataFrame, constant: Collection[str] = ()) -> Lookup:
+    """One stored row per game, with the first non-null value of each column in order of ``review_id``.
 
-    Columns are taken one by one, so a row can mix the values of several reviews.
+    Columns are taken one by one, so a row can mix the values of several reviews. As most columns have been filled,
+    a game's first review is fetched whole, and only the columns that still have a gap are aggregated. Those that are
+    known to be ``constant`` per game never are.
     """
+    first_ids = Lookup.store(enriched.groupBy("app_id").agg(F.min("review_id").alias("review_id")), "review_id")
+    n_values = {f"n_values_{name}": f"count({quoted(name)})" for name in enriched.columns}
+    firsts = Lookup.store(enriched.join(first_ids.keys(), "review_id", "semi"), "app_id", **n_values)
+
     columns = [name for name in enriched.columns if name != "app_id"]
-    text = [name for name, kind in enriched.dtypes if kind == "string"]
-    firsts = _first_of(enriched, [name for name in columns if name not in text])
-    if text:
-        # Text in an aggregate's buffer would have all reviews sorted. As a grouping key it is hashed instead.
-        spellings = enriched.groupBy("app_id", *map(quoted, text)).agg(F.min("review_id").alias("review_id"))
-        firsts = firsts.join(_first_of(spellings, text), "app_id", "left")
-    return firsts.selectExpr("app_id", *map(quoted, columns))
-
-
-def _first_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    firsts = {name: f"min_by({quoted(name)}, IF({quoted(name)} IS NULL, NULL, review_id))" for name in names}
-    return rows.groupBy("app_id").agg(*named(firsts))
+    with_gaps = [name for name in columns if name not in constant and firsts.totals[f"n_values_{name}"] < firsts.size]
+    if with_gaps:
+        later = {name: f"min_by({quoted(name)}, IF({quoted(name)} IS NULL, NULL, review_id))" for name in with_gaps}
+        completed = firsts.rows.drop(*with_gaps).join(enriched.groupBy("app_id").agg(*named(later)), "app_id")
+        firsts = Lookup.store(completed, "app_id")
+    return firsts.derive(firsts.rows.selectExpr("app_id", *map(quoted, columns)))

@@ -17,7 +17,7 @@ from playlens.learning.models import Model, Stack, mean_formula
 from playlens.learning.selection import MAX_FITTED_ROWS, fitting_lottery, fixed_layout
 from playlens.operators.metrics import auc_by_score
 from playlens.operators.sampling import number_randomly
-from playlens.session import in_parallel
+from playlens.session import in_parallel, task_count
 from playlens.sources.schemas import LABEL
 from playlens.sources.scratch import materialize
 
@@ -59,7 +59,8 @@ def fit_stack(
 
         bags = dict(zip(learners, in_parallel(spark, *(partial(fit_bag, learner) for learner in learners.values()))))
         others = inputs.encode(training.where(~fitted.is_drawn))
-        unseen = materialize(_unseen_scores(rows.unionByName(others, allowMissingColumns=True), bags))
+        every_row = rows.unionByName(others, allowMissingColumns=True).repartition(task_count(spark), "review_id")
+        unseen = materialize(_unseen_scores(every_row, bags))
 
     unseen = unseen.withColumn(ENCODED, F.array(*bags))
     out_of_fold = unseen.where("fold IS NOT NULL")

@@ -87,7 +87,7 @@ def feature_fill_values(spark: SparkSession, data_dir: str, output_dir: str | No
 def game_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the enriched stage to one stored row per game, and tell under which presets it is eligible."""
     run = TrainingRun(spark, data_dir, output_dir)
-    games = first_values(run.stage("enriched"))
+    games = first_values(run.stage("enriched")).rows
     eligible = {f"eligible_{name}": is_eligible(games, preset) for name, preset in PRESETS.items()}
     return run.store("game_snapshot", games.withColumns(eligible))
 

@@ -45,7 +45,7 @@ class Recommender:
 
         def snapshot(*more: str) -> Lookup:
             columns = present(enriched, ["app_id", "review_id", *catalog_columns(preset), *more])
-            return Lookup.store(first_values(enriched.selectExpr(*columns)), "app_id")
+            return first_values(enriched.selectExpr(*columns), constant=PLATFORMS)
 
         if preset.profile_from_reviews:
             steps = (lambda: Catalog(snapshot(), preset), lambda: Profiler.from_reviews(enriched))

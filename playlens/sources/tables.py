@@ -63,7 +63,7 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read RFC 4180 files with header lines. Columns are found by name, and undeclared ones are read as text.
+    """Read RFC 4180 files with header lines. Columns are found by name, and only undeclared ones are inferred.
 
     A required column that the first header lacks raises ``SchemaError`` here. A later file with another header, or a
     value that does not fit its type, fails the scan with the file's name.
@@ -74,7 +74,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     header = spark.read.csv(path, **dialect).columns
     names = [_HEADER_ALIASES.get(name, name) for name in header]
     require_columns(names, required_columns(table), f"the header of {path}")
-    schema = ddl({written: declared.get(name, "string") for written, name in zip(header, names)})
+    inferred = dict(spark.read.csv(path, inferSchema=True, **dialect).dtypes) if set(names) - set(declared) else {}
+    schema = ddl({written: declared.get(name) or inferred[written] for written, name in zip(header, names)})
     return spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **dialect).toDF(*names)
 
 

@@ -26,10 +26,10 @@ def test_every_value_survives_a_trip_through_csv(spark, odd_tables, tmp_path, ta
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "recommendations.csv").write_text(
-        "app_id,helpful,funny,date,is_recommended,hours,user_id,review_id,language\n3,1,,2020-01-05,True,NaN,2,1,pl\n"
+        "app_id,helpful,funny,date,is_recommended,hours,user_id,review_id,stars\n3,1,,2020-01-05,True,NaN,2,1,4.5\n"
     )
     (review,) = read_table(spark, str(tmp_path), "reviews").collect()
-    assert (review.review_date, review.is_recommended, review.language) == ("2020-01-05", True, "pl")
+    assert (review.review_date, review.is_recommended, review.stars) == ("2020-01-05", True, 4.5)
     assert (review.review_id, review.funny, review.hours) == (1, None, None)
 
 
