@@ -30,12 +30,11 @@ class Changes:
     """A table with unique keys, and a feed of whole new versions of its rows, in any order and with repeats."""
 
     def __init__(self, before: DataFrame, feed: DataFrame, key: str, newest_by: tuple[str, ...]):
-        winners = Lookup.store(latest_versions(nan_to_null(feed), [key], newest_by), key)
+        self._changed = Lookup.store(latest_versions(nan_to_null(feed), [key], newest_by), key)
         self.key = key
         self.newest_by = newest_by
         self.before = nan_to_null(before)
-        self.winners = winners.rows
-        self._changed_keys = winners.keys()
+        self.winners = self._changed.rows
 
     @classmethod
     def of_reviews(cls, reviews: DataFrame, updates: DataFrame) -> Changes:
@@ -48,14 +47,15 @@ class Changes:
     @property
     def replaced(self) -> DataFrame:
         """The old rows that the feed has a version of."""
-        return self.before.join(self._changed_keys, self.key, "semi")
+        return self.before.join(self._changed.keys(), self.key, "semi")
 
-    @property
+    @cached_property
     def kept(self) -> DataFrame:
-        """The old rows that the feed leaves alone."""
-        return self.before.join(self._changed_keys, self.key, "anti")
+        """The old rows that the feed leaves alone. If finding them takes a shuffle, they are stored."""
+        rows = self.before.join(self._changed.keys(), self.key, "anti")
+        return rows if self._changed.fits_broadcast() else materialize(rows)
 
-    @cached_property
+    @property
     def after(self) -> DataFrame:
         """The table with the feed applied."""
         return self.kept.unionByName(self.winners.drop(*self.newest_by), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -45,9 +45,9 @@ class Lookup:
         """Compute ``rows`` once, and ``measure`` the result."""
         return cls.measure(materialize(rows), key, **totals)
 
-    def derive(self, rows: DataFrame) -> Lookup:
-        """The same table after a filter or with more numeric columns. The measured size still bounds it."""
-        return replace(self, rows=rows)
+    def derive(self, rows: DataFrame, **totals: Any) -> Lookup:
+        """The same table after a filter or with more numeric columns. Unless given anew, its totals still bound it."""
+        return Lookup(rows, self.key, {**self.totals, **totals})
 
     @property
     def size(self) -> int:

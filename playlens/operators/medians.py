@@ -52,7 +52,7 @@ def _store(groups: DataFrame, key: str) -> Lookup:
 
 def _narrow(table: Lookup, values: DataFrame) -> DataFrame:
     """New brackets for the groups whose bracket is still open, from the values inside it."""
-    open_brackets = table.derive(table.rows.where(_IS_OPEN).select("*", "bracket.*"))
+    open_brackets = table.derive(table.rows.where(_IS_OPEN).select("*", "bracket.*"), size=table.totals["n_open"])
     inside = open_brackets.attach(values, ["lo", "hi", "position"], "inner", "value").where("value BETWEEN lo AND hi")
     return _brackets(inside, table.key, f"rint((value - lo) / (hi - lo) * {NARROWING_BINS})")
 

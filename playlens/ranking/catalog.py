@@ -81,23 +81,30 @@ class Catalog:
         return self.games.sparkSession.sparkContext.broadcast(self.numbers.toArrow())
 
     def marked(self, lists: DataFrame) -> DataFrame:
-        """The entries of the lists with ``listed_id`` and ``liked_id``, which are null unless the game is eligible."""
+        """The entries of the lists with ``listed_id`` and ``liked_id``, which are null unless the game is eligible.
+
+        A row stands for ``n_ids`` entries, as the copies of an entry are merged before a join that takes a shuffle.
+        """
         is_liked = "liked" if "liked" in lists.columns else "true"
-        return self.lookup.attach(lists, ["is_eligible"], salt_by="request_id").selectExpr(
+        entries = lists.selectExpr("request_id", "app_id", f"{is_liked} AS liked", "1L AS n_ids")
+        if not self.lookup.fits_broadcast(["is_eligible"]):
+            entries = entries.groupBy("request_id", "app_id", "liked").agg(F.count("*").alias("n_ids"))
+        return self.lookup.attach(entries, ["is_eligible"], salt_by="request_id").selectExpr(
             "request_id",
+            "n_ids",
             "IF(is_eligible, app_id, NULL) AS listed_id",
-            f"IF(is_eligible AND {is_liked}, app_id, NULL) AS liked_id",
+            "IF(is_eligible AND liked, app_id, NULL) AS liked_id",
         )
 
     def served(self, lists: DataFrame, **aggregates: str) -> DataFrame:
         """One row per list that is long enough and likes an eligible game, with aggregates of ``marked`` entries."""
-        is_served = f"count(*) >= {self.preset.min_ids} AND count(liked_id) > 0"
+        is_served = f"sum(n_ids) >= {self.preset.min_ids} AND count(liked_id) > 0"
         per_list = self.marked(lists).groupBy("request_id").agg(*named({"is_served": is_served, **aggregates}))
         return per_list.where("is_served").drop("is_served")
 
     def outcomes(self, lists: DataFrame) -> DataFrame:
         """Per list: its ids, liked games and candidates, and whether it is ``served`` or why not."""
-        repeats = {"n": "count(*)", "liked_id": "max(liked_id)"}
+        repeats = {"n": "sum(n_ids)", "liked_id": "max(liked_id)"}
         per_game = self.marked(lists).groupBy("request_id", "listed_id").agg(*named(repeats))
         counts = {"n_ids": "sum(n)", "n_liked": "count(liked_id)", "n_candidates": f"{self.size} - count(listed_id)"}
         outcome = f"""CASE WHEN n_ids < {self.preset.min_ids} THEN 'too_few_ids'

@@ -27,6 +27,8 @@ _WIDENS_TO = {
 # Names that exports use for a declared table and for a declared column.
 _TABLE_ALIASES = {"reviews": "recommendations", "user_accounts": "users"}
 _HEADER_ALIASES = {"date": "review_date"}
+_STRICT_DOUBLE = """IF({name} IS NULL, NULL,
+                       coalesce(try_cast({name} AS DOUBLE), raise_error('Not a number in {name}: ' || {name})))"""
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read RFC 4180 files with header lines. Columns are found by name, and only undeclared ones are inferred.
 
     A required column that the first header lacks raises ``SchemaError`` here. A later file with another header, or a
-    value that does not fit its type, fails the scan with the file's name.
+    value that does not fit its type, fails the scan.
     """
     declared = TABLES[table]
     # Only titles can span lines. Tables without them stay splittable, so one large file is read by many tasks.
@@ -75,8 +77,13 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     names = [_HEADER_ALIASES.get(name, name) for name in header]
     require_columns(names, required_columns(table), f"the header of {path}")
     inferred = dict(spark.read.csv(path, inferSchema=True, **dialect).dtypes) if set(names) - set(declared) else {}
-    schema = ddl({written: declared.get(name) or inferred[written] for written, name in zip(header, names)})
-    return spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **dialect).toDF(*names)
+
+    # Spark's reader knows one spelling of NaN, and its cast all of them.
+    doubles = [name for name in names if declared.get(name) == "double"]
+    types = inferred | declared | dict.fromkeys(doubles, "string")
+    schema = ddl({written: types[name] for written, name in zip(header, names)})
+    rows = spark.read.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST", **dialect).toDF(*names)
+    return with_formulas(rows, {name: _STRICT_DOUBLE.format(name=name) for name in doubles})
 
 
 def read_json(spark: SparkSession, path: str, table: str) -> DataFrame:

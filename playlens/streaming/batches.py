@@ -6,20 +6,21 @@ the same table when that happens, so each row takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlens.errors import StorageError
 from playlens.sources import files
-from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.schemas import TABLES, ddl
-from playlens.sources.stages import read_stage, write_stage
+from playlens.sources.stages import read_manifest, read_stage, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
 
+_BATCH_PREFIX = "batch_no="
 # State holds its keys for good and outgrows the heap. RocksDB keeps it on disk and uploads just a batch's changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -76,24 +77,36 @@ class BatchLog:
         """Store the rows of one batch, and return a scan of them."""
         return write_stage(rows, self._folder(batch_no))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those with a number below ``before``."""
-        schema = read_stage(self.spark, self._folder(0)).schema.add("batch_no", "long")
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of these batches; by default of all that are complete."""
+        folders = [self._folder(batch_no) for batch_no in batches or self._complete_batches()]
+        return self.spark.read.schema(read_stage(self.spark, folders[0]).schema).parquet(*folders)
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last complete batch."""
+        return self.read(self._complete_batches()[-1:])
+
+    def _complete_batches(self) -> list[int]:
+        names = files.list_names(self.spark, self.path)
+        batches = sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+        if batches and read_manifest(self.spark, self._folder(batches[-1])) is None:
+            batches.pop()
+        if not batches:
+            raise StorageError(f"No batch has been stored at {self.path} yet.")
+        return batches
 
     def _folder(self, batch_no: int) -> str:
-        return files.child(self.path, f"batch_no={batch_no}")
+        return files.child(self.path, f"{_BATCH_PREFIX}{batch_no}")
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started query and the table that it fills."""
+    """A started query, and how to ``read`` the table that it fills."""
 
     query: StreamingQuery
-    table: BatchLog | KeyedTable
+    read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()

@@ -10,10 +10,13 @@ from playlens.functions.numeric import named
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.streaming.batches import BatchLog
 
+# Every so many batches store the whole state, without the rows released so far. Later ones read no further back.
+BATCHES_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class Admission:
-    """The rows that pass a gate with one batch, earlier ones included, and those of the batch that have to wait."""
+    """The rows that pass a gate with one batch, earlier ones included, and the waiting rows that it has to store."""
 
     passed: DataFrame
     waiting: DataFrame
@@ -22,8 +25,8 @@ class Admission:
 class ActivityGate:
     """Holds the rows of a key back until it has ``min_rows``, then lets them and all later ones pass.
 
-    Its state is two tables: the ``counts`` of each batch per key, and the ``held`` rows, of which a key has fewer than
-    ``min_rows``. Unlike keyed streaming state, they never bring the rows of a hot key together in one task.
+    Its state is two tables: the ``counts`` per key, and the ``held`` rows, of which a key has fewer than ``min_rows``.
+    Unlike keyed streaming state, they never bring the rows of a hot key together in one task.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, key: str, min_rows: int):
@@ -43,18 +46,30 @@ class ActivityGate:
         def where_key(condition: str, candidates: DataFrame) -> DataFrame:
             return keys.derive(keys.rows.where(condition)).restrict(candidates)
 
-        passed = where_key(is_open, rows)
+        passed, waiting = where_key(is_open, rows), where_key(f"NOT {is_open}", rows)
         if batch_no:
-            opens_now = f"{is_open} AND n_before < {self.min_rows}"
-            passed = passed.unionByName(where_key(opens_now, self.held.read(before=batch_no)))
-        return Admission(passed, where_key(f"NOT {is_open}", rows))
+            held = self.held.read(_batches_with_state(batch_no))
+            passed = passed.unionByName(where_key(f"{is_open} AND n_before < {self.min_rows}", held))
+            if _compacts(batch_no):
+                waiting = waiting.unionByName(where_key(f"NOT {is_open}", held))
+        return Admission(passed, waiting)
 
     def _count(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Per key of the batch: its rows in this batch as weight, and ``n_before`` as far as that matters."""
+        """Per key of the batch, or for all keys if it compacts: its rows in this batch as weight, and ``n_before``."""
         key = self.key
         entries = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"1L AS {WEIGHT}", "0L AS n_before")
         if batch_no:
-            until_open = self.counts.read(before=batch_no).where(f"n_before < {self.min_rows}")
-            earlier = until_open.join(entries.select(key).distinct(), key, "semi")
-            entries = entries.union(earlier.selectExpr(key, "0L", WEIGHT))
-        return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "sum(n_before)"}))
+            earlier = self.counts.read(_batches_with_state(batch_no))
+            if not _compacts(batch_no):
+                earlier = earlier.join(entries.select(key).distinct(), key, "semi")
+            entries = entries.union(earlier.selectExpr(key, "0L", f"n_before + {WEIGHT}"))
+        return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "max(n_before)"}))
+
+
+def _compacts(batch_no: int) -> bool:
+    return batch_no % BATCHES_PER_COMPACTION == 0
+
+
+def _batches_with_state(batch_no: int) -> range:
+    """The earlier batches from the last one that compacted."""
+    return range((batch_no - 1) // BATCHES_PER_COMPACTION * BATCHES_PER_COMPACTION, batch_no)

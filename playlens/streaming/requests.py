@@ -12,8 +12,6 @@ from playlens.ranking.presets import BASIC
 from playlens.ranking.recommender import Recommender
 from playlens.ranking.reports import REPLY_SIZE, answers
 from playlens.session import cached, in_parallel
-from playlens.sources import files
-from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.requests import EMPTY, MALFORMED, WELL_FORMED, classify_requests, liked_ids, malformed_requests
 from playlens.streaming.batches import BatchLog, RunningJob, first_arrivals, start
 
@@ -45,19 +43,18 @@ def answer_requests(
                 lambda: quarantine.write(malformed_requests(requests), batch_no),
             )
 
-    return RunningJob(start(first_arrivals(api_requests), output_dir, answer, interval), answered)
+    return RunningJob(start(first_arrivals(api_requests), output_dir, answer, interval), answered.read)
 
 
 def request_traffic(api_requests: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
     """Count the requests of each clock hour by kind, and the ids that they list. Late ones count in their own hour."""
-    spark = api_requests.sparkSession
-    by_batch = BatchLog(spark, output_dir, "traffic_by_batch")
-    table = KeyedTable(spark, files.child(output_dir, "traffic"), "hour_start")
+    # With a row per hour the table stays small, so each batch stores all of it.
+    totals = BatchLog(api_requests.sparkSession, output_dir, "traffic")
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        hours = classify_requests(batch).groupBy(*named({"hour_start": _HOUR_START}))
-        added = by_batch.write(hours.agg(*named(_TRAFFIC_OF_REQUESTS)), batch_no)
-        of_those_hours = by_batch.read().join(added, "hour_start", "semi")
-        table.merge(of_those_hours.groupBy("hour_start").agg(*named(_TRAFFIC_OF_BATCHES)))
+        hours = classify_requests(batch).groupBy(*named({"hour_start": _HOUR_START})).agg(*named(_TRAFFIC_OF_REQUESTS))
+        if batch_no:
+            hours = hours.union(totals.read([batch_no - 1])).groupBy("hour_start").agg(*named(_TRAFFIC_OF_BATCHES))
+        totals.write(hours, batch_no)
 
-    return RunningJob(start(first_arrivals(api_requests), output_dir, count, interval), table)
+    return RunningJob(start(first_arrivals(api_requests), output_dir, count, interval), totals.read_last)

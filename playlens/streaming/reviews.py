@@ -49,7 +49,7 @@ def ingest_reviews(review_lines: DataFrame, output_dir: str, interval: str | Non
                 lambda: quarantine.write(lines.bad_lines(parsed), batch_no),
             )
 
-    return RunningJob(start(review_lines, output_dir, load, interval), table)
+    return RunningJob(start(review_lines, output_dir, load, interval), table.read)
 
 
 def upsert_reviews(review_updates: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
@@ -60,7 +60,7 @@ def upsert_reviews(review_updates: DataFrame, output_dir: str, interval: str | N
     def merge(batch: DataFrame, _: int) -> None:
         table.merge(latest_versions(batch, ["review_id"], REVIEW_VERSION))
 
-    return RunningJob(start(versions, output_dir, merge, interval), table)
+    return RunningJob(start(versions, output_dir, merge, interval), table.read)
 
 
 def clean_reviews(reviews: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
@@ -81,7 +81,7 @@ def clean_reviews(reviews: DataFrame, output_dir: str, interval: str | None = No
                 lambda: filtered.write(typed_reviews(by_game.passed), batch_no),
             )
 
-    return RunningJob(start(reviews, output_dir, release, interval), filtered)
+    return RunningJob(start(reviews, output_dir, release, interval), filtered.read)
 
 
 def game_stats(reviews: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
@@ -92,7 +92,7 @@ def game_stats(reviews: DataFrame, output_dir: str, interval: str | None = None)
         .withColumnRenamed("n_rows", "n_reviews")
         .withColumn("game_engagement_score", F.expr(DERIVED_FEATURES["game_engagement_score"]))
     )
-    return RunningJob(start(statistics, output_dir, lambda changed, _: table.merge(changed), interval), table)
+    return RunningJob(start(statistics, output_dir, lambda changed, _: table.merge(changed), interval), table.read)
 
 
 def score_reviews(
@@ -107,4 +107,4 @@ def score_reviews(
         with cached(batch):
             scores.write(scorer.score(batch, ["update_id", "review_id", LABEL]), batch_no)
 
-    return RunningJob(start(first_arrivals(review_updates), output_dir, score, interval), scores)
+    return RunningJob(start(first_arrivals(review_updates), output_dir, score, interval), scores.read)

@@ -26,13 +26,19 @@ def test_every_value_survives_a_trip_through_csv(spark, odd_tables, tmp_path, ta
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "recommendations.csv").write_text(
-        "app_id,helpful,funny,date,is_recommended,hours,user_id,review_id,stars\n3,1,,2020-01-05,True,NaN,2,1,4.5\n"
+        "app_id,helpful,funny,date,is_recommended,hours,user_id,review_id,stars\n3,1,,2020-01-05,True,nan,2,1,4.5\n"
     )
     (review,) = read_table(spark, str(tmp_path), "reviews").collect()
     assert (review.review_date, review.is_recommended, review.stars) == ("2020-01-05", True, 4.5)
     assert (review.review_id, review.funny, review.hours) == (1, None, None)
 
 
+def test_a_csv_value_that_does_not_fit_fails_the_scan(spark, tmp_path):
+    (tmp_path / "games.csv").write_text("app_id,title,positive_ratio,user_reviews,price_final\n1,One,1,1,free\n")
+    with pytest.raises(Exception, match="Not a number in price_final: free"):
+        read_table(spark, str(tmp_path), "games").collect()
+
+
 def test_line_breaks_in_titles_are_kept_as_written(spark, tmp_path):
     (tmp_path / "games.csv").write_bytes(
         b'app_id,title,positive_ratio,user_reviews,price_final\n1,"a\r\nb",1,1,1\n2,"a\rb\n",1,1,1\n3,"\\""",1,1,1\n'
@@ -85,9 +91,9 @@ def test_review_lines_get_the_first_reason_that_applies(spark):
 
 
 def test_one_bad_token_makes_a_request_malformed(spark):
-    log = table_of(spark, "api_requests", ids=["730, 7940", "", None, "1,x", "1,", "+007"])
+    log = table_of(spark, "api_requests", ids=["410, 2250", "", None, "1,x", "1,", "+007"])
     assert values(requests.classify_requests(log), "kind", "app_ids") == [
-        (requests.WELL_FORMED, [730, 7940]),
+        (requests.WELL_FORMED, [410, 2250]),
         *[(requests.EMPTY, None)] * 2,
         *[(requests.MALFORMED, None)] * 2,
         (requests.WELL_FORMED, [7]),

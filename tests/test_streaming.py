@@ -11,7 +11,7 @@ from playlens.plans import cleaning_sql, features_sql, ingest_sql, recommending,
 from playlens.sources.schemas import LABEL, REVIEW_MEASURES
 from playlens.sources.stages import read_stage
 from playlens.sources.tables import read_table
-from playlens.streaming import requests, reviews
+from playlens.streaming import gates, requests, reviews
 from playlens.streaming.batches import BatchLog, read_arrivals
 from tests import odd_rows
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, settings, values
@@ -21,7 +21,7 @@ ROWS = odd_rows.all_tables()
 
 @pytest.fixture
 def run_with_a_crash(spark, tmp_path):
-    """Feeds shuffled rows in three batches. The job is stopped after the second's writes but before its commit."""
+    """Feeds shuffled rows in four batches. The job is stopped after the second's writes but before its commit."""
 
     def run(job, table, *paths, rows=None):
         source, output = tmp_path / "source", tmp_path / "output"
@@ -30,14 +30,14 @@ def run_with_a_crash(spark, tmp_path):
 
         def feed(*batches):
             for batch_no in batches:
-                pq.write_table(arrow_table(table, shuffled[batch_no::3]), source / f"{batch_no}.parquet")
+                pq.write_table(arrow_table(table, shuffled[batch_no::4]), source / f"{batch_no}.parquet")
             return job(read_arrivals(spark, str(source), table, max_files=1), *paths, str(output)).result()
 
         with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             feed(0, 1)
             for commit in ("1", ".1.crc"):
                 Path(output, "checkpoint", "commits", commit).unlink()
-            return feed(2)
+            return feed(2, 3)
 
     return run
 
@@ -56,7 +56,8 @@ def test_upserting_keeps_the_latest_versions(odd_tables, run_with_a_crash):
     assert_matches_sql(table, refresh_sql.LATEST_UPDATES, odd_tables)
 
 
-def test_cleaning_releases_each_qualifying_review_once(odd_tables, run_with_a_crash):
+def test_cleaning_releases_each_qualifying_review_once(odd_tables, run_with_a_crash, monkeypatch):
+    monkeypatch.setattr(gates, "BATCHES_PER_COMPACTION", 2)
     assert_matches_sql(run_with_a_crash(reviews.clean_reviews, "reviews"), cleaning_sql.CLEAN_REVIEWS, odd_tables)
 
 
