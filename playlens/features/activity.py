@@ -14,6 +14,7 @@ from playlens.functions.text import parse_day
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.schemas import ID_COLUMNS, LABEL
 
+# The fewest reviews with which a user, and then a game, is kept.
 MIN_USER_REVIEWS = 5
 MIN_GAME_REVIEWS = 10
 

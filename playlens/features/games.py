@@ -30,6 +30,7 @@ GAME_FEATURES = (
     "game_hours_consistency",
 )
 POPULARITY_FEATURES = ("game_quality_score", "is_popular_game", "is_niche_game")
+# A game is niche below, and popular above, these quantiles of the store's review count.
 NICHE_QUANTILE = 0.2
 POPULAR_QUANTILE = 0.8
 

@@ -50,6 +50,7 @@ MODEL_FEATURES = (
     "mac",
     "linux",
 )
+# How many playtime categories get an indicator.
 VOCABULARY_SIZE = 5
 MAX_TRAINING_ROWS = 50_000
 # The classes are balanced within a uniform pool of this many times the training rows.

@@ -17,6 +17,7 @@ from playlens.session import task_count
 from playlens.sources.schemas import LABEL, require_columns
 from playlens.sources.tables import small_table
 
+# The size and seed of the evaluation sample, and how many inputs the report of importances lists.
 MAX_EVALUATION_ROWS = 2_000
 EVALUATE_ONE_IN = 3
 EVALUATION_SEED = 123

@@ -11,10 +11,11 @@ The quantile ``q`` of ``n`` values lies at position ``q * (n - 1)``, counted fro
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import product
+from itertools import accumulate, product
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -140,11 +141,12 @@ def _histograms(values: DataFrame, n_searches: int, brackets: Mapping[int, _Brac
 
 def _locate(bins: pd.DataFrame, position: Fraction) -> _Bracket:
     """The bin that holds ``position``, or the two neighboring values if it falls between bins."""
-    previous = math.nan
-    for n, lo, hi in zip(bins.n, bins.lo, bins.hi):
-        if position < 0:
-            return _Bracket(previous, lo, 2, position + 1)
-        if position <= n - 1:
-            return _Bracket(lo, hi, n, position)
-        position, previous = position - n, hi
-    return _Bracket(n=0)
+    if bins.empty:
+        return _Bracket(n=0)
+    n, lo, hi = (bins[field].tolist() for field in ("n", "lo", "hi"))
+    starts = list(accumulate(n, initial=0))
+    place = bisect_right(starts, position) - 1
+    position -= starts[place]
+    if position <= n[place] - 1:
+        return _Bracket(lo[place], hi[place], n[place], position)
+    return _Bracket(hi[place], lo[place + 1], 2, position - (n[place] - 1))

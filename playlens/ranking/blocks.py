@@ -102,9 +102,10 @@ class Match:
         of_requests, of_games = self._factors
         return np.where(self.is_listed[places][:, rows].T, NO_CANDIDATE, of_requests[rows] @ of_games[places].T)
 
-    def reaching(self, bar: np.ndarray, cell: Cell, is_possible: np.ndarray) -> np.ndarray:
-        """The rows of those requests for which it ``is_possible``, and true, that a member reaches their ``bar``."""
-        (of_requests, of_games), rows = self._factors, np.flatnonzero(is_possible)
+    def reaching(self, bar: np.ndarray, cell: Cell, among: np.ndarray) -> np.ndarray:
+        """The rows of the requests, ``among`` those marked, for which a member of the cell reaches their ``bar``."""
+        of_requests, of_games = self._factors
+        rows = np.flatnonzero(among)
         return rows[(of_games[cell.members] @ of_requests[rows].T).max(axis=0) + _BOUND_SLACK >= bar[rows]]
 
     def score_parts(self, rows: np.ndarray, games: Games, ml_score: np.ndarray | float) -> dict[str, np.ndarray]:
@@ -124,7 +125,8 @@ class Match:
 
         This is the cone bound of Ram and Gray 2012, "Maximum Inner-Product Search using Cone Trees".
         """
-        cells, (of_requests, of_games) = self.games.cells, self._factors
+        of_requests, of_games = self._factors
+        cells = self.games.cells
         to_axis = _angle(self.direction @ np.array([cell.axis for cell in cells]).T)
         best_cosine = np.cos(np.maximum(to_axis - [reach * cell.half_angle for cell in cells], 0))
         best_rest = np.array([of_games[cell.members, -2:].max(axis=0) for cell in cells])

@@ -17,7 +17,7 @@ from playlens.functions.numeric import named
 from playlens.operators.lookup import Lookup
 from playlens.operators.scaling import fit_scaler
 from playlens.ranking.presets import Preset
-from playlens.ranking.quality import QUALITY_INPUTS, quality_score
+from playlens.ranking.quality import QUALITY_WEIGHTS, quality_score
 from playlens.sources.schemas import PLATFORMS, present
 
 SHOWN_COLUMNS = ("title", "user_reviews", "positive_ratio", "price_final")
@@ -26,7 +26,7 @@ SHOWN_COLUMNS = ("title", "user_reviews", "positive_ratio", "price_final")
 def catalog_columns(*presets: Preset) -> list[str]:
     """The enriched columns that the catalogs of these presets read."""
     own = (name for preset in presets for name in (*preset.content_features, *preset.candidate_features))
-    return [*SHOWN_COLUMNS, *QUALITY_INPUTS, "game_avg_hours", *own]
+    return [*SHOWN_COLUMNS, *QUALITY_WEIGHTS, "game_avg_hours", *own]
 
 
 def is_eligible(games: DataFrame, preset: Preset) -> Column:

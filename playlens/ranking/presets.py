@@ -85,6 +85,7 @@ class Preset:
         return replace(self, min_ids=1, blend=Blend(content=1.0), diversity_factor=0.0)
 
 
+# The thresholds, features and weights of the recommender that answers online requests.
 BASIC = Preset(
     name="basic",
     min_reviews=100,
@@ -109,6 +110,7 @@ BASIC = Preset(
     profile_from_reviews=False,
 )
 
+# Those of the recommender for longer lists, which also favors less known games.
 ENHANCED = Preset(
     name="enhanced",
     min_reviews=50,

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from playlens.ranking.presets import QualityRule
 
-QUALITY_INPUTS = ("positive_ratio", "user_reviews", "game_rec_rate")
+# The columns that quality is made of, and the weight of each.
+QUALITY_WEIGHTS = {"positive_ratio": 0.4, "user_reviews": 0.3, "game_rec_rate": 0.3}
 
 
 def quality_score(columns: Collection[str], rule: QualityRule) -> Column:
     """The score of a table with the given columns. A term whose column is absent is left out."""
     log_reviews = f"log1p(greatest(coalesce(user_reviews, {rule.default_user_reviews}), 0))"
     terms = {
-        "positive_ratio": f"0.4D * coalesce(positive_ratio, {rule.default_positive_ratio}) / 100",
-        "user_reviews": f"0.3D * least({log_reviews} / {rule.full_log_reviews}, 1D)",
-        "game_rec_rate": f"0.3D * coalesce(game_rec_rate, {rule.default_rec_rate}D)",
+        "positive_ratio": f"coalesce(positive_ratio, {rule.default_positive_ratio}) / 100",
+        "user_reviews": f"least({log_reviews} / {rule.full_log_reviews}, 1D)",
+        "game_rec_rate": f"coalesce(game_rec_rate, {rule.default_rec_rate}D)",
     }
-    total = " + ".join(["0D", *(term for name, term in terms.items() if name in columns)])
-    return F.expr(f"least(greatest({total}, 0D), 1D)")
+    weighted = [f"{weight}D * {terms[name]}" for name, weight in QUALITY_WEIGHTS.items() if name in columns]
+    return F.expr(f"least(greatest({' + '.join(weighted) or '0D'}, 0D), 1D)")

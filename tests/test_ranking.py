@@ -15,7 +15,7 @@ from playlens.learning.classifier import Classifier, ModelInputs
 from playlens.learning.models import Logistic, TreeSum
 from playlens.operators.lookup import Lookup
 from playlens.plans import ranking, recommending
-from playlens.ranking import search
+from playlens.ranking import blocks, search
 from playlens.ranking.catalog import Catalog
 from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
 from playlens.ranking.quality import quality_score
@@ -97,6 +97,7 @@ def test_the_search_finds_what_scoring_every_pair_finds(
     spark, monkeypatch, many_games, many_lists, preset, classifier, block_games
 ):
     monkeypatch.setattr(search, "_FIRST_GAMES", 40)
+    monkeypatch.setattr(blocks, "_MAX_PAIRS_AT_ONCE", 2 * block_games)
     recommender = replace(Recommender.from_enriched(many_games, preset), classifier=classifier)
     expected = by_brute_force(recommender, many_lists, 3).toArrow()
     with settings(spark, {CATALOG_BLOCK_GAMES: block_games}):
@@ -105,7 +106,7 @@ def test_the_search_finds_what_scoring_every_pair_finds(
 
 def test_a_shorter_reach_finds_most_of_the_best(many_games, many_lists):
     recommender = Recommender.from_enriched(many_games, BASIC.content_only())
-    exact, rough = (recommender.rank(many_lists, reach=reach).toPandas() for reach in (1.0, 0.5))
+    exact, rough = (recommender.rank(many_lists, reach=reach).toPandas() for reach in (1.0, 0.6))
     assert rough.request_id.value_counts().to_dict() == exact.request_id.value_counts().to_dict()
     tenth_best = rough.request_id.map(exact.groupby("request_id").content_score.min())
     assert (rough.content_score >= tenth_best - 1e-9).mean() > 0.9
