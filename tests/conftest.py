@@ -12,7 +12,13 @@ from tests.helpers import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # The tables are tiny, so these save more in setting up each task and plan than they could cost.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
