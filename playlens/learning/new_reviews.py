@@ -32,7 +32,7 @@ class ReviewScorer:
             return Lookup.store(rows.withColumn(flag, F.lit(True)), key)
 
         self._classifier = classifier
-        self._users, self._games = in_parallel(
+        self._tables = in_parallel(
             enriched.sparkSession,
             lambda: features_of("user_id", USER_FEATURES, "known_user"),
             lambda: features_of("app_id", [*GAMES, *GAME_FEATURES, *POPULARITY_FEATURES], "known_game"),
@@ -46,8 +46,10 @@ class ReviewScorer:
     def score(self, reviews: DataFrame, keep: Sequence[str] = ROW_COLUMNS) -> DataFrame:
         """``Classifier.score`` with ``known_user`` and ``known_game``. Unknown features count as 0.
 
-        The first column to ``keep`` has to tell the rows apart.
+        ``reviews`` may be read several times. The first column to ``keep`` has to tell them apart.
         """
-        joined = self._games.attach(self._users.attach(nan_to_null(reviews), salt_by=keep[0]), salt_by=keep[0])
+        joined = nan_to_null(reviews)
+        for table in self._tables:
+            joined = table.narrowed_to(reviews).attach(joined, salt_by=keep[0])
         features = with_interactions(joined.fillna(False, _KNOWN_FLAGS), self._classifier.inputs.features)
         return self._classifier.score(features, [*keep, *_KNOWN_FLAGS])

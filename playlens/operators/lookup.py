@@ -83,6 +83,13 @@ class Lookup:
         joined = self._salted_join(facts, side, how, salt_by).selectExpr(*in_order)
         return materialize(joined) if reread else joined
 
+    def narrowed_to(self, batch: DataFrame) -> Lookup:
+        """The part of a large table that a small batch of facts needs, so that the whole is never shuffled."""
+        if self.fits_broadcast(self.rows.columns):
+            return self
+        wanted = Lookup.store(batch.select(self.key).distinct(), self.key)
+        return Lookup.store(self.rows.join(wanted.keys(), self.key, "semi"), self.key)
+
     def keys(self) -> DataFrame:
         """The keys, for a join with a table whose keys are unique too and so need no salt."""
         keys = self.rows.select(self.key)

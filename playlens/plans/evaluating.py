@@ -18,6 +18,7 @@ from playlens.operators.latest import latest_versions
 from playlens.operators.metrics import EXTENDED_METRICS
 from playlens.plans.training_run import TrainingRun
 from playlens.sources.schemas import ID_COLUMNS, LABEL
+from playlens.sources.scratch import materialize
 
 
 def score_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def model_metrics_on_new_reviews(spark: SparkSession, data_dir: str, output_dir:
     """
     run = TrainingRun(spark, data_dir, output_dir)
     reviews, updates = run.tables("reviews", "review_updates")
-    new = latest_versions(updates, ["review_id"], REVIEW_VERSION).join(reviews, "review_id", "anti")
+    new = materialize(latest_versions(updates, ["review_id"], REVIEW_VERSION).join(reviews, "review_id", "anti"))
     classifier = run.classifier()
     known = """CASE WHEN known_user AND known_game THEN 'user_and_game' WHEN known_user THEN 'user'
                     WHEN known_game THEN 'game' ELSE 'neither' END AS known"""

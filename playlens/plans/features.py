@@ -33,8 +33,7 @@ def approx_enrich_reviews(
 ) -> DataFrame:
     """Store the enriched table with medians and popularity thresholds whose ranks are off by at most ``rank_error``."""
     run = TrainingRun(spark, data_dir, output_dir)
-    _, games = run.tables("reviews", "games")
-    return run.store("enriched_approx", enrich(run.stage("filtered"), games, rank_error=rank_error))
+    return run.store("enriched_approx", enrich(*run.feature_inputs(), rank_error=rank_error))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +74,7 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report how many gaps each numeric column of the enriched table has before filling, and what fills them."""
-    run = TrainingRun(spark, data_dir, output_dir)
-    _, games = run.tables("reviews", "games")
-    filtered = run.stage("filtered")
+    filtered, games = TrainingRun(spark, data_dir, output_dir).feature_inputs()
     _, medians = ReviewFeatures(filtered, games).rows_and_medians()
     n_reviews = filtered.count()
     report = [(name, n_reviews - found.n_values, found.n_values, *found.values) for name, found in medians.items()]

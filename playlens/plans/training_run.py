@@ -20,6 +20,7 @@ from playlens.learning.modeling import FitSettings, Modeling
 from playlens.learning.selection import Selection
 from playlens.plans.workspace import Workspace
 from playlens.session import in_parallel
+from playlens.sources.scratch import scratch_scope
 from playlens.sources.stages import read_manifest, read_origin, read_stage, write_stage
 
 DATA_STAGES = ("filtered", "enriched", "training")
@@ -57,12 +58,16 @@ class TrainingRun(Workspace):
         """The saved model, loaded from storage."""
         return Classifier.load(self.spark, self.ensure("model"))
 
+    def feature_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """What features are made of. The catalog is checked before any review is filtered."""
+        _, games = self.tables("reviews", "games")
+        return self.stage("filtered"), games
+
     def features(self, only: Collection[str]) -> DataFrame:
         """Enriched rows with at least these columns. Unless the whole stage is stored, no others are computed."""
         if self.is_current("enriched"):
             return self.stage("enriched")
-        self.tables("reviews", "games")
-        return enrich(self.stage("filtered"), self.table("games"), only)
+        return enrich(*self.feature_inputs(), only)
 
     @cached_property
     def model_features(self) -> DataFrame:
@@ -89,17 +94,14 @@ class TrainingRun(Workspace):
 
     def rebuild(self, name: str) -> None:
         """Build a stage from the one before it, whatever is there."""
-        if name == "model":
-            self.fit()
-            return
-        recipes = {
-            "filtered": lambda: clean(self.table("reviews")),
-            "enriched": lambda: enrich(games=self.tables("reviews", "games")[1], reviews=self.stage("filtered")),
-            "training": self._training_rows,
-            "evaluation": lambda: evaluate(self.classifier().score(self.modeling.evaluation_rows)),
+        builders = {
+            "filtered": self._build_filtered,
+            "enriched": self._build_enriched,
+            "training": self._build_training,
+            "model": self.fit,
+            "evaluation": self._build_evaluation,
         }
-        write_stage(recipes[name](), self.path(name), origin=self._origin(name))
-        self.built.add(name)
+        builders[name]()
 
     def fit(self) -> Selection:
         """Build the model stage, whatever is there, and tell how the classifier was chosen."""
@@ -113,15 +115,32 @@ class TrainingRun(Workspace):
             return read_manifest(self.spark, self.path(name))["n_rows"]
         return read_stage(self.spark, self.path(name)).count()
 
-    def _training_rows(self) -> DataFrame:
+    def _build_filtered(self) -> None:
+        with scratch_scope(self.spark):
+            self._write("filtered", clean(self.table("reviews")))
+
+    def _build_enriched(self) -> None:
+        with scratch_scope(self.spark):
+            self._write("enriched", enrich(*self.feature_inputs()))
+
+    def _build_training(self) -> None:
         if self.is_current("enriched"):
-            return training_rows(self.stage("enriched"), self.max_training_rows)
-        self.tables("reviews", "games")
-        reviews = with_playtime_category(self.stage("filtered"))
+            self._write("training", training_rows(self.stage("enriched"), self.max_training_rows))
+            return
+        filtered, _ = self.feature_inputs()
         draw, features = in_parallel(
-            self.spark, lambda: TrainingDraw.of(reviews, self.max_training_rows), lambda: self.model_features
+            self.spark,
+            lambda: TrainingDraw.of(with_playtime_category(filtered), self.max_training_rows),
+            lambda: self.model_features,
         )
-        return draw.rows(features)
+        self._write("training", draw.rows(features))
+
+    def _build_evaluation(self) -> None:
+        self._write("evaluation", evaluate(self.classifier().score(self.modeling.evaluation_rows)))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        write_stage(rows, self.path(name), origin=self._origin(name))
+        self.built.add(name)
 
     def _origin(self, name: str) -> dict[str, Any]:
         """The input files and settings that shape a stage, in the form that its manifest has them."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +17,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def unused_child(folder: str) -> str:
+    """A path inside a folder that nothing else has."""
+    return child(folder, f"playlens-{uuid.uuid4().hex}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location. PySpark has no API of its own for them."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -67,8 +74,20 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
 
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new random name, which is removed again when the application ends."""
-    folder = child(parent, f"playlens-{uuid.uuid4().hex}")
+    folder = unused_child(parent)
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name, and remove that folder again at the end of the block."""
+    folder = unused_child(parent)
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from playlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A local property, because those reach the threads that a job starts.
+_SCOPE_FOLDER = "playlens.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a one-machine session may do without."""
@@ -23,8 +28,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder inside the shared one. It lasts until the application ends."""
-    return files.make_transient_folder(spark, shared_folder(spark))
+    """A new empty folder inside the shared one. It lasts until its ``scratch_scope``, or else the application, ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    return files.unused_child(scope) if scope else files.make_transient_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block at its end. Whatever reads them has to be stored by then."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

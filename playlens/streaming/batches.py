@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.errors import StorageError
 from playlens.sources import files
 from playlens.sources.schemas import TABLES, ddl
+from playlens.sources.scratch import scratch_scope
 from playlens.sources.stages import read_manifest, read_stage, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
@@ -52,8 +53,13 @@ def start(
 
     State is kept in RocksDB unless the session chooses otherwise. The session's own settings are left as they were.
     """
+
+    def in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_no)
+
     checkpoint = files.child(output_dir, "checkpoint")
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(in_scope)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = stream.sparkSession.conf
     unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]

@@ -35,6 +35,14 @@ def test_restricting_and_clustering_keep_the_same_rows(facts, table):
     assert_same_rows(table.cluster(facts), expected)
 
 
+def test_a_large_table_is_narrowed_to_a_batch(spark, facts, table):
+    batch = facts.where("review_id < 30")
+    with settings(spark, {BROADCAST_BYTES: "5000"}):
+        narrowed = table.narrowed_to(batch)
+        assert narrowed.size == 11 and narrowed.fits_broadcast(["name"])
+        assert_same_rows(narrowed.attach(batch), table.attach(batch))
+
+
 def test_no_task_gets_a_whole_hot_key(spark, facts, table, nothing_fits_in_memory):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = table.attach(facts).groupBy(F.spark_partition_id()).count().collect()

@@ -3,14 +3,16 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from playlens.errors import SchemaError, StorageError
 from playlens.plans import ingest
+from playlens.session import in_parallel
 from playlens.sources import keyed_table, lines, requests
 from playlens.sources.keyed_table import KeyedTable
-from playlens.sources.scratch import CHECKPOINT_DIR, shared_folder
+from playlens.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from playlens.sources.stages import read_stage, write_stage
 from playlens.sources.tables import conform, read_table
 from tests.helpers import assert_same_rows, table_of, values
@@ -140,6 +142,17 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_scope_removes_the_scratch_tables_of_its_own_threads_only(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, stored_file)
+        assert inside.exists()
+    assert before.exists() and stored_file().exists() and not inside.exists()
+
+
 def versions(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t(id, version)")
 
