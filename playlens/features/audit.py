@@ -34,8 +34,8 @@ def unreadable_dates(reviews: DataFrame) -> DataFrame:
 
 
 def review_period(day: Column, pattern: str) -> Column:
-    """The year or month of a day as text, or ``UNKNOWN_PERIOD``."""
-    return F.coalesce(F.date_format(day, pattern), F.lit(UNKNOWN_PERIOD))
+    """A day as ``yyyy`` or ``yyyy-MM``, or ``UNKNOWN_PERIOD``. Unlike ``date_format``, this involves no time zone."""
+    return F.coalesce(F.substring(day.cast("string"), 1, len(pattern)), F.lit(UNKNOWN_PERIOD))
 
 
 def month_summary(reviews: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import playlens
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.playlens.broadcastBytes"
 CATALOG_BLOCK_GAMES = "spark.playlens.catalogBlockGames"
 PERCENTILE_VALUES = "spark.playlens.percentileValues"
@@ -43,9 +44,15 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a wide stage should have. On one machine, Spark's default of 200 partitions does not count."""
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.errors import StorageError
+from playlens.session import is_local
 from playlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise StorageError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     return tempfile.gettempdir()
 

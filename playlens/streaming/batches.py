@@ -6,7 +6,8 @@ the same table when that happens, so each row takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlens.errors import StorageError
+from playlens.session import SHUFFLE_PARTITIONS, task_count
 from playlens.sources import files
 from playlens.sources.schemas import TABLES, ddl
 from playlens.sources.scratch import scratch_scope
@@ -61,15 +63,22 @@ def start(
     checkpoint = files.child(output_dir, "checkpoint")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(in_scope)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    spark = stream.sparkSession
+    with _defaults(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        return timed.start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session lacks for the length of a block. A query copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, _STATE_SETTINGS[name])
-        return timed.start()
+            spark.conf.set(name, settings[name])
+        yield
     finally:
         for name in unset:
-            settings.unset(name)
+            spark.conf.unset(name)
 
 
 class BatchLog:
