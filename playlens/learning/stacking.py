@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.errors import ParameterError
 from playlens.functions.numeric import named
 from playlens.learning.classifier import ENCODED, Classifier, ModelInputs
 from playlens.learning.learners import FIT_SEED, Learner, fit_logistic, learners_named
@@ -46,6 +47,8 @@ def fit_stack(
     training: DataFrame, max_rows: int = MAX_FITTED_ROWS, folds: int = FOLDS, base_models: Sequence[str] = BASE_MODELS
 ) -> Stacking:
     """Fit each base model once per left-out fold, and a logistic second level on their out-of-fold probabilities."""
+    if folds < 2:
+        raise ParameterError(f"folds must be at least 2, not {folds}.")
     spark, learners = training.sparkSession, learners_named(base_models)
     fitted, inputs = fitting_lottery(training).stratified(max_rows), ModelInputs.of(training)
     numbered = number_randomly(training.where(fitted.is_drawn), FIT_SEED, "folds")

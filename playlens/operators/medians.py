@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.errors import ParameterError
 from playlens.functions.numeric import leading_bits, named, quoted
 from playlens.operators.lookup import Lookup
 from playlens.operators.quantiles import NARROWING_BINS
@@ -25,6 +26,8 @@ _MEDIAN = "bracket.lo + coalesce((bracket.hi - bracket.lo) * try_divide(bracket.
 
 def sketched_median(rows: DataFrame, key: str, column: str, rank_error: float) -> DataFrame:
     """Per non-null key, ``n_values`` and a ``median`` whose rank is off by at most a share ``rank_error`` of them."""
+    if not 0 < rank_error < 1:
+        raise ParameterError(f"rank_error must lie between 0 and 1, not {rank_error}.")
     estimates = {"n_values": "count(value)", "median": f"percentile_approx(value, 0.5, {math.ceil(1 / rank_error)})"}
     values = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"nanvl(double({quoted(column)}), NULL) AS value")
     return values.groupBy(key).agg(*named(estimates))

@@ -18,6 +18,11 @@ def test_every_job_explains_itself(capsys):
         assert "--result-dir" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_guide():
+    guide = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert [name for name in cli.BATCH_JOBS | cli.STREAMING_JOBS if f"`{name}`" not in guide] == []
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     arguments = "run_training --data-dir in --time-limit 1.5 --no-hold-out --candidates logistic boosted_trees"
     options = cli.build_parser().parse_args(arguments.split())
@@ -41,6 +46,14 @@ def test_a_streaming_job_runs_until_its_input_is_used_up(spark, odd_tables, tmp_
     assert "changed_at" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("arguments", ["approx_game_median_hours --rank-error 0", "train_stacked_classifier --folds 1"])
+def test_a_senseless_option_is_named(spark, odd_tables, odd_run, capsys, arguments):
+    job, option, value = arguments.split()
+    stages = ["--output-dir", odd_run] if job.startswith("train") else []
+    assert cli.main([job, option, value, "--data-dir", odd_tables, *stages]) == 1
+    assert option.lstrip("-").replace("-", "_") in capsys.readouterr().err
+
+
 def test_a_missing_input_gives_a_message_and_an_exit_status(spark, tmp_path, capsys):
     assert cli.main(["user_features", "--data-dir", str(tmp_path)]) == 1
     assert "reviews.parquet" in capsys.readouterr().err
