@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from playlens.functions.numeric import double_literal, named, zero_filled
 
-# Summing equal values can leave a tiny deviation, so a column counts as constant by its range.
+# Means of equal numbers can differ in their last bits. Such a column is constant, or its z-scores would be pure noise.
 _MOMENTS = {
     "n": "count(*)",
     "mean": "avg(value)",
     "deviation": "stddev_pop(value)",
-    "varies": "min(value) < max(value)",
+    "varies": "max(value) - min(value) > 1e-9 * max(abs(value))",
 }
 
 

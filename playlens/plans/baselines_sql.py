@@ -28,7 +28,10 @@ def _ratio(part: str, whole: str) -> str:
 
 
 _RAW_INPUTS = "hours helpful funny positive_ratio user_reviews price_final discount win mac linux".split()
-AUC_BY_INPUT = _auc(union(*(_scored(name, f"'{name}'") for name in _RAW_INPUTS)), "feature")
+_EACH_AS_SCORE = union(*(_scored(name, f"'{name}'") for name in _RAW_INPUTS))
+AUC_BY_INPUT = f"""
+SELECT feature, coalesce(n_positive, 0) AS n_positive, coalesce(n_negative, 0) AS n_negative, auc
+FROM (SELECT unnest({_RAW_INPUTS}) AS feature) LEFT JOIN ({_auc(_EACH_AS_SCORE, "feature")}) USING (feature)"""
 
 PLAYTIME_AUC_BY_GAME = _auc(_scored("hours", "app_id"), "app_id")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from playlens.plans.cleaning_sql import CLEAN_REVIEWS
-from playlens.plans.sql import PLAYTIME_CATEGORY, REVIEWS_WITH_CATALOG, rows_where, using
+from playlens.plans.sql import PLAYTIME_CATEGORY, REVIEWS_WITH_CATALOG, rows_where, union, using
 
 USER_FEATURES = f"""
 SELECT user_id, count(app_id) AS user_total_games, avg(hours) AS user_avg_hours, stddev_samp(hours) AS user_hours_std,
@@ -89,11 +89,10 @@ _UNFILLED_FEATURES = using(
 )
 ENRICHED_REVIEWS = _filled(_UNFILLED_FEATURES, _RAW_MEASURES + _DERIVED_MEASURES)
 
-_NUMBERS = ", ".join(f"{name}::DOUBLE AS {name}" for name in _RAW_MEASURES + _COUNTS + _DERIVED_MEASURES)
-FILL_VALUES = f"""
-SELECT feature, count(*) - count(amount) AS n_missing, count(amount) AS n_present, median(amount) AS fill_value
-FROM (SELECT {_NUMBERS} FROM ({_UNFILLED_FEATURES})) UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(*)))
-GROUP BY feature"""
+_NUMBERS = _RAW_MEASURES + _COUNTS + _DERIVED_MEASURES
+_FILL_VALUE = """SELECT '{0}' AS feature, count(*) - count({0}) AS n_missing, count({0}) AS n_present,
+                        median({0}::DOUBLE) AS fill_value FROM unfilled"""
+FILL_VALUES = using(union(*map(_FILL_VALUE.format, _NUMBERS)), unfilled=_UNFILLED_FEATURES)
 
 GAME_SNAPSHOT = f"""
 SELECT *, coalesce(user_reviews >= 100, false) AS eligible_basic,

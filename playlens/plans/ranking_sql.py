@@ -36,7 +36,7 @@ def _each(preset: str, template: str, separator: str = ", ") -> str:
 
 
 def _eligible(preset: str) -> str:
-    z_score = """IF(min(x_{name}) OVER () = max(x_{name}) OVER (), 0,
+    z_score = """IF(stddev_pop(x_{name}) OVER () <= 1e-12 * abs(x_{name}), 0,
                     (x_{name} - avg(x_{name}) OVER ()) / stddev_pop(x_{name}) OVER ()) AS z_{name}"""
     return f"""SELECT app_id, user_reviews, {_each(preset, z_score)}, {_QUALITY[preset]} AS quality_score
                FROM (SELECT *, {_each(preset, "coalesce({name}::DOUBLE, 0) AS x_{name}")} FROM snapshot)

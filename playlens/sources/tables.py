@@ -17,6 +17,9 @@ from playlens.session import in_parallel
 from playlens.sources import files
 from playlens.sources.schemas import TABLES, ddl, require_columns, required_columns
 
+# The tables whose CSV values may hold line breaks. A file of any other table can be split among many tasks.
+MULTI_LINE_TABLES = "spark.playlens.multiLineTables"
+
 # Types that convert to a declared type without loss.
 _WIDENS_TO = {
     "bigint": ("tinyint", "smallint", "int"),
@@ -71,8 +74,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     value that does not fit its type, fails the scan.
     """
     declared = TABLES[table]
-    # Only titles can span lines. Tables without them stay splittable, so one large file is read by many tasks.
-    dialect = {"header": True, "escape": '"', "multiLine": "title" in declared}
+    spans_lines = table in spark.conf.get(MULTI_LINE_TABLES, "games").split(",")
+    dialect = {"header": True, "escape": '"', "multiLine": spans_lines}
     header = spark.read.csv(path, **dialect).columns
     names = [_HEADER_ALIASES.get(name, name) for name in header]
     require_columns(names, required_columns(table), f"the header of {path}")

@@ -88,7 +88,9 @@ JOBS_THAT_MEASURE = [
     cleaning.activity_funnel,
     cleaning.activity_threshold_grid,
     features.game_snapshot,
+    features.feature_fill_values,
     features.playtime_indicators,
+    baselines.feature_auc,
     baselines.baseline_evaluation_report,
     baselines.playtime_threshold_sweep,
     ranking.recommendation_exposure,

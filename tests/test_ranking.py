@@ -155,6 +155,11 @@ def test_content_by_hand_with_most_columns_absent(spark):
     assert values(recommend_among(spark, BASIC, [2], title=["a", "b", "c"]), "content_score") == [0, 0]
 
 
+def test_a_feature_that_differs_in_its_last_bits_is_constant(spark):
+    found = recommend_among(spark, BASIC, [0], game_avg_hours=[0.3, 0.1 + 0.2, 0.3])
+    assert values(found, "content_score") == [0.5, 0.5]
+
+
 def test_novelty_is_relative_to_the_most_reviewed_candidate(spark):
     found = recommend_among(spark, replace(ENHANCED, min_reviews=0), [3, 3], user_reviews=[9, 99, 999, 10**6])
     assert values(found, "novelty") == pytest.approx([0.2 / 3, 0.1 / 3, 0])

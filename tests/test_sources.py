@@ -14,8 +14,8 @@ from playlens.sources import keyed_table, lines, requests
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from playlens.sources.stages import read_stage, write_stage
-from playlens.sources.tables import conform, read_table
-from tests.helpers import assert_same_rows, table_of, values
+from playlens.sources.tables import MULTI_LINE_TABLES, conform, read_table
+from tests.helpers import assert_same_rows, settings, table_of, values
 
 
 @pytest.mark.parametrize("table", ["reviews", "games"])
@@ -48,6 +48,12 @@ def test_line_breaks_in_titles_are_kept_as_written(spark, tmp_path):
     assert values(read_table(spark, str(tmp_path), "games"), "title") == ["a\r\nb", "a\rb\n", '\\"']
 
 
+def test_other_tables_can_be_declared_to_have_line_breaks(spark, tmp_path):
+    (tmp_path / "liked_games.csv").write_text('request_id,app_id,note\n1,2,"two\nlines"\n')
+    with settings(spark, {MULTI_LINE_TABLES: "games,liked_games"}):
+        assert read_table(spark, str(tmp_path), "liked_games").collect() == [(1, 2, "two\nlines")]
+
+
 def test_accounts_are_loaded_from_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "user_accounts.csv"
     folder.mkdir()
