@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from playlens.functions.numeric import named, quoted
-from playlens.session import BROADCAST_BYTES, size_limit, task_count
+from playlens.session import broadcast_limit, task_count
 from playlens.sources.scratch import materialize
 
 # The optional column of a lookup table that tells how many rows of the large table have each key.
@@ -29,16 +29,18 @@ class Lookup:
 
     The columns that a join needs are broadcast if their measured size is within ``spark.playlens.broadcastBytes``.
     Otherwise both sides are shuffled, and each hot key is salted over as many tasks as its share of the rows calls for.
+    Hot keys are taken from the table as it was ``measured``: a key that a filter removed is still in the facts.
     """
 
     rows: DataFrame
     key: str
     totals: Mapping[str, Any]
+    measured: DataFrame
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, **totals: str) -> Lookup:
         """Take the size of a table that is already stored, and any further aggregates ``totals`` in the same pass."""
-        return cls(rows, key, rows.agg(*named(_size_formulas(rows) | totals)).first().asDict())
+        return cls(rows, key, rows.agg(*named(_size_formulas(rows) | totals)).first().asDict(), rows)
 
     @classmethod
     def store(cls, rows: DataFrame, key: str, **totals: str) -> Lookup:
@@ -47,7 +49,7 @@ class Lookup:
 
     def derive(self, rows: DataFrame, **totals: Any) -> Lookup:
         """The same table after a filter or with more numeric columns. Unless given anew, its totals still bound it."""
-        return Lookup(rows, self.key, {**self.totals, **totals})
+        return Lookup(rows, self.key, {**self.totals, **totals}, self.measured)
 
     @property
     def size(self) -> int:
@@ -59,7 +61,7 @@ class Lookup:
         n_bytes = self.size * (_ROW_BYTES + _FIELD_BYTES * len(columns))
         if {self.key, *columns} & set(_variable_width(self.rows)):
             n_bytes += self.totals["variable_bytes"]
-        return n_bytes <= size_limit(self.rows.sparkSession, BROADCAST_BYTES)
+        return n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def attach(
         self,
@@ -109,17 +111,18 @@ class Lookup:
         is_even = WEIGHT in self.rows.columns and self.totals["max_weight"] * slices <= self.totals["weight"]
         if is_even and how != "left":
             return facts.join(side.hint("merge"), self.key, how)
-        hot = F.broadcast(self._hot_keys(facts, slices))
+        salt, n_salts = (_free_name(name, facts, side) for name in ("_salt", "_salts"))
+        hot = F.broadcast(self._hot_keys(facts, slices).toDF(self.key, n_salts))
         # Null keys match nothing, yet an outer join would send them all to one task.
-        salts = F.expr(f"IF({self.key} IS NULL, {slices}, coalesce(_salts, 1))")
-        salted = facts.join(hot, self.key, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-        copies = side.join(hot, self.key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [self.key, "_salt"], how)
+        salts = F.expr(f"IF({self.key} IS NULL, {slices}, coalesce({n_salts}, 1))")
+        salted = facts.join(hot, self.key, "left").withColumn(salt, F.pmod(F.hash(salt_by), salts))
+        copies = side.join(hot, self.key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.drop(n_salts).join(copies.drop(n_salts).hint("merge"), [self.key, salt], how)
 
     def _hot_keys(self, facts: DataFrame, slices: int) -> DataFrame:
         """The keys with more than ``1 / slices`` of the rows, so fewer than ``slices``, and how far to split each."""
         if WEIGHT in self.rows.columns:
-            counts, total = self.rows, F.lit(self.totals["weight"])
+            counts, total = self.measured, F.lit(self.totals["weight"])
         else:
             counts = facts.groupBy(self.key).agg(F.count("*").alias(WEIGHT))
             total = counts.agg(F.sum(WEIGHT)).scalar()
@@ -127,6 +130,13 @@ class Lookup:
         return counts.select(self.key, salts.alias("_salts")).where("_salts > 1")
 
 
+def _free_name(name: str, *tables: DataFrame) -> str:
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _variable_width(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)]
 

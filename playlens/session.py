@@ -22,6 +22,8 @@ _DEFAULT_LIMITS = {
     CATALOG_BLOCK_GAMES: 100_000,
     PERCENTILE_VALUES: 250_000,
 }
+# A broadcast table is held several times over while it is built, and a plan may build a few at once.
+_HEAP_PER_BROADCAST_BYTE = 64
 _SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -44,9 +46,17 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast: as set, or else the default, lowered for an application with a small heap."""
+    if spark.conf.get(BROADCAST_BYTES, None) is not None:
+        return size_limit(spark, BROADCAST_BYTES)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(_DEFAULT_LIMITS[BROADCAST_BYTES], heap // _HEAP_PER_BROADCAST_BYTE)
+
+
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -69,3 +79,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.errors import StorageError
-from playlens.session import is_local
+from playlens.session import is_local, settings
 from playlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -17,6 +17,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # A local property, because those reach the threads that a job starts.
 _SCOPE_FOLDER = "playlens.scratchScope"
 
+# Settings for steps that write bulky tables: drop the shuffle files of a finished write, and compress harder.
+SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a one-machine session may do without."""
@@ -51,7 +57,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps read single columns and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the small result of bulky steps, and keep nothing else of them.
+
+    Each step's shuffle files go as soon as its table is written, and those tables once the result is.
+    """
     path = scratch_folder(spark)
+    with scratch_scope(spark), settings(spark, SPARING_DISK):
+        return _write(build(), path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 
 from playlens.plans.training import run_training
-from playlens.session import BROADCAST_BYTES, CATALOG_BLOCK_GAMES, PERCENTILE_VALUES, build_session
+from playlens.session import BROADCAST_BYTES, CATALOG_BLOCK_GAMES, PERCENTILE_VALUES, build_session, settings
 from playlens.sources.schemas import TABLES
 from tests import odd_rows
-from tests.helpers import settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

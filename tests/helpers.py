@@ -1,7 +1,6 @@
 """Building small tables, and comparing tables without regard to the order of their rows."""
 
 import re
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -104,22 +103,6 @@ def assert_plan_scales(rows: DataFrame, capsys) -> None:
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = (field for field in table.schema if field.type != pa.float64() and not pa.types.is_nested(field.type))

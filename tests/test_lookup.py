@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens.operators.lookup import WEIGHT, Lookup
-from playlens.session import BROADCAST_BYTES
-from tests.helpers import assert_same_rows, plan_of, settings
+from playlens.session import BROADCAST_BYTES, settings
+from tests.helpers import assert_same_rows, plan_of
 
 N_FACTS = 9000
 
@@ -49,6 +49,14 @@ def test_no_task_gets_a_whole_hot_key(spark, facts, table, nothing_fits_in_memor
     assert max(size for _, size in sizes) < N_FACTS / 4
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_key_is_still_split_after_a_filter_removed_it(spark, facts, table, nothing_fits_in_memory, how):
+    others = table.derive(table.rows.where("key > 0"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = others.attach(facts, (), how).withColumn("task", F.spark_partition_id())
+        assert joined.where("key = 0").select("task").distinct().count() > 4
+
+
 def test_text_counts_toward_the_broadcast_size(spark, facts, capsys):
     table = Lookup.measure(spark.range(10).selectExpr("id AS key", "id AS number", "repeat('x', 1000) AS text"), "key")
     with settings(spark, {BROADCAST_BYTES: "5000"}):

@@ -7,8 +7,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from playlens.operators.metrics import EXTENDED_METRICS, metric_rows, score_summary, threshold_sweep
+from playlens.session import settings
 from playlens.sources.schemas import LABEL
-from tests.helpers import pairwise_auc, settings, values
+from tests.helpers import pairwise_auc, values
 
 
 @pytest.fixture

@@ -21,12 +21,12 @@ from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
 from playlens.ranking.quality import quality_score
 from playlens.ranking.recommender import Recommender
 from playlens.ranking.reports import EMPTY_REPLY
-from playlens.session import CATALOG_BLOCK_GAMES
+from playlens.session import CATALOG_BLOCK_GAMES, settings
 from playlens.sources.requests import MALFORMED, distinct_requests, liked_ids
 from playlens.sources.scratch import materialize
 from playlens.sources.stages import read_stage
 from playlens.sources.tables import read_table
-from tests.helpers import assert_same_rows, settings, table_of, values
+from tests.helpers import assert_same_rows, table_of, values
 
 N_GAMES, N_LISTS = 600, 40
 INPUTS = ModelInputs(("hours", "helpful", "hours_vs_game_avg", "price_final", "mac"), ("long", "nan"))

@@ -9,13 +9,13 @@ import pytest
 
 from playlens.errors import SchemaError, StorageError
 from playlens.plans import ingest
-from playlens.session import in_parallel
+from playlens.session import in_parallel, settings
 from playlens.sources import keyed_table, lines, requests
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from playlens.sources.stages import read_stage, write_stage
 from playlens.sources.tables import MULTI_LINE_TABLES, conform, read_table
-from tests.helpers import assert_same_rows, settings, table_of, values
+from tests.helpers import assert_same_rows, table_of, values
 
 
 @pytest.mark.parametrize("table", ["reviews", "games"])

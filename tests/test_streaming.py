@@ -8,13 +8,14 @@ import pytest
 
 from playlens.learning.classifier import Classifier
 from playlens.plans import cleaning_sql, features_sql, ingest_sql, recommending, refresh_sql
+from playlens.session import settings
 from playlens.sources.schemas import LABEL, REVIEW_MEASURES
 from playlens.sources.stages import read_stage
 from playlens.sources.tables import read_table
 from playlens.streaming import gates, requests, reviews
 from playlens.streaming.batches import BatchLog, read_arrivals
 from tests import odd_rows
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, settings, values
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, values
 
 ROWS = odd_rows.all_tables()
 
