@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ class Lookup:
     key: str
     totals: Mapping[str, Any]
     measured: DataFrame
+    may_broadcast: bool = True
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, **totals: str) -> Lookup:
@@ -49,7 +50,11 @@ class Lookup:
 
     def derive(self, rows: DataFrame, **totals: Any) -> Lookup:
         """The same table after a filter or with more numeric columns. Unless given anew, its totals still bound it."""
-        return Lookup(rows, self.key, {**self.totals, **totals}, self.measured)
+        return replace(self, rows=rows, totals={**self.totals, **totals})
+
+    def always_shuffled(self) -> Lookup:
+        """For a table that grows in step with its facts: a trial on few rows then runs the plan of the full job."""
+        return replace(self, may_broadcast=False)
 
     @property
     def size(self) -> int:
@@ -61,7 +66,7 @@ class Lookup:
         n_bytes = self.size * (_ROW_BYTES + _FIELD_BYTES * len(columns))
         if {self.key, *columns} & set(_variable_width(self.rows)):
             n_bytes += self.totals["variable_bytes"]
-        return n_bytes <= broadcast_limit(self.rows.sparkSession)
+        return self.may_broadcast and n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def attach(
         self,
