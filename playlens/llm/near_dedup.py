@@ -88,7 +88,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash, sizes:
     suspects = materialize(texts.join(stars, "node", "semi").selectExpr(*ROW_KEY, "node AS finding"))
     bodies = annotate(docs.select("doc_id", "text"), suspects, lambda node: {"node": node})
     bodies = Lookup.store(bodies.where("node IS NOT NULL").selectExpr("node", "coalesce(text, '') AS text"), "node")
-    verifier = _Verifier(bodies, method, sizes)
+    verifier = _Verifier(bodies.always_shuffled(), method, sizes)
 
     links = verifier.links(with_formulas(stars, {"label": "node", "asks": "node = pool"}))
     found = components(links, sizes.finish_links)
@@ -106,7 +106,7 @@ def _stars(texts: DataFrame) -> DataFrame:
     """Each pivot, as ``pool``, with every ``node`` of its buckets. The pivot is the text with the fullest buckets."""
     members = texts.select("node", "row_hash", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = Lookup.store(members.groupBy("bucket").agg(F.count("*").alias(WEIGHT)).where(f"{WEIGHT} > 1"), "bucket")
-    shared = buckets.attach(members, [WEIGHT], "inner", salt_by="node")
+    shared = buckets.always_shuffled().attach(members, [WEIGHT], "inner", salt_by="node")
     shared = materialize(shared.withColumn("company", F.sum(WEIGHT).over(Window.partitionBy("node"))).drop(WEIGHT))
     pivot = {"pool": "max_by(node, struct(company, row_hash))", WEIGHT: "count(*)"}
     pivots = Lookup.store(shared.groupBy("bucket").agg(*named(pivot)), "bucket")
@@ -171,7 +171,8 @@ class _Verifier:
         texts = self.bodies.rows.join(members, "node", "semi").dropDuplicates(["node"])
         held = materialize(texts.select("node", tokens))
         holders = held.groupBy("token").agg(*named({WEIGHT: "count(*)", "pool": "~min(node)"}))
-        shared = Lookup.store(holders.where(f"{WEIGHT} > 1"), "token").attach(held, [WEIGHT, "pool"], "inner", "node")
+        holders = Lookup.store(holders.where(f"{WEIGHT} > 1"), "token").always_shuffled()
+        shared = holders.attach(held, [WEIGHT, "pool"], "inner", "node")
         # Counted from the commonest end, the shingles that no other text has need not be looked at.
         place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc(WEIGHT), "token"))
         placed = shared.withColumn("place", place).join(members, "node")

@@ -86,7 +86,8 @@ class QualityRules:
         placed = docs.withColumn(stratum, _stratum(self.strata))
         scored = Lookup.measure(scales, stratum).attach(placed, salt_by="doc_id")
         counts, factor = F.col(counted), F.coalesce(scale, F.lit(self.limits.totals["pooled"] or math.inf))
-        kept = ~fails_base_rules(counts) & (_severity(counts, self.cutoffs) <= factor)
+        # One comparison, not a conjunction: Spark would move half of that below the join and count every text twice.
+        kept = F.coalesce(F.when(~fails_base_rules(counts), _severity(counts, self.cutoffs)) <= factor, F.lit(False))
         return scored.withColumn(counted, count_signals("text")), counts, kept, working
 
 
