@@ -33,14 +33,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def annotate(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+def annotate(
+    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]], are_rare: bool = True
+) -> DataFrame:
     """Add or replace ``columns``, which are computed from each row and its finding, or null if it has none.
 
-    ``findings`` is a stored table of ``ROW_KEY`` and ``finding``. If it is measured to be small, no text is shuffled.
+    ``findings`` is a stored table of ``ROW_KEY`` and ``finding``. If they ``are_rare`` by nature and are measured to be
+    small, no text is shuffled.
     """
     name = unused_name()
     side = findings.select(F.struct(*ROW_KEY, "finding").alias(name))
-    if Lookup.measure(findings, "row_hash").fits_broadcast(findings.columns):
+    if are_rare and Lookup.measure(findings, "row_hash").fits_broadcast(findings.columns):
         side = F.broadcast(side)
     found = F.col(name)
     matches = [own == found[key] for own, key in zip(row_key(), ROW_KEY)]

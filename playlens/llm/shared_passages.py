@@ -21,7 +21,7 @@ from playlens.llm.arrays import binary_array, joined_bytes, mix, offsets_of, ran
 from playlens.llm.documents import ROW_KEY, keyed_texts, parts_needed, text_bytes
 
 BLOCK_BYTES = 4 << 20
-ROUTE_DOCUMENTS = 2048
+ROUTE_DOCUMENTS = 128
 
 _BLOCKS_PER_BUCKET = 3
 _TILES_PER_BLOCK = 8
@@ -31,6 +31,8 @@ _STRIP = 1 << 15
 # A report of an anchor: 40 bits of its hash, 8 for its documents in the block, and 16 for its 256-byte stretch there.
 _HASH_BITS, _COUNT_BITS, _STRETCH_BITS = 40, 8, 16
 _STRETCH_BYTES = 256
+# An answer: the number of a report among those of its block and bucket, and 38 bits of route.
+_ROUTE_BITS = 38
 
 _PASSAGES = "route bigint, is_split boolean, doc_id bigint, row_hash bigint, start bigint, passage binary"
 
@@ -62,7 +64,7 @@ def shared_passages(
         lambda tiles: router.report(tiles), "bucket bigint, block bigint, reports binary"
     )
     routes = reports.groupBy("bucket").applyInArrow(
-        lambda reported: router.answer(reported), "block bigint, anchors binary, routes binary"
+        lambda reported: router.answer(reported), "block bigint, bucket bigint, answers binary"
     )
     answered = blocks.groupBy("block").cogroup(routes.groupBy("block"))
     return answered.applyInArrow(lambda tiles, answers: router.cut(tiles, answers), _PASSAGES)
@@ -121,10 +123,11 @@ class _Router:
         return pa.table({"bucket": buckets, "block": pa.repeat(tiles["block"][0], len(buckets)), "reports": packed})
 
     def answer(self, reported: pa.Table) -> pa.Table:
-        """A bucket's anchors of several documents and their routes, packed into one row per block."""
+        """The routes of a bucket's anchors of several documents, packed into one row per block."""
         reported = reported.sort_by("block")
         data, offsets = joined_bytes(reported["reports"])
-        reports, blocks = data.view(np.uint64), reported["block"].to_numpy().repeat(np.diff(offsets) // 8)
+        reports, row_nos = data.view(np.uint64), np.arange(len(reported)).repeat(np.diff(offsets) // 8)
+        blocks = reported["block"].to_numpy()[row_nos]
         hashes = reports >> (_COUNT_BITS + _STRETCH_BITS)
         order = hashes.argsort(kind="stable")
         first, n_blocks = runs(hashes[order])
@@ -138,20 +141,24 @@ class _Router:
         salts = np.exp2(np.ceil(np.log2(np.maximum(n_documents / self.route_documents, 1)))).astype(np.int64)
         salts = salts.repeat(n_blocks)
         salted = mix(places).repeat(n_blocks) + (blocks[asking] % salts).astype(np.uint64)
-        routes = salted << 1 | (salts > 1)
-        anchors = hashes[asking] | np.uint64(reported["bucket"][0].as_py() << _HASH_BITS)
+        routes = _low_bits(salted << 1 | (salts > 1), _ROUTE_BITS)
+        answers = (asking - offsets[row_nos[asking]] // 8).astype(np.uint64) << _ROUTE_BITS | routes
 
         by_block = asking.argsort()
-        packed = _packed_by(blocks[asking[by_block]], anchors[by_block], routes[by_block])
-        return pa.table(packed, ["block", "anchors", "routes"])
+        answered, packed = _packed_by(blocks[asking[by_block]], answers[by_block])
+        return pa.table({"block": answered, "bucket": reported["bucket"][: len(answered)], "answers": packed})
 
     def cut(self, tiles: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's passages: neighboring windows that were given the same route."""
         block = _Block(tiles, self.window, self.n_buckets)
-        answered, routes = (joined_bytes(answers[name])[0].view(np.uint64) for name in ("anchors", "routes"))
-        answer_no = pc.index_in(block.anchors, pa.array(answered)).fill_null(-1).to_numpy()
-        is_shared = answer_no >= 0
-        starts, routes = block.starts[is_shared], routes[answer_no[is_shared]]
+        anchors, anchor_nos = np.unique(block.anchors, return_inverse=True)
+        data, offsets = joined_bytes(answers["answers"])
+        bucket_starts = np.searchsorted(anchors, answers["bucket"].to_numpy().astype(np.uint64) << _HASH_BITS)
+        answered = bucket_starts.repeat(np.diff(offsets) // 8) + (data.view(np.uint64) >> _ROUTE_BITS).astype(np.int64)
+        routes = np.full(len(anchors), -1)
+        routes[answered] = _low_bits(data.view(np.uint64), _ROUTE_BITS)
+        is_shared = routes[anchor_nos] >= 0
+        starts, routes = block.starts[is_shared], routes[anchor_nos[is_shared]]
         stops = starts + block.n_windows[is_shared]
 
         opens = np.ones(len(starts), bool)
@@ -164,7 +171,7 @@ class _Router:
         lengths, tile_no = stops - starts + self.window - 1, block.tile_at(starts)
         return pa.table(
             {
-                "route": routes.view(np.int64),
+                "route": routes,
                 "is_split": (routes & 1).astype(bool),
                 **{name: block.tiles[name].take(tile_no) for name in ROW_KEY},
                 "start": block.tiles["start"].to_numpy()[tile_no] + starts - block.offsets[tile_no],
@@ -204,7 +211,7 @@ def _low_bits(values: np.ndarray, n_bits: int) -> np.ndarray:
     return values & np.uint64(2**n_bits - 1)
 
 
-def _packed_by(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """The distinct values of the sorted ``keys``, and the bytes that each 64-bit column has for each of them."""
+def _packed_by(keys: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The distinct ones of the sorted ``keys``, and the bytes of the 64-bit ``values`` of each."""
     first, counts = runs(keys)
-    return [pa.array(keys[first]), *(binary_array(column, 8 * offsets_of(counts)) for column in columns)]
+    return pa.array(keys[first]), binary_array(values, 8 * offsets_of(counts))

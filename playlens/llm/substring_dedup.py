@@ -74,7 +74,8 @@ def remove_repeats(docs: DataFrame, repeat_bytes: int = REPEAT_BYTES, sizes: Wor
         cut = text_function(_cut, _CUT_TEXT)("text", spans)
         return {name: cut[name] for name in ("removed", "kept_bytes")}
 
-    return annotate(docs, distill(docs.sparkSession, lambda: _repeated_spans(docs, repeat_bytes, sizes)), results)
+    spans = distill(docs.sparkSession, lambda: _repeated_spans(docs, repeat_bytes, sizes))
+    return annotate(docs, spans, results, are_rare=False)
 
 
 def _repeated_spans(docs: DataFrame, window: int, sizes: WorkSizes) -> DataFrame:
@@ -91,7 +92,8 @@ def _repeated_spans(docs: DataFrame, window: int, sizes: WorkSizes) -> DataFrame
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias(WEIGHT))
         .where("first_id < last_id")
     )
-    judged = Lookup.store(contested, "undecided").attach(finalists, ["first_id"], "inner", salt_by="row_hash")
+    firsts = Lookup.store(contested, "undecided").always_shuffled()
+    judged = firsts.attach(finalists, ["first_id"], "inner", salt_by="row_hash")
     spans = verdicts.where("undecided IS NULL").unionByName(judged.where("doc_id > first_id").drop("first_id"))
     return spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("finding"))
 
