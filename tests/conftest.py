@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playlens.plans.training import run_training
 from playlens.session import BROADCAST_BYTES, CATALOG_BLOCK_GAMES, PERCENTILE_VALUES, build_session, settings
@@ -18,6 +19,9 @@ def spark():
         # The tables are tiny, so these save more in setting up each task and plan than they could cost.
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -53,3 +59,16 @@ def nothing_fits_in_memory(spark):
     limits = {BROADCAST_BYTES: "0", PERCENTILE_VALUES: "0", CATALOG_BLOCK_GAMES: "7"}
     with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Collects every DataFrame that a test stores as Parquet, so that their plans can be inspected too."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return frames

@@ -18,6 +18,7 @@ from playlens.plans import (
     refresh,
     refresh_sql,
 )
+from playlens.sources.scratch import materialize
 from tests.helpers import assert_matches_sql, assert_plan_scales
 
 SQL_BY_JOB = {
@@ -104,12 +105,19 @@ def job_name(job):
 
 
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=job_name)
-def test_on_odd_tables(spark, odd_tables, capsys, job):
+def test_on_odd_tables(spark, odd_tables, capsys, written, job):
     result = job(spark, odd_tables)
-    assert_plan_scales(result, capsys)
+    for rows in (*written, result):
+        assert_plan_scales(rows, capsys)
     assert_matches_sql(result, SQL_BY_JOB[job], odd_tables)
 
 
+def test_the_plan_check_sees_a_cross_join_behind_a_stored_table(spark, capsys, written):
+    assert_plan_scales(materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))), capsys)
+    with pytest.raises(AssertionError):
+        assert_plan_scales(written[0], capsys)
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_LARGE_TABLE_FORMS, ids=job_name)
 def test_without_broadcasts(spark, odd_tables, nothing_fits_in_memory, job):
     assert_matches_sql(job(spark, odd_tables), SQL_BY_JOB[job], odd_tables)
