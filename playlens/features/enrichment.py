@@ -96,10 +96,12 @@ class ReviewFeatures:
             rows = table.attach(rows, columns, reread=reread)
         return with_interactions(rows, self._columns).selectExpr(*map(quoted, self._columns))
 
-    def rows_and_medians(self, skip: Collection[str] = ()) -> tuple[DataFrame, dict[str, ColumnQuantiles]]:
+    def rows_and_medians(
+        self, skip: Collection[str] = (), for_gaps: bool = False
+    ) -> tuple[DataFrame, dict[str, ColumnQuantiles]]:
         """``rows``, and the median of each numeric column over them."""
         rows = self.rows(reread=True)
-        return rows, medians(rows, self._tables, skip, self._rank_error)
+        return rows, medians(rows, self._tables, skip, self._rank_error, for_gaps)
 
 
 def enrich(
@@ -109,7 +111,7 @@ def enrich(
 
     Extra input columns pass through. They are filled like the others if they have gaps, and else keep their type.
     """
-    rows, fills = ReviewFeatures(reviews, games, only, rank_error).rows_and_medians(skip=_COMPLETE_FEATURES)
+    rows, fills = ReviewFeatures(reviews, games, only, rank_error).rows_and_medians(_COMPLETE_FEATURES, for_gaps=True)
     extra = [name for name in (*reviews.columns, *games.columns) if name in fills and name not in REVIEWS | GAMES]
     if extra:
         n_reviews = reviews.count()

@@ -25,17 +25,21 @@ def measures(rows: DataFrame, skip: Collection[str] = ()) -> list[str]:
 
 
 def medians(
-    rows: DataFrame, attached: Sequence[Lookup] = (), skip: Collection[str] = (), rank_error: float = 0.0
+    rows: DataFrame,
+    attached: Sequence[Lookup] = (),
+    skip: Collection[str] = (),
+    rank_error: float = 0.0,
+    for_gaps: bool = False,
 ) -> dict[str, ColumnQuantiles]:
-    """The median of each of the ``measures`` over all rows.
+    """The median of each of the ``measures`` over all rows. With ``for_gaps``, a complete column gets an estimate.
 
     A column that came from one of the ``attached`` tables is read there, with the table's weights, at far less cost.
     """
     names = measures(rows, skip)
     own = [name for name in names if not any(name in table.rows.columns for table in attached)]
-    searches = [partial(column_quantiles, rows, own, [0.5], rank_error=rank_error)]
+    searches = [partial(column_quantiles, rows, own, [0.5], rank_error=rank_error, for_gaps=for_gaps)]
     for table in attached:
-        searches.append(partial(weighted_quantiles, table, present(table.rows, names), [0.5], rank_error))
+        searches.append(partial(weighted_quantiles, table, present(table.rows, names), [0.5], rank_error, for_gaps))
     return {name: median for found in in_parallel(rows.sparkSession, *searches) for name, median in found.items()}
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, product
@@ -68,30 +68,36 @@ class _Bracket:
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float], weight: str = "1", rank_error: float = 0.0
+    rows: DataFrame,
+    columns: Sequence[str],
+    quantiles: Sequence[float],
+    weight: str = "1",
+    rank_error: float = 0.0,
+    for_gaps: bool = False,
 ) -> dict[str, ColumnQuantiles]:
     """Quantiles of whole columns, all found in the same passes. A row counts ``weight`` times; null and NaN never.
 
-    A search ends early once its bin holds no more than a share ``rank_error`` of the values.
+    A search ends early once its bin holds no more than a share ``rank_error`` of the values. If the quantiles are only
+    wanted ``for_gaps``, a column without any keeps the estimate of the first pass. A pass reads only open columns.
     """
     searches = list(product(columns, quantiles))
     if not searches:
         return {}
-    stacked = f"posexplode(array({', '.join(_as_number(name) for name, _ in searches)})) AS (search_no, value)"
-    values = rows.selectExpr(f"bigint({weight}) AS weight", stacked)
-
-    # The searches of a column share its first histogram.
-    first = {name: place * len(quantiles) for place, name in enumerate(columns)}
-    histograms = _histograms(values, len(searches), dict.fromkeys(first.values(), _Bracket()))
-    n_values = {name: int(histograms[search_no].n.sum()) for name, search_no in first.items()}
-    brackets = [_locate(histograms[first[name]], Fraction(str(q)) * (n_values[name] - 1)) for name, q in searches]
+    # The searches of a column share its first histogram. That of a constant counts the rows.
+    unbounded = [(value, _Bracket()) for value in (*map(_as_number, columns), "1D")]
+    *histograms, every_row = _histograms(rows, weight, unbounded)
+    first = dict(zip(columns, histograms))
+    n_values = {name: int(bins.n.sum()) for name, bins in first.items()}
+    brackets = [_locate(first[name], Fraction(str(q)) * (n_values[name] - 1)) for name, q in searches]
 
     def is_open(search_no: int) -> bool:
         bracket, (name, _) = brackets[search_no], searches[search_no]
-        return not bracket.is_settled and bracket.n > rank_error * n_values[name]
+        is_wanted = not for_gaps or n_values[name] < every_row.n.sum()
+        return is_wanted and not bracket.is_settled and bracket.n > rank_error * n_values[name]
 
-    while still_open := {search_no: brackets[search_no] for search_no in filter(is_open, range(len(searches)))}:
-        for search_no, bins in _histograms(values, len(searches), still_open).items():
+    while still_open := list(filter(is_open, range(len(searches)))):
+        narrowed = _histograms(rows, weight, [(_as_number(searches[no][0]), brackets[no]) for no in still_open])
+        for search_no, bins in zip(still_open, narrowed):
             brackets[search_no] = _locate(bins, brackets[search_no].position)
 
     found = {search: bracket.value for search, bracket in zip(searches, brackets)}
@@ -99,11 +105,11 @@ def column_quantiles(
 
 
 def weighted_quantiles(
-    table: Lookup, columns: Sequence[str], quantiles: Sequence[float], rank_error: float = 0.0
+    table: Lookup, columns: Sequence[str], quantiles: Sequence[float], rank_error: float = 0.0, for_gaps: bool = False
 ) -> dict[str, ColumnQuantiles]:
     """What ``column_quantiles`` would find if ``table`` were attached to the rows that its weights count."""
     if not columns or table.size * len(columns) > size_limit(table.rows.sparkSession, PERCENTILE_VALUES):
-        return column_quantiles(table.rows, columns, quantiles, WEIGHT, rank_error)
+        return column_quantiles(table.rows, columns, quantiles, WEIGHT, rank_error, for_gaps)
     stacked = f"posexplode(array({', '.join(map(_as_number, columns))})) AS (column_no, value)"
     summary = {"n_values": f"sum({WEIGHT})", "quantiles": f"percentile(value, {double_array(quantiles)}, {WEIGHT})"}
     per_column = table.rows.selectExpr(WEIGHT, stacked).dropna().groupBy("column_no").agg(*named(summary))
@@ -118,10 +124,11 @@ def _as_number(name: str) -> str:
     return f"IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}) + 0D, NULL)"
 
 
-def _histograms(values: DataFrame, n_searches: int, brackets: Mapping[int, _Bracket]) -> dict[int, pd.DataFrame]:
-    """For each of these searches, the bins inside its bracket in ascending order, with their weight ``n`` and range."""
-    nothing = _Bracket(lo=1.0, hi=0.0, n=0)
-    in_order = [brackets.get(search_no, nothing) for search_no in range(n_searches)]
+def _histograms(rows: DataFrame, weight: str, searches: Sequence[tuple[str, _Bracket]]) -> list[pd.DataFrame]:
+    """For each formula, the bins inside its bracket in ascending order, with their weight ``n`` and range."""
+    formulas, in_order = zip(*searches)
+    stacked = f"posexplode(array({', '.join(formulas)})) AS (search_no, value)"
+    values = rows.selectExpr(f"bigint({weight}) AS weight", stacked)
     lo, hi, width = (
         f"{double_array(getattr(bracket, field) for bracket in in_order)}[search_no]"
         for field in ("lo", "hi", "bin_width")
@@ -136,7 +143,7 @@ def _histograms(values: DataFrame, n_searches: int, brackets: Mapping[int, _Brac
         .to_pandas()
         .sort_values("lo")
     )
-    return {search_no: bins[bins.search_no == search_no] for search_no in brackets}
+    return [bins[bins.search_no == search_no] for search_no in range(len(searches))]
 
 
 def _locate(bins: pd.DataFrame, position: Fraction) -> _Bracket:

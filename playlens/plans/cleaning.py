@@ -21,8 +21,9 @@ def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def filter_and_count() -> None:
         run.rebuild("filtered")
-        kept = audit.review_summary(run.stage("filtered")).first()
-        logger.info("Kept %d reviews of %d users and %d games", kept.n_reviews, kept.n_users, kept.n_games)
+        kept = run.stage("filtered")
+        counts = in_parallel(spark, kept.count, *(kept.select(key).distinct().count for key in ("user_id", "app_id")))
+        logger.info("Kept %d reviews of %d users and %d games", *counts)
 
     def report_dates() -> None:
         unreadable = run.store("unreadable_dates", audit.unreadable_dates(reviews))
