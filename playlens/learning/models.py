@@ -2,7 +2,7 @@
 
 MLlib cannot be called inside a task, which is where candidates are ranked without a row being made for each. So a
 fitted model is kept as plain numbers. It gives its probability of a true label in two ways. ``formula`` is SQL over
-an array of a row's inputs. ``evaluate`` takes one NumPy array per input, or a single number if it is the same for all.
+an array of a row's inputs. ``evaluate`` takes one NumPy array per input, in shapes that broadcast against each other.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ class TreeSum:
                 return node
             number, threshold, low, high = node
             is_low = inputs[number] <= threshold
-            if isinstance(is_low, np.ndarray):
+            if 0 < (n_low := np.count_nonzero(is_low)) < np.size(is_low):
                 return np.where(is_low, branch(low), branch(high))
-            return branch(low if is_low else high)
+            return branch(low if n_low else high)
 
         total = _total(0.0, map(branch, self.trees))
         return _sigmoid(total) if self.log_odds else np.clip(total, 0, 1)
@@ -79,8 +79,11 @@ class Stack:
         return _bound("_row", inputs, _bound("_means", f"array({means})", self.second_level.formula("_means")))
 
     def evaluate(self, inputs: Sequence[Values]) -> Values:
-        means = [sum(model.evaluate(inputs) for model in bag) / len(bag) for bag in self.bags]
-        return self.second_level.evaluate(means)
+        return self.second_level.evaluate(self.bag_means(inputs))
+
+    def bag_means(self, inputs: Sequence[Values]) -> list[Values]:
+        """The mean probability of each bag's base models."""
+        return [sum(model.evaluate(inputs) for model in bag) / len(bag) for bag in self.bags]
 
 
 Model = Logistic | TreeSum | Stack
@@ -151,5 +154,5 @@ def _sigmoid(margin: Values) -> Values:
 
 
 def _total(start: float, terms: Iterable[Values]) -> Values:
-    """A sum that adds the plain numbers first, so that they cost no pass over an array."""
-    return sum(sorted(terms, key=lambda term: isinstance(term, np.ndarray)), start)
+    """A sum that adds the smallest arrays first, so that they cost no pass over a large one."""
+    return sum(sorted(terms, key=np.size), start)

@@ -14,7 +14,7 @@ _MOMENTS = {
     "n": "count(*)",
     "mean": "avg(value)",
     "deviation": "stddev_pop(value)",
-    "varies": "max(value) - min(value) > 1e-9 * max(abs(value))",
+    "varies": "max(value) - min(value) > 1e-13 * max(abs(value))",
 }
 
 

@@ -140,13 +140,18 @@ def held_out_game_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out_ranking_quality(
     spark: SparkSession, data_dir: str, cutoffs: tuple[int, ...] = (1, 5, 10, 50)
 ) -> DataFrame:
-    """Compare the presets offline by hit rate, reciprocal rank and NDCG of each user's hidden latest liked game."""
+    """Compare the presets offline by hit rate, reciprocal rank and NDCG of each user's hidden latest liked game.
+
+    Both are measured on the same users and games: the latest game that both can rank, of the users that both serve.
+    """
     games = ReviewedGames(*read_tables(spark, data_dir, "reviews", "games"), BASIC, ENHANCED, reread=True)
+    common = games.catalog(max(PRESETS.values(), key=lambda preset: preset.min_reviews))
 
-    def quality(preset: Preset) -> DataFrame:
-        return histories.ranking_quality(histories.held_out_ranks(games.recommender(preset), games.reviews), cutoffs)
+    def ranks_under(preset: Preset) -> DataFrame:
+        return histories.held_out_ranks(games.recommender(preset), games.reviews, hide_among=common)
 
-    return _for_each_preset(spark, quality)
+    ranks = _for_each_preset(spark, ranks_under).selectExpr("*", "count(*) OVER (PARTITION BY user_id) AS n_presets")
+    return histories.ranking_quality(ranks.where(f"n_presets = {len(PRESETS)}"), cutoffs, by=["preset"])
 
 
 def _games_and_lists(spark: SparkSession, data_dir: str, *presets: Preset) -> tuple[ReviewedGames, DataFrame]:

@@ -89,14 +89,20 @@ class Match:
             self.direction = _unit(_sum_by(rows, games.vector[places], len(self)) / np.bincount(rows)[:, None])
 
     @classmethod
-    def in_slices(cls, requests: pa.RecordBatch, games: Games, preset: Preset) -> Iterator[Match]:
-        """Matches for all these requests, each small enough for its scores to fit in memory."""
-        step = max(1, _MAX_PAIRS_AT_ONCE // len(games))
+    def in_slices(cls, requests: pa.RecordBatch, games: Games, preset: Preset, most: int = 2**31) -> Iterator[Match]:
+        """Matches of at ``most`` so many of these requests, each small enough for its scores to fit in memory."""
+        step = min(max(1, _MAX_PAIRS_AT_ONCE // len(games)), most)
         return (cls(requests.slice(start, step), games, preset) for start in range(0, len(requests), step))
 
     def __len__(self) -> int:
         return len(self.request_id)
 
+    @cached_property
+    def profiles(self) -> dict[str, np.ndarray]:
+        """Each column of the requests' profiles. Gaps are NaN."""
+        table = pa.Table.from_struct_array(self.requests["profile"])
+        return {name: table[name].to_numpy() for name in table.column_names}
+
     def scores(self, rows: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
         """The recommendation scores of some requests for some games under a neutral model, as one matrix product."""
         of_requests, of_games = self._factors

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
 from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.ranking.catalog import Catalog
 from playlens.ranking.recommender import TOP_N, Recommender
 from playlens.sources.schemas import LABEL
 
@@ -18,11 +19,17 @@ def user_lists(reviews: DataFrame) -> DataFrame:
     return reviews.selectExpr("user_id AS request_id", "app_id", f"{LABEL} AS liked")
 
 
-def held_out_ranks(recommender: Recommender, reviews: DataFrame, top_n: int = TOP_N) -> DataFrame:
-    """Hide each user's latest liked game, and find its place in the ranking made from their other liked games."""
+def held_out_ranks(
+    recommender: Recommender, reviews: DataFrame, top_n: int = TOP_N, hide_among: Catalog | None = None
+) -> DataFrame:
+    """Hide each user's latest liked game, and find its place in the ranking made from their other liked games.
+
+    Recommenders that are to be compared hide the same game if they ``hide_among`` those that all of them can rank.
+    """
     liked = recommender.catalog.lookup.restrict(reviews.where(LABEL), reread=True)
     latest = {WEIGHT: "count(*)", "hidden_app_id": "max_by(app_id, review_id)"}
-    hidden = Lookup.store(liked.groupBy("user_id").agg(*named(latest)), "user_id")
+    hideable = liked if hide_among is None else hide_among.lookup.restrict(liked)
+    hidden = Lookup.store(hideable.groupBy("user_id").agg(*named(latest)), "user_id")
     lists = user_lists(hidden.attach(liked, how="inner").where("app_id <> hidden_app_id"))
     places = recommender.place_of(lists, hidden.rows.selectExpr("user_id AS request_id", "hidden_app_id AS app_id"))
     return places.selectExpr(
@@ -34,7 +41,7 @@ def held_out_ranks(recommender: Recommender, reviews: DataFrame, top_n: int = TO
     )
 
 
-def ranking_quality(ranks: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+def ranking_quality(ranks: DataFrame, cutoffs: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Hit rate, reciprocal rank and NDCG of ``held_out_ranks`` at each cutoff, beside the hit rate of chance."""
     measures = {
         "n_users": "count(*)",
@@ -43,4 +50,4 @@ def ranking_quality(ranks: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         "mean_reciprocal_rank": "avg(IF(hidden_rank <= cutoff, 1 / hidden_rank, 0D))",
         "ndcg": "avg(IF(hidden_rank <= cutoff, 1 / log2(hidden_rank + 1), 0D))",
     }
-    return ranks.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).groupBy("cutoff").agg(*named(measures))
+    return ranks.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).groupBy(*by, "cutoff").agg(*named(measures))

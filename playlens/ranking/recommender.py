@@ -66,9 +66,14 @@ class Recommender:
         require_columns(available, classifier.inputs.features, "the model's inputs in the feature table")
         return replace(self, classifier=classifier)
 
-    def recommend(self, lists: DataFrame, top_n: int = TOP_N) -> DataFrame:
-        """``rank``, with the catalog columns that people see and the score parts that this recommender uses."""
+    def recommend(self, lists: DataFrame, top_n: int = TOP_N, with_base: bool = False) -> DataFrame:
+        """``rank``, with the catalog columns that people see and the score parts that this recommender uses.
+
+        ``with_base`` adds the mean ``base_probability`` of a stacked ensemble's base models.
+        """
         ranked, shown = self.rank(lists, top_n), present(self.catalog.games, SHOWN_COLUMNS)
+        if not with_base:
+            ranked = ranked.drop("base_probability")
         if self.classifier is None:
             ranked = ranked.drop("ml_score")
         if not self.catalog.preset.blend.novelty:
@@ -91,7 +96,8 @@ class Recommender:
         else:
             step = partial(search.best_with_model, top_n=top_n, classifier=self.classifier)
             details = self._packed_profiles(lists)
-        ranked = run_step(self.catalog, lists, step, search.RANKED, details)
+        is_stack = self.classifier is not None and self.classifier.model.kind == "stack"
+        ranked = run_step(self.catalog, lists, step, search.RANKED + ", base_probability double" * is_stack, details)
         if block_count(self.catalog) == 1:
             return ranked
         steps = F.floor(F.col("recommendation_score") * search.SCORE_STEPS + 0.5)

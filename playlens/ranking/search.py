@@ -14,7 +14,7 @@ import pyarrow as pa
 from playlens.learning.classifier import Classifier
 from playlens.ranking.blocks import NO_CANDIDATE, Games, Match
 from playlens.ranking.presets import NEUTRAL_ML_SCORE
-from playlens.ranking.unplayed import DRAWN_COLUMNS, Player, model_inputs
+from playlens.ranking.unplayed import DRAWN_COLUMNS, Players, model_inputs
 from playlens.sources.schemas import PLATFORMS
 
 # Scores are compared in steps of 1e-9, so that the order of a sum cannot break a tie. Ties go to the lower app_id.
@@ -26,7 +26,8 @@ AHEAD = "request_id bigint, app_id bigint, n_candidates bigint, n_ahead bigint"
 TOP_POPULARITY = "request_id bigint, top_popularity double"
 
 _FIRST_CELLS = 2
-_FIRST_GAMES = 4096
+# The model scores this many requests by this many games at a time, which stays within the processor's cache.
+_REQUESTS_PER_ROUND, _GAMES_PER_ROUND = 256, 128
 
 
 def best_without_model(match: Match, top_n: int, reach: float) -> Iterator[pa.RecordBatch]:
@@ -43,31 +44,30 @@ def best_without_model(match: Match, top_n: int, reach: float) -> Iterator[pa.Re
             if len(rows):
                 keys = _order_keys(match.scores(rows, cell.members), cell.members, n_games)
                 best[rows] = _greatest(np.hstack([keys, best[rows]]), best.shape[1])
-    yield _ranked(match, np.sort(best)[:, ::-1], np.full(best.shape, NEUTRAL_ML_SCORE))
+    yield _ranked(match, np.sort(best)[:, ::-1], NEUTRAL_ML_SCORE)
 
 
 def best_with_model(match: Match, top_n: int, classifier: Classifier) -> Iterator[pa.RecordBatch]:
     """Each request's ``top_n`` candidates under the model.
 
-    The model first scores the games that lead without it, and then all others that a perfect model score could lift
-    among the best of those.
+    The model scores a request's games in the order that they have without it, until not even a perfect model score
+    could lift the next one among the best.
     """
-    n_games, weight = len(match.games), match.preset.blend.model
-    best = np.full((len(match), min(top_n, n_games)), -1)
-    ml_scores, probability = np.zeros(best.shape), np.zeros(n_games)
-    for row, player in enumerate(_players(match)):
-        (neutral,) = match.scores(np.array([row]), slice(None))
-        is_first = neutral >= _greatest(neutral, min(_FIRST_GAMES, n_games))[0]
-        for is_due in (is_first, ~is_first):
-            bar = (best[row, -1] // n_games - 1) / SCORE_STEPS - weight * (1 - NEUTRAL_ML_SCORE)
-            places = np.flatnonzero(is_due & (neutral >= bar) & (neutral != NO_CANDIDATE))
-            if len(places):
-                inputs = model_inputs(classifier.inputs, player.features(match.games[places]))
-                probability[places] = classifier.model.evaluate(inputs)
-                keys = _order_keys(neutral[places] + weight * (probability[places] - NEUTRAL_ML_SCORE), places, n_games)
-                best[row] = np.sort(_greatest(np.append(keys, best[row]), best.shape[1]))[::-1]
-        ml_scores[row] = probability[_place_of(best[row], n_games)]
-    yield _ranked(match, best, ml_scores)
+    n_games, weight, model = len(match.games), match.preset.blend.model, classifier.model
+    for part in Match.in_slices(match.requests, match.games, match.preset, _REQUESTS_PER_ROUND):
+        rows, best = np.arange(len(part)), np.full((len(part), min(top_n, n_games)), -1)
+        neutral = part.scores(rows, slice(None))
+        for places in np.hsplit(np.argsort(-neutral), range(_GAMES_PER_ROUND, n_games, _GAMES_PER_ROUND)):
+            bar = (best[rows, 0] // n_games - 1) / SCORE_STEPS - weight * (1 - NEUTRAL_ML_SCORE)
+            if not len(rows := rows[neutral[rows, places[rows, 0]] >= bar]):
+                break
+            probability = model.evaluate(model_inputs(classifier.inputs, _features(part, rows, places[rows])))
+            scores = neutral[rows[:, None], places[rows]] + weight * (probability - NEUTRAL_ML_SCORE)
+            best[rows] = _greatest(np.hstack([_order_keys(scores, places[rows], n_games), best[rows]]), best.shape[1])
+        best = np.sort(best)[:, ::-1]
+        inputs = model_inputs(classifier.inputs, _features(part, np.arange(len(part)), _place_of(best, n_games)))
+        more = {"base_probability": sum(model.bag_means(inputs)) / len(model.bags)} if model.kind == "stack" else {}
+        yield _ranked(part, best, model.evaluate(inputs), **more)
 
 
 def count_ahead(match: Match) -> Iterator[pa.RecordBatch]:
@@ -91,16 +91,18 @@ def top_popularity(match: Match) -> Iterator[pa.RecordBatch]:
 
 def candidate_inputs(match: Match) -> Iterator[pa.RecordBatch]:
     """For every request and candidate, the platform flags and drawn values for the model. Gaps are NaN."""
-    for row, player in enumerate(_players(match)):
-        games = match.games[np.flatnonzero(~match.is_listed[:, row])]
-        values = {"request_id": match.request_id[row], "app_id": games.app_id, **player.features(games)}
-        shown = (name for name in ("request_id", "app_id", *PLATFORMS, *DRAWN_COLUMNS) if name in values)
-        yield pa.record_batch({name: np.full(len(games), values[name]) for name in shown})
+    per_slice = max(1, _REQUESTS_PER_ROUND * _GAMES_PER_ROUND // len(match.games))
+    for part in Match.in_slices(match.requests, match.games, match.preset, per_slice):
+        ids, is_candidate = {"request_id": part.request_id[:, None], "app_id": part.games.app_id}, ~part.is_listed.T
+        values = ids | _features(part, np.arange(len(part)), slice(None))
+        shown = (name for name in (*ids, *PLATFORMS, *DRAWN_COLUMNS) if name in values)
+        yield pa.record_batch({name: np.broadcast_to(values[name], is_candidate.shape)[is_candidate] for name in shown})
 
 
-def _players(match: Match) -> Iterator[Player]:
-    profiles = match.requests["profile"].to_pylist()
-    return (Player(request_id, profile, match.preset) for request_id, profile in zip(match.request_id, profiles))
+def _features(match: Match, rows: np.ndarray, places: np.ndarray | slice) -> dict[str, np.ndarray]:
+    """What the model is told about some requests and games: the same games for all, or a row of them for each."""
+    profiles = {name: values[rows] for name, values in match.profiles.items()}
+    return Players(match.request_id[rows], profiles, match.preset).features(match.games[places])
 
 
 def _steps(scores: np.ndarray) -> np.ndarray:
@@ -121,9 +123,10 @@ def _greatest(values: np.ndarray, count: int) -> np.ndarray:
     return np.partition(values, -count)[..., -count:]
 
 
-def _ranked(match: Match, best: np.ndarray, ml_scores: np.ndarray) -> pa.RecordBatch:
+def _ranked(match: Match, best: np.ndarray, ml_score: np.ndarray | float, **more: np.ndarray) -> pa.RecordBatch:
     """The result rows for each request's order keys, which are given best first."""
     rows, ranks = np.nonzero(best >= 0)
     games = match.games[_place_of(best[rows, ranks], len(match.games))]
     ids = {"request_id": match.request_id[rows], "rank": (ranks + 1).astype(np.int32), "app_id": games.app_id}
-    return pa.record_batch(ids | match.score_parts(rows, games, ml_scores[rows, ranks]))
+    ml_score, *others = (np.broadcast_to(values, best.shape)[rows, ranks] for values in (ml_score, *more.values()))
+    return pa.record_batch(ids | match.score_parts(rows, games, ml_score) | dict(zip(more, others)))

@@ -37,13 +37,14 @@ _GAMMA, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5
 _MAX_TABULATED_MEAN = 1e6
 
 
-class Player:
-    """The person behind a request, as the model is told about them."""
+class Players:
+    """The people behind some requests, as the model is told about them. Every array has a row per request."""
 
-    def __init__(self, request_id: int, profile: Mapping[str, float | None], preset: Preset):
+    def __init__(self, request_ids: np.ndarray, profiles: Mapping[str, np.ndarray], preset: Preset):
         self._preset = preset
-        self._profile = DEFAULT_HABITS | {name: math.nan if value is None else value for name, value in profile.items()}
-        self._seed = _mix(np.array([request_id], np.int64).view(np.uint64) + _GAMMA)
+        habits = {name: np.full(len(request_ids), value) for name, value in DEFAULT_HABITS.items()}
+        self._profile = {name: values[:, None] for name, values in (habits | profiles).items()}
+        self._seed = _mix(request_ids.view(np.uint64) + _GAMMA)[:, None]
         self._helpful = _poisson(VOTES_PER_RATE * self._profile["user_helpful_rate"])
         self._funny = _poisson(VOTES_PER_RATE * self._profile["user_funny_rate"])
 
@@ -59,6 +60,8 @@ class Player:
             divisor = known.get(mean, math.nan) + EPSILON
             return value / np.where(divisor == 0, math.nan, divisor)
 
+        if "positive_ratio" in self._preset.candidate_features and "user_game_quality_match" in known:
+            known["user_game_quality_match"] = abs(known["positive_ratio"] - 100 * known["user_rec_rate"])
         return known | {
             "typical_hours": typical,
             "z": z,
@@ -71,19 +74,18 @@ class Player:
         }
 
     def _typical_hours(self, games: Games) -> Values:
-        habit, habit_range = np.float64(self._profile["user_avg_hours"]), self._preset.playtime.habit_range
+        habit, habit_range = self._profile["user_avg_hours"], self._preset.playtime.habit_range
         game_hours = games.own.get("game_avg_hours", habit)
         if habit_range is None:
-            return math.nan if habit == 0 else game_hours
+            return np.where(habit == 0, math.nan, game_hours)
         with np.errstate(divide="ignore", invalid="ignore"):
             return habit * np.clip(game_hours / habit, *habit_range)
 
-    def _uniforms(self, app_ids: np.ndarray) -> np.ndarray:
-        """Four rows of numbers in (0, 1), one per game: the halves of two SplitMix64 hashes of the pair."""
+    def _uniforms(self, app_ids: np.ndarray) -> list[np.ndarray]:
+        """Four numbers in (0, 1) per request and game: the halves of two SplitMix64 hashes of the pair."""
         first = _mix(self._seed + app_ids.view(np.uint64) * _GAMMA)
         second = _mix(first + _GAMMA)
-        halves = np.vstack([bits.view(np.uint32).reshape(-1, 2).T for bits in (first, second)])
-        return np.add(halves, 0.5, order="C") / 2**32
+        return [(bits.view(np.uint32)[:, half::2] + 0.5) / 2**32 for bits in (first, second) for half in (0, 1)]
 
 
 def model_inputs(inputs: ModelInputs, features: Mapping[str, Values]) -> list[Values]:
@@ -99,9 +101,7 @@ def model_inputs(inputs: ModelInputs, features: Mapping[str, Values]) -> list[Va
     return encoded
 
 
-def _single_precision(value: Values) -> Values:
-    if not isinstance(value, np.ndarray):
-        return 0.0 if math.isnan(value) else float(np.float32(value))
+def _single_precision(value: np.ndarray) -> np.ndarray:
     return value if value.dtype == bool else np.where(np.isnan(value), 0, value).astype(np.float32).astype(np.float64)
 
 
@@ -111,15 +111,17 @@ def _mix(state: np.ndarray) -> np.ndarray:
     return state ^ (state >> 31)
 
 
-def _poisson(mean: float) -> Callable[[np.ndarray], Values]:
-    """The inverse of a Poisson distribution function, tabulated over ten deviations around the mean."""
-    if not mean > 0:
-        return lambda _: math.nan if math.isnan(mean) else 0.0
-    tabulated = min(mean, _MAX_TABULATED_MEAN)
-    reach = 10 * math.sqrt(tabulated) + 20
-    counts = np.arange(max(0, int(tabulated - reach)), int(tabulated + reach), dtype=np.float64)
-    log_mass = np.cumsum(np.log(tabulated / np.maximum(counts, 1)))
-    cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
+def _poisson(means: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The inverse of each row's Poisson distribution function, tabulated over ten deviations around its mean."""
+    means = np.maximum(means, 1e-300)
+    tabulated = np.minimum(np.nan_to_num(means, nan=1), _MAX_TABULATED_MEAN)
+    reach = 10 * np.sqrt(tabulated) + 20
+    counts = np.floor(np.maximum(tabulated - reach, 0)) + np.arange(int(2 * reach.max()))
+    log_mass = np.log(tabulated / np.maximum(counts, 1)).cumsum(axis=1)
+    cumulative = np.exp(log_mass - log_mass.max(axis=1, keepdims=True)).cumsum(axis=1)
+    # Rounded to the grid of the uniform numbers, all tables fit end to end without one affecting another.
+    row = np.arange(len(means))[:, None]
+    tables = (row + np.rint(cumulative / cumulative[:, -1:] * 2**32) / 2**32).ravel()
     # Beyond the tabulated means the distribution has the normal shape, so the table is moved and stretched to fit.
-    draws = np.rint(mean + (counts - tabulated) * math.sqrt(mean / tabulated))
-    return lambda uniforms: draws[np.searchsorted(cumulative, uniforms * cumulative[-1])]
+    draws = np.rint(means + (counts - tabulated) * np.sqrt(means / tabulated)).ravel()
+    return lambda uniforms: draws[np.searchsorted(tables, row + uniforms)]

@@ -14,18 +14,21 @@ from playlens.functions.playtime import with_playtime_category
 from playlens.learning.classifier import Classifier, ModelInputs
 from playlens.learning.models import Logistic, TreeSum
 from playlens.operators.lookup import Lookup
+from playlens.operators.scaling import fit_scaler
 from playlens.plans import ranking, recommending
 from playlens.ranking import blocks, search
 from playlens.ranking.catalog import Catalog
+from playlens.ranking.histories import held_out_ranks
 from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
 from playlens.ranking.quality import quality_score
 from playlens.ranking.recommender import Recommender
 from playlens.ranking.reports import EMPTY_REPLY
+from playlens.ranking.reviewed import ReviewedGames
 from playlens.session import CATALOG_BLOCK_GAMES, settings
 from playlens.sources.requests import MALFORMED, distinct_requests, liked_ids
 from playlens.sources.scratch import materialize
 from playlens.sources.stages import read_stage
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, read_tables
 from tests.helpers import assert_same_rows, table_of, values
 
 N_GAMES, N_LISTS = 600, 40
@@ -96,7 +99,7 @@ def by_brute_force(recommender, lists, top_n):
 def test_the_search_finds_what_scoring_every_pair_finds(
     spark, monkeypatch, many_games, many_lists, preset, classifier, block_games
 ):
-    monkeypatch.setattr(search, "_FIRST_GAMES", 40)
+    monkeypatch.setattr(search, "_GAMES_PER_ROUND", 40)
     monkeypatch.setattr(blocks, "_MAX_PAIRS_AT_ONCE", 2 * block_games)
     recommender = replace(Recommender.from_enriched(many_games, preset), classifier=classifier)
     expected = by_brute_force(recommender, many_lists, 3).toArrow()
@@ -245,9 +248,18 @@ def test_rough_content_matches_have_exact_scores(spark, odd_tables):
     assert_same_rows(rough.drop("rank"), exact.drop("rank").join(rough, ["request_id", "app_id"], "semi"))
 
 
-def test_ranking_quality_sums_up_the_held_out_ranks(spark, odd_tables):
-    ranks = ranking.held_out_game_ranks(spark, odd_tables).toPandas()
-    found = ranking.held_out_ranking_quality(spark, odd_tables).where("preset = 'basic' AND cutoff = 10").first()
+def test_ranking_quality_sums_up_the_ranks_of_the_users_that_both_presets_serve(spark, odd_tables):
+    games = ReviewedGames(*read_tables(spark, odd_tables, "reviews", "games"), BASIC, ENHANCED, reread=True)
+    by_enhanced = held_out_ranks(games.recommender(ENHANCED), games.reviews, hide_among=games.catalog(BASIC))
+    by_basic = held_out_ranks(games.recommender(BASIC), games.reviews)
+    ranks = by_basic.toPandas().merge(by_enhanced.select("user_id", "hidden_app_id").toPandas())
+    found, other = ranking.held_out_ranking_quality(spark, odd_tables, cutoffs=(10,)).sort("preset").collect()
+    assert found.n_users == other.n_users > 0
     hit, place = ranks.hit, ranks.hidden_rank
     gains = [hit, (10 / ranks.n_candidates).clip(0, 1), hit / place, hit / np.log2(place + 1)]
     assert found[2:] == pytest.approx((len(ranks), *map(np.mean, gains)))
+
+
+def test_large_numbers_that_differ_by_one_are_not_constant(spark):
+    rows = spark.range(2_000_000_000, 2_000_000_002)
+    assert values(rows.selectExpr(f"{fit_scaler(rows, ['id']).z_scores['id']} AS z"), "z") == [-1, 1]

@@ -1,14 +1,15 @@
 """The values drawn for unplayed games, at the edges of what a profile can hold."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from playlens.learning.classifier import ModelInputs
 from playlens.ranking.blocks import Games
-from playlens.ranking.presets import BASIC, ENHANCED
-from playlens.ranking.unplayed import Player, model_inputs
+from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
+from playlens.ranking.unplayed import Players, model_inputs
 
 
 def games_with_hours(*hours):
@@ -16,9 +17,16 @@ def games_with_hours(*hours):
     return Games(np.arange(len(hours)), zeros[:, None], zeros, zeros, {"game_avg_hours": np.array(hours, float)})
 
 
+def drawn_for(profile, games, preset=BASIC, request_id=1):
+    """The features of one request."""
+    columns = {name: np.array([value], float) for name, value in profile.items()}
+    features = Players(np.array([request_id]), columns, preset).features(games)
+    return {name: np.broadcast_to(values, (1, len(games)))[0] for name, values in features.items()}
+
+
 def test_a_profile_without_playtime():
     games = games_with_hours(8, 0, math.nan)
-    basic, enhanced = (Player(1, {"user_avg_hours": 0.0}, preset).features(games) for preset in (BASIC, ENHANCED))
+    basic, enhanced = (drawn_for({"user_avg_hours": 0.0}, games, preset) for preset in (BASIC, ENHANCED))
     assert np.isnan(basic["hours"]).all()
     np.testing.assert_equal(enhanced["typical_hours"], [0, math.nan, math.nan])
     np.testing.assert_equal(enhanced["hours"], [0.1, math.nan, math.nan])
@@ -28,20 +36,30 @@ def test_a_profile_without_playtime():
 
 
 def test_negative_and_missing_vote_rates():
-    drawn = Player(1, {"user_helpful_rate": -1.0, "user_funny_rate": None}, BASIC).features(games_with_hours(1))
-    assert drawn["helpful"] == 0 and math.isnan(drawn["funny"])
+    drawn = drawn_for({"user_helpful_rate": -1.0, "user_funny_rate": None}, games_with_hours(1))
+    assert drawn["helpful"] == 0 and np.isnan(drawn["funny"])
 
 
 @pytest.mark.parametrize("mean", [0.01, 1, 800, 3e9])
 def test_votes_have_the_mean_and_variance_of_a_poisson_draw(mean):
     n_games = 100_000
-    votes = Player(1, {"user_helpful_rate": mean / 10}, BASIC).features(games_with_hours(*[1] * n_games))["helpful"]
+    votes = drawn_for({"user_helpful_rate": mean / 10}, games_with_hours(*[1] * n_games))["helpful"]
     assert abs(votes.mean() - mean) < 5 * math.sqrt(mean / n_games)
     assert abs(votes.var() - mean) < 5 * math.sqrt((mean + 2 * mean**2) / n_games)
 
 
 def test_a_pair_gets_its_draws_whatever_else_is_drawn():
     games, some = games_with_hours(*range(1, 50)), np.array([40, 3])
-    z = Player(1, {}, BASIC).features(games)["z"]
-    np.testing.assert_equal(Player(1, {}, BASIC).features(games[some])["z"], z[some])
-    assert not np.isin(Player(2, {}, BASIC).features(games)["z"], z).any()
+    alone = drawn_for({"user_helpful_rate": 3}, games)
+    together = Players(np.array([2, 1]), {"user_helpful_rate": np.array([900.0, 3])}, BASIC).features(games[some])
+    for name in ("z", "hours", "helpful", "funny"):
+        np.testing.assert_equal(together[name][1], alone[name][some])
+    assert not np.isin(together["z"][0], alone["z"]).any()
+
+
+def test_the_quality_match_follows_a_candidates_own_rating():
+    games = games_with_hours(1, 1)
+    games.own["positive_ratio"] = np.array([10.0, 95.0])
+    profile = {"positive_ratio": 78, "user_rec_rate": 0.9, "user_game_quality_match": 12}
+    for preset, expected in ((ENHANCED, [12, 12]), (replace(ENHANCED, candidate_features=GAME_INPUTS), [80, 5])):
+        np.testing.assert_allclose(drawn_for(profile, games, preset)["user_game_quality_match"], expected)
