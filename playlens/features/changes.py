@@ -1,7 +1,7 @@
 """What review updates and catalog exports change, so that stored tables are patched instead of rebuilt.
 
-A feed holds everything that has changed since its table was exported. So each refresh works out all that differs from
-the export, and its result takes the place of an earlier refresh's.
+Each refresh works out all that the deliveries so far have changed since the export, so its result takes the place of an
+earlier refresh's, and does not depend on how the updates were split or ordered.
 """
 
 from __future__ import annotations
@@ -36,14 +36,6 @@ class Changes:
         self.before = nan_to_null(before)
         self.winners = self._changed.rows
 
-    @classmethod
-    def of_reviews(cls, reviews: DataFrame, updates: DataFrame) -> Changes:
-        return cls(reviews, updates, "review_id", REVIEW_VERSION)
-
-    @classmethod
-    def of_catalog(cls, games: DataFrame, records: DataFrame) -> Changes:
-        return cls(games, records, "app_id", CATALOG_VERSION)
-
     @property
     def replaced(self) -> DataFrame:
         """The old rows that the feed has a version of."""
@@ -64,11 +56,6 @@ class Changes:
         """The distinct values of a column on the winning versions and on the rows that they replace."""
         return Lookup.store(self.winners.select(column).union(self.replaced.select(column)).dropna().distinct(), column)
 
-    def initial_rows(self) -> DataFrame:
-        """The old rows as a versioned table stores them: without a version, and with ``origin`` 'kept'."""
-        no_version = {name: F.lit(None).cast(self.winners.schema[name].dataType) for name in self.newest_by}
-        return self.before.withColumns({**no_version, "origin": F.lit("kept")})
-
     def upserts(self) -> DataFrame:
         """The winning versions, with ``origin`` 'updated' if the old table has their key and else 'inserted'."""
         known = self.replaced.select(self.key, F.lit("updated").alias("origin"))

@@ -18,6 +18,7 @@ from playlens.learning.classifier import Classifier
 from playlens.learning.evaluation import evaluate
 from playlens.learning.modeling import FitSettings, Modeling
 from playlens.learning.selection import Selection
+from playlens.plans.merged import MERGED_TABLES, MergedTable
 from playlens.plans.workspace import Workspace
 from playlens.session import in_parallel
 from playlens.sources.scratch import scratch_scope
@@ -34,6 +35,9 @@ class TrainingRun(Workspace):
     Asking for a stage builds it, and whatever it needs, unless a complete one is stored that was built from the same
     input files. If ``fit`` or ``max_training_rows`` is given, its settings must be the same too. Without them, the
     stored model is used however it was trained.
+
+    Once updates have been merged in the output folder, the merged reviews and catalog are the inputs, and every
+    delivery outdates the stages. A filtered stage that a stream fills is read as it stands.
     """
 
     def __init__(
@@ -48,8 +52,14 @@ class TrainingRun(Workspace):
         self.fit_settings = fit or FitSettings()
         self.max_training_rows = MAX_TRAINING_ROWS if max_training_rows is None else max_training_rows
         self.built: set[str] = set()
+        self._versions: dict[str, dict[str, str]] = {}
         self._takes_any_settings = fit is None and max_training_rows is None
 
+    def table(self, name: str) -> DataFrame:
+        """An input table, with all updates that were merged into it."""
+        merged = self._merged(name)
+        return merged.rows() if merged else self.export(name)
+
     def stage(self, name: str) -> DataFrame:
         """The rows of a stage."""
         return read_stage(self.spark, self.ensure(name))
@@ -58,6 +68,16 @@ class TrainingRun(Workspace):
         """The saved model, loaded from storage."""
         return Classifier.load(self.spark, self.ensure("model"))
 
+    def saved_model(self) -> tuple[Classifier, Modeling]:
+        """The saved model and how it was fitted, for a report. Without one, it is trained with a hold-out."""
+        if read_manifest(self.spark, self.path("model")) is None:
+            self.fit_settings = FitSettings(hold_out=True)
+            self.fit()
+        origin = read_origin(self.spark, self.path("model")) or {}
+        self.max_training_rows = origin.get("max_training_rows", self.max_training_rows)
+        modeling = Modeling(self.stage("training"), FitSettings(**origin.get("fit", {})))
+        return Classifier.load(self.spark, self.path("model")), modeling
+
     def feature_inputs(self) -> tuple[DataFrame, DataFrame]:
         """What features are made of. The catalog is checked before any review is filtered."""
         _, games = self.tables("reviews", "games")
@@ -81,7 +101,9 @@ class TrainingRun(Workspace):
 
     def is_current(self, name: str) -> bool:
         """Whether a stage is stored, complete, and built from what this run would build it from."""
-        stored, wanted = read_origin(self.spark, self.path(name)), self._origin(name)
+        if name == "filtered" and self._streamed_batches():
+            return True
+        stored, wanted = read_origin(self.spark, self.path(name)), self.origin(name)
         if stored is None:
             return False
         return stored.get("inputs") == wanted["inputs"] if self._takes_any_settings else stored == wanted
@@ -105,7 +127,7 @@ class TrainingRun(Workspace):
 
     def fit(self) -> Selection:
         """Build the model stage, whatever is there, and tell how the classifier was chosen."""
-        selection = self.modeling.fit(self.path("model"), self._origin("model"))
+        selection = self.modeling.fit(self.path("model"), self.origin("model"))
         self.built.add("model")
         return selection
 
@@ -115,6 +137,22 @@ class TrainingRun(Workspace):
             return read_manifest(self.spark, self.path(name))["n_rows"]
         return read_stage(self.spark, self.path(name)).count()
 
+    def origin(self, name: str) -> dict[str, Any]:
+        """The inputs and settings that shape a stage, in the form that its manifest has them.
+
+        An input's version is noted when it is first asked for, so rows that arrive during a run outdate its stages.
+        """
+        origin: dict[str, Any] = {"inputs": {}}
+        for table in ["reviews"] if name == "filtered" else ["reviews", "games"]:
+            if table not in self._versions:
+                self._versions[table] = self._input_version(table)
+            origin["inputs"] |= self._versions[table]
+        if name in ("training", *MODEL_STAGES):
+            origin["max_training_rows"] = self.max_training_rows
+        if name in MODEL_STAGES:
+            origin["fit"] = asdict(self.fit_settings)
+        return json.loads(json.dumps(origin))
+
     def _build_filtered(self) -> None:
         with scratch_scope(self.spark):
             self._write("filtered", clean(self.table("reviews")))
@@ -139,15 +177,19 @@ class TrainingRun(Workspace):
         self._write("evaluation", evaluate(self.classifier().score(self.modeling.evaluation_rows)))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        write_stage(rows, self.path(name), origin=self._origin(name))
+        write_stage(rows, self.path(name), origin=self.origin(name))
         self.built.add(name)
 
-    def _origin(self, name: str) -> dict[str, Any]:
-        """The input files and settings that shape a stage, in the form that its manifest has them."""
-        inputs = ["reviews"] if name == "filtered" else ["reviews", "games"]
-        origin: dict[str, Any] = {"inputs": self.fingerprints(*inputs)}
-        if name in ("training", *MODEL_STAGES):
-            origin["max_training_rows"] = self.max_training_rows
-        if name in MODEL_STAGES:
-            origin["fit"] = asdict(self.fit_settings)
-        return json.loads(json.dumps(origin))
+    def _merged(self, name: str) -> MergedTable | None:
+        if name in MERGED_TABLES and not self._is_scratch and (merged := MergedTable(self, name)).exists():
+            return merged
+        return None
+
+    def _streamed_batches(self) -> int:
+        return (read_manifest(self.spark, self.path("filtered")) or {}).get("n_batches", 0)
+
+    def _input_version(self, name: str) -> dict[str, str]:
+        if name == "reviews" and (n_batches := self._streamed_batches()):
+            return {name: f"{n_batches} batches"}
+        merged = self._merged(name)
+        return {name: f"merge {merged.table.version()}"} if merged else self.fingerprints(name)

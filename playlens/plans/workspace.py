@@ -27,7 +27,11 @@ class Workspace:
         self._fingerprints: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
-        """An input table, checked against its declared columns."""
+        """An input table as this kind of job is to see it."""
+        return self.export(name)
+
+    def export(self, name: str) -> DataFrame:
+        """A table of the input folder, checked against its declared columns."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
@@ -53,16 +57,9 @@ class Workspace:
                 self._fingerprints[name] = files.fingerprint(self.spark, table_path(self.spark, self.data_dir, name))
         return {name: self._fingerprints[name] for name in tables}
 
-    def keyed_table(
-        self,
-        name: str,
-        key: str,
-        initial: Callable[[], DataFrame],
-        inputs: Sequence[str],
-        newest_by: Sequence[str] = (),
-    ) -> KeyedTable:
-        """A table to merge into. It starts as ``initial()``, unless an earlier run started it from the same inputs."""
-        table = KeyedTable(self.spark, self.path(name), key, newest_by)
+    def keyed_table(self, name: str, key: str, initial: Callable[[], DataFrame], inputs: Sequence[str]) -> KeyedTable:
+        """A derived table to patch. It starts as ``initial()``, unless a run has started it from the same inputs."""
+        table = KeyedTable(self.spark, self.path(name), key)
         manifest = {"inputs": self.fingerprints(*inputs)}
         if read_manifest(self.spark, table.path) != manifest:
             table.replace(initial())

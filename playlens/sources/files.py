@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files under ``path``. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -6,25 +6,31 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.errors import StorageError
 from playlens.operators.latest import latest_versions
+from playlens.session import broadcast_limit
 from playlens.sources import files
 from playlens.sources.stages import read_manifest, read_stage, write_stage
 
 MAX_CHANGE_SETS = 32
+# The snapshot is rewritten only once the change sets have this share of its bytes.
+REWRITE_SHARE = 0.25
+MAX_TOUCHED_RANGES = 1_000_000
 
+_PARQUET_EXPANSION = 16
 _SNAPSHOT, _CHANGES, _ALL_CHANGES = "snapshot", "changes", "all-changes"
 _FOLDER_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z-]+)")
 
 
 class KeyedTable:
-    """A table with one row per ``key``, stored as a snapshot and the change sets merged since.
+    """A table with one row per integer ``key``, stored as a snapshot and the change sets merged since.
 
     Every write goes to a new numbered folder, which counts once it is complete. So a job may stop at any point and
-    leave the table whole. A merge costs as much as its own rows; readers apply the change sets, which are folded into
-    a new snapshot when there are ``MAX_CHANGE_SETS`` of them. Folders that no longer count are left for the storage's
-    retention rules. There may be one writer at a time.
+    leave the table whole. A merge costs as much as its own rows; readers apply the change sets. When there are
+    ``MAX_CHANGE_SETS`` they are folded into one, or into a new snapshot if they have grown large. Folders that no
+    longer count are left for the storage's retention rules. There may be one writer at a time.
 
     Among the rows of a key, the greatest by the SQL expressions ``newest_by`` wins, and then the one merged last. So
     merging the same rows again changes nothing, and with ``newest_by`` the order of merges does not matter.
@@ -49,7 +55,13 @@ class KeyedTable:
         marked = changes.selectExpr("*", f"{is_deleted} AS _deleted", f"{number} AS _merge_no")
         write_stage(marked, self._folder(number, _ALL_CHANGES if cumulative else _CHANGES))
         if len(self._live_folders()[1]) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self._compact()
+
+    def version(self) -> int:
+        """A number that grows with every complete write, and is 0 before the first."""
+        snapshot_path, change_paths = self._live_folders()
+        newest = [*change_paths, snapshot_path][0]
+        return int(_FOLDER_NAME.fullmatch(newest.rpartition("/")[2])["number"]) if newest else 0
 
     def snapshot(self) -> DataFrame:
         """The content without the change sets."""
@@ -62,20 +74,47 @@ class KeyedTable:
             raise StorageError(f"Nothing has been stored at {self.path}.")
         if not change_paths:
             return read_stage(self.spark, snapshot_path)
-        changes = self.spark.read.schema(read_stage(self.spark, change_paths[0]).schema).parquet(*change_paths)
+        changes = self._read_changes(change_paths)
         if snapshot_path is None:
             return self._resolve(changes)
-        # Only the changed keys are resolved. While they are few, Spark joins them without shuffling the snapshot.
         snapshot, changed = read_stage(self.spark, snapshot_path), changes.select(self.key)
+        untouched, touched = snapshot.limit(0), snapshot
+        # While the changed keys are few, Spark broadcasts them, and no row of the snapshot is shuffled anyway.
+        if _PARQUET_EXPANSION * self._bytes(change_paths) > broadcast_limit(self.spark):
+            untouched, touched = self._split_by_range(snapshot, changed)
         if self.newest_by:
-            versioned = snapshot.where(f"{self.newest_by[0]} IS NOT NULL").join(changed, self.key, "left_semi")
+            versioned = touched.where(f"{self.newest_by[0]} IS NOT NULL").join(changed, self.key, "left_semi")
             changes = changes.unionByName(versioned, allowMissingColumns=True)
-        kept = snapshot.join(changed, self.key, "left_anti").select(*snapshot.columns)
+        kept = untouched.unionByName(touched.join(changed, self.key, "left_anti"))
         return kept.union(self._resolve(changes).select(*snapshot.columns))
 
+    def _split_by_range(self, snapshot: DataFrame, changed: DataFrame) -> list[DataFrame]:
+        """The rows outside and inside the ranges of keys with a change. The ranges are widened until they are few."""
+        shifts = range(0, 64, 4)
+        counts = changed.agg(*(F.approx_count_distinct(F.shiftright(self.key, shift)) for shift in shifts)).first()
+        shift = next((shift for shift, count in zip(shifts, counts) if count <= MAX_TOUCHED_RANGES), shifts[-1])
+        ranges = F.broadcast(changed.select(F.shiftright(self.key, shift).alias("_range")).distinct())
+        is_inside = F.shiftright(self.key, shift) == F.col("_range")
+        return [snapshot.join(ranges, is_inside, how) for how in ("left_anti", "left_semi")]
+
+    def _compact(self) -> None:
+        snapshot_path, change_paths = self._live_folders()
+        if snapshot_path is None or self._bytes(change_paths) >= REWRITE_SHARE * self._bytes([snapshot_path]):
+            self.replace(self.read())
+        else:
+            write_stage(self._newest(self._read_changes(change_paths)), self._folder(self._next_number(), _ALL_CHANGES))
+
+    def _read_changes(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(read_stage(self.spark, paths[0]).schema).parquet(*paths)
+
+    def _bytes(self, paths: Sequence[str]) -> int:
+        return sum(files.size(self.spark, path) for path in paths)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_versions(versions, [self.key], [*self.newest_by, "_merge_no"])
+
     def _resolve(self, versions: DataFrame) -> DataFrame:
-        newest = latest_versions(versions, [self.key], [*self.newest_by, "_merge_no"])
-        return newest.where("_deleted IS NOT TRUE").drop("_deleted", "_merge_no")
+        return self._newest(versions).where("_deleted IS NOT TRUE").drop("_deleted", "_merge_no")
 
     def _folders(self) -> list[re.Match]:
         return [match for name in files.list_names(self.spark, self.path) if (match := _FOLDER_NAME.fullmatch(name))]

@@ -1,6 +1,7 @@
 """Stages: Parquet tables that jobs hand to each other.
 
-A stage's manifest is written after its rows. A folder without one was cut short and is never read.
+A stage's manifest is written after its rows. A folder without one was cut short and is never read. Whether the
+rows were written at once, patched since, or added by a stream batch after batch, ``read_stage`` reads them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from playlens.functions.numeric import nan_to_null
 from playlens.sources import files
 
 MANIFEST = "_manifest.json"
+# Starts the name of each folder that a stream adds to a stage.
+BATCH_PREFIX = "batch_no="
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|_|\w+=")
 
@@ -40,7 +43,29 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         return nan_to_null(spark.read.parquet(path))
     if manifest is None or "schema" not in manifest:
         raise StorageError(f"There is no complete stage at {path}. Run the job that writes it first.")
-    return spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)
+    batches = [batch_folder(path, batch_no) for batch_no in range(manifest.get("n_batches", 0))]
+    rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*(batches or [path]))
+    if "patch" not in manifest:
+        return rows
+    changes = read_stage(spark, _patch_folder(path, manifest["patch"]["number"]))
+    unchanged = rows.join(changes, manifest["patch"]["key"], "anti").select(*rows.columns)
+    return unchanged.union(changes.where("NOT _deleted").select(*rows.columns))
+
+
+def patch_stage(changes: DataFrame, path: str, key: str, is_deleted: str, origin: Mapping[str, Any]) -> None:
+    """Insert, replace and delete rows of a stage by ``key`` in one step, without rewriting the others.
+
+    ``changes`` are all that differs from the rows as they were written, and take the place of any earlier patch.
+    """
+    manifest = read_manifest(changes.sparkSession, path)
+    patch = {"number": manifest.get("patch", {}).get("number", 0) + 1, "key": key, "origin": origin}
+    write_stage(changes.selectExpr("*", f"{is_deleted} AS _deleted"), _patch_folder(path, patch["number"]))
+    write_manifest(changes.sparkSession, path, manifest | {"patch": patch})
+
+
+def batch_folder(path: str, batch_no: int) -> str:
+    """Where a stream stores one batch of a stage."""
+    return files.child(path, f"{BATCH_PREFIX}{batch_no}")
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> None:
@@ -55,7 +80,8 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 def read_origin(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """What a complete folder was built from, or ``None``."""
-    return (read_manifest(spark, path) or {}).get("origin")
+    manifest = read_manifest(spark, path) or {}
+    return manifest.get("patch", manifest).get("origin")
 
 
 def write_json_records(rows: DataFrame, path: str) -> DataFrame:
@@ -64,11 +90,17 @@ def write_json_records(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
+def _patch_folder(path: str, number: int) -> str:
+    return files.child(f"{files.child(path)}_patches", str(number))
+
+
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``, whole or half-written. A folder of other files is refused."""
-    spark = rows.sparkSession
-    if not files.exists(spark, files.child(path, MANIFEST)):
-        foreign = [name for name in files.list_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
+    """A writer that replaces the table at ``path``, whole or half-written, but no other files and no stream's table."""
+    names = files.list_names(rows.sparkSession, path)
+    if any(name.startswith(BATCH_PREFIX) for name in names):
+        raise StorageError(f"{path} is filled by a stream, and a batch job may not replace it. Choose another folder.")
+    if MANIFEST not in names:
+        foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
         if foreign:
             raise StorageError(f"{path} holds {foreign[0]}, which is no part of a table. Choose another folder.")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

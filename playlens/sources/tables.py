@@ -48,11 +48,19 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies: ``<table>.parquet``, ``.csv`` or ``.json``, each a file or a folder of files."""
     if table not in TABLES:
         raise ParameterError(f"table must be one of {', '.join(TABLES)}, not {table!r}.")
-    names = [stem + suffix for stem in (table, _TABLE_ALIASES.get(table)) if stem for suffix in _READERS]
-    for name in names:
+    for name in _file_names(table):
         if files.exists(spark, files.child(data_dir, name)):
             return files.child(data_dir, name)
-    raise StorageError(f"{data_dir} holds none of {', '.join(names)}.")
+    raise StorageError(f"{data_dir} holds none of {', '.join(_file_names(table))}.")
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a folder holds a table, in any of the formats."""
+    return any(files.exists(spark, files.child(data_dir, name)) for name in _file_names(table))
+
+
+def _file_names(table: str) -> list[str]:
+    return [stem + suffix for stem in (table, _TABLE_ALIASES.get(table)) if stem for suffix in _READERS]
 
 
 def read_table_at(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -90,8 +98,12 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read files with one JSON object per line. An absent member is null, and a broken line fails the scan."""
-    return spark.read.json(path, schema=ddl(TABLES[table]), mode="FAILFAST")
+    """Read files of one JSON object per line, or of one array of objects each.
+
+    An absent member is null, and a broken record fails the scan.
+    """
+    opening = spark.read.text(path).selectExpr(r"regexp_substr(value, '[\\[{]')").dropna().first()
+    return spark.read.json(path, schema=ddl(TABLES[table]), mode="FAILFAST", multiLine=opening == ("[",))
 
 
 _READERS = {".parquet": read_parquet, ".csv": read_csv, ".json": read_json}

@@ -19,11 +19,11 @@ from playlens.session import SHUFFLE_PARTITIONS, task_count
 from playlens.sources import files
 from playlens.sources.schemas import TABLES, ddl
 from playlens.sources.scratch import scratch_scope
-from playlens.sources.stages import read_manifest, read_stage, write_stage
+from playlens.sources.stages import BATCH_PREFIX, batch_folder, read_manifest, read_stage, write_manifest, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
 
-_BATCH_PREFIX = "batch_no="
+_SALTS_PER_ID = 64
 # State holds its keys for good and outgrows the heap. RocksDB keeps it on disk and uploads just a batch's changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,14 +38,13 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int =
     return spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", max_files).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """The first row of each id, in the batch in which it comes. The state holds only the ids.
 
-    ``dropDuplicates`` would send all copies of a row to one task. This aggregate merges them before the shuffle. A
-    batch has one ``now()``, which Spark records and uses again if it repeats the batch.
+    Copies are first dropped under a salt, so that those of a hot id never meet in one task.
     """
-    arrivals = stream.selectExpr("*", "now() AS _arrived_at").groupBy(*stream.columns)
-    return arrivals.agg(F.expr("min(_arrived_at) = max(_arrived_at) AS _is_new")).where("_is_new").drop("_is_new")
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS_PER_ID)
+    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
 
 
 def start(
@@ -89,8 +88,10 @@ class BatchLog:
         self.path = files.child(output_dir, name)
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store the rows of one batch, and return a scan of them."""
-        return write_stage(rows, self._folder(batch_no))
+        """Store the rows of one batch, and return a scan of them. All batches up to it can then be read as a stage."""
+        stored = write_stage(rows, self._folder(batch_no))
+        write_manifest(self.spark, self.path, {"schema": rows.schema.jsonValue(), "n_batches": batch_no + 1})
+        return stored
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches; by default of all that are complete."""
@@ -103,7 +104,7 @@ class BatchLog:
 
     def _complete_batches(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
-        batches = sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+        batches = sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names if name.startswith(BATCH_PREFIX))
         if batches and read_manifest(self.spark, self._folder(batches[-1])) is None:
             batches.pop()
         if not batches:
@@ -111,7 +112,7 @@ class BatchLog:
         return batches
 
     def _folder(self, batch_no: int) -> str:
-        return files.child(self.path, f"{_BATCH_PREFIX}{batch_no}")
+        return batch_folder(self.path, batch_no)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def answer_requests(
                 lambda: quarantine.write(malformed_requests(requests), batch_no),
             )
 
-    return RunningJob(start(first_arrivals(api_requests), output_dir, answer, interval), answered.read)
+    return RunningJob(start(first_arrivals(api_requests, "request_id"), output_dir, answer, interval), answered.read)
 
 
 def request_traffic(api_requests: DataFrame, output_dir: str, interval: str | None = None) -> RunningJob:
@@ -57,4 +57,4 @@ def request_traffic(api_requests: DataFrame, output_dir: str, interval: str | No
             hours = hours.union(totals.read([batch_no - 1])).groupBy("hour_start").agg(*named(_TRAFFIC_OF_BATCHES))
         totals.write(hours, batch_no)
 
-    return RunningJob(start(first_arrivals(api_requests), output_dir, count, interval), totals.read_last)
+    return RunningJob(start(first_arrivals(api_requests, "request_id"), output_dir, count, interval), totals.read_last)

@@ -107,4 +107,4 @@ def score_reviews(
         with cached(batch):
             scores.write(scorer.score(batch, ["update_id", "review_id", LABEL]), batch_no)
 
-    return RunningJob(start(first_arrivals(review_updates), output_dir, score, interval), scores.read)
+    return RunningJob(start(first_arrivals(review_updates, "update_id"), output_dir, score, interval), scores.read)

@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from playlens.errors import StorageError
 from playlens.learning.classifier import Classifier
-from playlens.plans import cleaning_sql, features_sql, ingest_sql, recommending, refresh_sql
+from playlens.plans import cleaning, cleaning_sql, features, features_sql, ingest_sql, recommending, refresh_sql
 from playlens.session import settings
 from playlens.sources.schemas import LABEL, REVIEW_MEASURES
 from playlens.sources.stages import read_stage
@@ -57,9 +58,14 @@ def test_upserting_keeps_the_latest_versions(odd_tables, run_with_a_crash):
     assert_matches_sql(table, refresh_sql.LATEST_UPDATES, odd_tables)
 
 
-def test_cleaning_releases_each_qualifying_review_once(odd_tables, run_with_a_crash, monkeypatch):
+def test_cleaning_releases_each_review_once_into_a_stage(spark, odd_tables, run_with_a_crash, monkeypatch, tmp_path):
     monkeypatch.setattr(gates, "BATCHES_PER_COMPACTION", 2)
-    assert_matches_sql(run_with_a_crash(reviews.clean_reviews, "reviews"), cleaning_sql.CLEAN_REVIEWS, odd_tables)
+    released, output_dir = run_with_a_crash(reviews.clean_reviews, "reviews"), str(tmp_path / "output")
+    enriched = features.enrich_reviews(spark, odd_tables, output_dir)
+    with pytest.raises(StorageError, match="filled by a stream"):
+        cleaning.clean_reviews(spark, odd_tables, output_dir)
+    assert_matches_sql(released, cleaning_sql.CLEAN_REVIEWS, odd_tables)
+    assert_matches_sql(enriched, features_sql.ENRICHED_REVIEWS, odd_tables)
 
 
 def test_game_statistics_cover_all_batches(odd_tables, run_with_a_crash):
