@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.errors import StorageError
 from playlens.features.activity import typed_reviews
 from playlens.features.audit import month_summary, review_period
-from playlens.plans.loading import load_catalog_lines, load_lines, load_requests
+from playlens.plans.loading import load_catalog_lines, load_lines, load_requests, store_parsed
 from playlens.plans.workspace import Workspace
 from playlens.ranking.reports import as_game_records
 from playlens.sources import lines, requests
+from playlens.sources.scratch import materialize
 from playlens.sources.stages import write_json_records
 from playlens.sources.tables import read_table, spread
 
@@ -36,6 +38,16 @@ def ingest_game_metadata(spark: SparkSession, data_dir: str, output_dir: str | N
     return load_lines(work, "metadata_lines", lines.parse_metadata_lines, "loaded_metadata")
 
 
+def ingest_metadata_document(spark: SparkSession, document_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load descriptions and tags from files that each hold one JSON array, and set bad elements aside as JSON text."""
+    documents = spark.read.text(document_path, wholetext=True).selectExpr("_metadata.file_name", "value AS document")
+    elements = materialize(lines.split_json_arrays(documents))
+    if invalid := elements.where("line IS NULL").first():
+        raise StorageError(f"{invalid.file_name} at {document_path} is not one valid JSON array.")
+    parsed = lines.parse_metadata_lines(spread(elements, "line_id")).drop("line_id", "file_name")
+    return store_parsed(Workspace(spark, document_path, output_dir), parsed, "loaded_metadata_document")
+
+
 def ingest_export(spark: SparkSession, data_dir: str, table: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV or JSON export of a table, such as ``user_accounts``, into typed Parquet. A bad record stops it."""
     work = Workspace(spark, data_dir, output_dir)

@@ -15,7 +15,7 @@ from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from playlens.sources.stages import read_stage, write_stage
 from playlens.sources.tables import MULTI_LINE_TABLES, conform, read_table
-from tests.helpers import assert_same_rows, table_of, values
+from tests.helpers import assert_same_rows, plan_of, table_of, values
 
 
 @pytest.mark.parametrize("table", ["reviews", "games"])
@@ -188,3 +188,37 @@ def test_a_failed_merge_leaves_the_table_whole(spark, tmp_path):
     assert values(table.read(), "version") == [1]
     table.merge(versions(spark, (1, 3)))
     assert values(table.read(), "version") == [3]
+
+
+def test_tiny_merges_neither_rewrite_nor_shuffle_a_large_snapshot(spark, tmp_path, capsys, nothing_fits_in_memory):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.replace(spark.range(100_000).selectExpr("id", "xxhash64(id) AS version"))
+    for number in range(40):
+        table.merge(spark.sql(f"SELECT {number % 20}L AS id, {number}L AS version"), is_deleted="version = 25")
+    assert [path.name for path in tmp_path.glob("*-snapshot")] == ["0000000001-snapshot"]
+    assert values(table.read().where("id < 20"), "version") == [number for number in range(20, 40) if number != 25]
+    assert table.read().count() == 99_999
+    untouched = plan_of(table.read(), capsys).partition("SortMergeJoin")[0]
+    assert "BroadcastHashJoin" in untouched and "Exchange" not in untouched.partition("FileScan")[0]
+
+
+def test_a_json_document_loads_like_its_lines(spark, tmp_path):
+    good = '{\n    "tags": ["a", "a"],\n    "app_id": 1, "description": "caf\\u00e9\\n"\n  }'
+    bad = ['{"app_id": 1.0}', '{"app_id": 2, "app_id": 3}', '"{\\"app_id\\": 4}"', "null", "[5]", "{}"]
+    path = tmp_path / "games_metadata.json"
+    path.write_text(f"[\n  {good},\n  {good}\n]\n")
+    expected = [(1, "café\n", ["a", "a"])] * 2
+    assert list(map(tuple, read_table(spark, str(tmp_path), "games_metadata").collect())) == expected
+
+    path.write_text("[\n  " + ",\n  ".join([good, *bad, good]) + "\n]\n")
+    assert list(map(tuple, ingest.ingest_metadata_document(spark, str(path), str(tmp_path)).collect())) == expected
+    assert read_stage(spark, str(tmp_path / "loaded_metadata_document_quarantine")).count() == len(bad)
+    path.write_text(" [ ] ")
+    assert ingest.ingest_metadata_document(spark, str(path), str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("text", ['[{"app_id": 1}', '[{"app_id": 1}] x', '{"app_id": 1}', "[1,]"])
+def test_a_file_that_is_no_json_array_stops_the_job(spark, tmp_path, text):
+    (tmp_path / "broken.json").write_text(text)
+    with pytest.raises(StorageError, match="not one valid JSON array"):
+        ingest.ingest_metadata_document(spark, str(tmp_path / "broken.json"))
