@@ -8,11 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.errors import ParameterError, TrainingError
+from playlens.errors import ParameterError, TrainingError, TrainingError
 from playlens.learning.classifier import ENCODED
 from playlens.learning.models import Logistic, Model, Tree, TreeSum, logistic_terms
 from playlens.sources.schemas import LABEL
@@ -39,20 +39,20 @@ def fit_logistic(rows: DataFrame, n_inputs: int, cube_roots: bool = True) -> Log
 def fit_tree(rows: DataFrame, n_inputs: int) -> TreeSum:
     """One decision tree. On a 0/1 label, a regression tree splits like a Gini tree and has probabilities as leaves."""
     fitted = DecisionTreeRegressor(maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
-    return TreeSum([_read_tree(fitted.toDebugString, 1.0)])
+    return TreeSum([_read_tree(fitted, 1.0)])
 
 
 def fit_forest(rows: DataFrame, n_inputs: int) -> TreeSum:
     """A random forest of such trees."""
     n_trees = 16
     fitted = RandomForestRegressor(numTrees=n_trees, maxDepth=5, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
-    return TreeSum([_read_tree(tree.toDebugString, 1 / n_trees) for tree in fitted.trees])
+    return TreeSum([_read_tree(tree, 1 / n_trees) for tree in fitted.trees])
 
 
 def fit_boosted_trees(rows: DataFrame, n_inputs: int) -> TreeSum:
     """Gradient-boosted trees. MLlib's margin is half the log odds."""
     fitted = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=FIT_SEED).fit(_vectors(rows, n_inputs))
-    trees = [_read_tree(tree.toDebugString, 2 * weight) for tree, weight in zip(fitted.trees, fitted.treeWeights)]
+    trees = [_read_tree(tree, 2 * weight) for tree, weight in zip(fitted.trees, fitted.treeWeights)]
     return TreeSum(trees, log_odds=True)
 
 
@@ -76,7 +76,7 @@ def _vectors(rows: DataFrame, n_inputs: int, array: str = ENCODED) -> DataFrame:
     return rows.select(F.col(LABEL).cast("double").alias("label"), features)
 
 
-def _read_tree(description: str, scale: float) -> Tree:
+def _read_tree(model: DecisionTreeRegressionModel, scale: float) -> Tree:
     """Rebuild a tree from its description, which is PySpark's only view of the nodes and lists them in pre-order."""
 
     def read(nodes: Iterator[re.Match]) -> Tree:
@@ -85,4 +85,7 @@ def _read_tree(description: str, scale: float) -> Tree:
             return float(node["value"]) * scale
         return [int(node["number"]), float(node["threshold"]), read(nodes), read(nodes)]
 
-    return read(_TREE_NODE.finditer(description))
+    found = list(_TREE_NODE.finditer(model.toDebugString))
+    if len(found) != model.numNodes:
+        raise TrainingError(f"Read {len(found)} of a tree's {model.numNodes} nodes. This PySpark describes them anew.")
+    return read(iter(found))

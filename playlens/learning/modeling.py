@@ -10,8 +10,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from playlens.learning.evaluation import evaluation_sample
-from playlens.learning.selection import CANDIDATES, MAX_FITTED_ROWS, TIME_LIMIT_SECONDS, Selection, select_classifier
+from playlens.learning.evaluation import MAX_EVALUATION_ROWS, evaluation_sample
+from playlens.learning.selection import (
+    CANDIDATES,
+    MAX_FITTED_ROWS,
+    TIME_LIMIT_SECONDS,
+    Selection,
+    fitting_lottery,
+    select_classifier,
+)
+from playlens.learning.stacking import fit_stack
 from playlens.operators.sampling import Sample
 
 logger = logging.getLogger(__name__)
@@ -19,12 +27,18 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How a classifier is chosen. ``hold_out`` keeps the evaluation rows out of the fit."""
+    """How a classifier is made: as the best of the ``candidates``, or as the ``stacked`` ensemble.
+
+    It is evaluated on a third of the training table, but on at most ``max_evaluation_rows`` unless that is 0 or
+    ``None``. ``hold_out`` keeps those rows out of the fit.
+    """
 
     max_fitted_rows: int = MAX_FITTED_ROWS
     time_limit: float = TIME_LIMIT_SECONDS
     candidates: tuple[str, ...] = CANDIDATES
     hold_out: bool = False
+    stacked: bool = False
+    max_evaluation_rows: int | None = MAX_EVALUATION_ROWS
 
 
 class Modeling:
@@ -36,9 +50,12 @@ class Modeling:
 
     def fit(self, model_path: str, origin: Mapping[str, Any] | None = None) -> Selection:
         """Choose a classifier and save it, with what it was built from and how the candidates fared."""
-        settings = self.settings
-        rows = self.training.where(~self._evaluation_sample.is_drawn) if settings.hold_out else self.training
-        selection = select_classifier(rows, settings.max_fitted_rows, settings.time_limit, settings.candidates)
+        settings, rows = self.settings, self._offered_rows
+        if settings.stacked:
+            stacking = fit_stack(rows, settings.max_fitted_rows)
+            selection = Selection(stacking.classifier, stacking.fitted, stacking.out_of_fold_auc, "stack")
+        else:
+            selection = select_classifier(rows, settings.max_fitted_rows, settings.time_limit, settings.candidates)
         notes = {"origin": origin, "n_rows": selection.fitted.after.total, "validation_auc": selection.validation_auc}
         selection.classifier.save(rows.sparkSession, model_path, notes)
         return selection
@@ -48,9 +65,23 @@ class Modeling:
         """The sample of the training table that a classifier is evaluated on."""
         return self.training.where(self._evaluation_sample.is_drawn)
 
+    @property
+    def held_out_rows(self) -> DataFrame:
+        """All rows that the fit never saw. If it saw every row, the ``evaluation_rows`` have to do."""
+        unseen = ~fitting_lottery(self._offered_rows).stratified(self.settings.max_fitted_rows).is_drawn
+        rows = self.training.where(unseen | self._evaluation_sample.is_drawn if self.settings.hold_out else unseen)
+        if not rows.isEmpty():
+            return rows
+        logger.warning("The model was fitted on the whole training table, so its metrics flatter it")
+        return self.evaluation_rows
+
+    @property
+    def _offered_rows(self) -> DataFrame:
+        return self.training.where(~self._evaluation_sample.is_drawn) if self.settings.hold_out else self.training
+
     @cached_property
     def _evaluation_sample(self) -> Sample:
-        sample = evaluation_sample(self.training)
+        sample = evaluation_sample(self.training, self.settings.max_evaluation_rows or None)
         drawn = sample.after
         logger.info("Evaluating on %d rows: %d true and %d false", drawn.total, drawn.positive, drawn.negative)
         return sample

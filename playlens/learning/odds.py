@@ -53,7 +53,8 @@ def fit_ridge_logistic(reviews: DataFrame, games: DataFrame, penalty: float = RI
     design = rows.select(*named({"y": f"double({LABEL})", **terms}))
     start = np.array([0.0] * len(inputs) + [np.log(counts.positive / counts.negative)])
     fit = _newton(design, list(terms), start, penalties=np.array([penalty] * len(inputs) + [0.0]))
-    logger.info("Logistic baseline: %d iterations, converged: %s", fit.iterations, fit.converged)
+    level = logging.INFO if fit.converged else logging.WARNING
+    logger.log(level, "Logistic baseline: %d iterations, converged: %s", fit.iterations, fit.converged)
     return fit
 
 

@@ -43,6 +43,7 @@ class Selection:
     fitted: Sample
     validation_auc: dict[str, float | None]
     chosen: str
+    cancelled: tuple[str, ...] = ()
 
 
 def select_classifier(
@@ -53,7 +54,7 @@ def select_classifier(
 ) -> Selection:
     """Fit all ``candidates`` side by side on a stratified sample, and keep the best on a fifth of it that none saw.
 
-    Fits that are still running after ``time_limit`` seconds are cancelled and left out.
+    Fits that are still running after ``time_limit`` seconds are cancelled, logged and listed as such.
     """
     deadline = time.monotonic() + time_limit
     learners, lottery, inputs = learners_named(candidates), fitting_lottery(training), ModelInputs.of(training)
@@ -72,7 +73,9 @@ def select_classifier(
         auc = auc_by_score(rows.where(is_validation), scores)
     chosen = max(auc, key=lambda name: auc[name] or 0)
     logger.info("Validation AUC by candidate: %s. Keeping %s.", auc, chosen)
-    return Selection(Classifier(inputs, models[chosen]), fitted, auc, chosen)
+    if cancelled := tuple(name for name in learners if name not in models):
+        logger.warning("Cancelled at the time limit of %g seconds: %s", time_limit, ", ".join(cancelled))
+    return Selection(Classifier(inputs, models[chosen]), fitted, auc, chosen, cancelled)
 
 
 def fitting_lottery(training: DataFrame) -> Lottery:

@@ -17,7 +17,7 @@ from playlens.learning.learners import FIT_SEED, Learner, fit_logistic, learners
 from playlens.learning.models import Model, Stack, mean_formula
 from playlens.learning.selection import MAX_FITTED_ROWS, fitting_lottery, fixed_layout
 from playlens.operators.metrics import auc_by_score
-from playlens.operators.sampling import number_randomly
+from playlens.operators.sampling import Sample, number_randomly
 from playlens.session import in_parallel, task_count
 from playlens.sources.schemas import LABEL
 from playlens.sources.scratch import materialize
@@ -41,6 +41,7 @@ class Stacking:
     classifier: Classifier
     out_of_fold_auc: dict[str, float | None]
     scores: DataFrame
+    fitted: Sample
 
 
 def fit_stack(
@@ -75,7 +76,7 @@ def fit_stack(
     logger.info("Out-of-fold AUC by base model: %s", auc)
     levels = {"base_probability": mean_formula(list(bags)), "probability": second_level.formula(ENCODED)}
     scores = unseen.select(*_ROW_COLUMNS, *named(levels))
-    return Stacking(Classifier(inputs, Stack(list(bags.values()), second_level)), auc, scores)
+    return Stacking(Classifier(inputs, Stack(list(bags.values()), second_level)), auc, scores, fitted)
 
 
 def _unseen_scores(rows: DataFrame, bags: Mapping[str, Sequence[Model]]) -> DataFrame:

@@ -12,7 +12,6 @@ from playlens.learning.evaluation import (
     metrics_by_segment,
     permutation_importance,
 )
-from playlens.learning.modeling import FitSettings
 from playlens.learning.new_reviews import ReviewScorer
 from playlens.operators.latest import latest_versions
 from playlens.operators.metrics import EXTENDED_METRICS
@@ -56,14 +55,17 @@ def model_calibration(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def model_extended_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the metrics of ``run_modeling`` with balanced accuracy and the Matthews correlation added."""
-    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
-    return evaluate(run.classifier().score(run.modeling.evaluation_rows), EXTENDED_METRICS)
+    """Give seven metrics of the saved classifier on all training rows that its fit never saw."""
+    classifier, modeling = TrainingRun(spark, data_dir, output_dir).saved_model()
+    return evaluate(classifier.score(modeling.held_out_rows), EXTENDED_METRICS)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = TOP_FEATURES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = TOP_FEATURES, uncapped: bool = False
 ) -> DataFrame:
-    """List the inputs whose permutation costs the model of ``run_modeling`` the most AUC on its evaluation rows."""
-    run = TrainingRun(spark, data_dir, output_dir, FitSettings(hold_out=True))
-    return permutation_importance(run.classifier(), run.modeling.evaluation_rows, top)
+    """List the inputs whose permutation costs the saved classifier the most AUC.
+
+    They are judged on its evaluation rows or, if ``uncapped``, on all training rows that its fit never saw.
+    """
+    classifier, modeling = TrainingRun(spark, data_dir, output_dir).saved_model()
+    return permutation_importance(classifier, modeling.held_out_rows if uncapped else modeling.evaluation_rows, top)

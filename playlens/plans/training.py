@@ -13,7 +13,7 @@ from playlens.features.audit import review_summary
 from playlens.features.training_rows import MAX_TRAINING_ROWS, MODEL_FEATURES, playtime_vocabulary
 from playlens.functions.playtime import with_playtime_category
 from playlens.learning.classifier import Classifier, ModelInputs
-from playlens.learning.evaluation import evaluate, evaluation_sample, permutation_importance
+from playlens.learning.evaluation import MAX_EVALUATION_ROWS, evaluate, evaluation_sample, permutation_importance
 from playlens.learning.learners import LEARNERS, fit_logistic
 from playlens.learning.modeling import FitSettings, Modeling
 from playlens.learning.odds import fit_ridge_logistic
@@ -42,14 +42,17 @@ def run_training(
     time_limit: float = TIME_LIMIT_SECONDS,
     candidates: tuple[str, ...] = CANDIDATES,
     hold_out: bool = True,
+    stacked: bool = False,
+    max_evaluation_rows: int | None = MAX_EVALUATION_ROWS,
 ) -> DataFrame:
     """Go from raw reviews to a saved, evaluated model, reusing the stages that an earlier run completed.
 
-    ``part`` is ``data_processing``, ``modeling`` or ``all``. The result has one row per stage of that part.
+    ``part`` is ``data_processing``, ``modeling`` or ``all``. The result has one row per stage of that part. With
+    ``stacked``, the model is the bagged and stacked ensemble. A ``max_evaluation_rows`` of 0 lifts that cap.
     """
     if part not in PARTS:
         raise ParameterError(f"part must be one of {', '.join(PARTS)}, not {part!r}.")
-    fit = FitSettings(max_fitted_rows, time_limit, candidates, hold_out)
+    fit = FitSettings(max_fitted_rows, time_limit, candidates, hold_out, stacked, max_evaluation_rows)
     run = TrainingRun(spark, data_dir, output_dir, fit, max_training_rows)
     run.tables("reviews", "games")
     for name in PARTS[part]:
@@ -98,9 +101,11 @@ def fit_and_evaluate(
     time_limit: float = TIME_LIMIT_SECONDS,
     candidates: tuple[str, ...] = CANDIDATES,
     hold_out: bool = True,
+    stacked: bool = False,
+    max_evaluation_rows: int | None = MAX_EVALUATION_ROWS,
 ) -> DataFrame:
     """Fit and save a classifier on a stored training stage, reload it, and store its metrics and main inputs."""
-    settings = FitSettings(max_fitted_rows, time_limit, candidates, hold_out)
+    settings = FitSettings(max_fitted_rows, time_limit, candidates, hold_out, stacked, max_evaluation_rows)
     modeling = Modeling(read_stage(spark, training_path), settings)
     origin = {**(read_origin(spark, training_path) or {}), "fit": asdict(settings)}
     model_path = files.child(output_dir, "model")
@@ -117,10 +122,15 @@ def fit_and_evaluate(
     return metrics
 
 
-def run_modeling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_modeling(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_evaluation_rows: int | None = MAX_EVALUATION_ROWS,
+) -> DataFrame:
     """Run ``fit_and_evaluate`` on the training stage, which is built first if it is not stored."""
     run = TrainingRun(spark, data_dir, output_dir)
-    return fit_and_evaluate(spark, run.ensure("training"), run.output_dir)
+    return fit_and_evaluate(spark, run.ensure("training"), run.output_dir, max_evaluation_rows=max_evaluation_rows)
 
 
 def train_classifier(
@@ -144,8 +154,11 @@ def model_leaderboard(
     """Try every kind of model, boosted trees included, save the best, and list each one's validation ROC AUC."""
     settings = FitSettings(time_limit=time_limit, candidates=tuple(LEARNERS))
     selection = TrainingRun(spark, data_dir, output_dir, settings).fit()
-    entries = [(name, auc, name == selection.chosen) for name, auc in selection.validation_auc.items()]
-    return small_table(spark, entries, "candidate string, validation_auc double, chosen boolean")
+    entries = [
+        (name, selection.validation_auc.get(name), name == selection.chosen, name in selection.cancelled)
+        for name in LEARNERS
+    ]
+    return small_table(spark, entries, "candidate string, validation_auc double, chosen boolean, cancelled boolean")
 
 
 def train_stacked_classifier(

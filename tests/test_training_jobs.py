@@ -10,9 +10,10 @@ from playlens.errors import ParameterError, SchemaError
 from playlens.features.training_rows import MODEL_FEATURES
 from playlens.learning.classifier import Classifier
 from playlens.learning.evaluation import evaluation_sample
+from playlens.learning.modeling import FitSettings, Modeling
 from playlens.learning.new_reviews import ReviewScorer
 from playlens.operators.sampling import ClassCounts, class_counts
-from playlens.plans import evaluating, training
+from playlens.plans import evaluating, recommending, training
 from playlens.plans.refresh_sql import UPDATED_REVIEWS
 from playlens.plans.sampling import training_table
 from playlens.plans.training_run import STAGES, TrainingRun
@@ -167,3 +168,34 @@ def test_uncapped_training_scores_a_held_out_third(spark, odd_tables, output_dir
     assert metrics["auc"] == pytest.approx(auc_of(scores))
     assert auc_of(scores) > 0.75
     assert abs(scores.selectExpr(f"avg(probability - int({LABEL}))").first()[0]) < 0.05
+
+
+def test_reports_leave_the_saved_model_as_it_is(spark, odd_tables, output_dir):
+    fitted = training.train_classifier(spark, odd_tables, output_dir, 500, candidates=("decision_tree",))
+    saved = Path(output_dir, "model", MANIFEST).read_bytes()
+    metrics = dict(evaluating.model_extended_report(spark, odd_tables, output_dir).collect())
+    assert metrics["auc"] == pytest.approx(auc_of(fitted.where("NOT fitted")))
+    for report in (evaluating.feature_importance, evaluating.model_calibration, evaluating.model_metrics_by_playtime):
+        report(spark, odd_tables, output_dir)
+    assert Path(output_dir, "model", MANIFEST).read_bytes() == saved
+
+
+def test_the_cap_on_evaluation_rows_can_be_lifted(spark):
+    rows = spark.range(9000).selectExpr("id AS review_id", f"id % 2 = 0 AS {LABEL}")
+    capped, whole = (Modeling(rows, FitSettings(**changed)) for changed in ({}, {"max_evaluation_rows": 0}))
+    assert (capped.evaluation_rows.count(), whole.evaluation_rows.count()) == (2000, 3000)
+
+
+def test_the_stacked_ensemble_is_evaluated_and_served_on_the_sample_tables(spark, sample_tables, tmp_path):
+    ranked = recommending.run_stacked_recommender(spark, sample_tables, str(tmp_path))
+    metrics, found = dict(read_stage(spark, f"{tmp_path}/evaluation").collect()), ranked.toPandas()
+    assert metrics["auc"] >= 0.75 and metrics["accuracy"] >= 0.65 and set(found.model_auc) == {metrics["auc"]}
+    blend = 0.5 * found.ml_score + 0.3 * found.content_score + 0.2 * found.quality_score
+    np.testing.assert_allclose(found.recommendation_score, blend)
+    assert found.base_probability.between(0, 1).all() and 0.9 < found.base_probability.corr(found.ml_score) < 1
+
+    columns = ["request_id", "rank", "app_id", "ml_score"]
+    assert_same_rows(recommending.recommend_basic(spark, sample_tables, str(tmp_path))[columns], ranked[columns])
+    scorer = ReviewScorer.load(spark, f"{tmp_path}/model", f"{tmp_path}/enriched")
+    updates = scorer.score(read_table(spark, sample_tables, "review_updates"))
+    assert auc_of(updates.where("known_user AND known_game")) >= 0.6
