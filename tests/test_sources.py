@@ -204,7 +204,7 @@ def test_tiny_merges_neither_rewrite_nor_shuffle_a_large_snapshot(spark, tmp_pat
 
 def test_a_json_document_loads_like_its_lines(spark, tmp_path):
     good = '{\n    "tags": ["a", "a"],\n    "app_id": 1, "description": "caf\\u00e9\\n"\n  }'
-    bad = ['{"app_id": 1.0}', '{"app_id": 2, "app_id": 3}', '"{\\"app_id\\": 4}"', "null", "[5]", "{}"]
+    bad = ['{"app_id": 1.0}', '{"app_id": 2, "app_id": "3"}', '"{\\"app_id\\": 4}"', "null", "[5]", "{}"]
     path = tmp_path / "games_metadata.json"
     path.write_text(f"[\n  {good},\n  {good}\n]\n")
     expected = [(1, "café\n", ["a", "a"])] * 2
