@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are many times as large as their text, so a task takes its Arrow batches in portions of this size.
 PORTION_BYTES = 2 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
@@ -74,11 +76,21 @@ def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would otherwise keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` one portion of texts at a time, and that part of any other arguments.
 
-    Null texts arrive empty.
+    Null texts arrive empty. A session that has not chosen a size for Arrow batches is given that of a portion: Spark's
+    own 64 MB are held several times over on both sides.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_ARROW_BATCH_BYTES, None) is None:
+        conf.set(_ARROW_BATCH_BYTES, PORTION_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         texts, *others = columns

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playlens.errors import ParameterError
-from playlens.llm.arrays import binary_array, offsets_of
+from playlens.llm.arrays import binary_array, offsets_of, release_memory
 from playlens.llm.documents import NO_ID, ROW_KEY, keyed_texts, parts_needed, text_bytes
 from playlens.llm.tokens import encode
 
@@ -93,9 +93,11 @@ def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
 def _pack_group(rows: pa.Table, tokenizer: Tokenizer, plan: PackingPlan) -> pa.Table:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    release_memory()
     rows = rows.sort_by([(name, "ascending") for name in ROW_KEY])
     ids, offsets = encode(tokenizer, rows["text"])
     ids, doc_tokens = np.insert(ids, offsets[1:], plan.end_id), np.diff(offsets) + 1
+    release_memory()
 
     placed = []
     sequence_id = step_id = rows["group"][0].as_py() << _GROUP_SHIFT

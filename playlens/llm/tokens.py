@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from playlens.llm.arrays import binary_array, joined_bytes, offsets_of, portions
+from playlens.llm.arrays import binary_array, joined_bytes, offsets_of, portions, release_memory
 
 # A Latin word with the space before it. The byte-level splitter leaves it whole, so it can go straight to the merges.
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -17,8 +17,9 @@ _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _SEPARATOR = 0xFF
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_MERGE_BYTES = 256
-_BATCH_BYTES = 1 << 18
+# The library would keep shorter strings in a cache, which joined words never hit again.
+_MERGE_BYTES = 512
+_BATCH_BYTES = 1 << 16
 
 # Byte-level vocabularies write printable bytes as themselves, and the others as code points from 256 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -34,9 +35,7 @@ def encode(tokenizer: Tokenizer, texts: pa.Array | pa.ChunkedArray) -> tuple[np.
     """
     data, offsets = joined_bytes(texts)
     by_word = _is_byte_level_bpe(tokenizer)
-    is_border = _word_borders(data) if by_word else np.zeros(len(data) + 1, bool)
-    is_border[offsets] = True
-    borders = is_border.nonzero()[0]
+    borders = _word_borders(data, offsets) if by_word else np.unique(offsets)
     words = binary_array(data, borders).view(pa.string()).dictionary_encode()
 
     distinct = words.dictionary
@@ -44,6 +43,7 @@ def encode(tokenizer: Tokenizer, texts: pa.Array | pa.ChunkedArray) -> tuple[np.
     encoded = pa.concat_arrays(
         [_merge_only(tokenizer, distinct.filter(is_plain)), _encode_each(tokenizer, distinct.filter(~is_plain))]
     )
+    release_memory()
     place = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
     tokens = encoded.take(place[words.indices.to_numpy()])
     return tokens.values.to_numpy(), tokens.offsets.to_numpy()[np.searchsorted(borders, offsets)].astype(np.int64)
@@ -64,7 +64,7 @@ def _is_byte_level_bpe(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _word_borders(data: np.ndarray) -> np.ndarray:
+def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the splitter always cuts: at a space before a word, and at a period or comma after a letter."""
     starts_word = data > ord(" ")
     for lead in (*_WIDE_SPACE_LEADS, ord("<")):
@@ -73,7 +73,8 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
     is_border = np.zeros(len(data) + 1, bool)
     is_border[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
     is_border[1:-1] |= is_letter[:-1] & is_stop[1:]
-    return is_border
+    is_border[offsets] = True
+    return is_border.nonzero()[0]
 
 
 def _merge_only(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
