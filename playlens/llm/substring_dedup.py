@@ -23,7 +23,6 @@ from playlens.llm.arrays import (
     joined_bytes,
     offsets_of,
     portions,
-    ranges,
     run_lengths,
     run_starts,
     runs,
