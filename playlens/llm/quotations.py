@@ -14,19 +14,22 @@ from playlens.functions.numeric import named
 from playlens.llm.expressions import let
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.schemas import require_columns
-from playlens.sources.scratch import distill
+from playlens.sources.scratch import distill, materialize
 
 PART_TURNS = 256
 # A shorter sentence or line is no evidence, unless it is all that was quoted or written.
 MIN_UNIT_CHARS = 16
 
-# Lines inside a code fence are never quotes. With the flag d, only a line feed ends a line.
-_FENCE = r"^```(?s:.*?)^```"
-_QUOTED_LINE = r"^[ \t]*+>.*+\n?"
-_ATTRIBUTION = r"^(?=.*:[ \t\r]*+\n\s*+>).*\b(?:wrote|writes|said|schrieb|a écrit|escribió).*+\n"
+# With the flag d, only a line feed ends a line. The three patterns after this one are tried only where a line starts.
+_LINE_START = "(?md)^"
+# Lines inside a code fence are never quotes.
+_FENCE = r"```(?s:.*?)^```"
+_QUOTED_LINE = r"[ \t]*+>.*+\n?"
+_ATTRIBUTION = r"(?=(?:[^:\n]*+:)++[ \t\r]*+\n\s*+>).*\b(?:wrote|writes|said|schrieb|a écrit|escribió).*+\n"
 _MARKER = r"(?:^|\G)[ \t]*+>"
 _LINES_OF_ONE_LEVEL = r"^(>++).*+(?:\n\1(?!>).*+)*+"
-_SENTENCE_END = r"[.!?]\s|[。！？]|\n[\r ]*+\n"
+_OTHER_STOPS = "!?。！？"
+_IGNORED = rf"[^\p{{L}}\p{{N}}\n.{_OTHER_STOPS}]"
 _MESSAGE = "struct<turn: bigint, role: string, text: string, message_hash: bigint>"
 _PLACED = f"array<struct<path: array<int>, reply_to: bigint, is_linked: boolean, message: {_MESSAGE}>>"
 
@@ -64,20 +67,19 @@ def reply_ordered_conversations(messages: DataFrame, part_turns: int = PART_TURN
         F.sort_array(F.collect_set("message")).alias("by_turn"), F.map_from_entries(F.collect_set(link)).alias("links")
     )
     ordered = parts.select("key.*", _in_reply_order(F.col("by_turn"), F.col("links")).alias("messages"))
-    turns = F.transform("messages", lambda message: F.format_string("<|%s|>\n%s\n", message["role"], message["text"]))
-    return ordered.withColumn("text", F.array_join(turns, ""))
+    return ordered.withColumn("text", F.array_join(F.transform("messages", _chat_turn), ""))
 
 
 def own_text(text: Column) -> Column:
     """What a message says itself: its text without quotes and their announcements. One without quotes is unchanged."""
-    unquoted = F.regexp_replace(text, f"(?md)({_FENCE})|{_ATTRIBUTION}|{_QUOTED_LINE}", "$1")
+    unquoted = F.regexp_replace(text, f"{_LINE_START}(?:({_FENCE})|{_QUOTED_LINE}|{_ATTRIBUTION})", "$1")
     trimmed = let(unquoted, lambda rest: F.when(rest == text, text).otherwise(F.btrim(rest, F.lit(" \t\r\n"))))
     return F.when(text.contains(">"), trimmed).otherwise(text)
 
 
 def quoted_passages(text: Column) -> Column:
     """Each run of lines that are quoted at one ``level``, with its ``passage``."""
-    bare = F.regexp_replace(text, f"(?md){_FENCE}|{_ATTRIBUTION}", "")
+    bare = F.regexp_replace(text, f"{_LINE_START}(?:{_FENCE}|{_ATTRIBUTION})", "")
     runs = F.regexp_extract_all(F.regexp_replace(bare, f"(?md){_MARKER}", ">"), F.lit(f"(?md){_LINES_OF_ONE_LEVEL}"), 0)
 
     def parsed(run: Column) -> Column:
@@ -87,33 +89,56 @@ def quoted_passages(text: Column) -> Column:
     return F.transform(runs, parsed)
 
 
-def _units(passage: Column) -> Column:
-    """The distinct normalized sentences and lines of a passage, and the whole of it."""
+def _chat_turn(message: Column) -> Column:
+    return F.concat(F.lit("<|"), message["role"], F.lit("|>\n"), message["text"], F.lit("\n"))
+
 
-    def letters(unit: Column) -> Column:
-        return F.regexp_replace(unit, r"[^\p{L}\p{N}]+", "")
+def _units(passage: Column) -> Column:
+    """The distinct normalized sentences and lines of a passage, and the whole of it. It is normalized only once."""
 
     def cut(text: Column) -> Column:
-        parts = F.transform(F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n")), letters)
-        long_parts = F.filter(parts, lambda unit: F.length(unit) >= MIN_UNIT_CHARS)
-        return F.array_remove(F.array_distinct(F.concat(long_parts, F.array(letters(text)))), "")
+        lines = F.split(F.replace(text, F.lit(".")), "\n")
+        return F.struct(lines.alias("lines"), F.split(F.replace(text, F.lit("\n")), r"\.").alias("sentences"))
+
+    def chosen(parts: Column) -> Column:
+        long_parts = F.filter(F.concat(parts["sentences"], parts["lines"]), lambda one: F.length(one) >= MIN_UNIT_CHARS)
+        return F.array_remove(F.array_union(long_parts, F.array(F.array_join(parts["lines"], ""))), "")
+
+    bare = F.regexp_replace(F.replace(F.lower(passage), F.lit(" ")), _IGNORED, "")
+    with_periods = F.regexp_replace(F.replace(bare, F.lit("\n\n"), F.lit(".\n")), f"[{_OTHER_STOPS}]", ".")
+    return let(let(with_periods, cut), chosen)
 
-    return let(F.lower(passage), cut)
+
+def _quoted_units(messages: DataFrame) -> DataFrame:
+    """The hash, length and level of every unit that a message quotes."""
+    passages = messages.where(F.col("text").contains(">")).select("*", F.inline(quoted_passages(F.col("text"))))
+    return passages.withColumn("unit", F.explode(_units(F.col("passage")))).selectExpr(
+        "conv_id", "xxhash64(unit) AS unit_hash", "turn", "message_hash", "level", "length(unit) AS n_chars"
+    )
+
+
+def _written_units(messages: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The hash of every unit of the messages' own texts. Conversations without quotes are skipped if that is cheap."""
+    conv_hash = F.xxhash64("conv_id").alias("conv_hash")
+    quoting = Lookup.store(quoted.select(conv_hash).distinct(), "conv_hash")
+    if quoting.fits_broadcast():
+        messages = quoting.restrict(messages.select("*", conv_hash))
+    written = messages.withColumn("unit", F.explode(_units(own_text(F.col("text")))))
+    return written.selectExpr("conv_id", "xxhash64(unit) AS unit_hash", "turn")
 
 
 def _quoted_turns(messages: DataFrame) -> DataFrame:
-    """The ``quoted_turn`` that each message answers, for those that quote an earlier one."""
-    key = F.struct("conv_id", F.xxhash64("unit").alias("unit_hash")).alias("key")
+    """The ``quoted_turn`` that each message answers, for those that quote an earlier one. No text is shuffled."""
+    unit = ("conv_id", "unit_hash")
+    key = F.struct(*unit).alias("key")
     numbered = messages.where("turn IS NOT NULL")
-    written = numbered.select("conv_id", "turn", F.explode(_units(own_text(F.col("text")))).alias("unit"))
-    passages = numbered.where(F.col("text").contains(">")).select("*", F.inline(quoted_passages(F.col("text"))))
-    quoted = passages.withColumn("unit", F.explode(_units(F.col("passage"))))
-    quoted = quoted.select(key, "turn", "message_hash", "level", F.length("unit").alias("n_chars"))
-
-    uses = written.select(key, "turn").union(quoted.select("key", F.lit(None)))
-    originals = uses.groupBy("key").agg(*named({"source": "min(turn)", WEIGHT: "count_if(turn IS NULL)"}))
-    originals = Lookup.store(originals.where(f"{WEIGHT} > 0"), "key")
-    matched = originals.attach(quoted, how="inner", salt_by="message_hash").where("source < turn")
+    quoted = materialize(_quoted_units(numbered))
+
+    uses = _written_units(numbered, quoted).union(quoted.select(*unit, F.lit(None)))
+    originals = uses.groupBy(*unit).agg(*named({"source": "min(turn)", WEIGHT: "count_if(turn IS NULL)"}))
+    originals = Lookup.store(originals.where(f"{WEIGHT} > 0").select(key, "source", WEIGHT), "key")
+    matched = originals.attach(quoted.select(key, "*").drop(*unit), how="inner", salt_by="message_hash")
+    matched = matched.where("source < turn")
 
     message = ("conv_id", "turn", "message_hash")
     votes = matched.select("key.conv_id", "*").groupBy(*message, "level", "source").agg(F.sum("n_chars").alias("n"))

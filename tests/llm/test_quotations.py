@@ -62,6 +62,15 @@ def test_levels_are_parsed_and_code_is_left_alone(spark):
     assert list(map(tuple, passages)) == [(2, "first\nline"), (1, "second"), (1, "third")]
 
 
+def test_quotes_link_despite_case_punctuation_and_line_ends_but_only_in_their_conversation(spark):
+    opening = "Is the bridge open, or closed?\r\n\r\nЁлка стоит у самого моста! 明日の朝は橋の前で皆さんと会いましょう。またね"
+    quotes = ["IS THE BRIDGE\r\n> open or closed", "ёлка стоит —\n> у самого моста.", "明日の朝は橋の前で\n> 皆さんと会いましょう"]
+    rows = [(None, 0, "user", opening), (None, 1, "user", "a: " * 50_000 + ">"), (7, 5, "user", f"> {quotes[0]}\nyes")]
+    rows += [(None, turn, "user", f"> {quote}\nyes") for turn, quote in enumerate(quotes, 2)]
+    found = reply_ordered_conversations(spark.createDataFrame(rows, MESSAGES)).selectExpr("inline(messages)")
+    assert in_any_order(found.where("is_linked").select("turn", "reply_to").collect()) == [(2, 0), (3, 0), (4, 0)]
+
+
 def test_odd_rows_have_their_places(spark):
     long = "word " * 100_000
     rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 0, "system", " a "), (1, 1, None, None)]
