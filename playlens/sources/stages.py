@@ -43,7 +43,7 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         return nan_to_null(spark.read.parquet(path))
     if manifest is None or "schema" not in manifest:
         raise StorageError(f"There is no complete stage at {path}. Run the job that writes it first.")
-    batches = [batch_folder(path, batch_no) for batch_no in range(manifest.get("n_batches", 0))]
+    batches = [batch_folder(path, name) for name in manifest.get("runs", ())]
     rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*(batches or [path]))
     if "patch" not in manifest:
         return rows
@@ -63,9 +63,9 @@ def patch_stage(changes: DataFrame, path: str, key: str, is_deleted: str, origin
     write_manifest(changes.sparkSession, path, manifest | {"patch": patch})
 
 
-def batch_folder(path: str, batch_no: int) -> str:
-    """Where a stream stores one batch of a stage."""
-    return files.child(path, f"{BATCH_PREFIX}{batch_no}")
+def batch_folder(path: str, name: int | str) -> str:
+    """Where a stream stores one numbered batch of a stage, or a named run of batches."""
+    return files.child(path, f"{BATCH_PREFIX}{name}")
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> None:

@@ -22,6 +22,8 @@ from playlens.sources.scratch import scratch_scope
 from playlens.sources.stages import BATCH_PREFIX, batch_folder, read_manifest, read_stage, write_manifest, write_stage
 
 MAX_FILES_PER_BATCH = 1_000
+# So many batches of a result are merged into a run, so many of those into a longer run, and so on.
+RUNS_PER_MERGE = 32
 
 _SALTS_PER_ID = 64
 # State holds its keys for good and outgrows the heap. RocksDB keeps it on disk and uploads just a batch's changes.
@@ -81,38 +83,74 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class BatchLog:
-    """An append-only table with a folder per micro-batch. A repeated batch replaces its own folder."""
+    """A folder of rows per micro-batch, for state that later batches read. A repeated batch replaces its own folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.spark = spark
         self.path = files.child(output_dir, name)
 
-    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store the rows of one batch, and return a scan of them. All batches up to it can then be read as a stage."""
-        stored = write_stage(rows, self._folder(batch_no))
-        write_manifest(self.spark, self.path, {"schema": rows.schema.jsonValue(), "n_batches": batch_no + 1})
-        return stored
+    def write(self, rows: DataFrame, batch: int | str) -> DataFrame:
+        """Store the rows of one batch, and return a scan of them."""
+        return write_stage(rows, batch_folder(self.path, batch))
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of these batches; by default of all that are complete."""
-        folders = [self._folder(batch_no) for batch_no in batches or self._complete_batches()]
+    def is_complete(self, batch: int | str) -> bool:
+        """Whether all rows of a batch are stored."""
+        return read_manifest(self.spark, batch_folder(self.path, batch)) is not None
+
+    def read(self, batches: Sequence[int | str]) -> DataFrame:
+        """The rows of these batches."""
+        folders = [batch_folder(self.path, batch) for batch in batches]
         return self.spark.read.schema(read_stage(self.spark, folders[0]).schema).parquet(*folders)
 
     def read_last(self) -> DataFrame:
         """The rows of the last complete batch."""
-        return self.read(self._complete_batches()[-1:])
-
-    def _complete_batches(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        batches = sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names if name.startswith(BATCH_PREFIX))
-        if batches and read_manifest(self.spark, self._folder(batches[-1])) is None:
-            batches.pop()
-        if not batches:
-            raise StorageError(f"No batch has been stored at {self.path} yet.")
-        return batches
-
-    def _folder(self, batch_no: int) -> str:
-        return batch_folder(self.path, batch_no)
+        return self.read([self.last_complete()])
+
+    def last_complete(self) -> int:
+        """The number of the last batch that is stored whole."""
+        names = (name.removeprefix(BATCH_PREFIX) for name in files.list_names(self.spark, self.path))
+        for batch_no in sorted((int(name) for name in names if name.isdigit()), reverse=True):
+            if self.is_complete(batch_no):
+                return batch_no
+        raise StorageError(f"No batch has been stored at {self.path} yet.")
+
+
+class ResultLog:
+    """An append-only table that a stream fills, and that other jobs read as a stage.
+
+    Earlier batches are merged into ever longer runs, so that after a million batches a reader still opens no more than
+    about a hundred folders, and a row has been copied at most three times. Merged folders are left for the storage's
+    retention rules.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str):
+        self.spark = spark
+        self.folders = BatchLog(spark, output_dir, name)
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows of one batch, or replace them if it is repeated."""
+        runs = _runs(batch_no)
+        merged = [run for run in _runs(max(batch_no - 1, 0)) if run not in runs]
+        if merged and not self.folders.is_complete(runs[-2]):
+            self.folders.write(self.folders.read(merged), runs[-2])
+        self.folders.write(rows, batch_no)
+        manifest = {"schema": rows.schema.jsonValue(), "n_batches": batch_no + 1, "runs": runs}
+        write_manifest(self.spark, self.folders.path, manifest)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.folders.read(_runs(self.folders.last_complete()))
+
+
+def _runs(last: int) -> list[str]:
+    """The names of the runs that hold all batches up to ``last``. That one may yet be repeated, so it stands alone."""
+    names, stop, length = [str(last)], last, 1
+    while stop:
+        while stop % (length * RUNS_PER_MERGE) == 0:
+            length *= RUNS_PER_MERGE
+        names.append(f"{stop - length}-{stop - 1}" if length > 1 else str(stop - 1))
+        stop -= length
+    return names[::-1]
 
 
 @dataclass(frozen=True)

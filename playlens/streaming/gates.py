@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.functions.numeric import named
 from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.sources.scratch import materialize
 from playlens.streaming.batches import BatchLog
 
 # Every so many batches store the whole state, without the rows released so far. Later ones read no further back.
@@ -38,21 +39,22 @@ class ActivityGate:
     def admit(self, rows: DataFrame, batch_no: int) -> Admission:
         """Count one batch and sort its rows. Those that wait are to be written to ``held`` before the batch ends.
 
-        Only the state of earlier batches is read, so a repeated batch comes to the same result.
+        Only the state of earlier batches is read, so a repeated batch comes to the same result. New and held rows meet
+        the counts in a single join, in which hot keys are salted. While the batch's keys can be broadcast, the state is
+        scanned but not shuffled.
         """
         keys = Lookup.measure(self.counts.write(self._count(rows, batch_no), batch_no), self.key)
-        is_open = f"n_before + {WEIGHT} >= {self.min_rows}"
-
-        def where_key(condition: str, candidates: DataFrame) -> DataFrame:
-            return keys.derive(keys.rows.where(condition)).restrict(candidates)
-
-        passed, waiting = where_key(is_open, rows), where_key(f"NOT {is_open}", rows)
+        candidates = rows.selectExpr("*", "false AS is_held")
         if batch_no:
             held = self.held.read(_batches_with_state(batch_no))
-            passed = passed.unionByName(where_key(f"{is_open} AND n_before < {self.min_rows}", held))
-            if _compacts(batch_no):
-                waiting = waiting.unionByName(where_key(f"NOT {is_open}", held))
-        return Admission(passed, waiting)
+            candidates = candidates.unionByName(held.selectExpr("*", "true AS is_held"))
+        counted = keys.attach(candidates, ["n_before", WEIGHT], "inner")
+        # The held rows of a key that was open before this batch have passed already.
+        pending = materialize(counted.where(f"NOT is_held OR n_before < {self.min_rows}"))
+        is_open = f"n_before + {WEIGHT} >= {self.min_rows}"
+        to_store = pending if _compacts(batch_no) else pending.where("NOT is_held")
+        passed, waiting = pending.where(is_open), to_store.where(f"NOT {is_open}")
+        return Admission(passed.select(*rows.columns), waiting.select(*rows.columns))
 
     def _count(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Per key of the batch, or for all keys if it compacts: its rows in this batch as weight, and ``n_before``."""
@@ -61,7 +63,7 @@ class ActivityGate:
         if batch_no:
             earlier = self.counts.read(_batches_with_state(batch_no))
             if not _compacts(batch_no):
-                earlier = earlier.join(entries.select(key).distinct(), key, "semi")
+                earlier = earlier.join(Lookup.store(entries.select(key).distinct(), key).keys(), key, "semi")
             entries = entries.union(earlier.selectExpr(key, "0L", f"n_before + {WEIGHT}"))
         return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "max(n_before)"}))
 

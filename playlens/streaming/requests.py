@@ -13,7 +13,7 @@ from playlens.ranking.recommender import Recommender
 from playlens.ranking.reports import REPLY_SIZE, answers
 from playlens.session import cached, in_parallel
 from playlens.sources.requests import EMPTY, MALFORMED, WELL_FORMED, classify_requests, liked_ids, malformed_requests
-from playlens.streaming.batches import BatchLog, RunningJob, first_arrivals, start
+from playlens.streaming.batches import BatchLog, ResultLog, RunningJob, first_arrivals, start
 
 # date_trunc would pass through the session's time zone, and move the hour that daylight saving skips.
 _HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(date(received_at) AS TIMESTAMP_NTZ))"
@@ -33,7 +33,7 @@ def answer_requests(
     """Answer each request once, with a saved model and a stored enriched stage. Malformed ones are set aside."""
     spark = api_requests.sparkSession
     recommender = Recommender.load(spark, model_path, features_path, BASIC)
-    answered, quarantine = BatchLog(spark, output_dir, "answers"), BatchLog(spark, output_dir, "quarantine")
+    answered, quarantine = ResultLog(spark, output_dir, "answers"), ResultLog(spark, output_dir, "quarantine")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         with cached(classify_requests(batch)) as requests:

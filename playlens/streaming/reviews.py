@@ -19,7 +19,7 @@ from playlens.session import cached, in_parallel
 from playlens.sources import files, lines
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.schemas import LABEL, REVIEWS
-from playlens.streaming.batches import BatchLog, RunningJob, first_arrivals, start
+from playlens.streaming.batches import ResultLog, RunningJob, first_arrivals, start
 from playlens.streaming.gates import ActivityGate
 
 _RUNNING_STATISTICS = (
@@ -38,7 +38,7 @@ def ingest_reviews(review_lines: DataFrame, output_dir: str, interval: str | Non
     """Load review CSV lines into a table that holds each review once, as its earliest good line has it."""
     spark = review_lines.sparkSession
     table = KeyedTable(spark, files.child(output_dir, "reviews"), "review_id", newest_by=["~line_id"])
-    quarantine = BatchLog(spark, output_dir, "quarantine")
+    quarantine = ResultLog(spark, output_dir, "quarantine")
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(lines.parse_review_lines(batch)) as parsed:
@@ -68,18 +68,17 @@ def clean_reviews(reviews: DataFrame, output_dir: str, interval: str | None = No
     spark = reviews.sparkSession
     users = ActivityGate(spark, output_dir, "user_id", MIN_USER_REVIEWS)
     games = ActivityGate(spark, output_dir, "app_id", MIN_GAME_REVIEWS)
-    filtered = BatchLog(spark, output_dir, "filtered")
+    filtered = ResultLog(spark, output_dir, "filtered")
 
     def release(batch: DataFrame, batch_no: int) -> None:
         by_user = users.admit(batch, batch_no)
-        with cached(by_user.passed):
-            by_game = games.admit(by_user.passed, batch_no)
-            in_parallel(
-                spark,
-                lambda: users.held.write(by_user.waiting, batch_no),
-                lambda: games.held.write(by_game.waiting, batch_no),
-                lambda: filtered.write(typed_reviews(by_game.passed), batch_no),
-            )
+        by_game = games.admit(by_user.passed, batch_no)
+        in_parallel(
+            spark,
+            lambda: users.held.write(by_user.waiting, batch_no),
+            lambda: games.held.write(by_game.waiting, batch_no),
+            lambda: filtered.write(typed_reviews(by_game.passed), batch_no),
+        )
 
     return RunningJob(start(reviews, output_dir, release, interval), filtered.read)
 
@@ -101,7 +100,7 @@ def score_reviews(
     """Predict the verdict of each new or edited review once, with a saved model and a stored enriched stage."""
     spark = review_updates.sparkSession
     scorer = ReviewScorer.load(spark, model_path, features_path)
-    scores = BatchLog(spark, output_dir, "scores")
+    scores = ResultLog(spark, output_dir, "scores")
 
     def score(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

@@ -5,18 +5,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playlens.errors import StorageError
 from playlens.learning.classifier import Classifier
 from playlens.plans import cleaning, cleaning_sql, features, features_sql, ingest_sql, recommending, refresh_sql
 from playlens.session import settings
 from playlens.sources.schemas import LABEL, REVIEW_MEASURES
-from playlens.sources.stages import read_stage
+from playlens.sources.stages import MANIFEST, read_stage
 from playlens.sources.tables import read_table
-from playlens.streaming import gates, requests, reviews
-from playlens.streaming.batches import BatchLog, read_arrivals
+from playlens.streaming import batches, gates, requests, reviews
+from playlens.streaming.batches import ResultLog, read_arrivals
 from tests import odd_rows
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, run_sql, values
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, plan_of, run_sql, values
 
 ROWS = odd_rows.all_tables()
 
@@ -50,7 +51,7 @@ def test_ingesting_keeps_the_first_good_line_of_each_review(spark, odd_tables, r
     assert_same_rows(table, run_sql(first_lines, odd_tables).select(table.columns))
 
     n_bad = run_sql(f"SELECT sum(n_lines - n_good - n_skipped) FROM ({ingest_sql.LINES_BY_FILE})", odd_tables)[0][0]
-    assert BatchLog(spark, str(tmp_path / "output"), "quarantine").read().count() == n_bad.as_py()
+    assert ResultLog(spark, str(tmp_path / "output"), "quarantine").read().count() == n_bad.as_py()
 
 
 def test_upserting_keeps_the_latest_versions(odd_tables, run_with_a_crash):
@@ -68,6 +69,43 @@ def test_cleaning_releases_each_review_once_into_a_stage(spark, odd_tables, run_
     assert_matches_sql(enriched, features_sql.ENRICHED_REVIEWS, odd_tables)
 
 
+def admit_users(spark, gate, batch_no, user_id):
+    """Send 3,000 reviews through a gate, with the users that a formula of their ``id`` gives."""
+    rows = spark.range(3000 * batch_no, 3000 * (batch_no + 1)).selectExpr("id AS review_id", f"{user_id} AS user_id")
+    admission = gate.admit(rows, batch_no)
+    gate.held.write(admission.waiting, batch_no)
+    return admission.passed.count(), admission.waiting.count()
+
+
+def test_a_gate_spreads_a_hot_user_in_every_join(spark, tmp_path, nothing_fits_in_memory, written):
+    gate = gates.ActivityGate(spark, str(tmp_path), "user_id", 5)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert [admit_users(spark, gate, no, "IF(id % 3 = 0, -1, id)") for no in (0, 1)] == [(1000, 2000)] * 2
+        joins = [rows.withColumn("task", F.spark_partition_id()) for rows in written if "is_held" in rows.columns]
+        largest = [max(values(rows.where("user_id = -1").groupBy("task").count(), "count")) for rows in joins]
+    assert len(largest) == 2 and max(largest) < 500
+
+
+def test_a_gate_shuffles_none_of_its_state_for_a_small_batch(spark, tmp_path, written, capsys):
+    gate = gates.ActivityGate(spark, str(tmp_path), "user_id", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [admit_users(spark, gate, no, "id % 1000") for no in (0, 1, 2)] == [(0, 3000), (6000, 0), (3000, 0)]
+        assert not any("SortMergeJoin" in plan_of(rows, capsys) for rows in written)
+
+
+def test_a_result_log_merges_old_batches_and_holds_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "RUNS_PER_MERGE", 2)
+    log = ResultLog(spark, str(tmp_path), "log")
+    for batch_no in (0, 1, 2, 3, 4, 4, 5, 6):
+        log.write(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+    for rows in (log.read(), read_stage(spark, str(tmp_path / "log"))):
+        assert values(rows, "id") == list(range(7))
+        assert {Path(file).parent.name.partition("=")[2] for file in rows.inputFiles()} == {"0-3", "4-5", "6"}
+
+    (tmp_path / "log" / "batch_no=6" / MANIFEST).unlink()
+    assert values(log.read(), "id") == list(range(6))
+
+
 def test_game_statistics_cover_all_batches(odd_tables, run_with_a_crash):
     table = run_with_a_crash(reviews.game_stats, "reviews")
     counts = "SELECT app_id, count(*) AS n_reviews FROM reviews GROUP BY app_id"
@@ -92,7 +130,7 @@ def test_answers_equal_those_of_the_batch_job(spark, odd_tables, odd_run, run_wi
     saved = (f"{odd_run}/model", f"{odd_run}/enriched")
     expected = recommending.answer_request_log(spark, *saved, odd_tables, str(tmp_path / "batch"))
     assert_same_rows(run_with_a_crash(requests.answer_requests, "api_requests", *saved), expected)
-    set_aside = BatchLog(spark, str(tmp_path / "output"), "quarantine").read()
+    set_aside = ResultLog(spark, str(tmp_path / "output"), "quarantine").read()
     assert_same_rows(set_aside, read_stage(spark, str(tmp_path / "batch" / "requests_quarantine")))
 
 
