@@ -20,16 +20,18 @@ PART_TURNS = 256
 # A shorter sentence or line is no evidence, unless it is all that was quoted or written.
 MIN_UNIT_CHARS = 16
 
-# With the flag d, only a line feed ends a line. The three patterns after this one are tried only where a line starts.
+# With the flag d, only a line feed ends a line. The four patterns after this one are tried only where a line starts.
 _LINE_START = "(?md)^"
 # Lines inside a code fence are never quotes.
 _FENCE = r"```(?s:.*?)^```"
 _QUOTED_LINE = r"[ \t]*+>.*+\n?"
+_OWN_LINE = r"(?![ \t]*+>).++"
 _ATTRIBUTION = r"(?=(?:[^:\n]*+:)++[ \t\r]*+\n\s*+>).*\b(?:wrote|writes|said|schrieb|a écrit|escribió).*+\n"
 _MARKER = r"(?:^|\G)[ \t]*+>"
 _LINES_OF_ONE_LEVEL = r"^(>++).*+(?:\n\1(?!>).*+)*+"
 _OTHER_STOPS = "!?。！？"
-_IGNORED = rf"[^\p{{L}}\p{{N}}\n.{_OTHER_STOPS}]"
+# All but letters, digits and the ends of lines and sentences. Written this way, a letter costs a single test.
+_IGNORED = rf"\P{{L}}(?<![\p{{N}}\n.{_OTHER_STOPS}])"
 _MESSAGE = "struct<turn: bigint, role: string, text: string, message_hash: bigint>"
 _PLACED = f"array<struct<path: array<int>, reply_to: bigint, is_linked: boolean, message: {_MESSAGE}>>"
 
@@ -79,7 +81,7 @@ def own_text(text: Column) -> Column:
 
 def quoted_passages(text: Column) -> Column:
     """Each run of lines that are quoted at one ``level``, with its ``passage``."""
-    bare = F.regexp_replace(text, f"{_LINE_START}(?:{_FENCE}|{_ATTRIBUTION})", "")
+    bare = F.regexp_replace(text, f"{_LINE_START}(?:{_FENCE}|{_ATTRIBUTION}|{_OWN_LINE})", "")
     runs = F.regexp_extract_all(F.regexp_replace(bare, f"(?md){_MARKER}", ">"), F.lit(f"(?md){_LINES_OF_ONE_LEVEL}"), 0)
 
     def parsed(run: Column) -> Column:
