@@ -14,6 +14,7 @@ from playlens.llm.wrappers import ANONYMOUS_TAGS, MAX_SIBLINGS, Part
 FURNITURE = "!"
 # An element with more of its text in links is a menu.
 MAX_LINK_SHARE = 0.7
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Elements deeper than this are not told apart. Their text belongs to the deepest one that is.
 _MAX_DEPTH = 64
@@ -67,6 +68,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name such as has-sidebar describes the page, not the element.
 _STATE_WORDS = frozenset("has with no without category tag".split())
+# Headings over reader comments, in English, German, French and Spanish, with any count before or after them.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|(?:leser)?kommentare?|commentaires?|comentarios?)[ (\d):]*",
+    re.IGNORECASE,
+)
 
 
 class Page(NamedTuple):
@@ -114,9 +120,8 @@ class PageReader:
                 pieces.append(_decoded(text) if "&" in text else text)
                 n_linked += in_link and len(text)
         _add_block(page, self.parts[-1], pieces, n_linked)
-        for part in self.lists:
-            if sum(item.linked - MAX_LINK_SHARE * item.chars for item in part.walk()) > 0:
-                part.key = part.key.removesuffix(FURNITURE) + FURNITURE
+        for part in [*filter(_is_menu, self.lists), *_comment_boxes(page)]:
+            part.key = part.key.removesuffix(FURNITURE) + FURNITURE
         return page
 
     def _is_element(self, name: str, slash: str, attributes: str) -> bool:
@@ -173,6 +178,19 @@ def _key_of(name: str, attributes: str) -> str:
     return ".".join(["main" if role == "main" else name, *stable]).rstrip(FURNITURE) + FURNITURE * is_furniture
 
 
+def _is_menu(part: Part) -> bool:
+    return sum(item.linked - MAX_LINK_SHARE * item.chars for item in part.walk()) > 0
+
+
+def _comment_boxes(page: Page) -> Iterator[Part]:
+    """The elements that open with a heading such as "3 comments". One with prose of its own is a section of the text."""
+    headings = {part for part, text in page.blocks if _COMMENTS_HEADING.fullmatch(text) and tag_of(part) in SUBHEADINGS}
+    for box in page.root.walk() if headings else ():
+        opens = box is not page.root and box.children and box.children[0] in headings
+        if opens and not box.blocks and all(tag_of(child) not in ("p", "pre") for child in box.children):
+            yield box
+
+
 def _child(parent: Part, key: str, stands_alone: bool) -> Part:
     """The part for a new element. It is one more round of an equal sibling right before it, or among very many."""
     siblings = parent.children

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playlens.llm.main_text import extract_main_text, infer_wrappers, main_text
+from playlens.llm.layout import main_text
+from playlens.llm.main_text import extract_main_text, infer_wrappers
 from playlens.llm.markup import PageReader
 from playlens.llm.wrappers import Part, generalize, prune
+from tests.llm import sites
 from tests.llm.corpus import in_any_order, prose
 
 PAGES = "page_id bigint, url string, html string"
@@ -113,6 +115,28 @@ def test_it_takes_the_wrapper_to_see_through_an_unnamed_template():
     assert not any(main_text(reader.read(page)) in articles for page in pages)
 
 
+@pytest.mark.parametrize("extra", sites.EXTRAS)
+def test_unseen_pages_of_common_layouts_give_their_articles(extra):
+    reader, exact = PageReader(), []
+    for style in (style for style in sites.STYLES if style.extra == extra):
+        pages = list(sites.site(style, 16))
+        wrapper = wrapper_of(*(html for html, _ in pages[:10]))
+        exact += [main_text(reader.read(html), wrapper) == article for html, article in pages[10:]]
+    assert sum(exact) >= 0.98 * len(exact)
+
+
+def test_comments_without_a_telling_name_or_heading_are_known_by_their_bylines():
+    pages, articles = zip(*sites.site(sites.Style("opaque", "paragraphs", "inner_comments"), 12))
+    pages = [page.replace("<h3>Comments</h3>", "") for page in pages]
+    wrapper = wrapper_of(*pages)
+    assert [main_text(PageReader().read(page), wrapper) for page in pages] == list(articles)
+
+
+def test_a_section_about_comments_stays():
+    page = "<article><h1>Syntax</h1><section><h2>Comments</h2><p>They start with a hash.</p></section></article>"
+    assert main_text(PageReader().read(page)) == "Syntax Comments They start with a hash."
+
+
 def test_a_wrapper_has_seen_every_page_of_its_host(spark):
     table = spark.createDataFrame([(0, url, html) for url, html, _ in site("bare", 50)], PAGES).repartition(7)
     ((host, wrapper, n_pages),) = infer_wrappers(table).collect()
