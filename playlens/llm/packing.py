@@ -5,7 +5,8 @@ from the longest down, and their gaps are filled from the shorter ones. Sequence
 cost then form a training step, so that no rank waits for another.
 
 Documents are dealt by hash into groups of bounded size. One task tokenizes and packs a group, so token ids are never
-shuffled, sources are mixed, and the result depends only on the rows.
+shuffled and sources are mixed. The result depends only on the rows, except where one row is repeated very often: its
+copies are dealt by their place in the input.
 """
 
 from __future__ import annotations
@@ -24,13 +25,19 @@ from tokenizers import Tokenizer
 
 from playlens.errors import ParameterError
 from playlens.llm.arrays import binary_array, offsets_of, release_memory
-from playlens.llm.documents import NO_ID, ROW_KEY, keyed_texts, parts_needed, text_bytes
+from playlens.llm.documents import NO_ID, ROW_KEY, keyed_texts, parts_needed
 from playlens.llm.tokens import encode
+from playlens.operators.lookup import Lookup
+from playlens.sources.scratch import distill
 
 _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
              tier bigint, step_id bigint, rank bigint, token_ids binary"""
 # Sequences and steps are numbered within their group, below this many bits.
 _GROUP_SHIFT = 32
+# What a row counts toward its group besides its text, so that a group of empty texts is bounded too.
+_ROW_BYTES = 64
+# Equal rows are dealt one by one once they amount to this share of a group.
+_CROWD_SHARE = 0.125
 
 
 @dataclass(frozen=True)
@@ -71,8 +78,7 @@ def pack(docs: DataFrame, tokenizer_path: str, plan: PackingPlan = PackingPlan()
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    texts = keyed_texts(docs)
-    grouped = texts.withColumn("group", F.pmod("row_hash", F.lit(parts_needed(text_bytes(docs), plan.group_bytes))))
+    grouped = _dealt(keyed_texts(docs), plan.group_bytes)
     pieces = grouped.groupBy("group").applyInArrow(lambda rows: _pack_group(rows, shared.value, plan), _PIECES)
     return pieces.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
@@ -90,6 +96,23 @@ def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     )
 
 
+def _dealt(texts: DataFrame, group_bytes: int) -> DataFrame:
+    """Give each row its ``group``. Equal rows have equal hashes, so a crowd of them is numbered first."""
+    spark = texts.sparkSession
+    n_bytes = F.sum(F.octet_length("text") + _ROW_BYTES).alias("n_bytes")
+    sizes = texts.groupBy("row_hash").agg(F.count("*").alias("n_copies"), n_bytes)
+    # All rows outside crowds are summed under a null hash.
+    crowd = F.expr(f"IF(n_copies > 1 AND n_bytes > {_CROWD_SHARE * group_bytes}, row_hash, NULL) AS row_hash")
+    totals = distill(spark, lambda: sizes.groupBy(crowd).agg(F.sum("n_bytes").alias("n_bytes")))
+    crowds = Lookup.measure(totals, "row_hash", n_bytes="coalesce(sum(n_bytes), 0)", n_crowds="count(row_hash)")
+    if crowds.totals["n_crowds"]:
+        copies, others = (texts.join(crowds.keys(), "row_hash", how) for how in ("semi", "anti"))
+        # The numbers are stored, so that a repeated task deals its rows as the lost one did.
+        numbered = copies.withColumn("row_hash", F.xxhash64("row_hash", F.monotonically_increasing_id()))
+        texts = others.unionByName(distill(spark, lambda: numbered))
+    return texts.withColumn("group", F.pmod("row_hash", F.lit(parts_needed(crowds.totals["n_bytes"], group_bytes))))
+
+
 def _pack_group(rows: pa.Table, tokenizer: Tokenizer, plan: PackingPlan) -> pa.Table:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

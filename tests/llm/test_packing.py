@@ -102,6 +102,15 @@ def test_the_result_does_not_depend_on_the_order_of_rows(spark, rows, pieces, to
     assert in_any_order(again.collect()) == in_any_order(pieces)
 
 
+@pytest.mark.parametrize("row", [(7, "the same row again"), (None, None)])
+def test_a_crowd_of_equal_rows_is_dealt_over_all_groups(spark, tokenizer_path, row):
+    rows = [row] * 1500 + [(100 + no, "") for no in range(1500)]
+    pieces = pack(documents(spark, rows), tokenizer_path, PackingPlan(group_bytes=20_000)).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 400
+
+
 def test_sequences_are_joined_and_padded(spark, tokenizer, tokenizer_path):
     pieces = pack(documents(spark, [(1, None), (2, "a b")]), tokenizer_path, PackingPlan(tiers=(6,)))
     (sequence,) = sequences(pieces, pad_id=9).collect()
