@@ -3,12 +3,15 @@
 An item that may differ by ``k`` edits is split into ``k + 1`` pieces. No ``k`` edits can touch them all, so a document
 that holds the item holds one of the pieces exactly. Only the surroundings of such hits are verified, by Myers'
 bit-parallel distance. Nothing within the budget is missed, and no text is shuffled to find it.
+
+Any ``k + 1`` disjoint pieces will do. So they are laid around the wording that many items share, such as the stem of a
+question, each occurrence of which would otherwise have all of those items verified.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.errors import ParameterError
-from playlens.llm.arrays import text_function
+from playlens.llm.arrays import offsets_of, text_function
 from playlens.llm.documents import ROW_KEY, annotate, keyed_texts, parts_needed, text_bytes, unused_name
 from playlens.llm.edit_distance import best_match, symbol_masks
 from playlens.llm.words import Words
@@ -31,6 +34,10 @@ BLOCK_BYTES = 4 << 20
 
 # A longer piece is looked for by so many of its first words. That can only add hits, which are then verified.
 _SEED_WORDS = 8
+# A run of so many words is shared wording if a block of items has it more often than this.
+_SHARED_WORDS, _SHARED_TIMES = 4, 16
+# Shared wording is avoided only if that leaves each piece so many other words. Shorter pieces turn up by chance.
+_MIN_PIECE_WORDS = 3
 _LEAKS = "array<struct<item_id: bigint, n_edits: bigint>>"
 _LEAK_LISTS = pa.list_(pa.struct({"item_id": pa.int64(), "n_edits": pa.int64()}))
 
@@ -93,13 +100,11 @@ class PieceIndex:
         self.budgets = (lengths * error_rate + 1e-9).astype(np.int64)
 
         n_pieces = np.where(lengths >= max(min_words, 1), self.budgets + 1, 0)
-        item = np.arange(len(lengths)).repeat(n_pieces)
-        piece_no = np.arange(len(item)) - np.searchsorted(item, item)
-        starts, ends = ((piece_no + step) * lengths[item] // n_pieces[item] for step in (0, 1))
+        item, starts, ends = _pieces(self.words, n_pieces)
         seed_lengths = np.minimum(ends - starts, _SEED_WORDS)
         self.seed_lengths = set(seed_lengths.tolist())
         seeds = np.zeros(len(item), np.uint64)
-        for length, hashes in self._rolling_hashes(self.words.ids):
+        for length, hashes in _rolling_hashes(self.words.ids, self.seed_lengths):
             seeds[seed_lengths == length] = hashes[(self.words.offsets[item] + starts)[seed_lengths == length]]
         order = seeds.argsort()
         self.seeds, self.seed_items, self.seed_starts = seeds[order], item[order], starts[order]
@@ -115,19 +120,10 @@ class PieceIndex:
                 found[text].append((self.item_ids[item], n_edits))
         return pa.array(found, _LEAK_LISTS)
 
-    def _rolling_hashes(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length of seeds, the hash of so many words from every place on."""
-        symbols = (ids + 2).astype(np.uint64)
-        hashes = np.zeros(len(ids) + 1, np.uint64)
-        for length in range(1, max(self.seed_lengths, default=0) + 1):
-            hashes = (hashes[:-1] + symbols[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
-            if length in self.seed_lengths:
-                yield length, hashes
-
     def _hits(self, ids: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """Per text and item with an exact piece, the words at which the item would start if it had no edits."""
         hits = defaultdict(set)
-        for _, hashes in self._rolling_hashes(ids):
+        for _, hashes in _rolling_hashes(ids, self.seed_lengths):
             places = pc.indices_nonzero(pc.is_in(hashes, pa.array(self.seeds))).to_numpy().astype(np.int64)
             texts = np.searchsorted(offsets, places, "right") - 1
             first, last = (np.searchsorted(self.seeds, hashes[places], side) for side in ("left", "right"))
@@ -147,3 +143,43 @@ class PieceIndex:
             stretches.append((first, last))
         masks = symbol_masks(pattern)
         return min(best_match(masks, len(pattern), text[first:last].tolist()) for first, last in stretches)
+
+
+def _pieces(words: Words, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item of each piece, and its start and end there. An item's pieces have equal shares of its own words."""
+    is_own = _is_own(words)
+    is_own |= (words.sum_by_text(is_own) < _MIN_PIECE_WORDS * n_pieces).repeat(words.counts)
+    places, own_offsets = is_own.nonzero()[0], offsets_of(is_own)[words.offsets]
+    item = np.arange(len(n_pieces)).repeat(n_pieces)
+    piece_no, n_own = np.arange(len(item)) - np.searchsorted(item, item), np.diff(own_offsets)[item]
+    first, stop = (own_offsets[item] + (piece_no + step) * n_own // n_pieces[item] for step in (0, 1))
+    return item, places[first] - words.offsets[item], places[stop - 1] + 1 - words.offsets[item]
+
+
+def _is_own(words: Words) -> np.ndarray:
+    """The words outside shared wording, and too few for a piece of those that lead up to them or end their item."""
+    before, places, reach = offsets_of(~_is_shared(words)), np.arange(len(words.ids)), _MIN_PIECE_WORDS - 1
+    starts, ends = words.offsets[:-1].repeat(words.counts), words.offsets[1:].repeat(words.counts)
+    leads = before[np.minimum(places + reach + 1, ends)] > before[places]
+    trails = (before[ends] == before[places]) & (before[places] > before[np.maximum(places - reach, starts)])
+    return leads | trails
+
+
+def _is_shared(words: Words) -> np.ndarray:
+    """Which words of the items lie in shared wording."""
+    ((_, hashes),) = _rolling_hashes(words.ids, [_SHARED_WORDS])
+    _, run_nos, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    starts = (counts[run_nos] > _SHARED_TIMES).nonzero()[0]
+    is_shared = np.zeros(len(words.ids), bool)
+    is_shared[starts[:, None] + np.arange(_SHARED_WORDS)] = True
+    return is_shared
+
+
+def _rolling_hashes(ids: np.ndarray, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of these lengths, the hash of so many words from every place on."""
+    symbols = (ids + 2).astype(np.uint64)
+    hashes = np.zeros(len(ids) + 1, np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes = (hashes[:-1] + symbols[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+        if length in lengths:
+            yield length, hashes

@@ -3,12 +3,15 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from playlens.llm.decontamination import drop_contaminated, find_leaks
+from playlens.llm import decontamination
+from playlens.llm.decontamination import ERROR_RATE, MIN_ITEM_WORDS, PieceIndex, drop_contaminated, find_leaks
 from tests.llm.corpus import documents, edit_distance, edited, in_any_order, prose, with_odd_rows
 
 ITEMS = "item_id bigint, text string"
+STEM = "which of the following statements is most likely true"
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,31 @@ def test_leaks_equal_brute_force(spark, rows, items, block_bytes):
     assert in_any_order((row.doc_id, in_any_order(row.leaks), row.contaminated) for row in found) == expected
 
 
+def questions(rng, count):
+    """Made-up items that share a stem: at their start, in their middle, at their end, or as nearly all they say."""
+    sizes = [(0, 16), (8, 9), (17, 0), (0, 2)]
+    return [(no, f"{prose(rng, sizes[no % 4][0])} {STEM} {prose(rng, sizes[no % 4][1])}") for no in range(count)]
+
+
+def index_of(items):
+    return PieceIndex(pa.table(list(map(list, zip(*items))), ["item_id", "text"]), ERROR_RATE, MIN_ITEM_WORDS)
+
+
+def test_items_with_shared_wording_leak_as_by_brute_force():
+    rng = random.Random(11)
+    items = questions(rng, 24)
+    rows = [(no, f"{prose(rng, 5)} {edited(rng, text, n_edits)}") for no, text in items for n_edits in (1, 4, 5)]
+    found = index_of(items).leaks(pa.array([text for _, text in rows])).to_pylist()
+    expected = [leaks for _, leaks, _ in brute_force(rows, items)]
+    assert [in_any_order(leak.values() for leak in leaks) for leaks in found] == expected
+
+
+def test_shared_wording_alone_has_no_item_verified(monkeypatch):
+    items = [item for item in questions(random.Random(12), 400) if len(item[1].split()) > 20]
+    monkeypatch.setattr(decontamination, "best_match", lambda *_: pytest.fail("an item was verified"))
+    assert index_of(items).leaks(pa.array([f"now {STEM} then"])).to_pylist() == [[]]
+
+
 def test_formatting_hides_nothing(spark, nothing_fits_in_memory):
     items = spark.createDataFrame([(1, "Which river flows through the old town?"), (2, "哪条河流经老城")], ITEMS)
     texts = ["“WHICH river—flows\nthrough the ＯＬＤ-town”", "请问哪条河流经老城呢", "which river is the longest"]
