@@ -82,16 +82,23 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """A column function that hands ``compute`` one portion of texts at a time, and that part of any other arguments.
+def bound_arrow_batches() -> None:
+    """Give Arrow batches the size of a portion, unless the session has chosen one.
 
-    Null texts arrive empty. A session that has not chosen a size for Arrow batches is given that of a portion: Spark's
-    own 64 MB are held several times over on both sides.
+    Spark's own 64 MB are held several times over on both sides.
     """
     conf = SparkSession.active().conf
     if conf.get(_ARROW_BATCH_BYTES, None) is None:
         conf.set(_ARROW_BATCH_BYTES, PORTION_BYTES)
 
+
+def text_function(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function that hands ``compute`` one portion of texts at a time, and that part of any other arguments.
+
+    Null texts arrive empty.
+    """
+    bound_arrow_batches()
+
     def apply(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
         texts = texts.fill_null("")

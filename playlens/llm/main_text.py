@@ -3,30 +3,37 @@
 Tasks generalize the pages that they happen to read, and these partial wrappers are merged in two rounds. So no html is
 shuffled to learn, and a host with a third of all pages is no more work per task than any other. A page is then matched
 against its host's wrapper, whose slots tell where long text that differs from page to page is at home.
+
+A wrapper can be larger than a page, so it is never copied to each of them. Wrappers that are measured to be small are
+broadcast. Otherwise the pages are sorted by host, and each run of them is headed by its wrapper.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.arrays import text_function
+from playlens.llm.arrays import bound_arrow_batches, text_function
 from playlens.llm.documents import unused_name
 from playlens.llm.layout import main_text
 from playlens.llm.markup import PageReader
 from playlens.llm.wrappers import Part, generalize, prune
 from playlens.operators.lookup import WEIGHT, Lookup
+from playlens.session import task_count
 from playlens.sources.schemas import require_columns
+from playlens.sources.scratch import materialize
 
 # A wrapper forgets its rarest parts beyond this. The pages that have them are judged by their own text there.
 MAX_WRAPPER_PARTS = 1000
 
 _MERGING_TASKS_PER_HOST = 32
 _HOSTS_PER_BATCH = 200
+_RUNS_PER_TASK = 8
 _PAGES_PER_PRUNING = 16
 _WRAPPERS = f"host string, wrapper string, {WEIGHT} bigint"
 
@@ -42,11 +49,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     without a wrapper, is its own wrapper. Repeated rows each get their text.
     """
     require_columns(pages.columns, ["url", "html"], "pages")
-    host, wrapper = unused_name(), unused_name()
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    by_host = Lookup.store(wrappers.withColumnsRenamed({"host": host, "wrapper": wrapper}), host)
-    wrapped = by_host.attach(pages.withColumn(host, host_of(F.col("url"))), [wrapper], salt_by="url")
-    return wrapped.withColumn("text", text_function(_extract, "string")("html", wrapper)).drop(host, wrapper)
+    bound_arrow_batches()
+    by_host = Lookup.store(infer_wrappers(pages) if wrappers is None else wrappers, "host")
+    if not by_host.fits_broadcast(["wrapper"]):
+        return _extract_by_host(pages, by_host.rows)
+    shared = pages.sparkSession.sparkContext.broadcast(dict(by_host.rows.select("host", "wrapper").collect()))
+    extract = text_function(lambda html, hosts: _extract(html, hosts, shared.value), "string")
+    return pages.withColumn("text", extract("html", host_of(F.col("url"))))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -98,8 +107,44 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _generalized((host, Part.from_list(json.loads(text))) for host, text in _rows(batches, "host", "wrapper"))
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    reader, encoded = PageReader(), wrappers.dictionary_encode()
-    parsed = {no: Part.from_list(json.loads(wrapper)) for no, wrapper in enumerate(encoded.dictionary.to_pylist())}
-    rows = zip(pages.to_pylist(), encoded.indices.to_pylist())
-    return pa.array([main_text(reader.read(html), parsed.get(no)) for html, no in rows], pa.string())
+def _extract_by_host(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Stream each host's pages past its wrapper. A hot host has several runs, and a task holds one batch at a time."""
+    host, run, wrapper, n_runs = (unused_name() for _ in range(4))
+    blank = pages.withColumn("text", F.lit(None).cast("string"))
+    # mapInArrow takes a dot in a column's name for a nested field.
+    plain_names = {name: unused_name() for name in blank.columns if name not in ("url", "html", "text")}
+    hosted = blank.withColumnsRenamed(plain_names).withColumn(host, F.coalesce(host_of(F.col("url")), F.lit("")))
+    # Only hosts with more pages than a run are listed, so there are fewer of them than runs.
+    pages_per_run = pages.count() // (_RUNS_PER_TASK * task_count(pages.sparkSession)) + 1
+    sizes = hosted.groupBy(host).agg(F.ceil(F.count("*") / pages_per_run).alias(n_runs))
+    hot, runs = F.broadcast(materialize(sizes.where(F.col(n_runs) > 1))), F.coalesce(n_runs, F.lit(1))
+
+    heads = wrappers.select("host", "wrapper").toDF(host, wrapper).join(hot, host, "left")
+    heads = heads.withColumn(run, F.explode(F.sequence(F.lit(0), runs - 1)))
+    rows = hosted.join(hot, host, "left").withColumn(run, F.pmod(F.xxhash64("url", "html"), runs))
+    rows = rows.unionByName(heads, allowMissingColumns=True).drop(n_runs)
+    result = rows.drop(host, run, wrapper).schema
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {}
+        for batch in batches:
+            # The last run of a batch may go on in the next.
+            known = dict([*list(known.items())[-1:], *_rows([batch.filter(batch[wrapper].is_valid())], host, wrapper)])
+            own = batch.filter(batch[wrapper].is_null())
+            texts = _extract(own["html"], own[host], known).cast(own["text"].type)
+            yield own.select(result.names).set_column(result.names.index("text"), "text", texts)
+
+    in_runs = rows.repartition(host, run).sortWithinPartitions(host, run, F.isnull(wrapper))
+    return in_runs.mapInArrow(extract, result).toDF(*blank.columns)
+
+
+def _extract(pages: pa.Array, hosts: pa.Array, wrappers: Mapping[str, str]) -> pa.Array:
+    """The article of each page. Pages are taken host by host, so that one wrapper is unpacked at a time."""
+    reader, texts, page_nos = PageReader(), [""] * len(pages), defaultdict(list)
+    for page_no, host in enumerate(hosts.to_pylist()):
+        page_nos[host].append(page_no)
+    for host, own in page_nos.items():
+        wrapper = Part.from_list(json.loads(wrappers[host])) if host in wrappers else None
+        for page_no in own:
+            texts[page_no] = main_text(reader.read(pages[page_no].as_py() or ""), wrapper)
+    return pa.array(texts, pa.string())

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playlens import session
 from playlens.llm.layout import main_text
 from playlens.llm.main_text import extract_main_text, infer_wrappers
 from playlens.llm.markup import PageReader
@@ -95,7 +96,8 @@ def pages():
 def assert_articles(spark, pages):
     pages = [*pages, pages[0], (None, pages[1][1])]
     table = spark.createDataFrame([(no, url, html) for no, (url, html, _) in pages], PAGES)
-    found = extract_main_text(table.withColumns(dict.fromkeys(["text", "host", "wrapper"], F.lit("extra"))))
+    found = extract_main_text(table.withColumns(dict.fromkeys(["text", "host", "wrapper", "a.b"], F.lit("extra"))))
+    assert found.columns == [*table.columns, "text", "host", "wrapper", "a.b"]
     expected = in_any_order((no, article, "extra") for no, (_, _, article) in pages)
     assert in_any_order(found.select("page_id", "text", "host").collect()) == expected
 
@@ -105,7 +107,8 @@ def test_articles_are_recovered_exactly(spark, pages):
 
 
 def test_wrappers_too_many_to_broadcast_give_the_same(spark, pages, nothing_fits_in_memory):
-    assert_articles(spark, pages)
+    with session.settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "5000"}):
+        assert_articles(spark, pages)
 
 
 def test_it_takes_the_wrapper_to_see_through_an_unnamed_template():
