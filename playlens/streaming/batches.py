@@ -25,6 +25,8 @@ MAX_FILES_PER_BATCH = 1_000
 # So many batches of a result are merged into a run, so many of those into a longer run, and so on.
 RUNS_PER_MERGE = 32
 
+_Condenser = Callable[[DataFrame, str], DataFrame]
+
 _SALTS_PER_ID = 64
 # State holds its keys for good and outgrows the heap. RocksDB keeps it on disk and uploads just a batch's changes.
 _STATE_SETTINGS = {
@@ -120,26 +122,28 @@ class ResultLog:
 
     Earlier batches are merged into ever longer runs, so that after a million batches a reader still opens no more than
     about a hundred folders, and a row has been copied at most three times. Merged folders are left for the storage's
-    retention rules.
+    retention rules. ``condense`` is given the rows and the name of each new run, and returns those still needed.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str):
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, condense: _Condenser | None = None):
         self.spark = spark
         self.folders = BatchLog(spark, output_dir, name)
+        self.condense = condense or (lambda rows, _: rows)
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Add the rows of one batch, or replace them if it is repeated."""
+    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add the rows of one batch, or replace them if it is repeated, and return a scan of them."""
         runs = _runs(batch_no)
         merged = [run for run in _runs(max(batch_no - 1, 0)) if run not in runs]
         if merged and not self.folders.is_complete(runs[-2]):
-            self.folders.write(self.folders.read(merged), runs[-2])
-        self.folders.write(rows, batch_no)
+            self.folders.write(self.condense(self.folders.read(merged), runs[-2]), runs[-2])
+        stored = self.folders.write(rows, batch_no)
         manifest = {"schema": rows.schema.jsonValue(), "n_batches": batch_no + 1, "runs": runs}
         write_manifest(self.spark, self.folders.path, manifest)
+        return stored
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.folders.read(_runs(self.folders.last_complete()))
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """The rows of all batches up to ``last_batch``; by default, of all complete ones."""
+        return self.folders.read(_runs(self.folders.last_complete() if last_batch is None else last_batch))
 
 
 def _runs(last: int) -> list[str]:

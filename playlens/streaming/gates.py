@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.functions.numeric import named
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.scratch import materialize
-from playlens.streaming.batches import BatchLog
+from playlens.streaming.batches import ResultLog
 
-# Every so many batches store the whole state, without the rows released so far. Later ones read no further back.
-BATCHES_PER_COMPACTION = 32
+# The rows of a key up to and including the batch that counted them.
+_TOTAL = f"n_before + {WEIGHT}"
 
 
 @dataclass(frozen=True)
@@ -27,51 +27,49 @@ class ActivityGate:
     """Holds the rows of a key back until it has ``min_rows``, then lets them and all later ones pass.
 
     Its state is two tables: the ``counts`` per key, and the ``held`` rows, of which a key has fewer than ``min_rows``.
-    Unlike keyed streaming state, they never bring the rows of a hot key together in one task.
+    Unlike keyed streaming state, they never bring the rows of a hot key together in one task. Neither is rewritten at
+    fixed intervals: outdated counts and released rows drop out as their batches are merged into longer runs.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, key: str, min_rows: int):
         self.key = key
         self.min_rows = min_rows
-        self.counts = BatchLog(spark, output_dir, f"counts_by_{key}")
-        self.held = BatchLog(spark, output_dir, f"held_by_{key}")
+        self.counts = ResultLog(spark, output_dir, f"counts_by_{key}", self._latest_counts)
+        self.held = ResultLog(spark, output_dir, f"held_by_{key}", self._still_held)
+        self._is_open = f"{_TOTAL} >= {min_rows}"
 
     def admit(self, rows: DataFrame, batch_no: int) -> Admission:
         """Count one batch and sort its rows. Those that wait are to be written to ``held`` before the batch ends.
 
         Only the state of earlier batches is read, so a repeated batch comes to the same result. New and held rows meet
         the counts in a single join, in which hot keys are salted. While the batch's keys can be broadcast, the state is
-        scanned but not shuffled.
+        scanned but not shuffled. Held rows are read only if the batch releases some.
         """
-        keys = Lookup.measure(self.counts.write(self._count(rows, batch_no), batch_no), self.key)
+        releases = f"n_before BETWEEN 1 AND {self.min_rows - 1} AND {self._is_open}"
+        counts = self.counts.write(self._count(rows, batch_no), batch_no)
+        keys = Lookup.measure(counts, self.key, n_releasing=f"count_if({releases})")
         candidates = rows.selectExpr("*", "false AS is_held")
-        if batch_no:
-            held = self.held.read(_batches_with_state(batch_no))
-            candidates = candidates.unionByName(held.selectExpr("*", "true AS is_held"))
+        if keys.totals["n_releasing"]:
+            candidates = candidates.unionByName(self.held.read(batch_no - 1).selectExpr("*", "true AS is_held"))
         counted = keys.attach(candidates, ["n_before", WEIGHT], "inner")
-        # The held rows of a key that was open before this batch have passed already.
-        pending = materialize(counted.where(f"NOT is_held OR n_before < {self.min_rows}"))
-        is_open = f"n_before + {WEIGHT} >= {self.min_rows}"
-        to_store = pending if _compacts(batch_no) else pending.where("NOT is_held")
-        passed, waiting = pending.where(is_open), to_store.where(f"NOT {is_open}")
+        pending = materialize(counted.where(f"NOT is_held OR ({releases})"))
+        passed, waiting = pending.where(self._is_open), pending.where(f"NOT {self._is_open}")
         return Admission(passed.select(*rows.columns), waiting.select(*rows.columns))
 
     def _count(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Per key of the batch, or for all keys if it compacts: its rows in this batch as weight, and ``n_before``."""
+        """Per key of the batch, its rows in this batch as weight, and ``n_before``."""
         key = self.key
         entries = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"1L AS {WEIGHT}", "0L AS n_before")
         if batch_no:
-            earlier = self.counts.read(_batches_with_state(batch_no))
-            if not _compacts(batch_no):
-                earlier = earlier.join(Lookup.store(entries.select(key).distinct(), key).keys(), key, "semi")
-            entries = entries.union(earlier.selectExpr(key, "0L", f"n_before + {WEIGHT}"))
+            wanted = Lookup.store(entries.select(key).distinct(), key)
+            earlier = self.counts.read(batch_no - 1).join(wanted.keys(), key, "semi")
+            entries = entries.union(earlier.selectExpr(key, "0L", _TOTAL))
         return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "max(n_before)"}))
 
+    def _latest_counts(self, counts: DataFrame, _: str) -> DataFrame:
+        return counts.groupBy(self.key).agg(*named({WEIGHT: "0L", "n_before": f"max({_TOTAL})"}))
 
-def _compacts(batch_no: int) -> bool:
-    return batch_no % BATCHES_PER_COMPACTION == 0
-
-
-def _batches_with_state(batch_no: int) -> range:
-    """The earlier batches from the last one that compacted."""
-    return range((batch_no - 1) // BATCHES_PER_COMPACTION * BATCHES_PER_COMPACTION, batch_no)
+    def _still_held(self, held: DataFrame, run: str) -> DataFrame:
+        """The rows whose key did not open within their run. No key has many of them, so the join needs no salt."""
+        opened = self.counts.folders.read([run]).where(self._is_open)
+        return held.join(opened, self.key, "anti").select(*held.columns)

@@ -60,7 +60,7 @@ def test_upserting_keeps_the_latest_versions(odd_tables, run_with_a_crash):
 
 
 def test_cleaning_releases_each_review_once_into_a_stage(spark, odd_tables, run_with_a_crash, monkeypatch, tmp_path):
-    monkeypatch.setattr(gates, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(batches, "RUNS_PER_MERGE", 2)
     released, output_dir = run_with_a_crash(reviews.clean_reviews, "reviews"), str(tmp_path / "output")
     enriched = features.enrich_reviews(spark, odd_tables, output_dir)
     with pytest.raises(StorageError, match="filled by a stream"):
@@ -93,6 +93,18 @@ def test_a_gate_shuffles_none_of_its_state_for_a_small_batch(spark, tmp_path, wr
         assert not any("SortMergeJoin" in plan_of(rows, capsys) for rows in written)
 
 
+def test_a_gate_sheds_released_rows_without_rewriting_older_runs(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(batches, "RUNS_PER_MERGE", 3)
+    gate = gates.ActivityGate(spark, str(tmp_path), "user_id", 5)
+    users = ["id % 1000", "id % 1000", "1000 + id % 1000", "-id", "id % 1000", "-id", "1000 + id % 1000"]
+    outcomes = [admit_users(spark, gate, batch_no, user_id) for batch_no, user_id in enumerate(users)]
+    assert outcomes == [(0, 3000), (6000, 0), (0, 3000), (0, 3000), (3000, 0), (0, 3000), (6000, 0)]
+    assert [gate.held.folders.read([run]).count() for run in ("0-2", "3-5")] == [3000, 6000]
+    assert [gate.counts.folders.read([run]).count() for run in ("0-2", "3-5")] == [2000, 7000]
+    joins = [rows for rows in written if "is_held" in rows.columns]
+    assert [no for no, rows in enumerate(joins) if any("held_by" in file for file in rows.inputFiles())] == [1, 6]
+
+
 def test_a_result_log_merges_old_batches_and_holds_each_row_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "RUNS_PER_MERGE", 2)
     log = ResultLog(spark, str(tmp_path), "log")
