@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -32,7 +32,8 @@ from playlens.streaming import requests, reviews
 from playlens.streaming.batches import MAX_FILES_PER_BATCH, read_arrivals
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of these modules, by name."""
     return {
         name: job
         for module in modules
@@ -42,15 +43,15 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 # A batch job takes the session first, and a streaming job a stream that is named after its table.
-BATCH_JOBS = _jobs_in(
+BATCH_JOBS = jobs_in(
     ingest, cleaning, features, sampling, training, evaluating, baselines, ranking, recommending, refresh
 )
-STREAMING_JOBS = {f"stream_{name}": job for name, job in _jobs_in(reviews, requests).items()}
+STREAMING_JOBS = {f"stream_{name}": job for name, job in jobs_in(reviews, requests).items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     name, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playlens").setLevel(logging.INFO)
@@ -65,14 +66,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="playlens", description="Review analytics and game recommendation on Spark.")
+def build_parser(
+    jobs: Mapping[str, Callable] | None = None,
+    program: str = "playlens",
+    purpose: str = "Review analytics and game recommendation on Spark.",
+) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, for all batch and streaming jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
+    for name, job in (jobs or BATCH_JOBS | STREAMING_JOBS).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=job)
         if name in STREAMING_JOBS:
             command.add_argument("--source-dir", required=True, help="the folder in which Parquet files arrive")
             command.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="files per micro-batch")
@@ -101,8 +107,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
 
 def _run(spark: SparkSession, name: str, options: dict[str, Any]) -> DataFrame:
-    if name in BATCH_JOBS:
-        return BATCH_JOBS[name](spark, **options)
-    job = STREAMING_JOBS[name]
+    job = options.pop("function")
+    if name not in STREAMING_JOBS:
+        return job(spark, **options)
     table = next(iter(inspect.signature(job).parameters))
     return job(read_arrivals(spark, options.pop("source_dir"), table, options.pop("max_files")), **options).result()
