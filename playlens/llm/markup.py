@@ -183,7 +183,7 @@ def _is_menu(part: Part) -> bool:
 
 
 def _comment_boxes(page: Page) -> Iterator[Part]:
-    """The elements that open with a heading such as "3 comments". One with prose of its own is a section of the text."""
+    """Elements that open with a heading such as "3 comments". One with its own prose is a section of the text."""
     headings = {part for part, text in page.blocks if _COMMENTS_HEADING.fullmatch(text) and tag_of(part) in SUBHEADINGS}
     for box in page.root.walk() if headings else ():
         opens = box is not page.root and box.children and box.children[0] in headings
