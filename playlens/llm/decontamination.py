@@ -6,6 +6,8 @@ bit-parallel distance. Nothing within the budget is missed, and no text is shuff
 
 Any ``k + 1`` disjoint pieces will do. So they are laid around the wording that many items share, such as the stem of a
 question, each occurrence of which would otherwise have all of those items verified.
+
+A text may hold only a part of an item. So each line and each run of ``PASSAGE_WORDS`` is searched in the same way.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +33,16 @@ from playlens.sources.scratch import distill, materialize
 
 ERROR_RATE = 0.2
 MIN_ITEM_WORDS = 5
+PASSAGE_WORDS = 13
+MIN_LINE_WORDS = 8
 BLOCK_BYTES = 4 << 20
 
 # A longer piece is looked for by so many of its first words. That can only add hits, which are then verified.
 _SEED_WORDS = 8
 # A run of so many words is shared wording if a block of items has it more often than this.
 _SHARED_WORDS, _SHARED_TIMES = 4, 16
+# A run of so many words is a stock phrase if over ``_SHARED_TIMES`` different items of the whole benchmark have it.
+_STOCK_WORDS = 8
 # Shared wording is avoided only if that leaves each piece so many other words. Shorter pieces turn up by chance.
 _MIN_PIECE_WORDS = 3
 _LEAKS = "array<struct<item_id: bigint, n_edits: bigint>>"
@@ -56,6 +63,10 @@ def find_leaks(
     up by chance and match nothing. Equal items of different ids all match, and repeated ones match once. Null and empty
     texts are clean, texts are read whole, and rows are judged one by one whatever their id. Both new columns replace
     any of those names. The benchmark goes to the tasks in blocks of about ``block_bytes``, with one scan for each.
+
+    An item also leaks, with null ``n_edits``, if only a passage of it is found: any ``PASSAGE_WORDS`` in a row, or a
+    line of at least ``MIN_LINE_WORDS``. Stock phrases, such as the instructions of many items, point to none of them.
+    So most words of a passage must lie outside those, and it may differ by a share ``error_rate`` of these words.
     """
 
     def results(finding: Column) -> dict[str, Column]:
@@ -77,10 +88,11 @@ def _findings(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_word
     spark, texts = docs.sparkSession, keyed_texts(docs)
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
     n_blocks = parts_needed(text_bytes(items), block_bytes)
+    stock = _stock_phrases(items) if n_blocks > 1 else None
 
     def search(block: int) -> DataFrame:
         table = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
-        leaks = text_function(PieceIndex(table, error_rate, min_words).leaks, _LEAKS)
+        leaks = text_function(PieceIndex(table, error_rate, min_words, stock).leaks, _LEAKS)
         return materialize(texts.select(*ROW_KEY, F.explode(leaks("text")).alias("leak")))
 
     def search_all() -> DataFrame:
@@ -90,38 +102,55 @@ def _findings(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_word
     return distill(spark, search_all)
 
 
+def _stock_phrases(items: DataFrame) -> np.ndarray:
+    """The hashes of a benchmark's stock phrases, counted over all of it so that its blocks do not change a result."""
+    phrases = F.explode(text_function(_distinct_phrases, "array<bigint>")("text")).alias("phrase")
+    counts = items.select("text").distinct().select(phrases).groupBy("phrase").count()
+    return counts.where(F.col("count") > _SHARED_TIMES).toArrow()["phrase"].to_numpy()
+
+
 class PieceIndex:
-    """The pieces of a block of items, sorted by the hash of their words."""
+    """The pieces of a block's patterns, sorted by the hash of their words. Whole items come before their passages.
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        self.item_ids = items["item_id"].to_pylist()
-        self.words = Words.normalized(items["text"].combine_chunks())
-        lengths = self.words.counts
-        self.budgets = (lengths * error_rate + 1e-9).astype(np.int64)
+    Without ``stock`` phrases, the block is taken to be the whole benchmark.
+    """
 
-        n_pieces = np.where(lengths >= max(min_words, 1), self.budgets + 1, 0)
-        item, starts, ends = _pieces(self.words, n_pieces)
+    def __init__(self, items: pa.Table, error_rate: float, min_words: int, stock: np.ndarray | None = None):
+        self.item_ids = items["item_id"].to_pylist()
+        texts = items["text"].combine_chunks()
+        self.words = Words.normalized(texts)
+        whole = np.stack([self.words.offsets[:-1], self.words.offsets[1:], self.words.counts])
+        self.firsts, self.stops, n_telling = np.hstack([whole, _passages(texts, self.words, stock)])
+        self.items = np.searchsorted(self.words.offsets, self.firsts, "right") - 1
+        self.budgets = (n_telling * error_rate + 1e-9).astype(np.int64)
+
+        item_words = np.r_[self.words.counts, self.words.counts[self.items[len(texts) :]]]
+        n_pieces = np.where(item_words >= max(min_words, 1), self.budgets + 1, 0)
+        pattern, starts, ends = _pieces(self.words, self.firsts, self.stops, n_pieces)
         seed_lengths = np.minimum(ends - starts, _SEED_WORDS)
         self.seed_lengths = set(seed_lengths.tolist())
-        seeds = np.zeros(len(item), np.uint64)
+        seeds = np.zeros(len(pattern), np.uint64)
         for length, hashes in _rolling_hashes(self.words.ids, self.seed_lengths):
-            seeds[seed_lengths == length] = hashes[(self.words.offsets[item] + starts)[seed_lengths == length]]
+            seeds[seed_lengths == length] = hashes[starts[seed_lengths == length]]
         order = seeds.argsort()
-        self.seeds, self.seed_items, self.seed_starts = seeds[order], item[order], starts[order]
+        self.seeds, self.seed_patterns = seeds[order], pattern[order]
+        self.seed_starts = (starts - self.firsts[pattern])[order]
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the items that it holds within their budgets."""
+        """For each text, the items that it holds within their budgets, whole or in part."""
         words = Words.normalized(texts)
         ids = pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1).to_numpy()[words.ids]
-        found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._hits(ids, words.offsets).items():
+        found = [{} for _ in range(len(texts))]
+        for (text, pattern), starts in sorted(self._hits(ids, words.offsets).items()):
+            if (item := self.items[pattern]) in found[text]:
+                continue
             own = ids[words.offsets[text] : words.offsets[text + 1]]
-            if (n_edits := self._verify(item, own, sorted(starts))) <= self.budgets[item]:
-                found[text].append((self.item_ids[item], n_edits))
-        return pa.array(found, _LEAK_LISTS)
+            if (n_edits := self._verify(pattern, own, sorted(starts))) <= self.budgets[pattern]:
+                found[text][item] = (self.item_ids[item], n_edits if pattern == item else None)
+        return pa.array([list(leaks.values()) for leaks in found], _LEAK_LISTS)
 
     def _hits(self, ids: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """Per text and item with an exact piece, the words at which the item would start if it had no edits."""
+        """Per text and pattern with an exact piece, the words at which the pattern would start if it had no edits."""
         hits = defaultdict(set)
         for _, hashes in _rolling_hashes(ids, self.seed_lengths):
             places = pc.indices_nonzero(pc.is_in(hashes, pa.array(self.seeds))).to_numpy().astype(np.int64)
@@ -129,13 +158,13 @@ class PieceIndex:
             first, last = (np.searchsorted(self.seeds, hashes[places], side) for side in ("left", "right"))
             for text, place, *seeds in np.column_stack([texts, places - offsets[texts], first, last]).tolist():
                 for seed in range(*seeds):
-                    hits[text, self.seed_items[seed]].add(place - self.seed_starts[seed])
+                    hits[text, self.seed_patterns[seed]].add(place - self.seed_starts[seed])
         return hits
 
-    def _verify(self, item: int, text: np.ndarray, starts: list[int]) -> int:
-        """The item's least distance near these starts. Surroundings that overlap are scanned once."""
-        pattern = self.words.ids[self.words.offsets[item] : self.words.offsets[item + 1]].tolist()
-        budget, stretches = self.budgets[item], []
+    def _verify(self, number: int, text: np.ndarray, starts: list[int]) -> int:
+        """A pattern's least distance near these starts. Surroundings that overlap are scanned once."""
+        pattern = self.words.ids[self.firsts[number] : self.stops[number]].tolist()
+        budget, stretches = self.budgets[number], []
         for start in starts:
             first, last = max(start - budget, 0), start + len(pattern) + budget
             if stretches and first <= stretches[-1][1]:
@@ -145,15 +174,55 @@ class PieceIndex:
         return min(best_match(masks, len(pattern), text[first:last].tolist()) for first, last in stretches)
 
 
-def _pieces(words: Words, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item of each piece, and its start and end there. An item's pieces have equal shares of its own words."""
+def _passages(texts: pa.Array, words: Words, stock: np.ndarray | None) -> np.ndarray:
+    """Where each passage starts and stops among the words, and how many of its words lie outside stock phrases."""
+    if stock is None:
+        phrases, counts = np.unique(_distinct_phrases(texts.unique()).flatten().to_numpy(), return_counts=True)
+        stock = phrases[counts > _SHARED_TIMES]
+    starts, hashes = _phrases(words)
+    is_telling = np.ones(len(words.ids), bool)
+    is_telling[starts[np.isin(hashes, stock), None] + np.arange(_STOCK_WORDS)] = False
+
+    runs, lines = _run_starts(words, PASSAGE_WORDS), Words.normalized(pc.split_pattern(texts, "\n").flatten())
+    is_long = lines.counts >= MIN_LINE_WORDS
+    firsts, stops = np.r_[runs, lines.offsets[:-1][is_long]], np.r_[runs + PASSAGE_WORDS, lines.offsets[1:][is_long]]
+    before = offsets_of(is_telling)
+    n_telling = before[stops] - before[firsts]
+    return np.stack([firsts, stops, n_telling])[:, 2 * n_telling > stops - firsts]
+
+
+def _run_starts(words: Words, length: int) -> np.ndarray:
+    """The places from which so many words lie within one text."""
+    return (np.arange(len(words.ids)) + length <= words.offsets[1:].repeat(words.counts)).nonzero()[0]
+
+
+def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each run of ``_STOCK_WORDS``, and a hash of it that does not depend on the vocabulary."""
+    spellings = np.array([xxhash.xxh64_intdigest(word.encode()) for word in words.vocabulary.to_pylist()], np.uint64)
+    ((_, hashes),) = _rolling_hashes(spellings[words.ids], [_STOCK_WORDS])
+    starts = _run_starts(words, _STOCK_WORDS)
+    return starts, hashes[starts].view(np.int64)
+
+
+def _distinct_phrases(texts: pa.Array) -> pa.ListArray:
+    words = Words.normalized(texts)
+    starts, hashes = _phrases(words)
+    bounds = np.searchsorted(starts, words.offsets)
+    return pa.array([np.unique(hashes[first:stop]) for first, stop in zip(bounds, bounds[1:])], pa.list_(pa.int64()))
+
+
+def _pieces(words: Words, firsts: np.ndarray, stops: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pattern of each piece, and its start and end. A pattern's pieces have equal shares of its own words."""
     is_own = _is_own(words)
-    is_own |= (words.sum_by_text(is_own) < _MIN_PIECE_WORDS * n_pieces).repeat(words.counts)
-    places, own_offsets = is_own.nonzero()[0], offsets_of(is_own)[words.offsets]
-    item = np.arange(len(n_pieces)).repeat(n_pieces)
-    piece_no, n_own = np.arange(len(item)) - np.searchsorted(item, item), np.diff(own_offsets)[item]
-    first, stop = (own_offsets[item] + (piece_no + step) * n_own // n_pieces[item] for step in (0, 1))
-    return item, places[first] - words.offsets[item], places[stop - 1] + 1 - words.offsets[item]
+    before, n_own = offsets_of(is_own), is_own.sum()
+    # The places of the own words, and after them those of all words, for patterns with too few of their own.
+    places = np.r_[is_own.nonzero()[0], np.arange(len(is_own))]
+    has_enough = before[stops] - before[firsts] >= _MIN_PIECE_WORDS * n_pieces
+    pattern = np.arange(len(n_pieces)).repeat(n_pieces)
+    low, high = (np.where(has_enough, before[bound], n_own + bound)[pattern] for bound in (firsts, stops))
+    piece_no = np.arange(len(pattern)) - np.searchsorted(pattern, pattern)
+    first, stop = (low + (piece_no + step) * (high - low) // n_pieces[pattern] for step in (0, 1))
+    return pattern, places[first], places[stop - 1] + 1
 
 
 def _is_own(words: Words) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -33,12 +34,29 @@ def rows(items):
     return with_odd_rows([*texts, items[3][1][:60], items[3][1][60:]], 2000)
 
 
+def runs(words, length):
+    return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+
+def passages(pattern, phrase_counts):
+    """The runs of 13 words that lie mostly outside stock phrases, each with the edits that it may have."""
+    starts = [start for start, phrase in enumerate(runs(pattern, 8)) if phrase_counts[phrase] > 16]
+    stock = {start + step for start in starts for step in range(8)}
+    for start, run in enumerate(runs(pattern, 13)):
+        if (n_telling := len(set(range(start, start + 13)) - stock)) >= 7:
+            yield run, n_telling // 5
+
+
 def brute_force(rows, items):
     patterns = {item_id: re.findall(r"\w+", text or "") for item_id, text in items}
+    phrase_counts = Counter(phrase for pattern in patterns.values() for phrase in set(runs(pattern, 8)))
     for doc_id, text in rows:
         words = re.findall(r"\w+", text or "")
         distances = {no: edit_distance(pattern, words, True) for no, pattern in patterns.items() if len(pattern) >= 5}
         leaks = [(no, distance) for no, distance in distances.items() if 5 * distance <= len(patterns[no])]
+        for no in distances.keys() - dict(leaks).keys():
+            if any(edit_distance(run, words, True) <= budget for run, budget in passages(patterns[no], phrase_counts)):
+                leaks.append((no, None))
         yield doc_id, in_any_order(leaks), bool(leaks)
 
 
@@ -74,6 +92,26 @@ def test_shared_wording_alone_has_no_item_verified(monkeypatch):
     assert index_of(items).leaks(pa.array([f"now {STEM} then"])).to_pylist() == [[]]
 
 
+def test_a_passage_or_a_line_of_an_item_is_a_leak():
+    rng = random.Random(13)
+    lines = [prose(rng, size) for size in (9, 60, 5)]
+    passage = " ".join(lines[1].split()[20:33])
+    parts = [passage, edited(rng, passage, 2), lines[0], lines[2], " ".join(lines)]
+    texts = pa.array([f"{prose(rng, 20)} {part} {prose(rng, 20)}" for part in parts])
+    found = index_of([(0, ""), (1, "\n".join(lines)), (2, "")]).leaks(texts).to_pylist()
+    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == [*[[(1, None)]] * 3, [], [(1, 0)]]
+
+
+@pytest.mark.parametrize("block_bytes", [4000, 1 << 20])
+def test_stock_phrases_are_no_leak_but_passages_of_copied_items_are(spark, block_bytes):
+    rng = random.Random(14)
+    instruction, copied = prose(rng, 20), prose(rng, 40)
+    items = list(enumerate([*(f"{instruction}\n{prose(rng, 30)}" for _ in range(20)), *[copied] * 20]))
+    docs = documents(spark, [(0, instruction), (1, " ".join(copied.split()[:15]))])
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS), block_bytes=block_bytes).collect()
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == {0: [], 1: list(range(20, 40))}
+
+
 def test_formatting_hides_nothing(spark, nothing_fits_in_memory):
     items = spark.createDataFrame([(1, "Which river flows through the old town?"), (2, "哪条河流经老城")], ITEMS)
     texts = ["“WHICH river—flows\nthrough the ＯＬＤ-town”", "请问哪条河流经老城呢", "which river is the longest"]

@@ -41,6 +41,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, tokenizer_p
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == survivors
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, tmp_path):
+    rng = random.Random(17)
+    first, inner, last = (prose(rng, size) for size in (10, 25, 17))
+    item = f"{first}\n{inner}\n{last}"
+    rows = [*((no, f"{prose(rng, 50)} {item} {prose(rng, 50)}") for no in range(3)), (3, prose(rng, 100))]
+    folder = write_tables(spark, tmp_path, rows, [], [(1, item)])
+    docs = materialize(corpus_pipeline.dedup_lines(spark, read_corpus_table(spark, folder, "documents"), folder))
+    assert sum(last in row.text and inner not in row.text for row in docs.collect()) >= 2
+    assert [row.doc_id for row in corpus_pipeline.decontaminate(spark, docs, folder).collect()] == [3]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path, tokenizer_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
 
