@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.numeric import named
+from playlens.llm import trees
 from playlens.llm.expressions import let
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.schemas import require_columns
@@ -44,31 +45,31 @@ def reply_ordered_conversations(messages: DataFrame, part_turns: int = PART_TURN
     length, then the latest. If it quotes none, ``is_linked`` is false and it answers the message before it. A message
     is followed by its answers and theirs, oldest first, and carries its ``reply_to`` and its ``depth`` in the thread.
 
-    Quotes are linked across the whole conversation, but a row holds at most ``part_turns`` consecutive turns, so that
-    none is unbounded. An answer to an earlier part opens a thread in its own part. A part with over twice as many rows,
-    from repeated or null turns, is divided by hash. Equal rows count once, and rows with one turn are ordered by role
-    and text. A null text is empty, a null role ``unknown``, and a null ``conv_id`` a conversation like any other. Null
-    turns form a part of their own and are never linked. Texts are read whole.
+    Links, depths and order are those of the whole conversation. Only then is it cut into rows of ``part_turns``
+    messages, so that none is unbounded. Parts count up from the first turn divided by ``part_turns``. Equal rows count
+    once, and rows with one turn are ordered by role and text. A null text is empty, a null role ``unknown``, and a null
+    ``conv_id`` a conversation like any other. Null turns form a thread of their own, with a null ``part``, and are
+    never linked. Texts are read whole.
     """
     require_columns(messages.columns, ["conv_id", "turn", "role", "text"], "conversations")
     messages = messages.selectExpr(
         "conv_id", "bigint(turn) AS turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     ).withColumn("message_hash", F.xxhash64("turn", "role", "text"))
     links = distill(messages.sparkSession, lambda: _quoted_turns(messages))
-    own = F.struct("turn", "role", own_text(F.col("text")).alias("text"), "message_hash")
-    entries = messages.select("conv_id", "turn", "message_hash", own.alias("message"))
-    entries = entries.unionByName(links, allowMissingColumns=True)
-
-    part = F.struct("conv_id", F.expr(f"(turn - pmod(turn, {part_turns})) div {part_turns}").alias("part"))
-    n_slices = F.ceil(F.count("*") / (2 * part_turns))
-    sizes = messages.groupBy(part.alias("key")).agg(n_slices.alias("n_slices"), F.count("*").alias(WEIGHT))
-    crowded = Lookup.store(sizes.where("n_slices > 1"), "key")
-    entries = crowded.attach(entries.withColumn("key", part), salt_by="message_hash")
-    link = F.when(F.col("quoted_turn").isNotNull(), F.struct("message_hash", "quoted_turn"))
-    parts = entries.groupBy("key", F.pmod("message_hash", "n_slices")).agg(
-        F.sort_array(F.collect_set("message")).alias("by_turn"), F.map_from_entries(F.collect_set(link)).alias("links")
-    )
-    ordered = parts.select("key.*", _in_reply_order(F.col("by_turn"), F.col("links")).alias("messages"))
+    key = F.struct("conv_id", F.isnull("turn").alias("lacks_turn")).alias("key")
+    entries = messages.unionByName(links, allowMissingColumns=True).select("*", key)
+
+    sizes = messages.groupBy(key).agg(*named({"first_turn": "min(turn)", WEIGHT: "count(*)"}))
+    long = Lookup.store(sizes.where(F.col(WEIGHT) > part_turns), "key")
+    if long.size:
+        entries = long.attach(entries, ["first_turn", WEIGHT], salt_by="message_hash")
+        is_short, longest = F.isnull(WEIGHT), long.totals["max_weight"]
+        placed = distill(messages.sparkSession, lambda: _placed_by_joins(entries.where(~is_short), longest))
+        rows = _in_one_row(entries.where(is_short)).unionByName(_cut_into_rows(placed, part_turns))
+    else:
+        rows = _in_one_row(entries)
+    part = f"(first_turn - pmod(first_turn, {part_turns})) div {part_turns} + row_no AS part"
+    ordered = rows.selectExpr("key.conv_id", part, "messages")
     return ordered.withColumn("text", F.array_join(F.transform("messages", _chat_turn), ""))
 
 
@@ -147,8 +148,53 @@ def _quoted_turns(messages: DataFrame) -> DataFrame:
     return votes.groupBy(*message).agg(F.expr("max_by(source, struct(-level, n, source)) AS quoted_turn"))
 
 
+def _own_message() -> Column:
+    """An entry's message without its quotes, or null if the entry is a link."""
+    message = F.struct("turn", "role", own_text(F.col("text")).alias("text"), "message_hash")
+    return F.when(F.isnull("quoted_turn"), message).alias("message")
+
+
+def _in_one_row(entries: DataFrame) -> DataFrame:
+    """Gather each conversation that fits a row, and order it there."""
+    link = F.when(F.col("quoted_turn").isNotNull(), F.struct("message_hash", "quoted_turn"))
+    entries = entries.select("*", _own_message())
+    gathered = entries.groupBy("key").agg(
+        F.min("turn").alias("first_turn"),
+        F.sort_array(F.collect_set("message")).alias("by_turn"),
+        F.map_from_entries(F.collect_set(link)).alias("links"),
+    )
+    messages = _in_reply_order(F.col("by_turn"), F.col("links"))
+    return gathered.select("key", "first_turn", F.lit(0).alias("row_no"), messages.alias("messages"))
+
+
+def _placed_by_joins(entries: DataFrame, longest: int) -> DataFrame:
+    """Each message with its ``reply_to``, ``depth`` and ``place`` in reply order. No task holds a conversation."""
+    entries = entries.select("*", _own_message())
+    merged = entries.groupBy("key", "first_turn", "turn", "message_hash").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("message", "quoted_turn"))
+    )
+    merged = merged.select("key", "first_turn", "quoted_turn", "message.*")
+    # The bounds of ranges are sampled into one process, so they take only the start of a text.
+    messages = trees.numbered(merged, ["key", "turn", "role", F.substring("text", 1, 256)], ["text", "message_hash"])
+
+    turns = messages.groupBy(F.struct("key", F.col("turn").alias("quoted_turn")).alias("source"))
+    openers = Lookup.store(turns.agg(F.min("no").alias("quoted_no")), "source")
+    quoting = messages.where("quoted_turn IS NOT NULL").select("no", F.struct("key", "quoted_turn").alias("source"))
+    before = messages.selectExpr("key", "no + 1 AS no", "no AS no_before", "turn AS turn_before")
+    nodes = messages.join(before, ["key", "no"], "left").join(openers.attach(quoting, salt_by="no"), "no", "left")
+    parent = {"parent": "coalesce(quoted_no, no_before)", "reply_to": "coalesce(quoted_turn, turn_before)"}
+    nodes = materialize(nodes.select(F.col("no").alias("node"), *named(parent)))
+    return messages.withColumnRenamed("no", "node").join(nodes, "node").join(trees.depth_first(nodes, longest), "node")
+
+
+def _cut_into_rows(placed: DataFrame, part_turns: int) -> DataFrame:
+    shown = F.struct("turn", "role", "text", "reply_to", F.col("quoted_turn").isNotNull().alias("is_linked"), "depth")
+    rows = placed.groupBy("key", "first_turn", F.expr(f"place div {part_turns}").alias("row_no"))
+    return rows.agg(F.sort_array(F.collect_list(F.struct("place", shown.alias("shown"))))["shown"].alias("messages"))
+
+
 def _in_reply_order(by_turn: Column, links: Column) -> Column:
-    """Sort a part's messages by their paths from the roots of their threads."""
+    """Sort a conversation's messages by their paths from the first one."""
 
     def with_turns(messages: Column) -> Column:
         return F.struct(messages.alias("messages"), messages["turn"].alias("turns"), links.alias("links"))

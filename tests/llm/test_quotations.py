@@ -4,6 +4,7 @@ import random
 import re
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlens.llm.quotations import own_text, quoted_passages, reply_ordered_conversations
@@ -54,6 +55,30 @@ def test_a_long_conversation_is_linked_whole_but_gathered_in_parts(spark, nothin
     assert in_any_order(found) == in_any_order([*enumerate(parents), *[(None, None)] * 200])
 
 
+@pytest.mark.parametrize("spacing", [1, 1000])
+def test_threads_are_whole_however_they_are_cut_and_numbered(spark, spacing):
+    parents, bodies, texts = thread(random.Random(16), 40)
+    for turn in (8, 16, 17):
+        parents[turn], texts[turn] = turn - 1, bodies[turn]
+    sizes = {None: 40, 1: 9, 2: 8}
+    rows = [(no, turn * spacing, "user", texts[turn]) for no, size in sizes.items() for turn in range(size)]
+    parts = reply_ordered_conversations(spark.createDataFrame(rows, MESSAGES), part_turns=8).sort("part").collect()
+    answered = [None, *(parent * spacing for parent in parents[1:])]
+    for conv_id, size in sizes.items():
+        own = [row for row in parts if row.conv_id == conv_id]
+        found = [(row.part, one.turn, one.reply_to, one.depth) for row in own for one in row.messages]
+        order = enumerate(preorder(parents[:size]))
+        assert found == [(place // 8, turn * spacing, answered[turn], depth) for place, (turn, depth) in order]
+
+
+def test_repeated_turns_are_threaded_alike_in_one_row_and_in_many(spark):
+    _, _, texts = thread(random.Random(17), 60)
+    table = spark.createDataFrame([(1, no // 20, "user", text) for no, text in enumerate(texts)] * 2, MESSAGES)
+    (whole,) = reply_ordered_conversations(table).collect()
+    parts = reply_ordered_conversations(table, part_turns=4).sort("part").collect()
+    assert [row.messages for row in parts] == [whole.messages[start : start + 4] for start in range(0, 60, 4)]
+
+
 def test_levels_are_parsed_and_code_is_left_alone(spark):
     code = "```\n>>> 1 > 0\n```"
     text = F.lit(f"Kim wrote:\n> Sam wrote:\n> > first\n>> line\n > second\nmine\n{code}\n> third")
