@@ -28,13 +28,14 @@ from playlens.session import task_count
 from playlens.sources.schemas import require_columns
 from playlens.sources.scratch import materialize
 
-# A wrapper forgets its rarest parts beyond this. The pages that have them are judged by their own text there.
+# A task hands on a wrapper that outgrows its pages by so many parts, and starts another. A finished wrapper of more
+# parts sheds those that occurred once. Until then nothing is forgotten, as any part may recur in another task.
 MAX_WRAPPER_PARTS = 1000
 
 _MERGING_TASKS_PER_HOST = 32
 _HOSTS_PER_BATCH = 200
 _RUNS_PER_TASK = 8
-_PAGES_PER_PRUNING = 16
+_PAGES_PER_SIZING = 16
 _WRAPPERS = f"host string, wrapper string, {WEIGHT} bigint"
 
 
@@ -62,8 +63,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``wrapper`` that matches all of its pages, as JSON for ``Part.from_list``, and their number."""
     samples = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
     wrappers = samples.mapInArrow(_learn, _WRAPPERS)
-    for keys in (["host", F.pmod(F.hash("wrapper"), F.lit(_MERGING_TASKS_PER_HOST))], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_merge, _WRAPPERS)
+    share = F.pmod(F.hash("wrapper"), F.lit(_MERGING_TASKS_PER_HOST))
+    for keys, merge in ((["host", share], _merge), (["host"], _finish)):
+        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(merge, _WRAPPERS)
     return wrappers
 
 
@@ -77,34 +79,45 @@ def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[list]:
 
 
 def _batch(wrappers: dict[str, Part]) -> pa.RecordBatch:
-    for wrapper in wrappers.values():
-        prune(wrapper, MAX_WRAPPER_PARTS)
     texts = [json.dumps(wrapper.to_list(), separators=(",", ":")) for wrapper in wrappers.values()]
     return pa.record_batch({"host": list(wrappers), "wrapper": texts, WEIGHT: [one.pages for one in wrappers.values()]})
 
 
-def _generalized(samples: Iterable[tuple[str, Part]]) -> Iterator[pa.RecordBatch]:
-    """A wrapper per host, for a bounded number of hosts at a time. Samples that are sorted give each host once."""
+def _generalized(samples: Iterable[tuple[str, Part]], may_split: bool = False) -> Iterator[dict[str, Part]]:
+    """Wrappers for a bounded number of hosts at a time. Sorted samples give each host once, unless it ``may_split``."""
     wrappers: dict[str, Part] = {}
     for host, sample in samples:
         if host not in wrappers and len(wrappers) >= _HOSTS_PER_BATCH:
-            yield _batch(wrappers)
+            yield wrappers
             wrappers = {}
+        is_due = may_split and host in wrappers and wrappers[host].pages % _PAGES_PER_SIZING == 0
+        if is_due and wrappers[host].n_parts() > sample.n_parts() + MAX_WRAPPER_PARTS:
+            yield {host: wrappers.pop(host)}
         if (wrapper := wrappers.setdefault(host, sample)) is not sample:
             generalize(wrapper, sample)
-            if wrapper.pages % _PAGES_PER_PRUNING < sample.pages:
-                prune(wrapper, MAX_WRAPPER_PARTS)
     if wrappers:
-        yield _batch(wrappers)
+        yield wrappers
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
-    return _generalized((host, reader.read(html).root) for host, html in _rows(batches, "host", "html"))
+    pages = ((host, reader.read(html).root) for host, html in _rows(batches, "host", "html"))
+    return map(_batch, _generalized(pages, may_split=True))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Part]]:
+    return ((host, Part.from_list(json.loads(text))) for host, text in _rows(batches, "host", "wrapper"))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _generalized((host, Part.from_list(json.loads(text))) for host, text in _rows(batches, "host", "wrapper"))
+    return map(_batch, _generalized(_unpacked(batches)))
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for wrappers in _generalized(_unpacked(batches)):
+        for wrapper in wrappers.values():
+            prune(wrapper, MAX_WRAPPER_PARTS)
+        yield _batch(wrappers)
 
 
 def _extract_by_host(pages: DataFrame, wrappers: DataFrame) -> DataFrame:

@@ -59,6 +59,10 @@ class Part:
             yield (part := waiting.pop())
             waiting += part.children
 
+    def n_parts(self) -> int:
+        """How many parts it has, itself included."""
+        return sum(1 for _ in self.walk())
+
     def n_distinct(self) -> float:
         """How many different texts filled the slot: exact for a few, estimated for many."""
         if len(self.hashes) <= _SKETCH_SIZE:
@@ -115,11 +119,19 @@ def generalize(ours: Part, theirs: Part, on_other_pages: bool = True) -> None:
 
 
 def prune(wrapper: Part, max_parts: int) -> None:
-    """Forget the parts that the fewest pages have, until at most ``max_parts`` are left."""
-    pages = sorted((part.pages for part in wrapper.walk()), reverse=True)
-    if len(pages) > max_parts:
-        for part in wrapper.walk():
-            part.children = [child for child in part.children if child.pages > pages[max_parts]]
+    """Rid a finished wrapper of over ``max_parts`` of those that occurred once. All that recur stay, however many.
+
+    Such a part tells no more than its element does. It stays where siblings share a key, as it helps to align them.
+    """
+    if wrapper.n_parts() <= max_parts:
+        return
+    waiting = [wrapper]
+    while waiting:
+        part = waiting.pop()
+        keys = [element.key for element in part.elements()]
+        if len(set(keys)) == len(keys):
+            part.children = [child for child in part.children if any(inner.count > 1 for inner in child.walk())]
+            waiting += part.elements()
 
 
 def match(page: Part, wrapper: Part) -> dict[Part, Part]:

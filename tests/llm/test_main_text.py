@@ -152,6 +152,24 @@ def test_a_wrapper_stays_bounded():
     assert [part.key for part in wrapper.walk()] == ["page", "p"]
 
 
+@pytest.mark.parametrize("n_tasks", [1, 20])
+def test_a_template_of_over_a_thousand_parts_is_kept_whole(spark, n_tasks):
+    menu = "<table>" + ("<tr>" + '<td><div><a href="/">link</a></div>' * 25) * 25 + "</table>"
+    urls, pages, articles = zip(*site("opaque", 20))
+    rows = [(no, url, menu + html) for no, (url, html) in enumerate(zip(urls, pages))]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, n_tasks), PAGES)
+    assert [row.text for row in sorted(extract_main_text(table).collect())] == list(articles)
+    wrapper = Part.from_list(json.loads(infer_wrappers(table).first().wrapper))
+    assert sum(part.pages == 20 for part in wrapper.walk()) > 1275
+
+
+def test_a_rare_part_is_counted_among_thousands_that_occur_once(spark):
+    pages = [f'<p>a</p><div class="n{chr(0x4E00 + no % 2499)}">b</div>' for no in range(2500)]
+    table = spark.createDataFrame([(0, "//example.com", html) for html in pages], PAGES).coalesce(1)
+    wrapper = Part.from_list(json.loads(infer_wrappers(table).first().wrapper))
+    assert {part.key: part.pages for part in wrapper.walk()} == {"page": 2500, "p": 2500, "div.n一": 2}
+
+
 TAG_SOUP = [f"<{slash}{tag}>" for tag in "div p li a h1 td article nav".split() for slash in ("", "/")] + list('x<>"=&')
 
 
