@@ -166,6 +166,13 @@ def _reach_before(spans: Column) -> Column:
 def _recognize(text: Column, recognizer: Recognizer, priority: int, min_score: float) -> Column:
     """One kind's spans. Spark reports no positions of matches, so they are summed from the matches and their gaps."""
 
+    def with_edges(pieces: Column) -> Column:
+        """Add what each match and its gap show to the matches after it, and to those before it."""
+        matches, gaps, width = pieces["matches"], pieces["gaps"], F.lit(CONTEXT_CHARS)
+        tails = F.transform(matches, lambda match, no: F.right(F.concat(F.get(gaps, no), match), width))
+        heads = F.transform(matches, lambda match, no: F.left(F.concat(match, F.get(gaps, no + 1)), width))
+        return pieces.withField("tails", tails).withField("heads", heads)
+
     def locate(pieces: Column) -> Column:
         matches, gaps = pieces["matches"], pieces["gaps"]
         steps = F.transform(matches, lambda match, no: F.length(F.get(gaps, no)) + F.length(match))
@@ -173,7 +180,11 @@ def _recognize(text: Column, recognizer: Recognizer, priority: int, min_score: f
         def span(passed: Column, no: Column) -> Column:
             match, before, after = F.get(matches, no), F.get(gaps, no), F.get(gaps, no + 1)
             start = passed + F.length(before)
-            score = _score(recognizer, before, after)
+            # No match is empty, so this many neighbors fill the context. A substring would scan the text for each span.
+            n_earlier = F.least(no, F.lit(CONTEXT_CHARS))
+            earlier = F.array_join(F.slice(pieces["tails"], no - n_earlier + 1, n_earlier), "")
+            later = F.array_join(F.slice(pieces["heads"], no + 2, CONTEXT_CHARS // 2), "")
+            score = _score(recognizer, F.concat(earlier, before), F.concat(after, later))
             located = F.struct(start, F.lit(priority), start + F.length(match), F.lit(recognizer.kind), score)
             return F.when(recognizer.is_valid(match), located) if recognizer.is_valid else located
 
@@ -182,11 +193,11 @@ def _recognize(text: Column, recognizer: Recognizer, priority: int, min_score: f
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     pieces = F.struct(matches.alias("matches"), F.split(text, recognizer.pattern).alias("gaps"))
-    return F.when(text.rlike(recognizer.hint), let(pieces, locate)).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(recognizer.hint), let(let(pieces, with_edges), locate)).otherwise(F.array().cast(_SPANS))
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    """The score of a match between two gaps. Its context ends at the next match of its own pattern."""
+    """The score of a match, by the text before and after it."""
     nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS // 2)))
 
     def mentions(words: Sequence[str]) -> Column:

@@ -70,6 +70,16 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert [[(span.kind, span.score) for span in spans] for spans in spans_of(spark, *cases)] == list(cases.values())
 
 
+def test_context_reaches_across_neighboring_matches(spark):
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": [5, 18],
+        "phone: 030 1234567, 030 7654321": [7, 20],
+        "123-45-6789, 234-56-7890 (SSN)": [0, 13],
+        "SSN: " + "123-45-6789, " * 5: [5, 18, 31],
+    }
+    assert [[span.start for span in spans] for spans in spans_of(spark, *cases)] == list(cases.values())
+
+
 def test_redaction_merges_overlaps(spark):
     docs = documents(spark, [(1, "😀 1.2.3.4@example.com, 192.0.2.7!"), (2, "nothing"), (3, None)])
     masked = find_personal_data(docs).sort("doc_id").select(redact(F.col("text"), F.col("spans")))
