@@ -1,6 +1,7 @@
 """Building small tables, and comparing tables without regard to the order of their rows."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -103,6 +104,18 @@ def assert_plan_scales(rows: DataFrame, capsys) -> None:
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many rows each stage of an action wrote to a shuffle, the most first."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # A long session forgets skipped stages first. They wrote nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sorted((context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages), reverse=True)
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = (field for field in table.schema if field.type != pa.float64() and not pa.types.is_nested(field.type))
