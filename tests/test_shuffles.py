@@ -2,7 +2,8 @@
 
 import pytest
 
-from playlens.features.changes import REVIEW_VERSION, Changes
+from playlens.features.activity import active_keys, clean, well_reviewed_games
+from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes
 from playlens.operators.key_filter import KeyFilter
 from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.scratch import materialize
@@ -47,3 +48,27 @@ def test_applying_updates_leaves_the_other_reviews_unshuffled(spark, reviews, up
 
     with settings(spark, FEW_KEYS_FIT):
         assert 0 < shuffled_rows(spark, apply)[0] < N_REVIEWS / 10
+
+
+def test_games_are_counted_exactly_without_shuffling_the_popular_ones(spark, reviews):
+    users = active_keys(reviews, "user_id", 5)
+    expected = active_keys(users.restrict(reviews), "app_id", 10).rows.select("app_id").toArrow()
+    assert 20 < expected.num_rows < 67
+    with settings(spark, FEW_KEYS_FIT):
+        sizes = shuffled_rows(spark, lambda: assert_same_rows(well_reviewed_games(reviews, users, 10).rows, expected))
+    assert sizes[0] < N_REVIEWS / 4
+
+
+def test_only_reviews_near_a_threshold_are_joined_to_find_what_changes(spark, reviews, updates):
+    def changes():
+        return Changes(reviews.coalesce(1), updates, "review_id", REVIEW_VERSION)
+
+    old, new = ({row.review_id: row for row in clean(rows).collect()} for rows in (reviews, changes().after))
+    expected = {no: "changed" for no in old.keys() & new.keys() if old[no] != new[no]}
+    expected |= dict.fromkeys(new.keys() - old.keys(), "added") | dict.fromkeys(old.keys() - new.keys(), "removed")
+
+    def compare():
+        assert dict(clean_review_changes(changes()).select("review_id", "change_kind").collect()) == expected
+
+    with settings(spark, FEW_KEYS_FIT):
+        assert shuffled_rows(spark, compare)[0] < N_REVIEWS / 3
