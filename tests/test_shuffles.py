@@ -3,11 +3,12 @@
 import pytest
 
 from playlens.features.activity import active_keys, clean, well_reviewed_games
-from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes
+from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes, user_changes
 from playlens.operators.key_filter import KeyFilter
+from playlens.operators.lookup import Lookup
 from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.scratch import materialize
-from tests.helpers import assert_same_rows, shuffled_rows
+from tests.helpers import assert_same_rows, shuffled_rows, table_of
 
 N_REVIEWS = 30_000
 FEW_KEYS_FIT = {BROADCAST_BYTES: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -72,3 +73,14 @@ def test_only_reviews_near_a_threshold_are_joined_to_find_what_changes(spark, re
 
     with settings(spark, FEW_KEYS_FIT):
         assert shuffled_rows(spark, compare)[0] < N_REVIEWS / 3
+
+
+def test_only_the_reviews_of_touched_users_are_shuffled(spark, reviews, updates):
+    games = Lookup.measure(table_of(spark, "games", price_final=[0.0, 5.0, None]).drop("title"), "app_id")
+
+    def changed_users():
+        return user_changes(Changes(reviews, updates, "review_id", REVIEW_VERSION), games).toArrow()
+
+    expected = changed_users()
+    with settings(spark, FEW_KEYS_FIT):
+        assert shuffled_rows(spark, lambda: assert_same_rows(changed_users(), expected))[0] < N_REVIEWS / 3
