@@ -4,10 +4,13 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from playlens.learning.classifier import ModelInputs
-from playlens.ranking.blocks import Games
+from playlens.learning.classifier import Classifier, ModelInputs
+from playlens.learning.models import Logistic
+from playlens.ranking import search, unplayed
+from playlens.ranking.blocks import Games, Match
 from playlens.ranking.presets import BASIC, ENHANCED, GAME_INPUTS
 from playlens.ranking.unplayed import Players, model_inputs
 
@@ -63,3 +66,16 @@ def test_the_quality_match_follows_a_candidates_own_rating():
     profile = {"positive_ratio": 78, "user_rec_rate": 0.9, "user_game_quality_match": 12}
     for preset, expected in ((ENHANCED, [12, 12]), (replace(ENHANCED, candidate_features=GAME_INPUTS), [80, 5])):
         np.testing.assert_allclose(drawn_for(profile, games, preset)["user_game_quality_match"], expected)
+
+
+def test_vote_tables_are_built_once_however_many_games_are_scored(monkeypatch):
+    built, poisson = [], unplayed._poisson
+    monkeypatch.setattr(unplayed, "_poisson", lambda means: built.append(means) or poisson(means))
+    profile, games = {"user_helpful_rate": 3.0}, games_with_hours(*[1] * 1000)
+    request = pa.record_batch({"request_id": [1], "listed": [[0]], "liked": [[0]], "profile": [profile]})
+    by_votes = Classifier(ModelInputs(("helpful",), ()), Logistic([0.01], 0.0))
+
+    (ranked,) = search.best_with_model(Match(request, games, BASIC), 3, by_votes)
+    assert len(built) == 2
+    votes = drawn_for(profile, games)["helpful"]
+    assert ranked["app_id"].to_pylist() == sorted(range(1, 1000), key=lambda game: -votes[game])[:3]
