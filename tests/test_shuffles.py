@@ -6,6 +6,8 @@ from playlens.features.activity import active_keys, clean, well_reviewed_games
 from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes, user_changes
 from playlens.operators.key_filter import KeyFilter
 from playlens.operators.lookup import Lookup
+from playlens.ranking.presets import BASIC
+from playlens.ranking.reviewed import ReviewedGames
 from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.scratch import materialize
 from tests.helpers import assert_same_rows, shuffled_rows, table_of
@@ -84,3 +86,17 @@ def test_only_the_reviews_of_touched_users_are_shuffled(spark, reviews, updates)
     expected = changed_users()
     with settings(spark, FEW_KEYS_FIT):
         assert shuffled_rows(spark, lambda: assert_same_rows(changed_users(), expected))[0] < N_REVIEWS / 3
+
+
+def test_ranking_after_updates_stores_no_copy_of_the_reviews(spark, reviews, updates, written):
+    games = table_of(spark, "games", user_reviews=[100, 200, 5])
+
+    def eligible_games():
+        after = Changes(reviews, updates, "review_id", REVIEW_VERSION).after
+        return ReviewedGames(after, games, BASIC).catalog(BASIC).games.toArrow()
+
+    expected = eligible_games()
+    assert {1, 2, 3} & set(expected["app_id"].to_pylist()) == {1, 2}
+    with settings(spark, FEW_KEYS_FIT):
+        assert_same_rows(eligible_games(), expected)
+    assert max(rows.count() for rows in written if "review_id" in rows.columns) < N_REVIEWS / 10
