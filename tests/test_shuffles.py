@@ -1,7 +1,10 @@
 """Beyond the broadcast limit, jobs give the same rows and shuffle only those that they have to."""
 
+import re
+
 import pytest
 
+from playlens.features import audit
 from playlens.features.activity import active_keys, clean, well_reviewed_games
 from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes, user_changes
 from playlens.operators.key_filter import KeyFilter
@@ -10,7 +13,7 @@ from playlens.ranking.presets import BASIC
 from playlens.ranking.reviewed import ReviewedGames
 from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.scratch import materialize
-from tests.helpers import assert_same_rows, shuffled_rows, table_of
+from tests.helpers import assert_same_rows, plan_of, shuffled_rows, table_of, values
 
 N_REVIEWS = 30_000
 FEW_KEYS_FIT = {BROADCAST_BYTES: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -100,3 +103,11 @@ def test_ranking_after_updates_stores_no_copy_of_the_reviews(spark, reviews, upd
     with settings(spark, FEW_KEYS_FIT):
         assert_same_rows(eligible_games(), expected)
     assert max(rows.count() for rows in written if "review_id" in rows.columns) < N_REVIEWS / 10
+
+
+def test_more_reviews_get_more_tasks_to_count_their_users(reviews, monkeypatch, capsys):
+    monkeypatch.setattr(audit, "_IDS_PER_TASK", N_REVIEWS // 12)
+    month = "IF(user_id IS NULL, 'unknown', '2020-01') AS review_month"
+    summary = audit.month_summary(materialize(reviews.selectExpr("*", month)))
+    assert re.search(r"hashpartitioning\(review_month#\d+, user_id#\d+L, 12\)", plan_of(summary, capsys))
+    assert values(summary, "n_reviews", "n_users") == [(N_REVIEWS - 5, 6202), (5, 0)]
