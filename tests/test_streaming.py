@@ -163,3 +163,19 @@ def test_a_review_sent_again_scores_as_it_does_in_the_enriched_table(spark, odd_
     in_batch = Classifier.load(spark, saved[0]).score(enriched.join(without_gaps, "review_id", "semi"))
     assert in_batch.count() > 500
     assert_same_rows(scores.join(in_batch, "review_id", "semi").select(*in_batch.columns), in_batch)
+
+
+def state_stores(spark, tmp_path, job, table, odd_run):
+    """How many stores each stateful step of a job keeps in a session that is sized for much larger shuffles."""
+    (tmp_path / "source").mkdir()
+    pq.write_table(arrow_table(table, ROWS[table]), tmp_path / "source" / "0.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        arrivals = read_arrivals(spark, str(tmp_path / "source"), table)
+        assert not job(arrivals, f"{odd_run}/model", f"{odd_run}/enriched", str(tmp_path)).result().isEmpty()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    return [len(list(step.glob("[0-9]*"))) for step in (tmp_path / "checkpoint" / "state").iterdir()]
+
+
+def test_answering_keeps_one_state_store_per_core(spark, odd_run, tmp_path):
+    stores = state_stores(spark, tmp_path, requests.answer_requests, "api_requests", odd_run)
+    assert stores == [spark.sparkContext.defaultParallelism] * 2
