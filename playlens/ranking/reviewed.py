@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playlens.features.activity import MIN_GAME_REVIEWS, MIN_USER_REVIEWS, active_keys
+from playlens.features.activity import MIN_GAME_REVIEWS, MIN_USER_REVIEWS, of_active_users
 from playlens.features.enrichment import enriched_games
 from playlens.ranking.catalog import Catalog, catalog_columns
 from playlens.ranking.presets import Preset
@@ -22,9 +22,8 @@ class ReviewedGames:
 
     def __init__(self, reviews: DataFrame, games: DataFrame, *presets: Preset, reread: bool = False):
         columns = catalog_columns(*presets)
-        users = active_keys(reviews, "user_id", MIN_USER_REVIEWS)
         narrow = reviews.select(*ID_COLUMNS, *REVIEW_MEASURES, LABEL)
-        self.reviews = users.restrict(narrow, reread or "game_median_hours" in columns)
+        _, self.reviews = of_active_users(narrow, MIN_USER_REVIEWS, reread or "game_median_hours" in columns)
         self.games = enriched_games(self.reviews, games, columns, MIN_GAME_REVIEWS)
 
     def catalog(self, preset: Preset) -> Catalog:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playlens.features import audit
-from playlens.features.activity import active_keys, clean, well_reviewed_games
+from playlens.features.activity import active_keys, clean, of_active_users, well_reviewed_games
 from playlens.features.changes import REVIEW_VERSION, Changes, clean_review_changes, user_changes
 from playlens.operators.key_filter import KeyFilter
 from playlens.operators.lookup import Lookup
@@ -105,6 +105,23 @@ def test_ranking_after_updates_stores_no_copy_of_the_reviews(spark, reviews, upd
     assert max(rows.count() for rows in written if "review_id" in rows.columns) < N_REVIEWS / 10
 
 
+def test_ranking_after_updates_shuffles_counts_but_not_the_reviews(spark, reviews, updates):
+    games = table_of(spark, "games", user_reviews=[100, 200, 5])
+    with settings(spark, FEW_KEYS_FIT):
+        after = Changes(reviews.coalesce(1), updates, "review_id", REVIEW_VERSION).after
+        assert shuffled_rows(spark, lambda: ReviewedGames(after, games, BASIC))[0] < N_REVIEWS / 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "160000"])
+def test_users_that_pass_the_key_filter_by_mistake_keep_no_review(spark, broadcast_bytes):
+    user = "CASE WHEN id < 60000 THEN id % 30000 WHEN id % 9 > 0 THEN id END AS user_id"
+    rows = spark.range(90_000).selectExpr("id AS review_id", user)
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        users, theirs = of_active_users(rows, 2)
+        assert users.size == 30_000 and users.sift(rows).count() > 60_000
+        assert_same_rows(theirs, rows.where("review_id < 60000"))
+
+
 def test_more_reviews_get_more_tasks_to_count_their_users(reviews, monkeypatch, capsys):
     monkeypatch.setattr(audit, "_IDS_PER_TASK", N_REVIEWS // 12)
     month = "IF(user_id IS NULL, 'unknown', '2020-01') AS review_month"
