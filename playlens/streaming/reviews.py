@@ -19,7 +19,7 @@ from playlens.session import cached, in_parallel
 from playlens.sources import files, lines
 from playlens.sources.keyed_table import KeyedTable
 from playlens.sources.schemas import LABEL, REVIEWS
-from playlens.streaming.batches import ResultLog, RunningJob, first_arrivals, start
+from playlens.streaming.batches import ResultLog, RunningJob, start, start_once_per_id
 from playlens.streaming.gates import ActivityGate
 
 _RUNNING_STATISTICS = (
@@ -106,4 +106,4 @@ def score_reviews(
         with cached(batch):
             scores.write(scorer.score(batch, ["update_id", "review_id", LABEL]), batch_no)
 
-    return RunningJob(start(first_arrivals(review_updates, "update_id"), output_dir, score, interval), scores.read)
+    return RunningJob(start_once_per_id(review_updates, "update_id", output_dir, score, interval), scores.read)

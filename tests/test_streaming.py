@@ -179,3 +179,8 @@ def state_stores(spark, tmp_path, job, table, odd_run):
 def test_answering_keeps_one_state_store_per_core(spark, odd_run, tmp_path):
     stores = state_stores(spark, tmp_path, requests.answer_requests, "api_requests", odd_run)
     assert stores == [spark.sparkContext.defaultParallelism] * 2
+
+
+def test_scoring_keeps_as_many_state_stores_as_are_set(spark, odd_run, tmp_path):
+    with settings(spark, {"spark.playlens.statePartitions": "3"}):
+        assert state_stores(spark, tmp_path, reviews.score_reviews, "review_updates", odd_run) == [3, 3]
