@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.features import gaps
-from playlens.features.enrichment import INTERACTION_FEATURES, ReviewFeatures, enrich
+from playlens.features.enrichment import INTERACTION_FEATURES, ReviewFeatures
 from playlens.features.estimates import quantile_estimates
 from playlens.features.games import GAME_FEATURES, POPULARITY_FEATURES, game_table, with_popularity
 from playlens.features.snapshot import first_values
@@ -33,7 +33,7 @@ def approx_enrich_reviews(
 ) -> DataFrame:
     """Store the enriched table with medians and popularity thresholds whose ranks are off by at most ``rank_error``."""
     run = TrainingRun(spark, data_dir, output_dir)
-    return run.store("enriched_approx", enrich(*run.feature_inputs(), rank_error=rank_error))
+    return run.store("enriched_approx", run.enrich(rank_error=rank_error))
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ def test_enriching_neither_shuffles_nor_copies_the_filtered_reviews(spark, folde
     assert_matches_sql(read_stage(spark, f"{folders[1]}/enriched"), features_sql.ENRICHED_REVIEWS, folders[0])
 
 
+def test_approximate_enriching_uses_the_buckets_and_compresses_its_stage(spark, folders):
+    assert not shuffles_every_review(spark, features.approx_enrich_reviews, folders)
+    stored, filtered = (read_stage(spark, f"{folders[1]}/{name}") for name in ("enriched_approx", "filtered"))
+    assert values(stored, "review_id") == values(filtered, "review_id")
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
 def test_buckets_grow_with_the_rows_and_are_refused_for_a_hot_key(spark, monkeypatch):
     def buckets(weight):
         return Lookup.measure(spark.range(4000).select("id", F.expr(weight).alias(WEIGHT)), "id").buckets()
