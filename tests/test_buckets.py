@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import lookup
 from playlens.operators.lookup import WEIGHT, Lookup
-from playlens.plans import features, features_sql
+from playlens.plans import features, features_sql, training
 from playlens.plans.training_run import TrainingRun
 from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.buckets import Buckets
@@ -50,6 +50,14 @@ def test_approximate_enriching_uses_the_buckets_and_compresses_its_stage(spark,
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
 
 
+def test_processing_stores_the_reviews_only_as_its_three_stages(spark, folders, tmp_path, written):
+    with settings(spark, ONLY_GAMES_FIT):
+        counts = training.run_data_processing(spark, folders[0], str(tmp_path)).first()
+    assert counts.filtered_reviews == counts.enriched_rows == read_stage(spark, f"{folders[1]}/filtered").count()
+    assert read_buckets(spark, str(tmp_path / "filtered")).key == "user_id"
+    assert sum("review_id" in rows.columns for rows in written) == 2
+
+
 def test_buckets_grow_with_the_rows_and_are_refused_for_a_hot_key(spark, monkeypatch):
     def buckets(weight):
         return Lookup.measure(spark.range(4000).select("id", F.expr(weight).alias(WEIGHT)), "id").buckets()
