@@ -9,7 +9,7 @@ import pytest
 from playlens.operators import quantiles
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.operators.medians import with_median
-from tests.helpers import assert_rank_within
+from tests.helpers import assert_rank_within, plan_of
 
 CHANCE = np.random.default_rng(5)
 SHAPES = {
@@ -82,3 +82,12 @@ def test_group_medians_are_exact(spark, request, is_large):
     assert found.pop(-1) is None
     for key, group in enumerate(groups):
         assert found[key] == pytest.approx(np.median(group), rel=0, abs=2**-52 * np.abs(group).max()), key
+
+
+def test_bins_of_round_numbers_are_grouped_by_hash_and_stay_apart(spark, monkeypatch, capsys):
+    rows = spark.range(-40, 41).selectExpr("sign(id) * pow(2, abs(id)) AS value")
+    plans, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda bins: plans.append(plan_of(bins, capsys)) or to_arrow(bins))
+    found = quantiles.column_quantiles(rows, ["value"], [0.25, 0.5, 0.75])["value"]
+    assert (found.n_values, found.values) == (81, (-(2.0**20), 0.0, 2.0**20))
+    assert len(plans) == 1 and "xxhash64" in plans[0]
