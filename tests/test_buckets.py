@@ -11,7 +11,7 @@ from playlens.session import BROADCAST_BYTES, settings
 from playlens.sources.buckets import Buckets
 from playlens.sources.stages import patch_stage, read_buckets, read_stage, write_stage
 from tests import odd_rows
-from tests.helpers import assert_matches_sql, shuffled_rows, values, write_tables
+from tests.helpers import assert_matches_sql, plan_of, shuffled_rows, values, write_tables
 
 N_REVIEWS = 12_000
 ONLY_GAMES_FIT = {BROADCAST_BYTES: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -43,6 +43,14 @@ def test_enriching_neither_shuffles_nor_copies_the_filtered_reviews(spark, folde
     assert_matches_sql(read_stage(spark, f"{folders[1]}/enriched"), features_sql.ENRICHED_REVIEWS, folders[0])
 
 
+def test_the_user_features_meet_the_reviews_without_being_shuffled(spark, folders, capsys):
+    with settings(spark, ONLY_GAMES_FIT):
+        enriched = TrainingRun(spark, *folders).enrich()
+        plan = plan_of(enriched, capsys)
+        assert "ShuffledHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert_matches_sql(enriched, features_sql.ENRICHED_REVIEWS, folders[0])
+
+
 def test_approximate_enriching_uses_the_buckets_and_compresses_its_stage(spark, folders):
     assert not shuffles_every_review(spark, features.approx_enrich_reviews, folders)
     stored, filtered = (read_stage(spark, f"{folders[1]}/{name}") for name in ("enriched_approx", "filtered"))

@@ -65,6 +65,14 @@ def test_games_are_counted_exactly_without_shuffling_the_popular_ones(spark, rev
     assert sizes[0] < N_REVIEWS / 4
 
 
+def test_cleaning_counts_users_and_games_in_one_pass_each(spark, reviews, written):
+    expected = clean(reviews).toArrow()
+    written.clear()
+    with settings(spark, FEW_KEYS_FIT):
+        assert_same_rows(clean(reviews), expected)
+    assert sum(set(reviews.inputFiles()) <= set(rows.inputFiles()) for rows in written) == 2
+
+
 def test_only_reviews_near_a_threshold_are_joined_to_find_what_changes(spark, reviews, updates):
     def changes():
         return Changes(reviews.coalesce(1), updates, "review_id", REVIEW_VERSION)
