@@ -68,6 +68,30 @@ def test_the_quality_match_follows_a_candidates_own_rating():
         np.testing.assert_allclose(drawn_for(profile, games, preset)["user_game_quality_match"], expected)
 
 
+def test_vote_tables_are_built_together_and_give_each_request_its_own_draws(monkeypatch):
+    rates, games = np.tile([*np.linspace(0.81, 1.59, 40), 0, math.nan, 3e8], 2), games_with_hours(*[1] * 300)
+    alone = [drawn_for({"user_helpful_rate": rate}, games, request_id=no)["helpful"] for no, rate in enumerate(rates)]
+    built, tabulate = [], unplayed._poisson_tables
+    monkeypatch.setattr(unplayed, "_poisson_tables", lambda means: built.append(len(means)) or tabulate(means))
+
+    together = Players(np.arange(len(rates)), {"user_helpful_rate": rates}, BASIC).features(games)
+    np.testing.assert_equal(together["helpful"], alone)
+    assert sorted(built) == [1, 1, 1, 1, 40]
+
+
+def test_a_request_that_is_left_alone_scores_its_other_games_in_one_round(monkeypatch):
+    shapes, features = [], Players.features
+    monkeypatch.setattr(Players, "features", lambda *given: shapes.append(given[1].app_id.shape) or features(*given))
+    lists, profiles = [[0]] * 10, [{"user_rec_rate": 0.0}] + [{"user_rec_rate": 1.0}] * 9
+    requests = pa.record_batch({"request_id": range(10), "listed": lists, "liked": lists, "profile": profiles})
+    games = replace(games_with_hours(*[1] * 1000), quality=np.linspace(0, 1, 1000))
+    by_verdicts = Classifier(ModelInputs(("user_rec_rate",), ()), Logistic([100.0], -50.0))
+
+    (ranked,) = search.best_with_model(Match(requests, games, BASIC), 3, by_verdicts)
+    assert ranked["app_id"].to_pylist() == [999, 998, 997] * 10
+    assert shapes == [(10, 128), (1, 872), (10, 3)]
+
+
 def test_vote_tables_are_built_once_however_many_games_are_scored(monkeypatch):
     built, poisson = [], unplayed._poisson
     monkeypatch.setattr(unplayed, "_poisson", lambda means: built.append(means) or poisson(means))
