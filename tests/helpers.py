@@ -106,6 +106,15 @@ def assert_plan_scales(rows: DataFrame, capsys) -> None:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     """How many rows each stage of an action wrote to a shuffle, the most first."""
+    return sorted((stage.shuffleWriteRecords() for stage in _stages(spark, action)), reverse=True)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all scans of an action read."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -113,7 +122,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     # A long session forgets skipped stages first. They wrote nothing.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sorted((context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages), reverse=True)
+    return [context.statusStore().lastStageAttempt(no) for no in stages]
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
