stream_clean_reviews: read and copy each batch less often

Symptom: Cleaning a stream of 6 million reviews read 77.5 million rows.
Evidence: From the second batch on, each gate scanned its rows for their keys, again for their counts and again for the join. Both gates stored the joined rows, and every later step read passed and waiting rows alike.
Fix: A gate counts its batch once and meets the earlier counts with those results. It stores passed and waiting rows apart. The game gate reads the user gate's stored rows and copies them only if its join takes a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2159 -> 1419 s, shuffle 3.78 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 5.49 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8969 -> 7069 s, shuffle 22.97 -> 21.45 GB, spill 0.00 -> 0.00 GB, read 49.45 -> 32.64 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1824 -> 1746 s, shuffle 3.60 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.26 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -24,6 +24,8 @@ SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# A task that writes to two folders sorts its rows first, unless it may keep more than two files open.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,12 +56,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written result.
 
-    Unlike a checkpoint, Parquet lets later steps read single columns and tells the optimizer the true size.
+    Unlike a checkpoint, Parquet lets later steps read single columns and tells the optimizer the true size. If the rows
+    are ``split_by`` a flag, it becomes the last column, and a filter on it reads no rows of the other kind.
     """
-    return _write(rows, scratch_folder(rows.sparkSession))
+    path = scratch_folder(rows.sparkSession)
+    return _write_split(rows, path, split_by) if split_by else _write(rows, path)
 
 
 def materialize_in_buckets(rows: DataFrame, buckets: Buckets) -> DataFrame:
@@ -82,3 +86,9 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_split(rows: DataFrame, path: str, flag: str) -> DataFrame:
+    with settings(rows.sparkSession, _TWO_OPEN_FILES):
+        rows.write.mode("append").partitionBy(flag).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

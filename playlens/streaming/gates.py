@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.functions.numeric import named
+from playlens.functions.numeric import named, with_formulas
 from playlens.operators.lookup import WEIGHT, Lookup
 from playlens.sources.scratch import materialize
 from playlens.streaming.batches import ResultLog
 
+_COUNTS = ("n_before", WEIGHT)
 # The rows of a key up to and including the batch that counted them.
 _TOTAL = f"n_before + {WEIGHT}"
 
@@ -38,12 +39,15 @@ class ActivityGate:
         self.held = ResultLog(spark, output_dir, f"held_by_{key}", self._still_held)
         self._is_open = f"{_TOTAL} >= {min_rows}"
 
-    def admit(self, rows: DataFrame, batch_no: int) -> Admission:
+    def admit(self, rows: DataFrame, batch_no: int, stored: bool = False) -> Admission:
         """Count one batch and sort its rows. Those that wait are to be written to ``held`` before the batch ends.
 
         Only the state of earlier batches is read, so a repeated batch comes to the same result. New and held rows meet
         the counts in a single join, in which hot keys are salted. While the batch's keys can be broadcast, the state is
         scanned but not shuffled. Held rows are read only if the batch releases some.
+
+        The joined rows are stored, those that pass apart from those that wait. Rows that are ``stored`` already are
+        not copied again, unless their join takes a shuffle.
         """
         releases = f"n_before BETWEEN 1 AND {self.min_rows - 1} AND {self._is_open}"
         counts = self.counts.write(self._count(rows, batch_no), batch_no)
@@ -51,20 +55,28 @@ class ActivityGate:
         candidates = rows.selectExpr("*", "false AS is_held")
         if keys.totals["n_releasing"]:
             candidates = candidates.unionByName(self.held.read(batch_no - 1).selectExpr("*", "true AS is_held"))
-        counted = keys.attach(candidates, ["n_before", WEIGHT], "inner")
-        pending = materialize(counted.where(f"NOT is_held OR ({releases})"))
-        passed, waiting = pending.where(self._is_open), pending.where(f"NOT {self._is_open}")
+        counted = keys.attach(candidates, _COUNTS, "inner").where(f"NOT is_held OR ({releases})")
+        pending = with_formulas(counted, {"is_open": self._is_open}).drop(*_COUNTS)
+        if not (stored and keys.fits_broadcast(_COUNTS)):
+            pending = materialize(pending, split_by="is_open")
+        passed, waiting = pending.where("is_open"), pending.where("NOT is_open AND NOT is_held")
         return Admission(passed.select(*rows.columns), waiting.select(*rows.columns))
 
     def _count(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Per key of the batch, its rows in this batch as weight, and ``n_before``."""
+        """Per key of the batch, its rows in this batch as weight, and ``n_before``.
+
+        The batch is read once. After that a key has one row per run of the state at most, however hot it is.
+        """
         key = self.key
-        entries = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"1L AS {WEIGHT}", "0L AS n_before")
-        if batch_no:
-            wanted = Lookup.store(entries.select(key).distinct(), key)
-            earlier = self.counts.read(batch_no - 1).join(wanted.keys(), key, "semi")
-            entries = entries.union(earlier.selectExpr(key, "0L", _TOTAL))
-        return entries.groupBy(key).agg(*named({WEIGHT: f"sum({WEIGHT})", "n_before": "max(n_before)"}))
+        arrived = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named({WEIGHT: "count(*)", "n_before": "0L"}))
+        if not batch_no:
+            return arrived
+        wanted, earlier = Lookup.store(arrived, key), self.counts.read(batch_no - 1)
+        # A shuffled join would move the whole state, just as the window does.
+        if wanted.fits_broadcast():
+            earlier = earlier.join(wanted.keys(), key, "semi")
+        entries = wanted.rows.union(earlier.selectExpr(key, "0L", _TOTAL))
+        return with_formulas(entries, {"n_before": f"max(n_before) OVER (PARTITION BY {key})"}).where(f"{WEIGHT} > 0")
 
     def _latest_counts(self, counts: DataFrame, _: str) -> DataFrame:
         return counts.groupBy(self.key).agg(*named({WEIGHT: "0L", "n_before": f"max({_TOTAL})"}))

@@ -72,7 +72,7 @@ def clean_reviews(reviews: DataFrame, output_dir: str, interval: str | None = No
 
     def release(batch: DataFrame, batch_no: int) -> None:
         by_user = users.admit(batch, batch_no)
-        by_game = games.admit(by_user.passed, batch_no)
+        by_game = games.admit(by_user.passed, batch_no, stored=True)
         in_parallel(
             spark,
             lambda: users.held.write(by_user.waiting, batch_no),
